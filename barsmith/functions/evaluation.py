@@ -1,0 +1,13 @@
+"""Control over how often a costly expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(*columns: Column | str) -> Column:
+    """Select named columns so that later filters use their values.
+
+    Spark pushes a filter below a projection by repeating the projected expression, which would parse a line or a
+    JSON body once per mention. It does not push filters through a generator, and this one yields a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
