@@ -14,7 +14,7 @@ from barsmith.operators.loads import violations
 from barsmith.operators.master import screened_universe
 from barsmith.operators.quotes import history_of, with_finite_measures
 from barsmith.schemas import BAR_KEY, DAY_KEY, MEASURES
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_bar_lines, read_table
 from barsmith.workspace import Workspace
 
 # Stored and recomputed measures agree if they are within half a cent.
@@ -23,7 +23,7 @@ AGREEMENT = 0.005
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every bar-file line that would break the serving table's key constraints, with each rule it breaks."""
-    return violations(read_table(spark, data_dir, "bar_files"))
+    return violations(read_bar_lines(spark, data_dir))
 
 
 def reconcile(bars: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from barsmith.functions.text import non_empty
 from barsmith.operators.loads import last_line_per_key
 from barsmith.sources.dated_files import dated_files, name_for, run_date_digits
 from barsmith.sources.snapshots import SnapshotStore
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_bar_lines
 from barsmith.workspace import Workspace
 
 
@@ -25,7 +25,7 @@ def dated_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Archive the bar files, replace the run date's snapshot with its loadable lines, and list the archive."""
-    lines = read_table(spark, data_dir, "bar_files")
+    lines = read_bar_lines(spark, data_dir)
     store = archive_files(lines, Workspace(spark, output, "dated_snapshots"))
     loadable = last_line_per_key(lines.where(F.col("file_name") == name_for(run_date)))
     store.publish(loadable.select(*lines.columns), run_date, skip_empty=True)
@@ -41,4 +41,4 @@ def dated_snapshots(
 
 def latest_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the bar files and read back the newest snapshot, without opening the others."""
-    return archive_files(read_table(spark, data_dir, "bar_files"), Workspace(spark, output, "latest_snapshot")).read_latest()
+    return archive_files(read_bar_lines(spark, data_dir), Workspace(spark, output, "latest_snapshot")).read_latest()

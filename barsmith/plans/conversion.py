@@ -16,7 +16,7 @@ from barsmith.sources import history_files
 from barsmith.sources.dated_files import newest_name
 from barsmith.sources.folders import Folder
 from barsmith.sources.history_files import CYCLE_LAYOUT, Layout
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_history_lines
 from barsmith.workspace import Workspace, materialize
 
 
@@ -57,7 +57,7 @@ def convert_newest(lines: DataFrame, workspace: Workspace) -> DataFrame:
 def history_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse all dated history files into one typed table, and say what is wrong with each malformed line."""
     workspace = Workspace(spark, output, "history_csv_scan")
-    parsed = parse_and_quarantine(read_table(spark, data_dir, "history_lines"), workspace)
+    parsed = parse_and_quarantine(read_history_lines(spark, data_dir), workspace)
     workspace.save("history_rows", history_files.well_formed(parsed))
     return parsed.drop("line_text")
 
@@ -65,7 +65,7 @@ def history_csv_scan(spark: SparkSession, data_dir: str, output: str | None = No
 def bars_from_latest_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the newest history file as CSV with all five cycles, leaving the input as it is."""
     workspace = Workspace(spark, output, "bars_from_latest_file")
-    return convert_newest(read_table(spark, data_dir, "history_lines"), workspace)
+    return convert_newest(read_history_lines(spark, data_dir), workspace)
 
 
 def bars_idempotent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def bars_idempotent(spark: SparkSession, data_dir: str, output: str | None = Non
         parsed = parse_and_quarantine(lines, workspace, f"malformed_lines_pass_{number}")
         return convert_files(parsed, history_files.layouts(lines), target, in_place).withColumn("pass_no", F.lit(number))
 
-    first = run_pass(1, read_table(spark, data_dir, "history_lines"), in_place=False)
+    first = run_pass(1, read_history_lines(spark, data_dir), in_place=False)
     second = run_pass(2, history_files.read_lines(target), in_place=True)
     outputs = first.unionByName(second).groupBy("pass_no", "file_name", "cycle", "action")
     return outputs.agg(*row_and_code_counts(), total("vol").alias("vol_sum"))

@@ -6,12 +6,17 @@ from barsmith.operators.feeds import snapshots
 from barsmith.operators.quotes import current_quotes
 from barsmith.schemas import TABLES
 from barsmith.sources.folders import Folder
+from barsmith.sources.history_files import as_bar_lines, read_lines
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
@@ -28,6 +33,20 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_inherited_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a new serving table starts with: `bar_store`, or none if the inputs come without it."""
-    if Folder(spark, table_path(data_dir, "bar_store")).exists():
+    if has_table(spark, data_dir, "bar_store"):
         return read_table(spark, data_dir, "bar_store")
     return spark.createDataFrame([], TABLES["bar_store"])
+
+
+def read_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `history_lines` table or, without one, the lines of the dated CSV files that lie in `data_dir`."""
+    if has_table(spark, data_dir, "history_lines"):
+        return read_table(spark, data_dir, "history_lines")
+    return read_lines(Folder(spark, data_dir))
+
+
+def read_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `bar_files` table or, without one, the lines of the dated CSV files that lie in `data_dir`."""
+    if has_table(spark, data_dir, "bar_files"):
+        return read_table(spark, data_dir, "bar_files")
+    return as_bar_lines(read_lines(Folder(spark, data_dir)))

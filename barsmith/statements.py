@@ -18,3 +18,7 @@ def statement(name: str) -> str:
     """The self-contained text of the statement `name`."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
     return template.substitute({used: f"(\n{statement(used)})" for used in template.get_identifiers()})
+
+
+def has_statement(name: str) -> bool:
+    return name in _files()

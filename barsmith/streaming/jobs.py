@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barsmith.sources.folders import Folder
-from barsmith.workspace import Workspace, cached
+from barsmith.workspace import Workspace, staged
 
 # Without a watermark, state grows with the data. It belongs on the executors' disks and not on their heaps.
 _STATE_ON_DISK = {
@@ -65,8 +65,8 @@ def merge_with(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStr
     """Hand each batch's new or changed rows to `merge`, which may read them more than once."""
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as rows:
-            if rows.count():
+        with staged(batch) as rows:
+            if not rows.isEmpty():
                 merge(rows)
 
     return stream.writeStream.outputMode("update").foreachBatch(merge_batch)

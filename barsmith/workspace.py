@@ -41,9 +41,22 @@ def release_scratch(spark: SparkSession) -> None:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder. This cuts the lineage and survives the loss of executors."""
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, so that a long-running stream leaves nothing behind."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path, mode="overwrite")
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -67,9 +80,7 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` as the Parquet output `name`, replacing an earlier one, and read it back."""
-        path = (self / name).path
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return _written(rows, self / name)
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rejected rows, as they came, where an operator can inspect them."""
