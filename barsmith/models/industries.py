@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +15,13 @@ from barsmith.workspace import Workspace, materialize
 # Codes whose sixth character is one of these are held out for testing.
 TEST_DIGITS = ("0", "5")
 
-_HASHED_TERMS = 1 << 14
-_SMOOTHING = 0.05
+# The model holds one weight per industry and term, for this many of the commonest terms.
+VOCABULARY_SIZE = 1 << 16
 
 
 def character_pairs(name: str) -> Column:
-    """The distinct pairs of adjacent letters in a whole text. Chinese has no spaces, and pairs stand in for words."""
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(r"(?=(\p{L}{2}))"), 1))
+    """The pairs of adjacent letters in a whole text. Chinese has no spaces, and pairs stand in for words."""
+    return F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(r"(?=(\p{L}{2}))"), 1)
 
 
 def labelled_profiles(profiles: DataFrame, industries: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def industry_from_profile(spark: SparkSession, data_dir: str, output: str | None
     companies = materialize(labelled_profiles(profiles, landed("fundamentals", read_table(spark, data_dir, "fundamentals"))))
     stages = [
         StringIndexer(inputCol="known_industry", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS),
-        NaiveBayes(smoothing=_SMOOTHING),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        NaiveBayes(),
     ]
     training = companies.where("data_split = 'train'").withColumnRenamed("industry", "known_industry")
     model = train(Pipeline(stages=stages), training, workspace, "industries")

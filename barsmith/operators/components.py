@@ -8,10 +8,9 @@ analysis", 2020).
 
 import itertools
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.toDF("node", "other")
         # Rebalancing keeps a node's edges together, yet splits those of a hub over several tasks.
         dealt = edges.union(edges.select("other", "node")).hint("rebalance", "node")
-        roots = dealt.mapInPandas(partial(_contract, step), "node STRING, root STRING")
+        ranked = dealt.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in edges.columns})
+        roots = ranked.mapInArrow(_contract, "node STRING, root STRING")
         # A node has at most one root per chunk, and all of its roots belong together.
         level = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         levels.append(level.select("node", "component").distinct())
@@ -47,12 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(step: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
-        ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
-        order = np.argsort(pd.util.hash_array(nodes, hash_key=f"{step:016d}", categorize=False))
-        ends, nodes = np.argsort(order)[ends], nodes[order]
-        yield pd.DataFrame({"node": nodes, "root": nodes[_least_connected(ends[0::2], ends[1::2], len(nodes))]})
+        encoded = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in chunk]).dictionary_encode()
+        ends = np.asarray(encoded.indices)
+        ranks = np.empty(len(encoded.dictionary), dtype=np.int64)
+        ranks[ends] = np.concatenate([batch[end] for end in ("node_rank", "other_rank") for batch in chunk])
+        order = np.argsort(ranks)
+        nodes = encoded.dictionary.take(order)
+        left, right = np.split(np.argsort(order)[ends], 2)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(left, right, len(nodes)))})
 
 
 def _least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:

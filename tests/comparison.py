@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.dataset
 from pyspark.sql import DataFrame
@@ -17,6 +18,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def exact_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    return run_sql(data_dir, sql).to_pandas(date_as_object=False)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by one part in a billion."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))

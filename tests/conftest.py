@@ -56,3 +56,29 @@ def output(tmp_path):
 def tables(tmp_path_factory):
     """Writes the given rows as a new folder of input tables, and returns its path."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(params=["large_market", "odd_market"])
+def any_market(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes Spark settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(setting):
+    """Plans small data as a cluster plans large data: over many tasks, and with nothing broadcast unasked."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,13 @@ def snapshot(row_id: int, ts_code: str, trade_date: str | None = "20120314", **c
     return {"row_id": row_id, "ts_code": ts_code, "trade_date": trade_date, "name": "Alpha", "area": "North", **columns}
 
 
+def returns_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """Daily returns from a matrix of codes by days, with NaN for no return. A code is its row number."""
+    codes, days = np.nonzero(~np.isnan(matrix))
+    names = [f"{code:06d}" for code in codes]
+    return spark.createDataFrame(pa.table({"ts_code": names, "trade_date": days.astype("M8[D]"), "pct_chg": matrix[codes, days]}))
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns of all rows, sorted, with nulls first."""
     chosen = rows.select(*(columns or rows.columns))
