@@ -29,8 +29,10 @@ def labelled_profiles(profiles: DataFrame, industries: DataFrame) -> DataFrame:
     data_split = first_label(
         {"unlabelled": F.isnull("industry"), "test": F.substring("ts_code", 6, 1).isin(*TEST_DIGITS), "train": F.lit(True)}
     )
-    terms = F.concat(character_pairs("main_business"), character_pairs("business_scope"))
-    companies = profiles.join(industries.select("ts_code", "industry"), "ts_code", "left")
+    pairs = F.concat(character_pairs("main_business"), character_pairs("business_scope"))
+    companies = profiles.join(industries.select("ts_code", "industry"), "ts_code", "left").withColumn("pairs", pairs)
+    # Having no description is a term of its own, so the vocabulary is never empty.
+    terms = F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(F.lit([""]))
     return companies.select("ts_code", data_split.alias("data_split"), "industry", terms.alias("terms"))
 
 

@@ -79,7 +79,7 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, many_tasks):
     spokes = [f"spoke {number}" for number in range(1000)]
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes * 2), ("", ""), ("x", "y"), ("y", "x"), ("x\0", "z")]
     found = connected_components(spark.createDataFrame(edges, "a STRING, b STRING")).toPandas()
-    assert found["node"].is_unique
+    assert len(set(found["node"])) == len(found)
     assert set(found.groupby("component")["node"].agg(frozenset)) == set(
         map(frozenset, [chain, ["hub", *spokes], [""], ["x", "y"], ["x\0", "z"]])
     )
