@@ -1,15 +1,17 @@
 """Audits of the quoted values: faults and corrections."""
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.numbers import varies
 from barsmith.functions.text import all_labels, any_of
-from barsmith.operators.latest import latest_per_key
+from barsmith.operators.joins import join_lookup
 from barsmith.operators.quotes import current_deliveries, typed_deliveries
+from barsmith.operators.skew import with_stretch
 from barsmith.schemas import DAY_KEY, MEASURES, PRICES
 from barsmith.session import shuffle_partitions
 from barsmith.sources.tables import read_table
+from barsmith.workspace import materialize
 
 # How far the feed's own `change` and `pct_chg` may lie from what its prices imply, given its rounding.
 CHANGE_TOLERANCE = 0.0055
@@ -36,15 +38,25 @@ def quote_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.select(*DAY_KEY, F.explode(all_labels(quality_rules())).alias("rule"), "row_id")
 
 
+def _contested(deliveries: DataFrame) -> DataFrame:
+    """The distinct typed deliveries of the few days whose deliveries disagree. A fingerprint finds those days."""
+    typed = typed_deliveries(deliveries)
+    # Hashing skips nulls, so they are given a value that no typed measure has.
+    fingerprint = F.xxhash64(*(F.coalesce(name, F.lit(float("inf"))) for name in MEASURES))
+    days = typed.withColumn("fingerprint", fingerprint).groupBy(*DAY_KEY).agg(varies("fingerprint").alias("contested"))
+    contested = join_lookup(typed, days.where("contested").select(*DAY_KEY), DAY_KEY, spread_by="row_id")
+    return contested.distinct()
+
+
 def revised_days(deliveries: DataFrame) -> DataFrame:
     """The codes and days on which some delivery differs from the one before it.
 
     One code and day may be delivered without limit, so its deliveries are never put in one window. The feed's
     order is cut into stretches of equal size; each is summarised apart, and the summaries are compared at the seams.
     """
-    distinct = latest_per_key(typed_deliveries(deliveries), [*DAY_KEY, "row_id"], ["row_id"])
+    stretches = with_stretch(materialize(_contested(deliveries)), "row_id", shuffle_partitions(deliveries.sparkSession))
     measures = F.struct(*MEASURES)
-    single = _with_stretch(distinct, deliveries).select(
+    single = stretches.select(
         *DAY_KEY,
         "stretch",
         F.struct("row_id", "pulled_at").alias("opened"),
@@ -65,14 +77,6 @@ def revised_days(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _with_stretch(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Number the stretches of `row_id`, one per shuffle partition. The cuts affect balance only, never results."""
-    count = max(2, shuffle_partitions(rows.sparkSession))
-    cuts = deliveries.approxQuantile("row_id", [step / count for step in range(1, count)], 0.1 / count) or [0.0]
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return Bucketizer(splits=splits, inputCol="row_id", outputCol="stretch").transform(rows)
-
-
 def _join_runs(runs: DataFrame, key: list[str]) -> DataFrame:
     """Merge each key's consecutive runs of deliveries into one. A run that opens on new values is a revision."""
     before = F.lag("last").over(Window.partitionBy(*key).orderBy("opened.row_id"))

@@ -30,6 +30,10 @@ def resample(daily: DataFrame, cycles: Sequence[str], *also: Column) -> DataFram
     return bars.withColumnRenamed("period_end", "trade_date")
 
 
+def fully_priced() -> Column:
+    return ~any_of(F.isnull(name) for name in PRICES)
+
+
 def multi_cycle_bars(daily: DataFrame, cycles: Sequence[str] = CYCLES) -> DataFrame:
     """One long table of bars, each dated on the last calendar day of its period.
 
@@ -49,7 +53,7 @@ def multi_cycle_bars(daily: DataFrame, cycles: Sequence[str] = CYCLES) -> DataFr
         *(F.sum(name).alias(name) for name in VOLUMES),
         *(F.max(F.when(is_daily, F.col(name))).alias(name) for name in (*RETURN_FIGURES, *further)),
     )
-    surviving = bars.where(is_daily | ~any_of(F.isnull(name) for name in PRICES))
+    surviving = bars.where(is_daily | fully_priced())
     figures = {name: F.when(is_daily, F.col(name)).otherwise(value) for name, value in _period_figures().items()}
     return surviving.withColumns(figures).select(*BARS.names, *further)
 
@@ -67,15 +71,20 @@ def _period_figures() -> dict[str, Column]:
 
 
 def first_changed_days(changed: DataFrame) -> DataFrame:
-    """For each code with new or corrected days, the earliest of them, as `changed_from`."""
-    return changed.groupBy("ts_code").agg(F.min("trade_date").alias("changed_from"))
+    """For each code with new or corrected days, the earliest of them as `changed_from`.
+
+    No period that holds or follows that day starts before `periods_from`: a week may begin in the year before.
+    """
+    first = F.min("trade_date")
+    periods_from = F.least(F.trunc(first, "year"), F.date_sub(first, 6))
+    return changed.groupBy("ts_code").agg(first.alias("changed_from"), periods_from.alias("periods_from"))
 
 
-def revised_bars(daily: DataFrame, changes: DataFrame, cycles: Sequence[str] = CYCLES) -> DataFrame:
+def revised_bars(daily: DataFrame, changes: DataFrame) -> DataFrame:
     """The bars that `changes` (see `first_changed_days`) can affect: those from each code's first change on.
 
-    `daily` holds the changed codes' full histories, because the previous close of the first revised period can
-    lie any distance back.
+    `daily` must reach back to a fully priced day before `periods_from`, or else to the code's first day. Such a day's
+    periods all survive, so no earlier day can supply a previous close.
     """
-    bars = multi_cycle_bars(daily, cycles).join(changes, "ts_code")
-    return bars.where(F.col("trade_date") >= F.col("changed_from")).drop("changed_from")
+    bars = multi_cycle_bars(daily).join(changes.select("ts_code", "changed_from"), "ts_code")
+    return bars.where("trade_date >= changed_from").drop("changed_from")

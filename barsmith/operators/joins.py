@@ -4,21 +4,16 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from barsmith.session import shuffle_partitions
+from barsmith.operators.skew import salt
 from barsmith.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """A repeatable number that deals the rows of one key over as many pieces as a shuffle has partitions."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows.sparkSession)))
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

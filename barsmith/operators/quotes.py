@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import compact_date
 from barsmith.functions.numbers import finite
 from barsmith.functions.text import first_label
+from barsmith.operators.evaluation import with_computed
 from barsmith.operators.latest import latest_per_key
 from barsmith.schemas import DAILY, DAY_KEY, MEASURES
 
@@ -30,7 +31,7 @@ def badly_dated(deliveries: DataFrame) -> DataFrame:
 
 def typed_deliveries(deliveries: DataFrame) -> DataFrame:
     """The well-dated deliveries, with real dates and with non-finite measures as null."""
-    dated = deliveries.withColumn("trade_date", compact_date("trade_date")).where(F.isnotnull("trade_date"))
+    dated = with_computed(deliveries, {"trade_date": compact_date("trade_date")}).where(F.isnotnull("trade_date"))
     return with_finite_measures(dated)
 
 

@@ -91,5 +91,5 @@ def applied_through(table: ServingTable) -> int | None:
 def _apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
     """Stored period bars may be out of date, so even the previous closes are taken from the daily rows."""
     changes = first_changed_days(quotes)
-    daily = upserted(table.daily_rows().join(changes, "ts_code", "left_semi"), quotes, DAY_KEY)
-    table.upsert(materialize(revised_bars(daily, changes)))
+    with table.days_behind(changes) as known:
+        table.upsert(materialize(revised_bars(upserted(known, quotes, DAY_KEY), changes)))

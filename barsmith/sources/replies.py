@@ -5,12 +5,12 @@ A reply's body is JSON of the form {"fields": [names], "items": [[values], ...]}
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import compact_date
-from barsmith.functions.evaluation import computed_once
 from barsmith.functions.numbers import decimal_number
+from barsmith.operators.evaluation import with_computed
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.latest import latest_per_key
 from barsmith.schemas import MEASURES
@@ -28,7 +28,7 @@ def with_payload(replies: DataFrame) -> DataFrame:
     fields, items = F.col("parsed.reply.fields"), F.col("parsed.reply.items")
     sound = F.col("parsed.intact") & fields.isNotNull() & items.isNotNull()
     payload = {"fields": fields, "items": items, "item_count": F.size(items)}
-    rows = replies.select("*", computed_once(parsed.alias("parsed")))
+    rows = with_computed(replies, {"parsed": parsed})
     return rows.withColumns({name: F.when(sound, value) for name, value in payload.items()}).drop("body", "parsed")
 
 
@@ -83,16 +83,12 @@ def pull_endings(pages: DataFrame, pulls: DataFrame) -> DataFrame:
     page_no, has_items = F.col("page_no"), F.col("item_count") > 0
     due = pulls.select("pull_id", F.lit(0).alias("page_no")).union(pages.where(has_items).select("pull_id", page_no + 1))
     known = pages.select("pull_id", "page_no", "item_count").unionByName(due, allowMissingColumns=True)
-    stops = known.groupBy("pull_id", "page_no").agg(F.max("item_count").alias("item_count")).where(_lacks_items())
-    return stops.groupBy("pull_id").agg(
+    sizes = known.groupBy("pull_id", "page_no").agg(F.max("item_count").alias("item_count"))
+    return sizes.where(F.zeroifnull("item_count") == 0).groupBy("pull_id").agg(
         F.min(page_no).alias("pages_read"), F.min_by(F.isnotnull("item_count"), page_no).alias("complete")
     )
 
 
-def _lacks_items() -> Column:
-    return F.zeroifnull("item_count") == 0
-
-
 def page_items(pages: DataFrame, endings: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The items of the pages that each pull reaches, as text."""
     reached = join_lookup(pages, endings, ["pull_id"], spread_by="page_no").where(F.col("page_no") < F.col("pages_read"))

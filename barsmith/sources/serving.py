@@ -1,14 +1,21 @@
 """The serving table: bars keyed by code, date and cycle."""
 
 import hashlib
+import math
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from barsmith.operators.bars import fully_priced
 from barsmith.schemas import BAR_KEY, SERVED_BARS, layout
 from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable, by_month
+from barsmith.workspace import staged
+
+_LOOKBACK_DAYS = 21
 
 
 class ServingTable(KeyedTable):
@@ -23,16 +30,40 @@ class ServingTable(KeyedTable):
     def codes(self) -> DataFrame:
         return self.read().select("ts_code").distinct()
 
-    def daily_rows(self) -> DataFrame:
-        return self.read().where(F.col("cycle") == "daily").drop("cycle")
+    def daily_rows(self, months: Collection[int]) -> DataFrame:
+        return self.read(months).where(F.col("cycle") == "daily").drop("cycle")
+
+    def months_from(self, rows: DataFrame, day: str) -> set[int]:
+        """The stored months from that of the earliest `day` in `rows` on."""
+        first = min(self.partitions_of(rows.select(F.col(day).alias("trade_date"))), default=math.inf)
+        return {month for month in self.partitions() if month >= first}
+
+    @contextmanager
+    def days_behind(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """The stored daily rows that `revised_bars` needs for `changes`: about a year of them, not the whole history.
+
+        Nearly every code has a fully priced day just before its changed periods. The others, new or long halted, are
+        read in full. Older months are searched for them by key alone.
+        """
+        spans = changes.withColumn("read_from", F.date_sub("periods_from", _LOOKBACK_DAYS))
+        recent = self.months_from(spans, "read_from")
+        lead_in = self.daily_rows(recent).join(spans, "ts_code").where("read_from <= trade_date AND trade_date < periods_from")
+        anchors = lead_in.where(fully_priced()).groupBy("ts_code").agg(F.max("trade_date").alias("anchor"))
+        with staged(changes.select("ts_code").join(anchors, "ts_code", "left")) as starts:
+            older = self.read(self.partitions() - recent).join(starts.where("anchor IS NULL"), "ts_code", "left_semi")
+            days = self.daily_rows(recent | self.partitions_of(older)).join(starts, "ts_code")
+            yield days.where("anchor IS NULL OR trade_date >= anchor").drop("anchor")
 
     @property
     def catalog_name(self) -> str:
         """The table's name in Spark's catalog. It follows from the location, so two tables never collide."""
         return f"bars_{hashlib.sha256(self.root.uri().encode()).hexdigest()[:12]}"
 
-    def refresh_statistics(self) -> None:
-        """Register the table if the catalog lacks it, and renew the statistics that queries are planned with."""
+    def refresh_statistics(self, columns: Sequence[str] = BAR_KEY) -> None:
+        """Register the table if the catalog lacks it, and renew the statistics that queries are planned with.
+
+        Joins and filters use the key, so by default the measures, which are most of the bytes, are not read.
+        """
         name, month = self.catalog_name, self.partitioning.name
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {month} INT) "
@@ -40,4 +71,4 @@ class ServingTable(KeyedTable):
             args={"location": self.root.uri()},
         )
         self.spark.catalog.recoverPartitions(name)
-        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}")

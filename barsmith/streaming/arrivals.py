@@ -3,8 +3,8 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barsmith.operators.skew import with_stretch
 from barsmith.schemas import TABLES
 from barsmith.sources.folders import Folder
 from barsmith.sources.tables import read_table, table_path
@@ -33,8 +33,8 @@ def stream_table(data_dir: str, table: str, workspace: Workspace) -> DataFrame:
         folder = workspace / "arrivals" / table
         if not folder.has(_SPLIT):
             rows = read_table(spark, data_dir, table)
-            parts = rows.withColumn("part", F.pmod(F.xxhash64(rows.columns[0]), F.lit(BACKLOG_BATCHES)))
-            parts.write.partitionBy("part").parquet(folder.path, mode="overwrite")
+            in_delivery_order = with_stretch(rows, rows.columns[0], BACKLOG_BATCHES)
+            in_delivery_order.write.partitionBy("stretch").parquet(folder.path, mode="overwrite")
             folder.write_text(_SPLIT)
     waiting = len(spark.read.schema(TABLES[table]).parquet(folder.path).inputFiles())
     return watch(spark, folder.path, table, math.ceil(waiting / BACKLOG_BATCHES))

@@ -15,7 +15,7 @@ from barsmith.sources.serving import ServingTable
 from barsmith.sources.tables import read_inherited_bars
 from barsmith.streaming.arrivals import stream_table
 from barsmith.streaming.jobs import StreamJob, append_to, merge_with
-from barsmith.workspace import Workspace, cached
+from barsmith.workspace import Workspace, staged
 
 
 def absorb_deliveries(table: ServingTable, deliveries: DataFrame) -> None:
@@ -24,16 +24,14 @@ def absorb_deliveries(table: ServingTable, deliveries: DataFrame) -> None:
     The table is the stream's only state. Each touched code's bars are replaced from its first touched day on, which
     also withdraws a bar that a correction leaves without a price. Earlier months are not rewritten.
     """
-    with cached(first_changed_days(deliveries)) as changes:
-        first_month = min(table.partitions_of(changes.withColumnRenamed("changed_from", "trade_date")))
-        known = table.daily_rows().join(changes, "ts_code", "left_semi")
+    with staged(first_changed_days(deliveries)) as changes, table.days_behind(changes) as known:
         revised = revised_bars(latest_per_key(known.unionByName(deliveries), DAY_KEY, ["row_id"]), changes)
 
         def replace_revised(stored: DataFrame) -> DataFrame:
             kept = stored.join(changes, "ts_code", "left").where("changed_from IS NULL OR trade_date < changed_from")
-            return kept.drop("changed_from").unionByName(revised)
+            return kept.select(*stored.columns).unionByName(revised)
 
-        table.rewrite({month for month in table.partitions() if month >= first_month}, replace_revised)
+        table.rewrite(table.months_from(changes, "changed_from"), replace_revised)
 
 
 def bar_refresh_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.joins import salt
+from barsmith.operators.skew import salt
 from barsmith.operators.windows import so_far
 from barsmith.schemas import COUNT, TEXT, WALL_CLOCK, layout
 from barsmith.sources.keyed_table import KeyedTable, by_hash

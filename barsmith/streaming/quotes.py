@@ -8,7 +8,8 @@ from barsmith.functions.numbers import finite, unsigned_zero
 from barsmith.operators.latest import latest_per_key
 from barsmith.operators.master import on_screened_board, screened_universe
 from barsmith.operators.quotes import badly_dated, limit_direction, typed_deliveries
-from barsmith.schemas import DAILY, DAY_KEY, MEASURES
+from barsmith.operators.skew import thinned
+from barsmith.schemas import DAY_KEY, MEASURES
 from barsmith.sources.keyed_table import KeyedTable, by_hash, by_month
 from barsmith.sources.tables import read_table
 from barsmith.streaming.arrivals import stream_table
@@ -18,7 +19,7 @@ from barsmith.workspace import Workspace, materialize
 
 def quote_landing_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
     measures = [unsigned_zero(F.col(name)).alias(name) for name in MEASURES]
-    versions = typed_deliveries(deliveries).select(*DAY_KEY, *measures).dropDuplicates()
+    versions = thinned(typed_deliveries(deliveries).select(*DAY_KEY, *measures)).dropDuplicates()
     sinks = {
         "landed_quotes": append_to(versions, workspace / "landed_quotes"),
         "landed_quotes_bad_dates": append_to(badly_dated(deliveries), workspace / "quarantine" / "landed_quotes_bad_dates"),
@@ -33,9 +34,9 @@ def streaming_quote_landing(spark: SparkSession, data_dir: str, output: str | No
 
 
 def quote_board_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
-    first_date = F.min("trade_date").alias("first_date")
-    latest = latest_per_key(typed_deliveries(deliveries), ["ts_code"], ["trade_date", "row_id"], first_date)
-    board = latest.select(*DAILY.names, "first_date")
+    quotes = typed_deliveries(deliveries).select(*DAY_KEY, "row_id", F.struct(*MEASURES).alias("measures"))
+    latest = latest_per_key(quotes, ["ts_code"], ["trade_date", "row_id"], F.min("trade_date").alias("first_date"))
+    board = latest.select(*DAY_KEY, "measures.*", "first_date")
     table = KeyedTable(workspace / "quote_board", board.schema, ["ts_code"], by_hash("ts_code")).open()
     return StreamJob(workspace, {"quote_board": merge_with(board, table.upsert)}, table.read)
 
@@ -49,7 +50,7 @@ def streaming_quote_board(spark: SparkSession, data_dir: str, output: str | None
 def move_alert_job(deliveries: DataFrame, universe: DataFrame, workspace: Workspace) -> StreamJob:
     """Repeats are dropped ahead of the join, so a code that is polled all day meets the universe once per alert."""
     moves = typed_deliveries(deliveries.where(on_screened_board())).select(*DAY_KEY, limit_direction().alias("direction"))
-    alerts = moves.dropna().dropDuplicates().join(universe.select("ts_code", "name", "industry"), "ts_code")
+    alerts = thinned(moves.dropna()).dropDuplicates().join(universe.select("ts_code", "name", "industry"), "ts_code")
     folder = workspace / "move_alerts"
     return StreamJob(workspace, {"move_alerts": append_to(alerts, folder)}, appended(alerts, folder))
 
@@ -72,7 +73,7 @@ def delivery_monitor_job(deliveries: DataFrame, workspace: Workspace) -> StreamJ
         finite(F.col("close")).isNull().alias("no_close"),
     )
     hour = ["pull_date", "pull_hour"]
-    hours = facts.dropDuplicates(["row_id"]).groupBy(*hour).agg(
+    hours = thinned(facts).dropDuplicates(["row_id"]).groupBy(*hour).agg(
         F.count("*").alias("delivery_count"),
         F.count_if(F.isnull("lag_days")).alias("bad_date_count"),
         F.count_if("no_close").alias("no_close_count"),

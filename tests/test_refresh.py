@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from barsmith.defaults import RUN_DATE
+from barsmith.operators.bars import first_changed_days, multi_cycle_bars
+from barsmith.operators.quotes import current_quotes
 from barsmith.plans.bars import bars_all_cycles
 from barsmith.plans.nightly import NightlyRun, full_refresh
 from barsmith.plans.refresh import applied_through, incremental_refresh, scheduled_refresh
@@ -13,7 +15,7 @@ from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
 from barsmith.workspace import Workspace
 from tests.comparison import assert_same_rows
-from tests.tables import data_files, quote, report, rows_of, snapshot
+from tests.tables import data_files, frame, quote, report, rows_of, snapshot
 
 
 def test_a_restart_reuses_finished_stages_without_their_inputs(spark, small_market, tmp_path, output):
@@ -80,6 +82,20 @@ def test_incremental_runs_add_up_to_a_full_rebuild(spark, tables, inherited, out
     assert data_files(output, "serving", "month=201201") == january
 
 
+def test_a_change_reads_back_only_as_far_as_a_previous_close_can_lie(spark, output):
+    days = {"steady": ["20091110", "20111229", "20111230", "20120110"], "halted": ["20100510"], "idle": ["20090105"]}
+    deliveries = [quote(0, code, day) for code in days for day in days[code]] + [quote(0, "halted", "20111230", open=None)]
+    table = ServingTable(Folder(spark, output)).open(multi_cycle_bars(current_quotes(frame(spark, "daily_quotes", deliveries))))
+    news = frame(spark, "daily_quotes", [quote(1, code, "20120301") for code in ("steady", "halted", "new")])
+    with table.days_behind(first_changed_days(current_quotes(news))) as known:
+        assert [(code, f"{day:%Y%m%d}") for code, day in rows_of(known, "ts_code", "trade_date")] == [
+            ("halted", "20100510"),
+            ("halted", "20111230"),
+            ("steady", "20111230"),
+            ("steady", "20120110"),
+        ]
+
+
 def test_an_incremental_run_that_stops_before_its_record_is_repeated(spark, tables, inherited, output):
     inputs = tables(bar_store=inherited, daily_quotes=NEW)
     finished = rows_of(incremental_refresh(spark, inputs, output))

@@ -16,6 +16,7 @@ from barsmith.streaming.outages import streaming_vendor_outages
 from barsmith.streaming.quotes import quote_board_job, streaming_move_alerts, streaming_quote_landing
 from barsmith.streaming.universe import streaming_universe
 from barsmith.workspace import Workspace
+from tests.awkward_market import awkward_market
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import arrow_table, data_files, quote, rows_of, snapshot
 
@@ -62,6 +63,21 @@ def test_a_batch_that_was_stored_but_not_committed_can_run_again(spark, market,
     assert_same_rows(job(spark, market, output), run_sql(market, statement(name)))
 
 
+@pytest.fixture(scope="module")
+def shuffled_market(tmp_path_factory):
+    """The odd rows dealt at random into files, so that they arrive in no order."""
+    inbox = Inbox(tmp_path_factory.mktemp("shuffled"))
+    for table, rows in awkward_market().items():
+        for start in range(3):
+            inbox.deliver(table, *rows[start::3])
+    return inbox.path
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("streaming_")])
+def test_the_order_of_arrival_does_not_matter(spark, shuffled_market, name):
+    assert_same_rows(all_jobs()[name](spark, shuffled_market), run_sql(shuffled_market, statement(name)))
+
+
 def test_a_correction_withdraws_a_bar_and_revises_the_next(spark, inbox, output):
     def months(*deliveries):
         bars = streaming_refresh(spark, inbox.deliver("daily_quotes", *deliveries), output)
