@@ -1,4 +1,4 @@
-"""How prices behave around corporate events: listings and name changes."""
+"""How prices behave around corporate events: splits and dividends, listings and name changes."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from barsmith.operators.calendar import numbered_days
 from barsmith.operators.feeds import one_row_per_code, typed
 from barsmith.operators.joins import join_per_day
-from barsmith.operators.quotes import daily_returns
+from barsmith.operators.quotes import HALF_CENT, daily_returns, typed_deliveries
 from barsmith.operators.windows import code_history, so_far
+from barsmith.schemas import DAY_KEY
 from barsmith.sources.tables import read_quotes, read_table
 
 # Trading days after which a listing is compared with its offer price.
@@ -20,6 +21,20 @@ DEBUT_DAYS = 30
 FIRST_OFFSET, LAST_OFFSET = -5, 10
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the splits and dividends that the feed implies: days whose previous close lies below the close before.
+
+    Only a close from the market day just before counts, since after a gap the price may simply have moved.
+    """
+    priced = read_quotes(spark, data_dir).where("close > 0").select(*DAY_KEY, "close", "pre_close")
+    calendar = numbered_days(typed_deliveries(read_table(spark, data_dir, "daily_quotes")))
+    order = code_history()
+    prior_close = F.when(F.lag("trade_date").over(order) == F.col("prev_date"), F.lag("close").over(order))
+    days = join_per_day(priced, calendar, "trade_date").select(*DAY_KEY, prior_close.alias("prior_close"), "pre_close")
+    lowered = days.where((F.col("pre_close") > 0) & (F.col("prior_close") - F.col("pre_close") > HALF_CENT))
+    return lowered.withColumn("ratio", F.col("pre_close") / F.col("prior_close"))
+
+
 def ipo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each new listing traded against its offer price, on its first day and over the following year."""
     offers = one_row_per_code("ipos", read_table(spark, data_dir, "ipos")).where("price > 0 AND issue_date IS NOT NULL")

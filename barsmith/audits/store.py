@@ -6,52 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.defaults import HISTORY_START, RUN_DATE
-from barsmith.functions.dates import PERIOD_CYCLES
 from barsmith.functions.numbers import distinct_sketch
-from barsmith.functions.text import all_labels, first_label
-from barsmith.operators.bars import multi_cycle_bars
+from barsmith.functions.text import first_label
 from barsmith.operators.loads import violations
 from barsmith.operators.master import screened_universe
-from barsmith.operators.quotes import history_of, with_finite_measures
+from barsmith.operators.quotes import HALF_CENT, history_of, with_finite_measures
+from barsmith.operators.reconciliation import discrepancies
 from barsmith.schemas import BAR_KEY, DAY_KEY, MEASURES
-from barsmith.sources.tables import read_bar_lines, read_table
+from barsmith.sources.tables import read_bar_lines, read_quotes, read_table
 from barsmith.workspace import Workspace
 
-# Stored and recomputed measures agree if they are within half a cent.
-AGREEMENT = 0.005
-
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every bar-file line that would break the serving table's key constraints, with each rule it breaks."""
     return violations(read_bar_lines(spark, data_dir))
 
 
-def reconcile(bars: DataFrame) -> DataFrame:
-    """The period bars that are 'missing' from a bar table, are an 'orphan' in it, or 'differs' from its days."""
-    bars = with_finite_measures(bars)
-    rebuilt = multi_cycle_bars(bars.where(F.col("cycle") == "daily").drop("cycle"), PERIOD_CYCLES)
-    expected = rebuilt.select(*BAR_KEY, F.struct(*MEASURES).alias("expected"))
-    stored = bars.where(F.col("cycle").isin(*PERIOD_CYCLES)).select(*BAR_KEY, F.struct(*MEASURES).alias("stored"))
-
-    def apart(name: str) -> Column:
-        left, right = F.col("stored")[name], F.col("expected")[name]
-        return (left.isNull() != right.isNull()) | (F.abs(left - right) > AGREEMENT)
-
-    differing = F.array_join(all_labels({name: apart(name) for name in MEASURES}), ",")
-    finding = first_label({"missing": F.isnull("stored"), "orphan": F.isnull("expected"), "differs": differing != ""})
-    compared = stored.join(expected, list(BAR_KEY), "full").withColumn("finding", finding)
-    return compared.where(F.isnotnull("finding")).select(
-        *BAR_KEY,
-        "finding",
-        F.when(F.col("finding") == "differs", differing).alias("differing"),
-        F.col("stored.close").alias("stored_close"),
-        F.col("expected.close").alias("expected_close"),
-    )
-
-
 def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored period bars that are out of step with the stored daily rows, as lost load batches leave them."""
-    return reconcile(read_table(spark, data_dir, "bar_store"))
+    closes = [F.col(f"{side}.close").alias(f"{side}_close") for side in ("stored", "expected")]
+    return discrepancies(read_table(spark, data_dir, "bar_store")).select(*BAR_KEY, "finding", "differing", *closes)
 
 
 def store_coverage(
@@ -84,6 +58,27 @@ def store_coverage(
     return codes.join(universe, "ts_code", "full").fillna(0).select("ts_code", status.alias("status"), *codes.columns[1:])
 
 
+def restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the codes whose stored closes the vendor has since restated, and by what ratio.
+
+    New quotes appended to such a code would mix two price bases in one bar, so it needs a full refresh.
+    """
+    bars = with_finite_measures(read_table(spark, data_dir, "bar_store")).where(F.col("cycle") == "daily")
+    stored = bars.where("close > 0").select(*DAY_KEY, F.col("close").alias("stored"))
+    days = read_quotes(spark, data_dir).where("close > 0").join(stored, list(DAY_KEY))
+    restated = F.abs(F.col("close") - F.col("stored")) > HALF_CENT
+    day, ratio = F.when(restated, F.col("trade_date")), F.when(restated, F.col("close") / F.col("stored"))
+    codes = days.groupBy("ts_code").agg(
+        F.count("*").alias("compared_days"),
+        F.count(day).alias("restated_days"),
+        F.min(day).alias("first_restated"),
+        F.max(day).alias("last_restated"),
+        F.min(ratio).alias("least_ratio"),
+        F.max(ratio).alias("greatest_ratio"),
+    )
+    return codes.where("restated_days > 0")
+
+
 def column_statistics(bars: DataFrame) -> DataFrame:
     """Nulls, estimated distinct values and range of each column per cycle, from one pass over the bars."""
     bars = with_finite_measures(bars)

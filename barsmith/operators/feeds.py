@@ -27,6 +27,9 @@ LOG_DATES = {"fundamentals": "trade_date", "name_changes": "ann_date"}
 # Feeds that should hold each code once.
 DIRECTORIES = ("listings", "company_profiles", "ipos")
 
+# Feeds that the vendor hands out page by page.
+PAGED_FEEDS = ("company_profiles", "name_changes", "ipos")
+
 
 def is_barred(feed: str) -> Column:
     return starts_with_any(F.col("ts_code"), BARRED_PREFIXES[feed])

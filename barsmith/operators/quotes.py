@@ -19,6 +19,9 @@ from barsmith.schemas import DAILY, DAY_KEY, MEASURES
 # A move of this many percent counts as reaching the exchange's daily price limit of ten percent.
 LIMIT_PCT = 9.9
 
+# Figures this close together are the same figure, rounded.
+HALF_CENT = 0.005
+
 
 def with_finite_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name in MEASURES})

@@ -29,21 +29,15 @@ def daily_normalized(spark: SparkSession, data_dir: str, output: str | None = No
     return history
 
 
-def stored_history(workspace: Workspace, run_date: date) -> DataFrame:
-    """The run date's history. An empty one is never written, so it reads as no rows."""
-    store = SnapshotStore(workspace / "history")
-    return store.read(run_date) if store.has(run_date) else workspace.spark.createDataFrame([], DAILY)
-
-
 def publish_history(
-    master: DataFrame, deliveries: DataFrame, workspace: Workspace, run_date: date, start_date: date
+    master: DataFrame, deliveries: DataFrame, workspace: Workspace, run_date: date, start_date: date, skip_empty: bool
 ) -> DataFrame:
     """Write the history of the master's codes under the run date, and report how many codes have any."""
     # The quarantine goes first: once the snapshot is complete, a restart will not come here again.
     workspace.quarantine(f"bad_dates_{stamp(run_date)}", badly_dated(deliveries))
     store = SnapshotStore(workspace / "history")
-    store.publish(history_of(master, deliveries, start_date, run_date), run_date, skip_empty=True)
-    history = stored_history(workspace, run_date)
+    store.publish(history_of(master, deliveries, start_date, run_date), run_date, skip_empty)
+    history = store.read(run_date) if store.has(run_date) else workspace.spark.createDataFrame([], DAILY)
     size, total_codes = run_together(workspace.spark, lambda: size_of(history), master.count)
     workspace.report(
         f"history_{stamp(run_date)}",
@@ -70,4 +64,5 @@ def universe_history(
     if output is None:
         publish_master(data_dir, workspace, run_date)
     master = SnapshotStore(workspace / "master").read_latest()
-    return publish_history(master, read_table(spark, data_dir, "daily_quotes"), workspace, run_date, start_date)
+    deliveries = read_table(spark, data_dir, "daily_quotes")
+    return publish_history(master, deliveries, workspace, run_date, start_date, skip_empty=True)

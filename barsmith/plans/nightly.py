@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.operators.bars import multi_cycle_bars
 from barsmith.operators.loads import fits_key
-from barsmith.plans.history import publish_history, stored_history
+from barsmith.plans.history import publish_history
 from barsmith.plans.loading import load_database
 from barsmith.plans.master import publish_master
 from barsmith.session import run_together
@@ -59,10 +59,10 @@ class NightlyRun:
     def build_history(self) -> DataFrame:
         master = self.store("master").read(self.run_date)
         deliveries = read_table(self.workspace.spark, self.data_dir, "daily_quotes")
-        return publish_history(master, deliveries, self.workspace, self.run_date, self.start_date)
+        return publish_history(master, deliveries, self.workspace, self.run_date, self.start_date, skip_empty=False)
 
     def build_bars(self) -> DataFrame:
-        self.store("bars").publish(multi_cycle_bars(stored_history(self.workspace, self.run_date)), self.run_date)
+        self.store("bars").publish(multi_cycle_bars(self.store("history").read(self.run_date)), self.run_date)
         return self.store("bars").read(self.run_date)
 
     def load(self) -> DataFrame:

@@ -73,7 +73,7 @@ def incremental_refresh(
     if last.row_id is not None:
         run_together(
             spark,
-            lambda: _apply_quotes(table, materialize(history_of(table.codes(), waiting, start_date, date.max))),
+            lambda: apply_quotes(table, materialize(history_of(table.codes(), waiting, start_date, date.max))),
             lambda: workspace.quarantine(f"bad_dates_through_{last.row_id}", badly_dated(waiting)),
         )
         table.root.write_text(_PROGRESS, json.dumps(last.asDict(), default=str))
@@ -88,8 +88,11 @@ def applied_through(table: ServingTable) -> int | None:
         return None
 
 
-def _apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
-    """Stored period bars may be out of date, so even the previous closes are taken from the daily rows."""
+def apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
+    """Upsert current quotes as daily rows, together with the period bars that they change.
+
+    Stored period bars may be out of date, so even the previous closes are taken from the daily rows.
+    """
     changes = first_changed_days(quotes)
     with table.days_behind(changes) as known:
         table.upsert(materialize(revised_bars(upserted(known, quotes, DAY_KEY), changes)))

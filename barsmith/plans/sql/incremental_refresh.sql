@@ -1,19 +1,7 @@
-WITH inherited AS (WITH measured AS (FROM bar_store) FROM $finite_measures),
-news AS (
+WITH news AS (
     SELECT * EXCLUDE (row_id, pulled_at)
     FROM $typed_deliveries
-    WHERE pulled_at >= '2012-02-23' AND trade_date >= '2010-01-01' AND ts_code IN (SELECT ts_code FROM inherited)
+    WHERE pulled_at >= '2012-02-23' AND trade_date >= '2010-01-01' AND ts_code IN (SELECT ts_code FROM bar_store)
     QUALIFY row_number() OVER (PARTITION BY ts_code, trade_date ORDER BY row_id DESC) = 1
-),
-daily AS (
-    SELECT * EXCLUDE (cycle) FROM inherited ANTI JOIN news USING (ts_code, trade_date) WHERE cycle = 'daily'
-    UNION ALL BY NAME
-    FROM news
-),
-rebuilt AS (
-    FROM $bars_of_days bars
-    WHERE EXISTS (FROM news WHERE news.ts_code = bars.ts_code AND news.trade_date <= bars.trade_date)
 )
-FROM inherited ANTI JOIN rebuilt USING (ts_code, trade_date, cycle)
-UNION ALL BY NAME
-FROM rebuilt
+FROM $store_with_quotes_applied

@@ -1,16 +1,4 @@
-WITH RECURSIVE pages AS (
-    SELECT *, max(page_limit) OVER (PARTITION BY pull_id) AS step
-    FROM $reply_payloads
-    WHERE endpoint = 'name_changes' AND page_limit > 0 AND items IS NOT NULL
-    QUALIFY call_id = max(call_id) OVER (PARTITION BY pull_id, page_offset)
-),
-reached AS (
-    FROM pages WHERE page_offset = 0
-    UNION ALL
-    SELECT pages.*
-    FROM reached JOIN pages ON pages.pull_id = reached.pull_id AND pages.page_offset = reached.page_offset + reached.step
-    WHERE len(reached.items) > 0
-),
+WITH reached AS (FROM $reached_pages WHERE endpoint = 'name_changes'),
 pulls AS (SELECT pull_id, bool_or(len(items) = 0) AS complete FROM reached GROUP BY ALL),
 entries AS (
     SELECT pull_id, page_offset, fields, unnest(range(len(items)))::INT AS item_no,

@@ -1,29 +1,23 @@
-"""Jobs on the data vendor: assembling its logged replies, accounting for them, and pulling the inputs live."""
+"""Jobs on the log of vendor calls: assembling the replies into tables, and accounting for them.
+
+The first three functions take any log, stored or fresh from `barsmith.sources.vendor.Vendor`.
+"""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.defaults import HISTORY_START
-from barsmith.errors import MissingInputError
-from barsmith.functions.numbers import decimal_number
-from barsmith.operators.master import screened_universe
-from barsmith.schemas import COUNT, NUMBER, TABLES
 from barsmith.sources import replies as reply_log
 from barsmith.sources.tables import read_table
-from barsmith.sources.vendor import Vendor
 from barsmith.workspace import Workspace, materialize
 
 NAME_CHANGE_FIELDS = ("ts_code", "name", "ann_date", "change_reason")
-PAGED_FEEDS = ("company_profiles", "name_changes", "ipos")
-UNPAGED_FEEDS = ("listings", "fundamentals")
 
 
 def assemble_pages(replies: DataFrame, workspace: Workspace, endpoint: str, wanted: Sequence[str]) -> DataFrame:
     """Land the items of a paged endpoint, and list the pulls that broke off in `reports/<endpoint>_unfinished`."""
-    pages = materialize(reply_log.numbered_pages(replies, endpoint))
+    pages = materialize(reply_log.usable_pages(replies, endpoint))
     pulls = replies.where(F.col("endpoint") == endpoint).select("pull_id")
     endings = materialize(reply_log.pull_endings(pages, pulls))
     unfinished = workspace.save(f"reports/{endpoint}_unfinished", endings.where("NOT complete").drop("complete"))
@@ -69,55 +63,3 @@ def keyed_fetch(spark: SparkSession, data_dir: str, output: str | None = None) -
 def fetch_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count, for each history pull, the codes that succeeded, came back empty or failed."""
     return account_for_pulls(read_table(spark, data_dir, "vendor_replies"), Workspace(spark, output, "fetch_report"))
-
-
-def pull_inputs(
-    spark: SparkSession, vendor: Vendor, data_dir: str, run_date: date, start_date: date = HISTORY_START
-) -> None:
-    """Fill `data_dir` from a live vendor with the six tables that the nightly refresh reads.
-
-    Feeds are pulled one after another to stay within the vendor's limits. A feed that fails or breaks off stops
-    the job, since a partial feed would silently shrink the universe; a code whose history fails does not.
-    """
-    workspace = Workspace(spark, data_dir, "pull_inputs")
-    pull_id = int(f"{run_date:%Y%m%d}")
-
-    def unpaged(endpoint: str, table: str) -> DataFrame:
-        log = workspace.save(f"calls/{table}", vendor.call_once(spark, endpoint, pull_id, fields=_fields(table)))
-        payloads = reply_log.with_payload(log)
-        if payloads.where(F.isnotnull("item_count")).isEmpty():
-            raise MissingInputError(f"The vendor did not deliver {table}: {log.first().error_text}")
-        return reply_log.item_rows(payloads, ["called_at"], _fields(table))
-
-    for feed in UNPAGED_FEEDS:
-        _save_table(workspace, feed, unpaged(feed, feed).withColumn("row_id", F.col("item_no")))
-    for feed in PAGED_FEEDS:
-        log = workspace.save(f"calls/{feed}", vendor.call_pages(spark, feed, pull_id, fields=_fields(feed)))
-        pages = materialize(reply_log.numbered_pages(log, feed))
-        endings = reply_log.pull_endings(pages, log)
-        if not (ending := endings.first()).complete:
-            raise MissingInputError(f"The vendor broke off {feed} after {ending.pages_read} pages.")
-        items = reply_log.page_items(pages, endings, _fields(feed))
-        _save_table(workspace, feed, items.withColumn("row_id", F.col("page_offset") + F.col("item_no")))
-
-    # The market-wide slice comes first, so its rows are numbered below zero and the histories supersede them.
-    market = unpaged(reply_log.HISTORY_ENDPOINT, "daily_quotes").withColumn("row_id", F.col("item_no") - 2**31)
-    codes = screened_universe(read_table(spark, data_dir, "fundamentals"))
-    log = workspace.save("calls/histories", vendor.call_per_code(codes, start_date, run_date, pull_id))
-    histories = reply_log.item_rows(reply_log.history_answers(log), ["ts_code", "called_at"], _fields("daily_quotes")[1:])
-    histories = materialize(histories).withColumn("row_id", F.monotonically_increasing_id())
-    _save_table(workspace, "daily_quotes", market.unionByName(histories).withColumnRenamed("called_at", "pulled_at"))
-    if totals := account_for_pulls(log, workspace).first():
-        workspace.report("histories", **totals.asDict())
-
-
-def _fields(table: str) -> list[str]:
-    """The columns of an input table that the vendor supplies."""
-    return [name for name in TABLES[table].names if name not in ("row_id", "pulled_at")]
-
-
-def _save_table(workspace: Workspace, table: str, items: DataFrame) -> None:
-    schema = TABLES[table]
-    numeric = [schema[name] for name in _fields(table) if schema[name].dataType in (NUMBER, COUNT)]
-    numbers = {field.name: decimal_number(F.col(field.name)).try_cast(field.dataType) for field in numeric}
-    workspace.save(f"{table}.parquet", items.withColumns(numbers).to(schema))

@@ -17,6 +17,7 @@ from barsmith.schemas import MEASURES
 
 HISTORY_ENDPOINT = "daily"
 
+_PAGE = ("pull_id", "page_offset")
 _ENVELOPE = "reply STRUCT<fields: ARRAY<STRING>, items: ARRAY<STRING>>, intact BOOLEAN"
 
 
@@ -57,40 +58,36 @@ def fetched_history(answers: DataFrame) -> DataFrame:
     return rows.withColumns({"trade_date": compact_date("trade_date"), **measures})
 
 
-def numbered_pages(replies: DataFrame, endpoint: str) -> DataFrame:
-    """The last usable reply for each page of each pull, with `page_no` from 0.
+def usable_pages(replies: DataFrame, endpoint: str) -> DataFrame:
+    """The last usable reply for each page of each pull, with the `step` from one page to the next.
 
     A pull advances by its greatest page limit, even after a short page; offsets off that grid are no pages.
     """
     calls = replies.where((F.col("endpoint") == endpoint) & (F.col("page_limit") > 0))
     usable = with_payload(calls).where(F.isnotnull("item_count"))
     steps = usable.groupBy("pull_id").agg(F.max("page_limit").alias("step"))
-    on_grid = join_lookup(usable, steps, ["pull_id"], spread_by="call_id").where(
-        (F.col("page_offset") >= 0) & (F.col("page_offset") % F.col("step") == 0)
-    )
-    pages = on_grid.select(
-        "pull_id", F.expr("page_offset div step").alias("page_no"), "page_offset", "call_id", "fields", "items", "item_count"
-    )
-    return latest_per_key(pages, ["pull_id", "page_no"], ["call_id"])
+    stepped = join_lookup(usable, steps, ["pull_id"], spread_by="call_id")
+    pages = latest_per_key(stepped.where("page_offset >= 0 AND page_offset % step = 0"), _PAGE, ["call_id"])
+    return pages.select(*_PAGE, "step", "fields", "items", "item_count")
 
 
 def pull_endings(pages: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Where each pull stops: `pages_read`, and `complete` if it stops at an empty page and not at a missing one.
+    """Where each pull stops: `end_offset`, and `complete` if the page there is empty and not missing.
 
     The first page, and each page after one with items, is due. The pull ends at the least due page without
     items, which two aggregates find without walking the pages in order.
     """
-    page_no, has_items = F.col("page_no"), F.col("item_count") > 0
-    due = pulls.select("pull_id", F.lit(0).alias("page_no")).union(pages.where(has_items).select("pull_id", page_no + 1))
-    known = pages.select("pull_id", "page_no", "item_count").unionByName(due, allowMissingColumns=True)
-    sizes = known.groupBy("pull_id", "page_no").agg(F.max("item_count").alias("item_count"))
+    offset = F.col("page_offset")
+    following = pages.where("item_count > 0").select("pull_id", (offset + F.col("step")).alias("page_offset"))
+    due = following.union(pulls.select("pull_id", F.lit(0)))
+    known = pages.select(*_PAGE, "item_count").unionByName(due, allowMissingColumns=True)
+    sizes = known.groupBy(*_PAGE).agg(F.max("item_count").alias("item_count"))
     return sizes.where(F.zeroifnull("item_count") == 0).groupBy("pull_id").agg(
-        F.min(page_no).alias("pages_read"), F.min_by(F.isnotnull("item_count"), page_no).alias("complete")
+        F.min(offset).alias("end_offset"), F.min_by(F.isnotnull("item_count"), offset).alias("complete")
     )
 
 
 def page_items(pages: DataFrame, endings: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The items of the pages that each pull reaches, as text."""
-    reached = join_lookup(pages, endings, ["pull_id"], spread_by="page_no").where(F.col("page_no") < F.col("pages_read"))
-    rows = item_rows(reached, ["pull_id", "page_offset", "complete"], wanted)
-    return rows.select("pull_id", "page_offset", "item_no", *wanted, "complete")
+    reached = join_lookup(pages, endings, ["pull_id"], spread_by="page_offset").where("page_offset < end_offset")
+    return item_rows(reached, [*_PAGE, "complete"], wanted).select(*_PAGE, "item_no", *wanted, "complete")

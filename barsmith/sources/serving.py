@@ -30,7 +30,7 @@ class ServingTable(KeyedTable):
     def codes(self) -> DataFrame:
         return self.read().select("ts_code").distinct()
 
-    def daily_rows(self, months: Collection[int]) -> DataFrame:
+    def daily_rows(self, months: Collection[int] | None = None) -> DataFrame:
         return self.read(months).where(F.col("cycle") == "daily").drop("cycle")
 
     def months_from(self, rows: DataFrame, day: str) -> set[int]:

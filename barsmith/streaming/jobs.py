@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barsmith.session import runs_in_one_process
 from barsmith.sources.folders import Folder
 from barsmith.workspace import Workspace, staged
 
@@ -34,9 +35,10 @@ class StreamJob:
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job with a Spark trigger, such as `processingTime="1 minute"`."""
-        with _unless_configured(self.workspace.spark, _STATE_ON_DISK):
+        checkpoints = self.workspace / "checkpoints"
+        with _state_settings(self.workspace.spark):
             return [
-                sink.option("checkpointLocation", (self.workspace / "checkpoints" / name).path).trigger(**trigger).start()
+                sink.trigger(**trigger).start(checkpointLocation=(checkpoints / name).path)
                 for name, sink in self.sinks.items()
             ]
 
@@ -73,8 +75,12 @@ def merge_with(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStr
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A query copies them as it starts."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A query copies them as it starts."""
+    settings = dict(_STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # Each shuffle partition is a state store of its own, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     lent = [name for name in settings if spark.conf.get(name, None) is None]
     for name in lent:
         spark.conf.set(name, settings[name])

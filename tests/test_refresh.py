@@ -7,9 +7,11 @@ from pyspark.errors import AnalysisException
 from barsmith.defaults import RUN_DATE
 from barsmith.operators.bars import first_changed_days, multi_cycle_bars
 from barsmith.operators.quotes import current_quotes
+from barsmith.operators.reconciliation import discrepancies
 from barsmith.plans.bars import bars_all_cycles
 from barsmith.plans.nightly import NightlyRun, full_refresh
 from barsmith.plans.refresh import applied_through, incremental_refresh, scheduled_refresh
+from barsmith.plans.repair import store_backfill, store_repair
 from barsmith.sources.database import embedded_database
 from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
@@ -101,3 +103,21 @@ def test_an_incremental_run_that_stops_before_its_record_is_repeated(spark, tabl
     finished = rows_of(incremental_refresh(spark, inputs, output))
     (Folder(spark, output) / "serving").write_text("_applied_deliveries.json", '{"row_')
     assert rows_of(incremental_refresh(spark, inputs, output)) == finished
+
+
+def test_a_backfill_closes_holes_and_leaves_stored_days_alone(spark, tables, inherited, output):
+    stored = [{**bar, "ts_code": "600001.SH"} for bar in inherited]
+    old, new = ([{**row, "ts_code": "600001.SH"} for row in rows] for rows in (OLD, NEW))
+    inputs = tables(bar_store=stored, daily_quotes=old + new, fundamentals=[snapshot(1, "600001.SH")])
+    expected = bars_all_cycles(spark, tables(daily_quotes=old + new[1:]))
+    for days_added in (1, 0):
+        assert_same_rows(store_backfill(spark, inputs, output), expected)
+        assert report(output, "backfill") == {"days_added": days_added}
+
+
+def test_a_repair_leaves_nothing_to_reconcile_and_keeps_what_it_replaced(spark, market, output):
+    assert discrepancies(store_repair(spark, market, output)).isEmpty()
+    found = report(output, "repair")
+    store_repair(spark, market, output)
+    assert report(output, "repair") == {}
+    assert spark.read.parquet(f"{output}/replaced_bars").count() == found["orphan"] + found["differs"]

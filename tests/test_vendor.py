@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 
 from barsmith.errors import MissingInputError
 from barsmith.plans.nightly import full_refresh
-from barsmith.plans.vendor import account_for_pulls, assemble_pages, land_histories, pull_inputs
+from barsmith.plans.pull import pull_inputs
+from barsmith.plans.vendor import account_for_pulls, assemble_pages, land_histories
 from barsmith.schemas import MEASURES
 from barsmith.sources.tables import read_table
 from barsmith.sources.vendor import Vendor
