@@ -9,14 +9,13 @@ from barsmith.operators.quotes import typed_deliveries
 from barsmith.sources.tables import read_table
 
 
-def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trading days with the week, month, quarter and year bar that each belongs to."""
-    deliveries = typed_deliveries(read_table(spark, data_dir, "daily_quotes"))
-    days = numbered_days(deliveries, F.count_distinct("ts_code").alias("code_count"))
+def labelled_days(deliveries: DataFrame) -> DataFrame:
+    """One row per quoted day, with the end of each period that holds it and whether it is the period's last."""
 
     def closes(cycle: str) -> Column:
         return ~period_end("next_date", cycle).eqNullSafe(period_end("trade_date", cycle))
 
+    days = numbered_days(typed_deliveries(deliveries), F.count_distinct("ts_code").alias("code_count"))
     return days.select(
         "trade_date",
         "day_no",
@@ -26,3 +25,8 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         closes("weekly").alias("last_of_week"),
         closes("monthly").alias("last_of_month"),
     )
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trading days with the week, month, quarter and year bar that each belongs to."""
+    return labelled_days(read_table(spark, data_dir, "daily_quotes"))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from barsmith.operators.calendar import numbered_days
 from barsmith.operators.feeds import one_row_per_code, typed
 from barsmith.operators.joins import join_per_day
-from barsmith.operators.quotes import HALF_CENT, daily_returns, typed_deliveries
+from barsmith.operators.quotes import HALF_CENT
 from barsmith.operators.windows import code_history, so_far
 from barsmith.schemas import DAY_KEY
-from barsmith.sources.tables import read_quotes, read_table
+from barsmith.sources.tables import read_quotes, read_returns, read_table
 
 # Trading days after which a listing is compared with its offer price.
 IPO_HORIZONS = (1, 20, 60, 250)
@@ -21,25 +21,23 @@ DEBUT_DAYS = 30
 FIRST_OFFSET, LAST_OFFSET = -5, 10
 
 
-def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the splits and dividends that the feed implies: days whose previous close lies below the close before.
+def implied_adjustments(quotes: DataFrame) -> DataFrame:
+    """The days whose `pre_close` lies below the close of the market day before.
 
-    Only a close from the market day just before counts, since after a gap the price may simply have moved.
+    An older close does not count, since after a gap the price may simply have moved.
     """
-    priced = read_quotes(spark, data_dir).where("close > 0").select(*DAY_KEY, "close", "pre_close")
-    calendar = numbered_days(typed_deliveries(read_table(spark, data_dir, "daily_quotes")))
+    priced = quotes.where("close > 0").select(*DAY_KEY, "close", "pre_close")
     order = code_history()
     prior_close = F.when(F.lag("trade_date").over(order) == F.col("prev_date"), F.lag("close").over(order))
-    days = join_per_day(priced, calendar, "trade_date").select(*DAY_KEY, prior_close.alias("prior_close"), "pre_close")
+    days = join_per_day(priced, numbered_days(quotes), "trade_date").withColumn("prior_close", prior_close)
     lowered = days.where((F.col("pre_close") > 0) & (F.col("prior_close") - F.col("pre_close") > HALF_CENT))
-    return lowered.withColumn("ratio", F.col("pre_close") / F.col("prior_close"))
+    return lowered.select(*DAY_KEY, "prior_close", "pre_close", F.expr("pre_close / prior_close").alias("ratio"))
 
 
-def ipo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each new listing traded against its offer price, on its first day and over the following year."""
-    offers = one_row_per_code("ipos", read_table(spark, data_dir, "ipos")).where("price > 0 AND issue_date IS NOT NULL")
-    offers = offers.select("ts_code", "issue_date", "price")
-    listed = read_quotes(spark, data_dir).where("close > 0").join(offers, "ts_code").where("trade_date >= issue_date")
+def against_offer_price(offers: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each priced and listed offer, one per code, with its closes at the `IPO_HORIZONS` as multiples of its price."""
+    offers = offers.where("price > 0 AND issue_date IS NOT NULL").select("ts_code", "issue_date", "price")
+    listed = quotes.where("close > 0").join(offers, "ts_code").where("trade_date >= issue_date")
     order = code_history()
     days = listed.withColumns({"day_no": F.row_number().over(order), "debut": F.min("trade_date").over(so_far(order))})
     ratio = F.col("close") / F.col("price")
@@ -52,9 +50,8 @@ def ipo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.join(traded, "ts_code", "left").fillna(0, ["day_count"])
 
 
-def name_change_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the returns in excess of the market around name-change announcements, by reason."""
-    returns = daily_returns(read_quotes(spark, data_dir))
+def excess_around(announcements: DataFrame, returns: DataFrame) -> DataFrame:
+    """Mean returns in excess of the market's, per `change_reason` and market day around the `ann_date`."""
     calendar = numbered_days(returns, F.avg("pct_chg").alias("market"))
     excess = join_per_day(returns, calendar, "trade_date").select(
         "ts_code", "day_no", (F.col("pct_chg") - F.col("market")).alias("excess")
@@ -63,12 +60,28 @@ def name_change_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     leading_up = F.sequence(F.coalesce(F.date_add("prev_date", 1), "trade_date"), "trade_date")
     day_zero = calendar.select(F.explode(leading_up).alias("ann_date"), F.col("day_no").alias("day_zero"))
 
-    events = typed(read_table(spark, data_dir, "name_changes")).select("ts_code", "ann_date", "change_reason")
-    placed = join_per_day(events.dropna().distinct(), day_zero, "ann_date")
-    windows = placed.withColumn("day_offset", F.explode(F.sequence(F.lit(FIRST_OFFSET), F.lit(LAST_OFFSET))))
-    observed = windows.withColumn("day_no", F.col("day_zero") + F.col("day_offset")).join(excess, ["ts_code", "day_no"])
+    events = announcements.select("ts_code", "ann_date", "change_reason").dropna().distinct()
+    offset = F.explode(F.sequence(F.lit(FIRST_OFFSET), F.lit(LAST_OFFSET)))
+    windows = join_per_day(events, day_zero, "ann_date").withColumn("day_offset", offset)
+    observed = windows.withColumn("day_no", F.expr("day_zero + day_offset")).join(excess, ["ts_code", "day_no"])
     offsets = observed.groupBy("change_reason", "day_offset").agg(
         F.count("*").alias("event_count"), F.avg("excess").alias("mean_excess")
     )
     through_offset = so_far(Window.partitionBy("change_reason").orderBy("day_offset"))
     return offsets.withColumn("cumulative_excess", F.sum("mean_excess").over(through_offset))
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the splits and dividends that the feed implies, with the ratio by which each lowered the price."""
+    return implied_adjustments(read_quotes(spark, data_dir))
+
+
+def ipo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each new listing traded against its offer price, on its first day and over the following year."""
+    offers = one_row_per_code("ipos", read_table(spark, data_dir, "ipos"))
+    return against_offer_price(offers, read_quotes(spark, data_dir))
+
+
+def name_change_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the returns in excess of the market around name-change announcements, by reason."""
+    return excess_around(typed(read_table(spark, data_dir, "name_changes")), read_returns(spark, data_dir))

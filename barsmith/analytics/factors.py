@@ -1,8 +1,7 @@
 """Cross-sectional factor research. A cross-section is the whole market, so every rank here is a distributed one."""
 
-import operator
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,54 +14,52 @@ from barsmith.operators.latest import latest_per_key
 from barsmith.operators.quotes import monthly_growth
 from barsmith.operators.ranking import value_at, with_mean_rank, with_position
 from barsmith.schemas import DAY_KEY
-from barsmith.sources.tables import read_quotes, read_snapshots
+from barsmith.sources.tables import read_returns, read_snapshots
 from barsmith.workspace import materialize
 
 FACTORS = ("pb", "profit_yoy", "npr", "total_assets")
 MIN_PAIRS = 20
 FORMATION_MONTHS = 6
-PORTFOLIOS = 5
 
 # Growth is rounded to this many decimals before it is ranked, so that the order of multiplying breaks no ties.
 RANK_DECIMALS = 8
 
 
-def momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the codes each month into five groups by their past half-year, and measure how each group does next."""
-    growth = materialize(monthly_growth(read_quotes(spark, data_dir)))
+def momentum_quintiles(growth: DataFrame, formation_months: int = FORMATION_MONTHS) -> DataFrame:
+    """Each month's five groups by growth over the months before. `growth` is read twice.
+
+    A member that stops trading stays in its group, at a growth of 1.
+    """
     order = Window.partitionBy("ts_code").orderBy("month_end")
-    past = [F.lag("growth", back).over(order) for back in reversed(range(FORMATION_MONTHS))]
-    first_month = F.lag(month_number("month_end"), FORMATION_MONTHS - 1).over(order)
-    still_quoted = F.lead("month_end").over(order) == next_month_end("month_end")
+    first_month = F.lag(month_number("month_end"), formation_months - 1).over(order)
+    still_traded = F.lead("month_end").over(order) == next_month_end("month_end")
     formed = growth.select(
         next_month_end("month_end").alias("month_end"),
         "ts_code",
-        (month_number("month_end") - first_month == FORMATION_MONTHS - 1).alias("unbroken"),
-        reduce(operator.mul, past).alias("past"),
-        F.when(still_quoted, F.lead("growth").over(order)).otherwise(1.0).alias("held"),
+        (month_number("month_end") - first_month == formation_months - 1).alias("unbroken"),
+        math.prod(F.lag("growth", back).over(order) for back in reversed(range(formation_months))).alias("past"),
+        F.when(still_traded, F.lead("growth").over(order)).otherwise(1.0).alias("held"),
     )
     members = join_per_day(formed.where("unbroken"), growth.select("month_end").distinct(), "month_end")
-    ranked = with_position(members.withColumn("score", F.round("past", RANK_DECIMALS)), ["month_end"], ["score", "ts_code"])
-    quintile = F.expr(f"1 + {PORTFOLIOS} * (position - 1) div group_size").cast("int")
+    scored = members.withColumn("score", F.round("past", RANK_DECIMALS))
+    ranked = with_position(scored, ["month_end"], ["score", "ts_code"])
+    quintile = F.expr("1 + 5 * (position - 1) div group_size").cast("int")
     return ranked.groupBy("month_end", quintile.alias("quintile")).agg(
         F.count("*").alias("code_count"), F.avg("past").alias("past_growth"), F.avg("held").alias("held_growth")
     )
 
 
-def _one_row_per_factor(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-    return rows.unpivot(list(kept), list(FACTORS), "factor", "value").where(F.isnotnull("value"))
-
-
-def factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clip each day's outer percent of every factor, and standardise what is left within its industry."""
-    snapshots = read_snapshots(spark, data_dir).where(F.isnotnull("industry"))
+def industry_neutral_scores(snapshots: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Each factor with its day's outer percent clipped at both ends, then standardised within its industry."""
+    figures = _one_row_per_factor(snapshots.where(F.isnotnull("industry")), [*DAY_KEY, "industry"], factors)
     section = ["trade_date", "factor"]
-    ranked = with_position(_one_row_per_factor(snapshots, [*DAY_KEY, "industry"]), section, ["value", "ts_code"])
+    ranked = with_position(figures, section, ["value", "ts_code"])
     outliers = F.expr("group_size div 100")
     bounds = ranked.groupBy(*section).agg(
         value_at("value", 1 + outliers).alias("low"), value_at("value", F.col("group_size") - outliers).alias("high")
     )
-    clipped = join_per_day(ranked, bounds, section).withColumn("clipped", clip(F.col("value"), F.col("low"), F.col("high")))
+    bounded = join_per_day(ranked, bounds, section)
+    clipped = bounded.withColumn("clipped", clip(F.col("value"), F.col("low"), F.col("high")))
 
     peers = [*section, "industry"]
     norms = clipped.groupBy(*peers).agg(
@@ -73,47 +70,73 @@ def factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("trade_date", "ts_code", "factor", "industry", "clipped", score.alias("score"))
 
 
-def growth_after_snapshots(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
+def growth_after_snapshots(returns: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each code's monthly growth beside its last fundamentals from the calendar month before."""
     leading = snapshots.withColumn("month_end", next_month_end("trade_date")).repartition("ts_code")
     key = ["ts_code", "month_end"]
-    return monthly_growth(quotes).join(latest_per_key(leading, key, ["trade_date"]), key)
+    return monthly_growth(returns).join(latest_per_key(leading, key, ["trade_date"]), key)
 
 
-def factor_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure month by month how well each factor ranks the next month's growth, by Spearman's correlation."""
-    paired = growth_after_snapshots(read_quotes(spark, data_dir), read_snapshots(spark, data_dir))
-    pairs = _one_row_per_factor(paired.withColumn("growth", F.round("growth", RANK_DECIMALS)), ["month_end", "ts_code", "growth"])
-    section = ["month_end", "factor"]
-    sides = pairs.unpivot([*section, "ts_code"], ["value", "growth"], "side", "figure")
-    ranked = with_mean_rank(sides, [*section, "side"], "figure", unique="ts_code")
+def rank_correlations(paired: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Spearman's correlation of each factor with the growth in `growth_after_snapshots`, month by month."""
+    rounded = paired.withColumn("growth", F.round("growth", RANK_DECIMALS))
+    pairs = _one_row_per_factor(rounded, ["month_end", "ts_code", "growth"], factors)
+    section, sides = ["month_end", "factor"], ["value", "growth"]
+    # The two sides of every pair are ranked in one sort, and then put side by side again.
+    figures = pairs.unpivot([*section, "ts_code"], sides, "side", "figure")
+    ranked = with_mean_rank(figures, [*section, "side"], "figure", unique="ts_code")
     ranks = ranked.groupBy(*section, "ts_code").agg(
-        *(F.max(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in ("value", "growth"))
+        *(F.max(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in sides)
     )
     months = ranks.groupBy(*section).agg(
         F.count("*").alias("code_count"),
-        F.when(varies("value") & varies("growth"), correlation("value", "growth")).alias("rank_ic"),
+        F.when(varies("value") & varies("growth"), correlation(*sides)).alias("rank_ic"),
     )
     return months.where((F.col("code_count") >= MIN_PAIRS) & F.isnotnull("rank_ic"))
 
 
-def factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regress each month's returns on size, value and profit growth, which gives the return of each factor."""
-    paired = growth_after_snapshots(read_quotes(spark, data_dir), read_snapshots(spark, data_dir))
+def cross_sectional_fits(paired: DataFrame) -> DataFrame:
+    """Each month's least-squares fit of the returns in `growth_after_snapshots` on size, value and profit growth."""
     exposures = {"size": F.log("total_assets"), "value": 1 / F.col("pb"), "profit": F.col("profit_yoy") / 100}
-    usable = paired.where("total_assets > 0 AND pb > 0 AND profit_yoy IS NOT NULL")
-    months = usable.withColumns({**exposures, "outcome": F.col("growth") - 1}).groupBy("month_end").agg(
+    variables = {**exposures, "outcome": F.col("growth") - 1}
+    usable = paired.where("total_assets > 0 AND pb > 0 AND profit_yoy IS NOT NULL").withColumns(variables)
+    months = usable.groupBy("month_end").agg(
         F.count("*").alias("code_count"),
-        varies("outcome").alias("unequal"),
-        F.array(*least_squares.covariances([*exposures, "outcome"])).alias("moments"),
-        *(F.avg(name).alias(name) for name in (*exposures, "outcome")),
+        ((F.count("*") >= MIN_PAIRS) & varies("outcome")).alias("informative"),
+        F.array(*least_squares.covariances(list(variables))).alias("moments"),
+        *(F.avg(name).alias(f"mean_{name}") for name in variables),
     )
-    fitted = months.where(F.col("unequal") & (F.col("code_count") >= MIN_PAIRS)).withColumn("fit", least_squares.fit("moments"))
+    fitted = months.where("informative").withColumn("fit", least_squares.fit("moments"))
     slopes = {name: F.col("fit.slopes")[index] for index, name in enumerate(exposures)}
+    intercept = F.col("mean_outcome") - sum(slope * F.col(f"mean_{name}") for name, slope in slopes.items())
     return fitted.where(F.isnotnull("fit.slopes")).select(
         "month_end",
         "code_count",
-        (F.col("outcome") - sum(slope * F.col(name) for name, slope in slopes.items())).alias("intercept"),
+        intercept.alias("intercept"),
         *(slope.alias(f"{name}_return") for name, slope in slopes.items()),
         "fit.r_squared",
     )
+
+
+def _one_row_per_factor(rows: DataFrame, kept: Sequence[str], factors: Sequence[str]) -> DataFrame:
+    return rows.unpivot(list(kept), list(factors), "factor", "value").where(F.isnotnull("value"))
+
+
+def momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the codes each month into five groups by their past half-year, and measure how each group does next."""
+    return momentum_quintiles(materialize(monthly_growth(read_returns(spark, data_dir))))
+
+
+def factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn raw fundamentals into outlier-clipped, industry-neutral scores for every snapshot day."""
+    return industry_neutral_scores(read_snapshots(spark, data_dir))
+
+
+def factor_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure month by month how well each fundamental ranks the next month's returns."""
+    return rank_correlations(growth_after_snapshots(read_returns(spark, data_dir), read_snapshots(spark, data_dir)))
+
+
+def factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the monthly return that the market paid for size, for value and for profit growth."""
+    return cross_sectional_fits(growth_after_snapshots(read_returns(spark, data_dir), read_snapshots(spark, data_dir)))

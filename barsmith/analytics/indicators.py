@@ -1,8 +1,6 @@
 """Technical indicators over each code's own sequence of priced rows. Halts and holidays take no place in it."""
 
-import operator
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +38,7 @@ def moving_averages(bars: DataFrame) -> DataFrame:
     )
     sums = [F.lag("piece_sum", back).over(order) for back in range(0, max(AVERAGE_LENGTHS), _SUM_PIECE)]
     highs = [F.lag("piece_high", back).over(order) for back in range(1, BREAKOUT_LENGTH, _HIGH_PIECE)]
-    averages = {f"ma{length}": reduce(operator.add, sums[: length // _SUM_PIECE]) / length for length in AVERAGE_LENGTHS}
+    averages = {f"ma{length}": sum(sums[: length // _SUM_PIECE]) / length for length in AVERAGE_LENGTHS}
     middle, reach = F.col(f"ma{BAND_LENGTH}"), BAND_WIDTH * F.col("deviation")
     return pieces.withColumns({**averages, "prior_high": F.greatest(*highs)}).select(
         *BAR_KEY,
@@ -53,11 +51,6 @@ def moving_averages(bars: DataFrame) -> DataFrame:
     )
 
 
-def rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute moving averages, volatility bands and breakout marks for every code on every cycle."""
-    return moving_averages(multi_cycle_bars(read_quotes(spark, data_dir)))
-
-
 def exponential_averages(quotes: DataFrame) -> DataFrame:
     """Exponential averages, MACD and RSI. Each value depends on the one before, which no window frame expresses.
 
@@ -102,6 +95,11 @@ def _smooth(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute moving averages, volatility bands and breakout marks for every code on every cycle."""
+    return moving_averages(multi_cycle_bars(read_quotes(spark, data_dir)))
+
+
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exponential averages, MACD and RSI over each code's whole daily history."""
     return exponential_averages(read_quotes(spark, data_dir))

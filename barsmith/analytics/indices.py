@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.analytics.universe import point_in_time_universe
-from barsmith.operators.joins import join_as_of, join_lookup
+from barsmith.operators.feeds import with_fundamentals
+from barsmith.operators.joins import join_lookup
 from barsmith.operators.quotes import daily_growth, is_return
 from barsmith.operators.ranking import top_per_group
 from barsmith.operators.windows import so_far
@@ -16,11 +17,10 @@ BASE_LEVEL = 1000
 WEIGHT_CAP = 0.15
 
 
-def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain a daily index per industry, with membership and weights as they were known the day before."""
-    quotes = read_quotes(spark, data_dir).where(is_return() & (F.col("pre_close") > 0))
-    known = read_snapshots(spark, data_dir).select("ts_code", F.col("trade_date").alias("known_on"), "industry", "float_share")
-    paired = join_as_of(quotes.select(*DAY_KEY, "pre_close", "pct_chg"), known, "trade_date", "known_on", strict=True)
+def chained_indices(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each industry's weighted daily return, compounded from `BASE_LEVEL`."""
+    moves = quotes.where(is_return() & (F.col("pre_close") > 0)).select(*DAY_KEY, "pre_close", "pct_chg")
+    paired = with_fundamentals(moves, snapshots, ["industry", "float_share"], strict=True)
     weight = F.col("float_share") * F.col("pre_close")
     days = paired.where("industry IS NOT NULL AND float_share > 0").groupBy("industry", "trade_date").agg(
         F.count("*").alias("member_count"),
@@ -58,6 +58,11 @@ def capped_weights(members: DataFrame, cap: float = WEIGHT_CAP) -> DataFrame:
     )
 
 
+def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain a daily index per industry, with membership and weights as they were known the day before."""
+    return chained_indices(read_quotes(spark, data_dir), read_snapshots(spark, data_dir))
+
+
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly industry index weights by floating market cap, with no member above 15 percent."""
     members = point_in_time_universe(spark, data_dir).where("industry IS NOT NULL AND CMV > 0")

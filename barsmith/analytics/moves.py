@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import total
 from barsmith.operators.bars import multi_cycle_bars
-from barsmith.operators.master import on_screened_board, screened_universe
+from barsmith.operators.master import on_screened_board
 from barsmith.operators.quotes import daily_growth, limit_direction
 from barsmith.operators.ranking import is_middle, top_per_group, with_position
 from barsmith.operators.windows import code_history, market_days, so_far
-from barsmith.sources.tables import read_quotes, read_table
+from barsmith.sources.tables import read_quotes, read_universe
 
 MOVERS_PER_SIDE = 10
 
 
-def limit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each code's runs of two or more limit-sized moves in one direction, and what came next."""
+def streaks(quotes: DataFrame) -> DataFrame:
+    """The runs of two or more limit-sized moves in one direction. A day without a quote does not break a run."""
     order = code_history()
-    days = read_quotes(spark, data_dir).withColumn("direction", limit_direction())
-    days = days.withColumns(
+    days = quotes.withColumn("direction", limit_direction()).withColumns(
         {
             "turns": ~F.lag("direction").over(order).eqNullSafe(F.col("direction")),
             "next_pct_chg": F.lead("pct_chg").over(order),
         }
     )
-    limits = days.where(F.isnotnull("direction")).withColumn("streak", F.count_if("turns").over(so_far(order)))
-    streaks = limits.groupBy("ts_code", "streak").agg(
+    limits = days.where(F.isnotnull("direction")).withColumn("run", F.count_if("turns").over(so_far(order)))
+    runs = limits.groupBy("ts_code", "run").agg(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.max("direction").alias("direction"),
@@ -33,17 +32,16 @@ def limit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.product(daily_growth()).alias("growth"),
         F.max_by("next_pct_chg", "trade_date").alias("next_pct_chg"),
     )
-    return streaks.where("day_count > 1").drop("streak")
+    return runs.where("day_count > 1").drop("run")
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the universe's ten greatest gainers and losers for every day, week, month, quarter and year."""
-    universe = screened_universe(read_table(spark, data_dir, "fundamentals")).select("ts_code", "name", "industry")
-    bars = multi_cycle_bars(read_quotes(spark, data_dir).where(on_screened_board()))
-    moves = bars.where("pre_close > 0 AND close > 0 AND pct_chg <> 0").join(universe, "ts_code")
-    sided = moves.withColumn("side", F.when(F.col("pct_chg") > 0, "gainer").otherwise("loser"))
+def greatest_moves(bars: DataFrame, universe: DataFrame, count: int = MOVERS_PER_SIDE) -> DataFrame:
+    """The universe's greatest rises and falls per cycle and date. Ties go to the least code."""
+    moves = bars.where("pre_close > 0 AND close > 0 AND pct_chg <> 0")
+    named = moves.join(universe.select("ts_code", "name", "industry"), "ts_code")
+    sided = named.withColumn("side", F.when(F.col("pct_chg") > 0, "gainer").otherwise("loser"))
     board = ["cycle", "trade_date", "side"]
-    leaders = top_per_group(sided, board, [F.abs("pct_chg").desc(), "ts_code"], MOVERS_PER_SIDE)
+    leaders = top_per_group(sided, board, [F.abs("pct_chg").desc(), "ts_code"], count)
     return leaders.select(*board, "place", "ts_code", "name", "industry", "pct_chg")
 
 
@@ -57,17 +55,28 @@ def breadth(quotes: DataFrame) -> DataFrame:
     ranked = with_position(figures, ["trade_date", "is_move", "known"], ["value", "ts_code"])
 
     move, amount = F.when(is_move, value), F.when(~is_move, value)
-    in_top_tenth = F.col("group_size") - F.col("position") < F.col("group_size") / 10
+    in_top_tenth = F.expr("group_size - position < group_size / 10")
     days = ranked.groupBy("trade_date").agg(
         F.count_if(move > 0).alias("advancers"),
         F.count_if(move < 0).alias("decliners"),
         F.count_if(move == 0).alias("unchanged"),
+        (F.count_if(move > 0) - F.count_if(move < 0)).alias("advance_decline_line"),
         F.avg(F.when(is_middle(), move)).alias("median_pct_chg"),
         total(amount).alias("amount_sum"),
         (F.sum(F.when(in_top_tenth, amount)) / F.sum(amount)).alias("top_tenth_share"),
     )
-    line = F.sum(F.col("advancers") - F.col("decliners")).over(so_far(market_days()))
-    return days.select(*days.columns[:4], line.alias("advance_decline_line"), *days.columns[4:])
+    return days.withColumn("advance_decline_line", F.sum("advance_decline_line").over(so_far(market_days())))
+
+
+def limit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each code's runs of limit-sized rises or falls, and what came next."""
+    return streaks(read_quotes(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the universe's ten greatest gainers and losers for every day, week, month, quarter and year."""
+    bars = multi_cycle_bars(read_quotes(spark, data_dir).where(on_screened_board()))
+    return greatest_moves(bars, read_universe(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Codes that belong together: by how they trade, or by who controls them."""
+"""Codes that trade together."""
 
 from functools import partial
 
@@ -6,42 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.components import connected_components
-from barsmith.operators.feeds import current_per_code, landed
 from barsmith.operators.joins import join_lookup
-from barsmith.operators.neighbours import BLOCK_SIZE, best_partners, pearson
-from barsmith.operators.quotes import daily_returns
+from barsmith.operators.neighbours import best_partners, pearson
 from barsmith.operators.series import return_series
-from barsmith.sources.tables import read_quotes, read_table
+from barsmith.sources.tables import read_industries, read_returns
 from barsmith.workspace import materialize
 
 PEER_COUNT = 5
 MIN_COMMON_DAYS = 60
 LINK_CORRELATION = 0.4
 
-# Companies and people share one graph. These marks keep a person apart from a code that is spelled the same.
-_COMPANY, _PARTY = "c", "p"
 
-
-def closest_peers(returns: DataFrame, industries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def closest_peers(returns: DataFrame, industries: DataFrame, count: int = PEER_COUNT) -> DataFrame:
     """Each code's most correlated codes of the same industry, exactly, over each pair's common days."""
-    series = return_series(returns, MIN_COMMON_DAYS).where(F.array_min("returns") < F.array_max("returns"))
-    series = materialize(series.join(industries.select("ts_code", "industry").dropna(), "ts_code"))
-    peers = best_partners(series, "industry", partial(pearson, min_days=MIN_COMMON_DAYS), PEER_COUNT, block_size)
-    return peers.select(
-        "ts_code", "place", F.col("partner").alias("peer_code"), "industry", "day_count", F.col("score").alias("correlation")
-    )
-
+    moving = return_series(returns, MIN_COMMON_DAYS).where(F.array_min("returns") < F.array_max("returns"))
+    series = materialize(moving.join(industries, "ts_code"))
+    peers = best_partners(series, "industry", partial(pearson, min_days=MIN_COMMON_DAYS), count)
+    named = peers.withColumnsRenamed({"partner": "peer_code", "score": "correlation"})
+    return named.select("ts_code", "place", "peer_code", "industry", "day_count", "correlation")
 
-def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each code the five codes of its industry whose daily returns follow its own most closely."""
-    industries = landed("fundamentals", read_table(spark, data_dir, "fundamentals"))
-    return closest_peers(daily_returns(read_quotes(spark, data_dir)), industries)
 
-
-def mutual_clusters(peers: DataFrame) -> DataFrame:
-    """The groups that chains of strong, mutual peer listings form. `peers` is read twice."""
+def mutual_clusters(peers: DataFrame, min_correlation: float = LINK_CORRELATION) -> DataFrame:
+    """The groups that chains of strong, mutual listings in `closest_peers` form. `peers` is read repeatedly."""
     ends = [F.least("ts_code", "peer_code").alias("first"), F.greatest("ts_code", "peer_code").alias("second")]
-    links = peers.where(F.col("correlation") >= LINK_CORRELATION).groupBy(*ends).count().where("count = 2").drop("count")
+    listings = peers.where(F.col("correlation") >= min_correlation).groupBy(*ends).count()
+    links = listings.where("count = 2").drop("count")
     degrees = links.select(F.explode(F.array("first", "second")).alias("ts_code")).groupBy("ts_code").count()
 
     members = connected_components(links).withColumnRenamed("node", "ts_code")
@@ -56,32 +45,11 @@ def mutual_clusters(peers: DataFrame) -> DataFrame:
     )
 
 
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each code the five codes of its industry whose daily returns follow its own most closely."""
+    return closest_peers(read_returns(spark, data_dir), read_industries(spark, data_dir))
+
+
 def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the codes that trade together, by following chains of mutual closest peers."""
     return mutual_clusters(materialize(correlated_peers(spark, data_dir)))
-
-
-def related_groups(parties: DataFrame) -> DataFrame:
-    """The groups of codes that shared parties connect, from rows of `ts_code` and `party`, which may be null.
-
-    Parties are nodes of the graph, so one who holds many companies adds an edge per company and not per pair.
-    """
-    company, party = F.concat(F.lit(_COMPANY), "ts_code"), F.concat(F.lit(_PARTY), "party")
-    nodes = connected_components(parties.select(company, F.coalesce(party, company)))
-    nodes = nodes.withColumn("ts_code", F.when(F.col("node").startswith(_COMPANY), F.substr("node", F.lit(2))))
-    groups = nodes.groupBy("component").agg(
-        F.min("ts_code").alias("group_code"),
-        F.count("ts_code").alias("group_size"),
-        F.count_if(F.isnull("ts_code")).alias("party_count"),
-    )
-    return join_lookup(nodes.dropna(), groups, ["component"], spread_by="ts_code").drop("component", "node")
-
-
-def control_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of related companies, connected through shared controllers, chairs or managers."""
-
-    def parties(feed: str, *roles: str) -> DataFrame:
-        current = current_per_code(feed, read_table(spark, data_dir, feed))
-        return current.select("ts_code", F.explode(F.array(*roles)).alias("party"))
-
-    return related_groups(parties("listings", "act_name").union(parties("company_profiles", "chairman", "manager")))

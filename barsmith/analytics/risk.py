@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import month_number
 from barsmith.operators.joins import join_per_day
-from barsmith.operators.quotes import daily_growth, daily_returns
+from barsmith.operators.quotes import daily_growth, per_code_and_month
 from barsmith.operators.windows import code_history, so_far
-from barsmith.sources.tables import read_quotes
+from barsmith.sources.tables import read_returns
 
 TRADING_DAYS_PER_YEAR = 252
 BETA_MONTHS = 12
 BETA_MIN_DAYS = 60
 
 
-def yearly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give compound growth, deepest drawdown, volatility and the 5 percent tail return per code and year."""
+def risk_per_year(returns: DataFrame) -> DataFrame:
+    """Risk figures per code and calendar year, in which wealth starts at 1."""
     year_to_date = so_far(code_history("trade_year"))
-    days = daily_returns(read_quotes(spark, data_dir)).withColumn("trade_year", F.year("trade_date"))
+    days = returns.withColumn("trade_year", F.year("trade_date"))
     days = days.withColumn("wealth", F.product(daily_growth()).over(year_to_date))
     days = days.withColumn("peak", F.greatest(F.max("wealth").over(year_to_date), F.lit(1.0)))
     tail_place = F.ceil(F.count("*") / 20).cast("int")
@@ -32,46 +32,50 @@ def yearly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trailing_betas(returns: DataFrame) -> DataFrame:
-    """Each code's regression on the equal-weighted market over the trailing months, at every month end.
+def trailing_betas(returns: DataFrame, months: int = BETA_MONTHS, min_days: int = BETA_MIN_DAYS) -> DataFrame:
+    """The regression of each code's returns (y) on the equal-weighted market's (x), at every month end.
 
-    Days are summed into months first, so the sliding frame spans twelve rows and not a year of days.
+    Days are summed into months first, so the sliding frame spans a dozen rows and not a year of days.
     """
     market = returns.groupBy("trade_date").agg(F.avg("pct_chg").alias("x"))
-    pairs = join_per_day(returns.withColumnRenamed("pct_chg", "y"), market, "trade_date").repartition("ts_code")
+    pairs = join_per_day(returns.withColumnRenamed("pct_chg", "y"), market, "trade_date")
     x, y = F.col("x"), F.col("y")
     # Each of these aggregates also combines its own monthly results.
     moments = {
-        "n": (F.sum, F.lit(1)),
-        "x": (F.sum, x),
-        "y": (F.sum, y),
-        "xx": (F.sum, x * x),
-        "yy": (F.sum, y * y),
-        "xy": (F.sum, x * y),
+        "day_count": (F.sum, F.lit(1)),
+        "sum_x": (F.sum, x),
+        "sum_y": (F.sum, y),
+        "sum_xx": (F.sum, x * x),
+        "sum_yy": (F.sum, y * y),
+        "sum_xy": (F.sum, x * y),
         "least_x": (F.min, x),
         "greatest_x": (F.max, x),
         "least_y": (F.min, y),
         "greatest_y": (F.max, y),
     }
-    months = pairs.groupBy("ts_code", F.last_day("trade_date").alias("month_end")).agg(
-        *(combine(value).alias(name) for name, (combine, value) in moments.items())
-    )
-    trailing = Window.partitionBy("ts_code").orderBy(month_number("month_end")).rangeBetween(1 - BETA_MONTHS, 0)
-    spans = months.withColumns({name: combine(name).over(trailing) for name, (combine, _) in moments.items()})
+    monthly = per_code_and_month(pairs).agg(*(combine(value).alias(name) for name, (combine, value) in moments.items()))
+    trailing = Window.partitionBy("ts_code").orderBy(month_number("month_end")).rangeBetween(1 - months, 0)
+    spans = monthly.withColumns({name: combine(name).over(trailing) for name, (combine, _) in moments.items()})
 
-    n = F.col("n")
-    spread_x, spread_y, joint = F.col("xx") - x * x / n, F.col("yy") - y * y / n, F.col("xy") - x * y / n
-    beta = F.try_divide(joint, spread_x)
-    return spans.where(n >= BETA_MIN_DAYS).where("least_x < greatest_x AND least_y < greatest_y").select(
+    spread_x = F.expr("sum_xx - sum_x * sum_x / day_count")
+    spread_y = F.expr("sum_yy - sum_y * sum_y / day_count")
+    joint_spread = F.expr("sum_xy - sum_x * sum_y / day_count")
+    beta = F.try_divide(joint_spread, spread_x)
+    return spans.where(F.col("day_count") >= min_days).where("least_x < greatest_x AND least_y < greatest_y").select(
         "ts_code",
         "month_end",
-        n.alias("day_count"),
+        "day_count",
         beta.alias("beta"),
-        ((y - beta * x) / n).alias("alpha"),
-        F.try_divide(joint, F.sqrt(spread_x * spread_y)).alias("correlation"),
+        ((F.col("sum_y") - beta * F.col("sum_x")) / F.col("day_count")).alias("alpha"),
+        F.try_divide(joint_spread, F.sqrt(spread_x * spread_y)).alias("correlation"),
     )
 
 
+def yearly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give compound growth, deepest drawdown, volatility and the 5 percent tail return per code and year."""
+    return risk_per_year(read_returns(spark, data_dir))
+
+
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each code's trailing twelve-month beta, alpha and correlation against the market, at every month end."""
-    return trailing_betas(daily_returns(read_quotes(spark, data_dir)))
+    return trailing_betas(read_returns(spark, data_dir))

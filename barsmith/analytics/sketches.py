@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import CYCLES, each_period
 from barsmith.functions.numbers import distinct_sketch
-from barsmith.operators.quotes import daily_returns, typed_deliveries
+from barsmith.operators.quotes import typed_deliveries
 from barsmith.operators.windows import market_days, so_far
-from barsmith.sources.tables import read_quotes, read_table
+from barsmith.sources.tables import read_returns, read_table
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 QUANTILE_CYCLES = ("monthly", "quarterly", "yearly")
@@ -16,21 +16,18 @@ QUANTILE_CYCLES = ("monthly", "quarterly", "yearly")
 QUANTILE_ACCURACY = 1000
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the market-wide distribution of daily returns for each month, quarter and year."""
-    returns = daily_returns(read_quotes(spark, data_dir)).select("pct_chg", each_period("trade_date", QUANTILE_CYCLES))
-    estimates = F.percentile_approx("pct_chg", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return returns.groupBy("cycle", "period_end").agg(
+def quantiles_per_period(returns: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """The exact number of returns and their estimated `QUANTILES`, per cycle and period."""
+    periods = returns.select("pct_chg", each_period("trade_date", QUANTILE_CYCLES)).groupBy("cycle", "period_end")
+    estimates = F.percentile_approx("pct_chg", list(QUANTILES.values()), accuracy)
+    return periods.agg(
         F.count("*").alias("return_count"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
     )
 
 
-def approx_active_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many codes traded in each period, and up to its end, without deduplicating the deliveries.
-
-    The deliveries are read once into a sketch per day. Periods and running totals are unions of those.
-    """
-    trades = typed_deliveries(read_table(spark, data_dir, "daily_quotes")).where("vol > 0")
+def traded_codes_per_period(deliveries: DataFrame) -> DataFrame:
+    """The raw deliveries are read once into a sketch per day. Periods and running totals are unions of those."""
+    trades = typed_deliveries(deliveries).where("vol > 0")
     days = trades.groupBy("trade_date").agg(distinct_sketch("ts_code").alias("codes"))
     days = days.withColumn("to_date", F.hll_sketch_estimate(F.hll_union_agg("codes").over(so_far(market_days()))))
     return days.select("*", each_period("trade_date", CYCLES)).groupBy("cycle", "period_end").agg(
@@ -38,3 +35,13 @@ def approx_active_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("active_codes"),
         F.max_by("to_date", "trade_date").alias("codes_to_date"),
     )
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the market-wide distribution of daily returns for each month, quarter and year."""
+    return quantiles_per_period(read_returns(spark, data_dir))
+
+
+def approx_active_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many codes traded in each period, and up to its end, without deduplicating the deliveries."""
+    return traded_codes_per_period(read_table(spark, data_dir, "daily_quotes"))

@@ -1,7 +1,8 @@
 WITH ratios AS (
-    SELECT *, coalesce(if(pre_close > 0, pre_close, NULL) / lag(close) OVER (PARTITION BY ts_code ORDER BY trade_date), 1) AS ratio
+    SELECT *, coalesce(if(pre_close > 0, pre_close, NULL) / lag(close) OVER code, 1) AS ratio
     FROM $current_quotes
     WHERE close > 0
+    WINDOW code AS (PARTITION BY ts_code ORDER BY trade_date)
 ),
 daily AS (
     SELECT *, coalesce(product(ratio) OVER later, 1) AS factor

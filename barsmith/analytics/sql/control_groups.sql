@@ -12,6 +12,7 @@ reach AS (
     SELECT reach.ts_code, other.ts_code
     FROM reach JOIN parties own ON own.ts_code = member JOIN parties other ON other.party = own.party
 )
-SELECT reach.ts_code, min(member) AS group_code, count(DISTINCT member) AS group_size, count(DISTINCT party) AS party_count
+SELECT reach.ts_code, min(member) AS group_code, count(DISTINCT member) AS group_size,
+       count(DISTINCT party) AS party_count
 FROM reach JOIN parties ON parties.ts_code = member
 GROUP BY ALL

@@ -11,7 +11,7 @@ bounds AS (
 ),
 held AS (SELECT *, least(greatest(value, low), high) AS clipped FROM figures JOIN bounds USING (trade_date, factor))
 SELECT trade_date, ts_code, factor, industry, clipped,
-       if(count(DISTINCT clipped) OVER peers > 1, (clipped - avg(clipped) OVER peers) / stddev_samp(clipped) OVER peers, NULL)
-           AS score
+       CASE WHEN count(DISTINCT clipped) OVER peers > 1
+            THEN (clipped - avg(clipped) OVER peers) / stddev_samp(clipped) OVER peers END AS score
 FROM held
 WINDOW peers AS (PARTITION BY trade_date, factor, industry)

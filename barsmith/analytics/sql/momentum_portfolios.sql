@@ -7,7 +7,8 @@ formed AS (
     HAVING count(*) = 6
 ),
 sorted AS (
-    SELECT *, 1 + 5 * (row_number() OVER (month ORDER BY round(past, 8), ts_code) - 1) // count(*) OVER month AS quintile
+    SELECT *,
+           1 + 5 * (row_number() OVER (month ORDER BY round(past, 8), ts_code) - 1) // count(*) OVER month AS quintile
     FROM formed
     WINDOW month AS (PARTITION BY month_end)
 )

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT trade_date, count(DISTINCT ts_code) AS code_count FROM $typed_deliveries WHERE trade_date IS NOT NULL GROUP BY ALL
+    SELECT trade_date, count(DISTINCT ts_code) AS code_count
+    FROM $typed_deliveries WHERE trade_date IS NOT NULL GROUP BY ALL
 ),
 labelled AS (
     SELECT trade_date, code_count,

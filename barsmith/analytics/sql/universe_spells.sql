@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT ts_code, trade_date,
-           CASE WHEN area IS NULL THEN 'no_area' WHEN name IS NULL THEN 'no_name' WHEN contains(name, 'ST') THEN 'flagged'
+           CASE WHEN area IS NULL THEN 'no_area' WHEN name IS NULL THEN 'no_name'
+                WHEN contains(name, 'ST') THEN 'flagged'
            END AS failure
     FROM $fundamentals_snapshots
     WHERE ts_code[1] IN ('6', '3', '0') AND ts_code[:2] <> '68'

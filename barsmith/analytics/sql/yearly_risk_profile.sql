@@ -4,7 +4,8 @@ WITH compounded AS (
     FROM $daily_returns
 ),
 peaks AS (
-    SELECT *, greatest(1, max(wealth) OVER (PARTITION BY ts_code, trade_year ORDER BY trade_date)) AS peak FROM compounded
+    SELECT *, greatest(1, max(wealth) OVER (PARTITION BY ts_code, trade_year ORDER BY trade_date)) AS peak
+    FROM compounded
 )
 SELECT ts_code, trade_year, count(*) AS day_count, product(1 + pct_chg / 100) AS growth,
        min(wealth / peak) AS worst_peak_ratio, stddev_samp(pct_chg) * sqrt(252) AS volatility,

@@ -1,6 +1,6 @@
 """Other views of the bars: adjusted for corporate actions, as they stood each day, and side by side."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import CYCLES, PERIOD_CYCLES, PERIOD_NOUNS, each_period
@@ -17,20 +17,14 @@ def back_adjusted(quotes: DataFrame) -> DataFrame:
     """
     latest_first = Window.partitionBy("ts_code").orderBy(F.desc("trade_date"))
     restated = F.lag("pre_close").over(latest_first)
-    step = F.when(restated > 0, restated / F.col("close")).otherwise(1.0)
-    days = quotes.where("close > 0").withColumn("step", step).withColumn("factor", F.product("step").over(so_far(latest_first)))
+    steps = quotes.where("close > 0").withColumn("step", F.when(restated > 0, restated / F.col("close")).otherwise(1.0))
+    days = steps.withColumn("factor", F.product("step").over(so_far(latest_first)))
     return days.select(*DAY_KEY, *((F.col(name) * F.col("factor")).alias(name) for name in PRICES), "factor")
 
 
-def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all five cycles from prices that are comparable across splits and dividends."""
-    days = back_adjusted(read_quotes(spark, data_dir))
-    return resample(days, CYCLES, F.max_by("factor", "trade_date").alias("factor"))
-
-
-def period_to_date_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each unfinished period's bar as it stood after every trading day, which the upserts overwrite."""
-    days = read_quotes(spark, data_dir).repartition("ts_code").select("*", each_period("trade_date", PERIOD_CYCLES))
+def bars_to_date(quotes: DataFrame) -> DataFrame:
+    """For each quote and period cycle, the bar of the period's days up to and including that one."""
+    days = quotes.repartition("ts_code").select("*", each_period("trade_date", PERIOD_CYCLES))
     to_date = so_far(code_history("cycle", "period_end"))
     return days.select(
         *BAR_KEY,
@@ -44,16 +38,34 @@ def period_to_date_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def multi_cycle_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each trading day beside the last finished bar of every longer cycle, without look-ahead."""
-    bars = multi_cycle_bars(read_quotes(spark, data_dir))
+def beside_finished_bars(bars: DataFrame) -> DataFrame:
+    """The daily bars with the date, close and return of each cycle's last bar before them: one window, no join."""
     is_period = F.col("cycle") != "daily"
     # A day sorts ahead of the bars dated on it, so it never sees its own period.
-    finished = so_far(Window.partitionBy("ts_code").orderBy("trade_date", is_period))
-    figures = {"date": "trade_date", "close": "close", "pct_chg": "pct_chg"}
+    timeline = so_far(Window.partitionBy("ts_code").orderBy("trade_date", is_period))
+
+    def last_finished(cycle: str, name: str) -> Column:
+        return F.last(F.when(F.col("cycle") == cycle, F.col(name)), ignorenulls=True).over(timeline)
+
     context = [
-        F.last(F.when(F.col("cycle") == cycle, F.col(source)), ignorenulls=True).over(finished).alias(f"{noun}_{figure}")
+        last_finished(cycle, name).alias(f"{noun}_{name.removeprefix('trade_')}")
         for cycle, noun in PERIOD_NOUNS.items()
-        for figure, source in figures.items()
+        for name in ("trade_date", "close", "pct_chg")
     ]
     return bars.select(*BAR_KEY, "close", *context).where(~is_period).drop("cycle")
+
+
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all five cycles from prices that are comparable across splits and dividends."""
+    days = back_adjusted(read_quotes(spark, data_dir))
+    return resample(days, CYCLES, F.max_by("factor", "trade_date").alias("factor"))
+
+
+def period_to_date_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each unfinished period's bar as it stood after every trading day, which the upserts overwrite."""
+    return bars_to_date(read_quotes(spark, data_dir))
+
+
+def multi_cycle_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each trading day beside the last finished bar of every longer cycle, without look-ahead."""
+    return beside_finished_bars(multi_cycle_bars(read_quotes(spark, data_dir)))

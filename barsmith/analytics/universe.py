@@ -1,69 +1,57 @@
-"""The universe through time: past membership, names and market caps, free of hindsight."""
+"""The universe through time: past membership and past names, free of hindsight."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.numbers import total
-from barsmith.operators.feeds import is_barred, typed
-from barsmith.operators.joins import join_as_of
+from barsmith.operators.feeds import is_barred, typed, with_fundamentals
 from barsmith.operators.latest import latest_per_key
 from barsmith.operators.master import (
+    SHARE_COUNTS,
     is_flagged,
     on_screened_board,
     passes_screens,
-    priced_universe,
     screen_failure,
     with_market_caps,
 )
-from barsmith.operators.ranking import is_middle, with_position
-from barsmith.operators.windows import code_history
-from barsmith.schemas import DAY_KEY
+from barsmith.operators.quotes import per_code_and_month
+from barsmith.operators.windows import before, code_history
 from barsmith.sources.tables import read_quotes, read_snapshots, read_table
-from barsmith.workspace import materialize
-
-GROUPINGS = {"area_industry": ("area", "industry"), "area": ("area",), "industry": ("industry",), "all": ()}
 
 
 def month_end_universe(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The codes that passed the screens at each month end, with that month's last close and the fundamentals then."""
+    """The codes that passed the screens at each month end, with that month's last close and their market caps."""
     closes = quotes.where(on_screened_board() & F.isnotnull("close"))
-    months = closes.groupBy(F.last_day("trade_date").alias("month_end"), "ts_code").agg(
-        F.max_by("close", "trade_date").alias("close")
-    )
-    known = join_as_of(months, snapshots.where(on_screened_board()), "month_end", "trade_date")
-    return with_market_caps(known.where(passes_screens()))
-
-
-def point_in_time_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the screened universe and its market caps as of every month end, free of survivorship bias."""
-    snapshots = read_snapshots(spark, data_dir).select(*DAY_KEY, "name", "industry", "area", "total_share", "float_share")
-    members = month_end_universe(read_quotes(spark, data_dir), snapshots)
-    return members.select("month_end", "ts_code", "name", "industry", "area", "close", "TMC", "CMV")
-
-
-def universe_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each code's unbroken spells in the universe, with the day and the reason that ended them."""
-    judged = read_snapshots(spark, data_dir).where(on_screened_board()).withColumn("failure", screen_failure())
-    # Counting earlier failures groups each run of passing snapshots with the failure that follows it.
-    spell = F.count("failure").over(code_history().rowsBetween(Window.unboundedPreceding, -1))
+    months = per_code_and_month(closes).agg(F.max_by("close", "trade_date").alias("close"))
+    described = ["name", "industry", "area"]
+    known = with_fundamentals(months, snapshots.where(on_screened_board()), [*described, *SHARE_COUNTS], on="month_end")
+    members = with_market_caps(known.where(passes_screens()))
+    return members.select("month_end", "ts_code", *described, "close", "TMC", "CMV")
+
+
+def membership_spells(snapshots: DataFrame) -> DataFrame:
+    """Each code's maximal runs of passing snapshots, with the failing one that follows."""
+    judged = snapshots.where(on_screened_board()).withColumn("failure", screen_failure())
+    # Counting earlier failures groups each run of passing snapshots with the failure that ends it.
+    numbered = judged.withColumn("spell", F.count("failure").over(before(code_history())))
     passed_on = F.when(F.isnull("failure"), F.col("trade_date"))
-    spells = judged.withColumn("spell", spell).groupBy("ts_code", "spell").agg(
+    failed_on = F.when(F.isnotnull("failure"), F.col("trade_date"))
+    spells = numbered.groupBy("ts_code", "spell").agg(
         F.min(passed_on).alias("first_date"),
         F.max(passed_on).alias("last_date"),
         F.count(passed_on).alias("snapshots"),
-        F.max(F.when(F.isnotnull("failure"), F.col("trade_date"))).alias("exit_date"),
+        F.max(failed_on).alias("exit_date"),
         F.max("failure").alias("exit_reason"),
     )
     return spells.where("snapshots > 0").drop("spell")
 
 
-def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the name-change log into gap-free intervals per code. The feed's own end dates are too unreliable to use."""
-    changes = typed(read_table(spark, data_dir, "name_changes").where(~is_barred("name_changes")))
-    starts = latest_per_key(changes.dropna(subset=["name", "start_date"]), ["ts_code", "start_date"], ["row_id"])
+def name_intervals(name_changes: DataFrame) -> DataFrame:
+    """Each name holds until the next one starts. The feed's own end dates are too unreliable to use."""
+    changes = typed(name_changes.where(~is_barred("name_changes"))).dropna(subset=["name", "start_date"])
+    starts = latest_per_key(changes, ["ts_code", "start_date"], ["row_id"])
     order = Window.partitionBy("ts_code").orderBy("start_date")
-    renamed = starts.withColumn("is_new", ~F.lag("name").over(order).eqNullSafe(F.col("name"))).where("is_new")
-    return renamed.select(
+    is_new = ~F.lag("name").over(order).eqNullSafe(F.col("name"))
+    return starts.withColumn("is_new", is_new).where("is_new").select(
         "ts_code",
         F.row_number().over(order).alias("version"),
         "name",
@@ -74,38 +62,16 @@ def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trading day its market caps and turnover, from the share counts in force on that day."""
-    shares = read_snapshots(spark, data_dir).select(
-        "ts_code", F.col("trade_date").alias("snapshot_date"), "total_share", "float_share"
-    )
-    days = join_as_of(read_quotes(spark, data_dir).select(*DAY_KEY, "close", "vol"), shares, "trade_date", "snapshot_date")
-    # Volume is in lots of 100 shares and the float in 100 millions, which leaves 10,000 for a percentage.
-    turnover = F.when(F.col("float_share") > 0, F.col("vol") / F.col("float_share") / 10_000)
-    return with_market_caps(days).select(*DAY_KEY, "snapshot_date", "close", "TMC", "CMV", turnover.alias("turnover_pct"))
+def point_in_time_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the screened universe and its market caps as of every month end, free of survivorship bias."""
+    return month_end_universe(read_quotes(spark, data_dir), read_snapshots(spark, data_dir))
 
 
-def rollup_market_caps(master: DataFrame) -> DataFrame:
-    """Totals of the master for each of the `GROUPINGS`. `master` is read twice."""
-    key = ["grouped_by", "area", "industry"]
-    groups = [
-        F.struct(F.lit(label).alias("grouped_by"), *(name if name in by else F.lit("(all)").alias(name) for name in key[1:]))
-        for label, by in GROUPINGS.items()
-    ]
-    members = master.fillna("(none)", ["industry"]).select(F.inline(F.array(*groups)), "ts_code", "TMC", "CMV", "pb")
-    totals = members.groupBy(*key).agg(
-        F.count("*").alias("code_count"),
-        F.count("TMC").alias("priced_count"),
-        total("TMC").alias("tmc_sum"),
-        total("CMV").alias("cmv_sum"),
-        F.min_by("ts_code", F.when(F.isnotnull("TMC"), F.struct(-F.col("TMC"), "ts_code"))).alias("largest_code"),
-    )
-    valued = with_position(members.where("pb > 0").select(*key, "pb", "ts_code"), key, ["pb", "ts_code"])
-    medians = valued.where(is_middle()).groupBy(*key).agg(F.avg("pb").alias("median_pb"))
-    return totals.join(medians, key, "left").select(*totals.columns[:-1], "median_pb", "largest_code")
+def universe_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each code's unbroken spells in the universe, with the day and the reason that ended them."""
+    return membership_spells(read_snapshots(spark, data_dir))
 
 
-def market_cap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the master by area and industry, with subtotals, median valuation and each group's largest code."""
-    master = priced_universe(read_table(spark, data_dir, "fundamentals"), read_table(spark, data_dir, "daily_quotes"))
-    return rollup_market_caps(materialize(master.select("ts_code", "area", "industry", "TMC", "CMV", "pb")))
+def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the name-change log into gap-free intervals per code, marking the times under a risk flag."""
+    return name_intervals(read_table(spark, data_dir, "name_changes"))

@@ -20,13 +20,6 @@ FLOOD_SHARE = 0.0175
 _TRACKED_CODES = 10_000
 
 
-def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and distinct codes of every non-empty input table that has codes."""
-    names = [name for name, schema in TABLES.items() if "ts_code" in schema.names]
-    codes = [read_table(spark, data_dir, name).select(F.lit(name).alias("dataset"), "ts_code") for name in names]
-    return stack_all(codes).groupBy("dataset").agg(*row_and_code_counts())
-
-
 def absences(quoted: DataFrame) -> DataFrame:
     """The runs of market days without a quote, from one row per quoted code and day.
 
@@ -49,6 +42,23 @@ def absences(quoted: DataFrame) -> DataFrame:
     return gaps.where("missing_days > 0")
 
 
+def flooding_codes(deliveries: DataFrame) -> DataFrame:
+    """The codes above `FLOOD_SHARE` of a month's deliveries, from one pass with a fixed-size sketch per month."""
+    frequent = F.call_function("approx_top_k", "ts_code", F.lit(round(2 / FLOOD_SHARE)), F.lit(_TRACKED_CODES))
+    months = deliveries.groupBy(F.last_day("pulled_at").alias("month_end")).agg(
+        frequent.alias("frequent"), F.count("*").alias("month_rows")
+    )
+    codes = months.select("month_end", F.inline("frequent").alias("ts_code", "row_estimate"), "month_rows")
+    return codes.where(F.col("row_estimate") >= FLOOD_SHARE * F.col("month_rows"))
+
+
+def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows and distinct codes of every non-empty input table that has codes."""
+    names = [name for name, schema in TABLES.items() if "ts_code" in schema.names]
+    codes = [read_table(spark, data_dir, name).select(F.lit(name).alias("dataset"), "ts_code") for name in names]
+    return stack_all(codes).groupBy("dataset").agg(*row_and_code_counts())
+
+
 def trading_halts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Find halts, lost deliveries and delistings: runs of market days on which a listed code has no quote."""
     deliveries = dated_between(read_table(spark, data_dir, "daily_quotes"), date.min, run_date)
@@ -56,11 +66,5 @@ def trading_halts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 
 def approx_heavy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the codes that flood the quote feed, month by month, in one pass with a fixed-size sketch per month."""
-    deliveries = read_table(spark, data_dir, "daily_quotes")
-    frequent = F.call_function("approx_top_k", "ts_code", F.lit(round(2 / FLOOD_SHARE)), F.lit(_TRACKED_CODES))
-    months = deliveries.groupBy(F.last_day("pulled_at").alias("month_end")).agg(
-        frequent.alias("frequent"), F.count("*").alias("month_rows")
-    )
-    codes = months.select("month_end", F.inline("frequent").alias("ts_code", "row_estimate"), "month_rows")
-    return codes.where(F.col("row_estimate") >= FLOOD_SHARE * F.col("month_rows"))
+    """Spot the codes that flood the quote feed with deliveries, month by month."""
+    return flooding_codes(read_table(spark, data_dir, "daily_quotes"))

@@ -1,40 +1,49 @@
 """Audits of the security master: why a code is in or out, and what its precedence rule hides."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.text import first_label
-from barsmith.operators.feeds import FEEDS, current_per_code, is_barred
+from barsmith.functions.text import first_label, non_empty
+from barsmith.operators.feeds import current_per_code, is_barred
 from barsmith.operators.joins import stack_all
 from barsmith.operators.master import on_screened_board, screen_failure
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_feeds, read_table
 
 SHARED_FIELDS = ("name", "area", "industry", "list_date")
 
 
-def screen_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every code in any feed whether it is in the master, or else which screen removed it first."""
-    sightings = stack_all([read_table(spark, data_dir, feed).select("ts_code").distinct() for feed in FEEDS])
+def screen_verdicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Every code in any feed, with the number of feeds that hold it and the first screen it fails, or 'kept'."""
+    sightings = stack_all([rows.select("ts_code").distinct() for rows in feeds.values()])
     codes = sightings.groupBy("ts_code").agg(F.count("*").cast("int").alias("feed_count"))
-    current = current_per_code("fundamentals", read_table(spark, data_dir, "fundamentals"))
+    current = current_per_code("fundamentals", feeds["fundamentals"])
     screened = current.select("ts_code", F.coalesce(screen_failure(), F.lit("kept")).alias("verdict"))
     early = first_label({"board": ~on_screened_board(), "no_fundamentals": F.isnull("verdict")})
     return codes.join(screened, "ts_code", "left").withColumn("verdict", F.coalesce(early, "verdict"))
 
 
+def disagreements(fundamentals: DataFrame, listings: DataFrame) -> DataFrame:
+    """The `SHARED_FIELDS` whose raw text differs between a code's current rows in the two feeds."""
+
+    def shared_text(feed: str, rows: DataFrame) -> DataFrame:
+        written = F.array(*(non_empty(F.col(name)) for name in SHARED_FIELDS))
+        return current_per_code(feed, rows.where(~is_barred(feed)).withColumn(feed, written)).select("ts_code", feed)
+
+    both = shared_text("fundamentals", fundamentals).join(shared_text("listings", listings), "ts_code")
+    side_by_side = F.arrays_zip(F.lit(list(SHARED_FIELDS)), "fundamentals", "listings")
+    fields = both.select("ts_code", F.inline(side_by_side).alias("field", "fundamentals_value", "listings_value"))
+    shown, hidden = F.col("fundamentals_value"), F.col("listings_value")
+    kinds = {"only_listings": shown.isNull(), "only_fundamentals": hidden.isNull(), "different": shown != hidden}
+    return fields.where(~shown.eqNullSafe(hidden)).withColumn("kind", first_label(kinds))
+
+
+def screen_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every code in any feed whether it is in the master, or else which screen removed it first."""
+    return screen_verdicts(read_feeds(spark, data_dir))
+
+
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where fundamentals and listings disagree on a shared column. The master only ever shows the former."""
-
-    def shared_text(feed: str) -> DataFrame:
-        # Under these names the listing date is not parsed, so it is compared as it was written.
-        as_text = {name: f"{name}_in_{feed}" for name in SHARED_FIELDS}
-        rows = read_table(spark, data_dir, feed).where(~is_barred(feed)).withColumnsRenamed(as_text)
-        return current_per_code(feed, rows).select("ts_code", *as_text.values())
-
-    sides = [cell for name in SHARED_FIELDS for cell in (F.lit(name), f"{name}_in_fundamentals", f"{name}_in_listings")]
-    fields = shared_text("fundamentals").join(shared_text("listings"), "ts_code").select(
-        "ts_code", F.stack(F.lit(len(SHARED_FIELDS)), *sides).alias("field", "fundamentals_value", "listings_value")
-    )
-    ours, theirs = F.col("fundamentals_value"), F.col("listings_value")
-    kind = first_label({"only_listings": ours.isNull(), "only_fundamentals": theirs.isNull(), "different": ours != theirs})
-    return fields.where(~ours.eqNullSafe(theirs)).withColumn("kind", kind)
+    return disagreements(read_table(spark, data_dir, "fundamentals"), read_table(spark, data_dir, "listings"))

@@ -22,22 +22,17 @@ def quality_rules() -> dict[str, Column]:
     """What makes a quote missing, impossible or inconsistent. A comparison with a null never breaks a rule."""
     open_, high, low, close, pre_close = (F.col(name) for name in (*PRICES, "pre_close"))
     change = close - pre_close
+    pct_chg = F.try_divide(change, pre_close) * 100
     return {
         "missing": any_of(F.isnull(name) for name in MEASURES),
         "price_not_positive": F.least(open_, high, low, close, pre_close) <= 0,
         "range": (high < F.greatest(open_, close, low)) | (low > F.least(open_, close)),
         "negative_volume": F.least("vol", "amount") < 0,
         "change_mismatch": F.abs(change - F.col("change")) > CHANGE_TOLERANCE,
-        "pct_mismatch": (pre_close > 0) & (F.abs(F.try_divide(change, pre_close) * 100 - F.col("pct_chg")) > PCT_TOLERANCE),
+        "pct_mismatch": (pre_close > 0) & (F.abs(pct_chg - F.col("pct_chg")) > PCT_TOLERANCE),
     }
 
 
-def quote_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each current quote with every quality rule that it breaks, before it distorts a bar."""
-    quotes = current_deliveries(read_table(spark, data_dir, "daily_quotes"))
-    return quotes.select(*DAY_KEY, F.explode(all_labels(quality_rules())).alias("rule"), "row_id")
-
-
 def _contested(deliveries: DataFrame) -> DataFrame:
     """The distinct typed deliveries of the few days whose deliveries disagree. A fingerprint finds those days."""
     typed = typed_deliveries(deliveries)
@@ -91,6 +86,12 @@ def _join_runs(runs: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def quote_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each current quote with every quality rule that it breaks, before it distorts a bar."""
+    quotes = current_deliveries(read_table(spark, data_dir, "daily_quotes"))
+    return quotes.select(*DAY_KEY, F.explode(all_labels(quality_rules())).alias("rule"), "row_id")
+
+
 def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which trading days the vendor restated after their first delivery, how often and how late."""
     return revised_days(read_table(spark, data_dir, "daily_quotes"))

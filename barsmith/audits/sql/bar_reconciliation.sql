@@ -1,7 +1,8 @@
 WITH bars AS (WITH measured AS (FROM bar_store) FROM $finite_measures),
 daily AS (SELECT * EXCLUDE (cycle) FROM bars WHERE cycle = 'daily'),
 sides AS (
-    SELECT side, ts_code, trade_date, cycle, [open, high, low, close, pre_close, change, pct_chg, vol, amount] AS figures
+    SELECT side, ts_code, trade_date, cycle,
+           [open, high, low, close, pre_close, change, pct_chg, vol, amount] AS figures
     FROM (SELECT 'stored' AS side, * FROM bars UNION ALL BY NAME SELECT 'expected' AS side, * FROM $bars_of_days)
     WHERE cycle IN ('weekly', 'monthly', 'quarterly', 'yearly')
 ),
@@ -19,7 +20,8 @@ compared AS (
     FROM paired
 )
 SELECT ts_code, trade_date, cycle,
-       CASE WHEN held IS NULL THEN 'missing' WHEN expected IS NULL THEN 'orphan' WHEN apart <> '' THEN 'differs' END AS finding,
+       CASE WHEN held IS NULL THEN 'missing' WHEN expected IS NULL THEN 'orphan'
+            WHEN apart <> '' THEN 'differs' END AS finding,
        if(finding = 'differs', apart, NULL) AS differing, held[4] AS stored_close, expected[4] AS expected_close
 FROM compared
 WHERE finding IS NOT NULL

@@ -6,7 +6,8 @@ WITH unfit AS (
             if(coalesce(cycle, '') = '', 'cycle_missing', NULL),
             if(length(ts_code) > 10, 'code_too_long', NULL),
             if(length(cycle) > 10, 'cycle_too_long', NULL),
-            if(trade_date <> '' AND (length(trade_date) = 10 AND try_cast(trade_date AS DATE)::TEXT = trade_date) IS NOT TRUE,
+            if(trade_date <> '' AND (length(trade_date) = 10 AND try_cast(trade_date AS DATE)::TEXT = trade_date)
+                IS NOT TRUE,
                'date_invalid', NULL)
         ]) AS rule
         FROM bar_files

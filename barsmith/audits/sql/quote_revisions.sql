@@ -4,7 +4,8 @@ WITH versions AS (
     WHERE trade_date IS NOT NULL
 ),
 compared AS (
-    SELECT *, lag(figures, 1, figures) OVER (PARTITION BY ts_code, trade_date ORDER BY row_id) IS DISTINCT FROM figures AS revised
+    SELECT *, lag(figures, 1, figures) OVER (PARTITION BY ts_code, trade_date ORDER BY row_id)
+           IS DISTINCT FROM figures AS revised
     FROM versions
 )
 SELECT ts_code, trade_date, count(*) AS deliveries, count(*) FILTER (revised) AS revisions,

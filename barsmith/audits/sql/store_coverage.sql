@@ -10,7 +10,8 @@ SELECT ts_code,
        coalesce(stored_days, 0) AS stored_days, last_stored, last_quoted,
        coalesce(missing_days, 0) AS missing_days, first_missing
 FROM (FROM universe UNION SELECT ts_code FROM held)
-LEFT JOIN (SELECT ts_code, count(*) AS stored_days, max(trade_date) AS last_stored FROM held GROUP BY ALL) USING (ts_code)
+LEFT JOIN (SELECT ts_code, count(*) AS stored_days, max(trade_date) AS last_stored FROM held GROUP BY ALL)
+USING (ts_code)
 LEFT JOIN (SELECT ts_code, max(trade_date) AS last_quoted FROM history GROUP BY ALL) USING (ts_code)
 LEFT JOIN (
     SELECT ts_code, count(*) AS missing_days, min(trade_date) AS first_missing

@@ -8,44 +8,30 @@ from pyspark.sql import functions as F
 from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.functions.numbers import distinct_sketch
 from barsmith.functions.text import first_label
+from barsmith.operators.bars import daily_bars
 from barsmith.operators.loads import violations
-from barsmith.operators.master import screened_universe
 from barsmith.operators.quotes import HALF_CENT, history_of, with_finite_measures
 from barsmith.operators.reconciliation import discrepancies
 from barsmith.schemas import BAR_KEY, DAY_KEY, MEASURES
-from barsmith.sources.tables import read_bar_lines, read_quotes, read_table
+from barsmith.sources.tables import read_bar_lines, read_quotes, read_served_bars, read_table, read_universe
 from barsmith.workspace import Workspace
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every bar-file line that would break the serving table's key constraints, with each rule it breaks."""
-    return violations(read_bar_lines(spark, data_dir))
-
-
-def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored period bars that are out of step with the stored daily rows, as lost load batches leave them."""
-    closes = [F.col(f"{side}.close").alias(f"{side}_close") for side in ("stored", "expected")]
-    return discrepancies(read_table(spark, data_dir, "bar_store")).select(*BAR_KEY, "finding", "differing", *closes)
-
-
-def store_coverage(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, start_date: date = HISTORY_START
-) -> DataFrame:
-    """Plan a backfill: tell per code whether its stored days are current, behind, holed, absent or abandoned."""
-    universe = screened_universe(read_table(spark, data_dir, "fundamentals")).select("ts_code", F.lit(True).alias("listed"))
-    history = history_of(universe, read_table(spark, data_dir, "daily_quotes"), start_date, run_date)
-    stored = read_table(spark, data_dir, "bar_store").where(F.col("cycle") == "daily")
-    days = history.select(*DAY_KEY, F.col("trade_date").alias("quoted")).join(
-        stored.select(*DAY_KEY, F.col("trade_date").alias("stored")), list(DAY_KEY), "full"
-    )
+def coverage(bars: DataFrame, universe: DataFrame, history: DataFrame) -> DataFrame:
+    """For each code that is in the universe or has stored days, how those days compare with its `history`."""
+    quoted = history.select(*DAY_KEY, F.col("trade_date").alias("quoted"))
+    stored = daily_bars(bars).select(*DAY_KEY, F.col("trade_date").alias("stored"))
     missing = F.when(F.isnull("stored"), F.col("quoted"))
-    codes = days.groupBy("ts_code").agg(
-        F.count("stored").alias("stored_days"),
-        F.max("stored").alias("last_stored"),
-        F.max("quoted").alias("last_quoted"),
-        F.count(missing).alias("missing_days"),
-        F.min(missing).alias("first_missing"),
-    )
+    figures = {
+        "stored_days": F.count("stored"),
+        "last_stored": F.max("stored"),
+        "last_quoted": F.max("quoted"),
+        "missing_days": F.count(missing),
+        "first_missing": F.min(missing),
+    }
+    days = quoted.join(stored, list(DAY_KEY), "full")
+    codes = days.groupBy("ts_code").agg(*(figure.alias(name) for name, figure in figures.items()))
+    codes = codes.join(universe.select("ts_code", F.lit(True).alias("listed")), "ts_code", "full").fillna(0)
     status = first_label(
         {
             "left_universe": F.isnull("listed"),
@@ -55,17 +41,13 @@ def store_coverage(
             "current": F.lit(True),
         }
     )
-    return codes.join(universe, "ts_code", "full").fillna(0).select("ts_code", status.alias("status"), *codes.columns[1:])
+    return codes.select("ts_code", status.alias("status"), *figures)
 
 
-def restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes whose stored closes the vendor has since restated, and by what ratio.
-
-    New quotes appended to such a code would mix two price bases in one bar, so it needs a full refresh.
-    """
-    bars = with_finite_measures(read_table(spark, data_dir, "bar_store")).where(F.col("cycle") == "daily")
-    stored = bars.where("close > 0").select(*DAY_KEY, F.col("close").alias("stored"))
-    days = read_quotes(spark, data_dir).where("close > 0").join(stored, list(DAY_KEY))
+def restatements(bars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The codes with stored daily closes that differ from the current quotes, and the range of their ratios."""
+    priced = with_finite_measures(daily_bars(bars)).where("close > 0")
+    days = quotes.where("close > 0").join(priced.select(*DAY_KEY, F.col("close").alias("stored")), list(DAY_KEY))
     restated = F.abs(F.col("close") - F.col("stored")) > HALF_CENT
     day, ratio = F.when(restated, F.col("trade_date")), F.when(restated, F.col("close") / F.col("stored"))
     codes = days.groupBy("ts_code").agg(
@@ -81,7 +63,6 @@ def restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_statistics(bars: DataFrame) -> DataFrame:
     """Nulls, estimated distinct values and range of each column per cycle, from one pass over the bars."""
-    bars = with_finite_measures(bars)
 
     def profile(name: str) -> Column:
         measure = F.col(name) if name in MEASURES else F.lit(None).cast("double")
@@ -94,11 +75,46 @@ def column_statistics(bars: DataFrame) -> DataFrame:
             F.max(measure).alias("max_value"),
         )
 
-    cycles = bars.groupBy("cycle").agg(F.array(*map(profile, (*DAY_KEY, *MEASURES))).alias("profiles"))
+    profiles = F.array(*map(profile, (*DAY_KEY, *MEASURES)))
+    cycles = with_finite_measures(bars).groupBy("cycle").agg(profiles.alias("profiles"))
     return cycles.select("cycle", F.inline("profiles"))
 
 
-def table_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every bar-file line that would break the serving table's key constraints, with each rule it breaks."""
+    return violations(read_bar_lines(spark, data_dir))
+
+
+def bar_reconciliation(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Find stored period bars that are out of step with the stored daily rows, as lost load batches leave them."""
+    closes = [F.col(f"{side}.close").alias(f"{side}_close") for side in ("stored", "expected")]
+    return discrepancies(read_served_bars(spark, data_dir, table)).select(*BAR_KEY, "finding", "differing", *closes)
+
+
+def store_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    run_date: date = RUN_DATE,
+    start_date: date = HISTORY_START,
+) -> DataFrame:
+    """Plan a backfill: tell per code whether its stored days are current, behind, holed, absent or abandoned."""
+    universe = read_universe(spark, data_dir)
+    history = history_of(universe, read_table(spark, data_dir, "daily_quotes"), start_date, run_date)
+    return coverage(read_served_bars(spark, data_dir, table), universe, history)
+
+
+def restated_prices(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Find the codes whose stored closes the vendor has since restated, and by what ratio.
+
+    New quotes appended to such a code would mix two price bases in one bar, so it needs a full refresh.
+    """
+    return restatements(read_served_bars(spark, data_dir, table), read_quotes(spark, data_dir))
+
+
+def table_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+) -> DataFrame:
     """Refresh and store the serving table's column statistics for each cycle."""
-    statistics = column_statistics(read_table(spark, data_dir, "bar_store"))
+    statistics = column_statistics(read_served_bars(spark, data_dir, table))
     return Workspace(spark, output, "table_statistics").save("statistics", statistics)

@@ -14,6 +14,8 @@ from barsmith.workspace import release_scratch
 
 _HELP = {
     "output": "where the job keeps its tables, reports and checkpoints (default: a new folder in spark.checkpoint.dir)",
+    "result": "write the result to this new Parquet folder instead of showing its first rows",
+    "table": "the folder of a serving table to inspect (default: the bar_store input)",
     "database_url": "JDBC URL of the database to load",
 }
 
@@ -27,7 +29,7 @@ def build_parser(today: date) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--result", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument("--result", help=_HELP["result"])
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{option.name.replace('_', '-')}"
             default = today if option.name == "run_date" else option.default

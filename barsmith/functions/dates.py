@@ -1,6 +1,7 @@
 """Date parsing, and the calendar periods that bars are labelled with."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ _PERIOD_ENDS = {
 }
 
 
+def stamp(day: date) -> str:
+    """A day as the eight digits, yyyyMMdd, that feeds, file names and snapshots use."""
+    return day.isoformat().replace("-", "")
+
+
 def compact_date(text: Column | str) -> Column:
     """The day that exactly eight ASCII digits name as yyyyMMdd; null for any other text."""
     dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
@@ -59,5 +65,10 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def minute_number(moment: str) -> Column:
+    """A count of the wall clock's minutes. It is built from the fields, so no time zone can shift it."""
+    return F.unix_date(F.col(moment).cast("date")).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+
+
 def next_month_end(day: Column | str) -> Column:
     return F.last_day(F.add_months(day, 1))

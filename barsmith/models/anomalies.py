@@ -51,9 +51,8 @@ def normal_behaviour(signals: DataFrame) -> DataFrame:
 
 def score_signals(signals: DataFrame, behaviour: DataFrame) -> DataFrame:
     """Each quote's greatest distance from normal, in spreads, as `score`, and the `signal` that shows it."""
-    distances = {
-        name: F.abs(F.col(name) - F.col(f"normal_{name}.usual")) / F.col(f"normal_{name}.spread") for name in LEAST_SPREADS
-    }
+    normal = {name: F.col(f"normal_{name}") for name in LEAST_SPREADS}
+    distances = {name: F.abs(F.col(name) - normal[name]["usual"]) / normal[name]["spread"] for name in normal}
     scored = signals.join(behaviour, "ts_code").withColumns(distances).withColumn("score", F.greatest(*distances))
     signal = first_label({name: F.col(name) == F.col("score") for name in distances})
     return scored.select(*DAY_KEY, "score", signal.alias("signal"), (F.col("score") >= SUSPECT_SCORE).alias("suspect"))

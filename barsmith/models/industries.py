@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.text import first_label
 from barsmith.models.training import train
-from barsmith.operators.feeds import current_per_code, landed
-from barsmith.sources.tables import read_table
+from barsmith.operators.feeds import current_per_code
+from barsmith.sources.tables import read_industries, read_table
 from barsmith.workspace import Workspace, materialize
 
 # Codes whose sixth character is one of these are held out for testing.
@@ -27,10 +27,14 @@ def character_pairs(name: str) -> Column:
 def labelled_profiles(profiles: DataFrame, industries: DataFrame) -> DataFrame:
     """Each code's description as `terms`, with its known industry and its `data_split`."""
     data_split = first_label(
-        {"unlabelled": F.isnull("industry"), "test": F.substring("ts_code", 6, 1).isin(*TEST_DIGITS), "train": F.lit(True)}
+        {
+            "unlabelled": F.isnull("industry"),
+            "test": F.substring("ts_code", 6, 1).isin(*TEST_DIGITS),
+            "train": F.lit(True),
+        }
     )
     pairs = F.concat(character_pairs("main_business"), character_pairs("business_scope"))
-    companies = profiles.join(industries.select("ts_code", "industry"), "ts_code", "left").withColumn("pairs", pairs)
+    companies = profiles.join(industries, "ts_code", "left").withColumn("pairs", pairs)
     # Having no description is a term of its own, so the vocabulary is never empty.
     terms = F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(F.lit([""]))
     return companies.select("ts_code", data_split.alias("data_split"), "industry", terms.alias("terms"))
@@ -40,7 +44,7 @@ def industry_from_profile(spark: SparkSession, data_dir: str, output: str | None
     """Learn industries from business descriptions, to suggest one for the companies whose industry is missing."""
     workspace = Workspace(spark, output, "industry_from_profile")
     profiles = current_per_code("company_profiles", read_table(spark, data_dir, "company_profiles"))
-    companies = materialize(labelled_profiles(profiles, landed("fundamentals", read_table(spark, data_dir, "fundamentals"))))
+    companies = materialize(labelled_profiles(profiles, read_industries(spark, data_dir)))
     stages = [
         StringIndexer(inputCol="known_industry", outputCol="label"),
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
@@ -52,7 +56,8 @@ def industry_from_profile(spark: SparkSession, data_dir: str, output: str | None
         return companies.select("ts_code", "data_split", "industry", F.lit(None).cast("string").alias("predicted"))
 
     by_frequency = model.stages[0].labels
-    scored = IndexToString(inputCol="prediction", outputCol="predicted", labels=by_frequency).transform(model.transform(companies))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=by_frequency)
+    scored = naming.transform(model.transform(companies))
     guesses = {"accuracy": F.col("predicted"), "commonest_industry_accuracy": F.lit(by_frequency[0])}
     accuracies = [F.avg((F.col("industry") == guess).cast("int")).alias(name) for name, guess in guesses.items()]
     held_out = scored.where("data_split = 'test'").agg(F.count("*").alias("held_out_cases"), *accuracies)

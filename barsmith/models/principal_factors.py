@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators.quotes import daily_returns
 from barsmith.operators.series import calendar_of, return_series, summed_matrix
-from barsmith.sources.tables import read_quotes
+from barsmith.sources.tables import read_returns
 from barsmith.workspace import materialize
 
 COMPONENT_COUNT = 3
@@ -82,4 +81,4 @@ def _by_subspace_iteration(series: DataFrame, calendar: np.ndarray, count: int)
 
 def principal_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the three statistical factors that explain most of the market's daily returns."""
-    return principal_components(daily_returns(read_quotes(spark, data_dir)))
+    return principal_components(read_returns(spark, data_dir))

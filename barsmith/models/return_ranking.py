@@ -9,10 +9,11 @@ from barsmith.functions.numbers import correlation
 from barsmith.models.training import repeatable
 from barsmith.operators import least_squares
 from barsmith.operators.bars import resample
-from barsmith.operators.joins import join_as_of, join_per_day
+from barsmith.operators.feeds import with_fundamentals
+from barsmith.operators.joins import join_per_day
 from barsmith.operators.master import on_screened_board, passes_screens
 from barsmith.operators.ranking import with_position
-from barsmith.operators.windows import code_history, so_far
+from barsmith.operators.windows import before, code_history, so_far
 from barsmith.sources.tables import read_quotes, read_snapshots
 from barsmith.workspace import Workspace, materialize
 
@@ -40,7 +41,7 @@ def _signals() -> dict[str, Column]:
 
 
 def monthly_cases(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each member of the universe at each month end: its signals then, and the coming month's `realised` return.
+    """Each member of the universe at each month end: its signals then, and the coming month's `realised_return`.
 
     `month_end` is the end of that coming month. Bars are adjusted, so that a split is not taken for a loss.
     """
@@ -50,7 +51,7 @@ def monthly_cases(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     bars = bars.withColumns(
         {
             "move": 100 * (F.col("close") / F.lag("close").over(order) - 1),
-            "realised": F.when(traded_next, 100 * (F.lead("close").over(order) / F.col("close") - 1)),
+            "realised_return": F.when(traded_next, 100 * (F.lead("close").over(order) / F.col("close") - 1)),
         }
     )
     is_month = F.col("cycle") == "monthly"
@@ -59,12 +60,10 @@ def monthly_cases(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
         cycle: F.last(F.when(F.col("cycle") == cycle, F.col("move")), ignorenulls=True).over(finished)
         for cycle in BAR_CYCLES
     }
-    figures = snapshots.select(
-        "ts_code", F.col("trade_date").alias("known_on"), "name", "area", "total_assets", "pb", "pe", "profit_yoy", "npr"
-    )
-    members = join_as_of(bars.withColumns(moves).where(is_month), figures, "trade_date", "known_on").where(passes_screens())
+    figures = ["name", "area", "total_assets", "pb", "pe", "profit_yoy", "npr"]
+    members = with_fundamentals(bars.withColumns(moves).where(is_month), snapshots, figures).where(passes_screens())
     signals = [signal.alias(name) for name, signal in _signals().items()]
-    return members.select(next_month_end("trade_date").alias("month_end"), "ts_code", *signals, "realised")
+    return members.select(next_month_end("trade_date").alias("month_end"), "ts_code", *signals, "realised_return")
 
 
 def walk_forward(cases: DataFrame) -> DataFrame:
@@ -74,13 +73,13 @@ def walk_forward(cases: DataFrame) -> DataFrame:
     cases trains every month's model, and no month sees its own outcome.
     """
     signals = list(_signals())
-    moments = least_squares.covariances([*signals, "realised"])
-    outcomes = cases.where(F.isnotnull("realised")).groupBy("month_end").agg(
+    moments = least_squares.covariances([*signals, "realised_return"])
+    outcomes = cases.where(F.isnotnull("realised_return")).groupBy("month_end").agg(
         F.array(*(moment * F.count("*") for moment in moments)).alias("moments")
     )
-    months = cases.groupBy("month_end").agg(F.array(*map(F.avg, signals)).alias("means")).join(outcomes, "month_end", "left")
-    earlier = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, -1)
-    pooled = months.select(
+    months = cases.groupBy("month_end").agg(F.array(*map(F.avg, signals)).alias("means"))
+    earlier = before(Window.orderBy("month_end"))
+    pooled = months.join(outcomes, "month_end", "left").select(
         "month_end",
         "means",
         F.count("moments").over(earlier).alias("training_months"),
@@ -97,11 +96,12 @@ def walk_forward(cases: DataFrame) -> DataFrame:
 
 def rank_by_expectation(cases: DataFrame, models: DataFrame) -> DataFrame:
     """Each month's members from the best prospect down, with their expected return over the universe's mean."""
-    terms = (F.col("slopes")[index] * (F.col(name) - F.col("means")[index]) for index, name in enumerate(_signals()))
+    slopes, means = F.col("slopes"), F.col("means")
+    excess = repeatable(sum(slopes[index] * (F.col(name) - means[index]) for index, name in enumerate(_signals())))
     expected = join_per_day(cases, models.select("month_end", "means", "slopes"), "month_end").select(
-        "month_end", "ts_code", repeatable(sum(terms)).alias("expected_excess"), F.col("realised").alias("realised_return")
+        "month_end", "ts_code", excess.alias("expected_excess"), "realised_return", (-excess).alias("best_first")
     )
-    ranked = with_position(expected.withColumn("best_first", -F.col("expected_excess")), ["month_end"], ["best_first", "ts_code"])
+    ranked = with_position(expected, ["month_end"], ["best_first", "ts_code"])
     return ranked.select("month_end", "ts_code", F.col("position").alias("place"), "expected_excess", "realised_return")
 
 

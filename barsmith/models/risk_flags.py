@@ -38,7 +38,7 @@ def flag_cases(snapshots: DataFrame) -> DataFrame:
     ahead = Window.partitionBy("ts_code").orderBy(F.unix_date("trade_date")).rangeBetween(1, HORIZON_DAYS)
     flagged_later = F.count_if(is_flagged()).over(ahead) > 0
     cases = snapshots.withColumns({"flagged_later": flagged_later, **_features()}).where(~is_flagged())
-    return cases.select(*DAY_KEY, "flagged_later", *FIGURE_SCALES)
+    return cases.select(*DAY_KEY, "flagged_later", F.col("flagged_later").cast("double").alias("label"), *FIGURE_SCALES)
 
 
 def risk_flag_forecast(
@@ -51,7 +51,7 @@ def risk_flag_forecast(
 ) -> DataFrame:
     """Learn from the fundamentals how likely an unflagged company is to get the risk flag within half a year."""
     workspace = Workspace(spark, output, "risk_flag_forecast")
-    cases = materialize(flag_cases(read_snapshots(spark, data_dir))).withColumn("label", F.col("flagged_later").cast("double"))
+    cases = materialize(flag_cases(read_snapshots(spark, data_dir)))
     stages = [
         VectorAssembler(inputCols=list(FIGURE_SCALES), outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.01),

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.neighbours import best_partners, cosine
-from barsmith.operators.quotes import daily_returns
 from barsmith.operators.series import as_matrix, calendar_of, return_series, summed_matrix, unit_vectors
-from barsmith.sources.tables import read_quotes
+from barsmith.sources.tables import read_returns
 from barsmith.workspace import materialize
 
 NEIGHBOUR_COUNT = 5
@@ -36,7 +35,8 @@ def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFr
     cell_count = min(series.count() * CELLS_PER_CODE // cell_size, MAX_CELLS)
     members = _in_cells(series, cell_count) if cell_count > CELLS_PER_CODE**2 else series.withColumn("cell", F.lit(0))
     found = best_partners(members, "cell", cosine, NEIGHBOUR_COUNT)
-    return found.select("ts_code", F.col("partner").alias("neighbour_code"), "place", F.col("score").alias("similarity"))
+    named = found.withColumnsRenamed({"partner": "neighbour_code", "score": "similarity"})
+    return named.select("ts_code", "neighbour_code", "place", "similarity")
 
 
 def _in_cells(series: DataFrame, cell_count: int) -> DataFrame:
@@ -81,4 +81,4 @@ def _cell_totals(series: DataFrame, calendar: np.ndarray, centres: np.ndarray) -
 
 def approx_similar_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every code five codes, anywhere in the market, with nearly the most similar return history."""
-    return nearest_neighbours(daily_returns(read_quotes(spark, data_dir)))
+    return nearest_neighbours(read_returns(spark, data_dir))

@@ -53,5 +53,6 @@ def trading_style_clusters(spark: SparkSession, data_dir: str, output: str | Non
     traits = materialize(trading_traits(read_quotes(spark, data_dir)))
     if not (code_count := traits.count()):
         return traits.withColumn("style", F.lit(None).cast("int"))
-    model = save_and_reload(fit_styles(traits, code_count), Workspace(spark, output, "trading_style_clusters"), "styles")
+    workspace = Workspace(spark, output, "trading_style_clusters")
+    model = save_and_reload(fit_styles(traits, code_count), workspace, "styles")
     return model.transform(traits).select(*traits.columns, "style")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import next_month_end
 from barsmith.models.training import repeatable, train
-from barsmith.operators.quotes import daily_returns
+from barsmith.operators.quotes import per_code_and_month
 from barsmith.operators.windows import so_far
-from barsmith.sources.tables import read_quotes
+from barsmith.sources.tables import read_returns
 from barsmith.workspace import Workspace, materialize
 
 TRAINED_THROUGH = date(2011, 6, 30)
@@ -33,7 +33,7 @@ def _log(volatility: Column | str) -> Column:
 def volatility_cases(returns: DataFrame) -> DataFrame:
     """Each month whose previous month has a volatility too: `actual`, and features known before it began."""
     recency = F.pow(2, F.dayofmonth("trade_date") / _HALF_LIFE_DAYS)
-    months = returns.repartition("ts_code").groupBy("ts_code", F.last_day("trade_date").alias("month_end")).agg(
+    months = per_code_and_month(returns).agg(
         F.count("*").alias("return_count"),
         F.stddev_samp("pct_chg").alias("volatility"),
         (F.sum(recency * F.abs("pct_chg")) / F.sum(recency)).alias("late_move"),
@@ -61,14 +61,22 @@ def volatility_forecast(
     The regression is on logarithms, so it forecasts the median, which is what minimises absolute error.
     """
     workspace = Workspace(spark, output, "volatility_forecast")
-    cases = materialize(volatility_cases(daily_returns(read_quotes(spark, data_dir))))
-    earlier, later = cases.where(F.col("month_end") <= trained_through), cases.where(F.col("month_end") > trained_through)
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LinearRegression(regParam=0.01, solver="normal")]
+    cases = materialize(volatility_cases(read_returns(spark, data_dir)))
+    is_known = F.col("month_end") <= trained_through
+    earlier, later = cases.where(is_known), cases.where(~is_known)
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LinearRegression(regParam=0.01, solver="normal"),
+    ]
     model = train(Pipeline(stages=stages), earlier.withColumn("label", _log("actual")), workspace, "volatility")
     scored = model.transform(later) if model else later.withColumn("prediction", F.col("long_run"))
     scored = scored.withColumn("predicted", repeatable(F.greatest(F.exp("prediction"), F.lit(_FLOOR))))
 
-    forecasts = {"model": F.col("predicted"), "previous_month": F.col("previous"), "earlier_mean": earlier.agg(F.avg("actual")).scalar()}
+    forecasts = {
+        "model": F.col("predicted"),
+        "previous_month": F.col("previous"),
+        "earlier_mean": earlier.agg(F.avg("actual")).scalar(),
+    }
     errors = [F.avg(F.abs(F.col("actual") - forecast)).alias(f"{name}_error") for name, forecast in forecasts.items()]
     workspace.report("volatility", **scored.agg(F.count("*").alias("held_out_cases"), *errors).first().asDict())
     return scored.select("ts_code", "month_end", "actual", "predicted")

@@ -1,11 +1,14 @@
 """The six base feeds: barred codes, typing, and the reduction of each feed to what the master needs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import compact_date
 from barsmith.functions.numbers import finite
 from barsmith.functions.text import non_empty, starts_with_any
+from barsmith.operators.joins import join_as_of
 from barsmith.operators.latest import latest_per_key
 from barsmith.operators.quotes import current_quotes
 from barsmith.schemas import DAY_KEY
@@ -55,11 +58,19 @@ def current_per_code(feed: str, rows: DataFrame) -> DataFrame:
     return latest_per_key(typed(rows), ["ts_code"], order).drop("row_id")
 
 
-def snapshots(fundamentals: DataFrame) -> DataFrame:
+def current_snapshots(fundamentals: DataFrame) -> DataFrame:
     """One typed fundamentals row per code and valid day: the last delivered."""
     return latest_per_key(typed(fundamentals).where(F.isnotnull("trade_date")), DAY_KEY, ["row_id"]).drop("row_id")
 
 
+def with_fundamentals(
+    rows: DataFrame, snapshots: DataFrame, columns: Sequence[str], on: str = "trade_date", strict: bool = False
+) -> DataFrame:
+    """Add `columns` and `snapshot_date` from the code's last snapshot up to the day `on`, or strictly before it."""
+    versions = snapshots.select("ts_code", F.col("trade_date").alias("snapshot_date"), *columns)
+    return join_as_of(rows, versions, on, "snapshot_date", strict)
+
+
 def last_trading_day(deliveries: DataFrame) -> DataFrame:
     """A single cell: the greatest valid date in the whole table, as its yyyyMMdd text, or null."""
     return deliveries.agg(F.date_format(F.max(compact_date("trade_date")), "yyyyMMdd"))

@@ -55,10 +55,9 @@ def join_as_of(rows: DataFrame, versions: DataFrame, day: str, version_day: str,
     reduced to one row per code and day.
     """
     version = F.struct(*(name for name in versions.columns if name != "ts_code"))
-    timeline = rows.withColumns({"_day": F.col(day), "_is_row": F.lit(True)}).unionByName(
-        versions.select("ts_code", F.col(version_day).alias("_day"), F.lit(False).alias("_is_row"), version.alias("_version")),
-        allowMissingColumns=True,
-    )
+    changes = versions.select("ts_code", F.col(version_day).alias("_day"), version.alias("_version"))
+    timeline = rows.withColumn("_day", F.col(day)).unionByName(changes, allowMissingColumns=True)
+    timeline = timeline.withColumn("_is_row", F.isnull("_version"))
     order = Window.partitionBy("ts_code").orderBy("_day", F.desc("_is_row") if strict else F.asc("_is_row"))
     in_force = F.last("_version", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return timeline.withColumn("_version", in_force).where("_is_row").select(*rows.columns, "_version.*")

@@ -20,6 +20,8 @@ RISK_FLAG = "ST"
 # Where feeds share a column name, the first of them in this order supplies it.
 PRECEDENCE = ("fundamentals", "listings", "name_changes", "ipos", "company_profiles", "daily_quotes")
 
+SHARE_COUNTS = ("total_share", "float_share")
+
 # The published columns of the master, in order. TMC and CMV are the total and the floating market cap.
 MASTER_COLUMNS = (
     "ts_code", "name", "industry", "fullname", "area", "city", "close", "TMC", "CMV", "list_date", "ipo_date",
@@ -49,8 +51,8 @@ def passes_screens() -> Column:
 
 def with_market_caps(rows: DataFrame) -> DataFrame:
     """Add the total and the floating market cap, in hundred millions, to one decimal place."""
-    shares = {"TMC": "total_share", "CMV": "float_share"}
-    return rows.withColumns({cap: round_half_even(F.col(count) * F.col("close"), 1) for cap, count in shares.items()})
+    total, floating = (round_half_even(F.col(shares) * F.col("close"), 1) for shares in SHARE_COUNTS)
+    return rows.withColumns({"TMC": total, "CMV": floating})
 
 
 def screened_universe(fundamentals: DataFrame) -> DataFrame:
@@ -58,10 +60,10 @@ def screened_universe(fundamentals: DataFrame) -> DataFrame:
     return current_per_code("fundamentals", fundamentals.where(on_screened_board())).where(passes_screens())
 
 
-def priced_universe(fundamentals: DataFrame, deliveries: DataFrame) -> DataFrame:
+def priced_universe(universe: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The universe with its closes and market caps, for jobs that need none of the descriptive feeds."""
     closes = one_row_per_code("daily_quotes", deliveries).select("ts_code", "close")
-    return with_market_caps(screened_universe(fundamentals).join(closes, "ts_code", "left"))
+    return with_market_caps(universe.join(closes, "ts_code", "left"))
 
 
 def unscreened_master(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -44,7 +44,9 @@ def best_partners(series: DataFrame, group: str, score: Scorer, count: int, bloc
 
     columns = f"ts_code STRING, partner STRING, score DOUBLE, day_count BIGINT, {group} {dict(series.dtypes)[group]}"
     candidates = tiles.groupBy(group, "first", "second").applyInArrow(score_tile, columns)
-    once = candidates.groupBy("ts_code", "partner").agg(*(F.max(name).alias(name) for name in ("score", "day_count", group)))
+    once = candidates.groupBy("ts_code", "partner").agg(
+        *(F.max(name).alias(name) for name in ("score", "day_count", group))
+    )
     return top_per_group(once, ["ts_code"], [F.desc("score"), "partner"], count)
 
 

@@ -6,10 +6,10 @@ a code has at most one row per calendar day, and that bound is what makes window
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barsmith.functions.dates import compact_date
+from barsmith.functions.dates import compact_date, stamp
 from barsmith.functions.numbers import finite
 from barsmith.functions.text import first_label
 from barsmith.operators.evaluation import with_computed
@@ -40,7 +40,7 @@ def typed_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def dated_between(deliveries: DataFrame, first: date, last: date) -> DataFrame:
     """Raw rows dated in a closed range. The text is compared as it is, so the filter reaches the scan."""
-    return deliveries.where(F.col("trade_date").between(*(day.isoformat().replace("-", "") for day in (first, last))))
+    return deliveries.where(F.col("trade_date").between(stamp(first), stamp(last)))
 
 
 def current_deliveries(deliveries: DataFrame, *also: Column) -> DataFrame:
@@ -72,10 +72,14 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_return()).select(*DAY_KEY, "pct_chg")
 
 
-def monthly_growth(quotes: DataFrame) -> DataFrame:
+def per_code_and_month(quotes: DataFrame) -> GroupedData:
+    """Group by code and `month_end`. The shuffle is by code alone, so windows over a code's months need no other."""
+    return quotes.repartition("ts_code").groupBy("ts_code", F.last_day("trade_date").alias("month_end"))
+
+
+def monthly_growth(returns: DataFrame) -> DataFrame:
     """What one unit grew to in each calendar month in which a code has a return."""
-    months = daily_returns(quotes).repartition("ts_code").groupBy("ts_code", F.last_day("trade_date").alias("month_end"))
-    return months.agg(F.product(daily_growth()).alias("growth"))
+    return per_code_and_month(returns).agg(F.product(daily_growth()).alias("growth"))
 
 
 def limit_direction(limit_pct: float = LIMIT_PCT) -> Column:

@@ -21,8 +21,9 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
     null. End `order` with a unique column, so that a much repeated value is split too.
     """
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    numbered = ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     # Range bounds are drawn afresh on every evaluation, so the slices are written once and then read twice.
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    sliced = materialize(numbered)
     shares = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("share"), F.min("_place").alias("first_place"))
     slices = Window.partitionBy(*group)
     rows_before = F.sum("share").over(slices.orderBy("_slice")) - F.col("share")

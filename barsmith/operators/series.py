@@ -43,7 +43,9 @@ def calendar_of(series: DataFrame) -> np.ndarray:
     return np.sort(series.select(F.explode("days")).distinct().toArrow().column(0).to_numpy())
 
 
-def summed_matrix(series: DataFrame, calendar: np.ndarray, contribution: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def summed_matrix(
+    series: DataFrame, calendar: np.ndarray, contribution: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
     """The sum over all codes of `contribution`, which maps a slice of `as_matrix` to a matrix of one fixed shape.
 
     Each task adds up its own slices, and the tasks' totals are added row by row across the cluster. Only the one

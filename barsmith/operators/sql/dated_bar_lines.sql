@@ -6,5 +6,6 @@ WITH measured AS (
     FROM bar_files
     WHERE regexp_full_match(file_name, 'merged_stocks_data_[0-9]{8}\.csv')
 )
-SELECT *, (length(ts_code) BETWEEN 1 AND 10 AND length(cycle) BETWEEN 1 AND 10 AND trade_date IS NOT NULL) IS TRUE AS fits
+SELECT *,
+       (length(ts_code) BETWEEN 1 AND 10 AND length(cycle) BETWEEN 1 AND 10 AND trade_date IS NOT NULL) IS TRUE AS fits
 FROM $finite_measures

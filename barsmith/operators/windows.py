@@ -18,6 +18,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows that precede the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def whole(window: WindowSpec) -> WindowSpec:
     """The frame of all rows."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

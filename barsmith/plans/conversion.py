@@ -26,7 +26,9 @@ def parse_and_quarantine(lines: DataFrame, workspace: Workspace, name: str = "ma
     return parsed
 
 
-def convert_files(parsed: DataFrame, layouts: Mapping[str, Layout], target: Folder, in_place: bool = False) -> DataFrame:
+def convert_files(
+    parsed: DataFrame, layouts: Mapping[str, Layout], target: Folder, in_place: bool = False
+) -> DataFrame:
     """Give each file a multi-cycle output of the same name in `target`, and return the bars of all outputs.
 
     Each bar has its `file_name` and the `action` taken: a file that has cycles is 'kept' as it is, and any other
@@ -75,7 +77,8 @@ def bars_idempotent(spark: SparkSession, data_dir: str, output: str | None = Non
 
     def run_pass(number: int, lines: DataFrame, in_place: bool) -> DataFrame:
         parsed = parse_and_quarantine(lines, workspace, f"malformed_lines_pass_{number}")
-        return convert_files(parsed, history_files.layouts(lines), target, in_place).withColumn("pass_no", F.lit(number))
+        bars = convert_files(parsed, history_files.layouts(lines), target, in_place)
+        return bars.withColumn("pass_no", F.lit(number))
 
     first = run_pass(1, read_history_lines(spark, data_dir), in_place=False)
     second = run_pass(2, history_files.read_lines(target), in_place=True)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.defaults import HISTORY_START, RUN_DATE
+from barsmith.functions.dates import stamp
 from barsmith.operators.counts import size_of
 from barsmith.operators.quotes import badly_dated, current_deliveries, history_of
 from barsmith.plans.master import publish_master
 from barsmith.schemas import DAILY, DAY_KEY
 from barsmith.session import run_together
-from barsmith.sources.snapshots import SnapshotStore, stamp
+from barsmith.sources.snapshots import SnapshotStore
 from barsmith.sources.tables import read_table
 from barsmith.workspace import Workspace
 

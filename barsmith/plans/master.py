@@ -5,18 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.defaults import RUN_DATE
-from barsmith.operators.feeds import FEEDS
-from barsmith.operators.master import build_master, priced_universe, repeated_codes, screened_universe, unscreened_master
+from barsmith.functions.dates import stamp
+from barsmith.operators.master import build_master, priced_universe, repeated_codes, unscreened_master
 from barsmith.session import run_together
-from barsmith.sources.snapshots import SnapshotStore, stamp
-from barsmith.sources.tables import read_table
+from barsmith.sources.snapshots import SnapshotStore
+from barsmith.sources.tables import read_feeds, read_table, read_universe
 from barsmith.workspace import Workspace
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {feed: read_table(spark, data_dir, feed) for feed in FEEDS}
-
-
 def publish_master(data_dir: str, workspace: Workspace, run_date: date) -> DataFrame:
     """Write the run date's master snapshot, and list the codes that a directory feed repeats."""
     feeds = read_feeds(workspace.spark, data_dir)
@@ -45,10 +41,10 @@ def master_raw_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes that pass the board, area and risk-flag screens, from the fundamentals alone."""
-    return screened_universe(read_table(spark, data_dir, "fundamentals")).select("ts_code", "name", "industry", "area")
+    return read_universe(spark, data_dir).select("ts_code", "name", "industry", "area")
 
 
 def market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the universe's market caps beside the share counts and closes that they come from."""
-    priced = priced_universe(read_table(spark, data_dir, "fundamentals"), read_table(spark, data_dir, "daily_quotes"))
+    priced = priced_universe(read_universe(spark, data_dir), read_table(spark, data_dir, "daily_quotes"))
     return priced.select("ts_code", "total_share", "float_share", "close", "TMC", "CMV")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.defaults import HISTORY_START, RUN_DATE
+from barsmith.functions.dates import stamp
 from barsmith.operators.bars import multi_cycle_bars
 from barsmith.operators.loads import fits_key
 from barsmith.plans.history import publish_history
@@ -15,7 +16,7 @@ from barsmith.plans.master import publish_master
 from barsmith.session import run_together
 from barsmith.sources.database import BarDatabase
 from barsmith.sources.serving import ServingTable
-from barsmith.sources.snapshots import SnapshotStore, stamp
+from barsmith.sources.snapshots import SnapshotStore
 from barsmith.sources.tables import read_inherited_bars, read_table
 from barsmith.workspace import Workspace
 

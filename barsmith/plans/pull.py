@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from barsmith.defaults import HISTORY_START
 from barsmith.errors import MissingInputError
+from barsmith.functions.dates import stamp
 from barsmith.functions.numbers import decimal_number
 from barsmith.operators.feeds import FEEDS, PAGED_FEEDS
 from barsmith.operators.master import screened_universe
 from barsmith.plans.vendor import account_for_pulls
 from barsmith.schemas import COUNT, NUMBER, TABLES
 from barsmith.sources import replies
-from barsmith.sources.snapshots import stamp
 from barsmith.sources.tables import read_table
 from barsmith.sources.vendor import Vendor
 from barsmith.workspace import Workspace, materialize

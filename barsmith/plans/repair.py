@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.operators.loads import fits_key
-from barsmith.operators.master import screened_universe
 from barsmith.operators.quotes import history_of, with_finite_measures
 from barsmith.operators.reconciliation import discrepancies
 from barsmith.plans.refresh import apply_quotes
 from barsmith.schemas import BAR_KEY, DAY_KEY
 from barsmith.sources.serving import ServingTable
-from barsmith.sources.tables import read_inherited_bars, read_table
+from barsmith.sources.tables import read_inherited_bars, read_table, read_universe
 from barsmith.workspace import Workspace, materialize
 
 
@@ -30,7 +29,7 @@ def store_backfill(
     """
     workspace = Workspace(spark, output, "store_backfill")
     table = ServingTable(workspace / "serving").open(with_finite_measures(read_inherited_bars(spark, data_dir)))
-    universe = screened_universe(read_table(spark, data_dir, "fundamentals")).where(fits_key("ts_code"))
+    universe = read_universe(spark, data_dir).where(fits_key("ts_code"))
     history = history_of(universe, read_table(spark, data_dir, "daily_quotes"), start_date, run_date)
     missing = materialize(history.join(table.daily_rows(), list(DAY_KEY), "left_anti"))
     apply_quotes(table, missing)

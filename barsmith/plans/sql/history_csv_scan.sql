@@ -20,7 +20,8 @@ judged AS (
            CASE WHEN len(cells) <> if(has_cycle, 12, 11) THEN 'field_count'
                 WHEN cells[1] = '' THEN 'code'
                 WHEN day IS NULL OR prefix(cells[2], '0000') THEN 'date'
-                WHEN len([1 FOR cell IN cells[3:11] IF cell <> '']) > len([1 FOR x IN figures IF isfinite(x)]) THEN 'number'
+                WHEN len([1 FOR cell IN cells[3:11] IF cell <> '']) > len([1 FOR x IN figures IF isfinite(x)])
+                    THEN 'number'
                 WHEN cells[12] = '' THEN 'cycle' END AS problem
     FROM parsed
 )

@@ -4,7 +4,8 @@ WITH inputs AS (
     UNION ALL SELECT 'fundamentals', count(*), count(*) FILTER (ts_code[1] = '8') FROM fundamentals
     UNION ALL SELECT 'listings', count(*), count(*) FILTER (ts_code[1] = '8') FROM listings
     UNION ALL SELECT 'company_profiles', count(*), count(*) FILTER (ts_code[1] = '8') FROM company_profiles
-    UNION ALL SELECT 'name_changes', count(*), count(*) FILTER (ts_code[1] IN ('T', 'A', '9', '8', '7')) FROM name_changes
+    UNION ALL SELECT 'name_changes', count(*), count(*) FILTER (ts_code[1] IN ('T', 'A', '9', '8', '7'))
+    FROM name_changes
     UNION ALL SELECT 'ipos', count(*), count(*) FILTER (ts_code[1] IN ('8', '9')) FROM ipos
 ),
 outputs AS (

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT file_name, ts_code, trade_date, cycle, [open, high, low, close, pre_close, change, pct_chg, vol, amount] AS figures
+    SELECT file_name, ts_code, trade_date, cycle,
+           [open, high, low, close, pre_close, change, pct_chg, vol, amount] AS figures
     FROM (
         (WITH measured AS (SELECT *, '' AS file_name FROM bar_store) FROM $finite_measures)
         UNION ALL BY NAME
@@ -19,7 +20,11 @@ effects AS (
 files AS (
     SELECT file_name, rows_read, rejected, coalesce(inserted, 0) AS inserted, coalesce(unchanged, 0) AS unchanged,
            coalesce(winners, 0) AS winners
-    FROM (SELECT file_name, count(*) AS rows_read, count(*) FILTER (NOT fits) AS rejected FROM $dated_bar_lines GROUP BY ALL)
+    FROM (
+        SELECT file_name, count(*) AS rows_read, count(*) FILTER (NOT fits) AS rejected
+        FROM $dated_bar_lines
+        GROUP BY ALL
+    )
     LEFT JOIN effects USING (file_name)
 )
 SELECT file_name, rows_read, rejected, rows_read - rejected - winners AS superseded, inserted,

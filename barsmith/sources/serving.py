@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from barsmith.operators.bars import fully_priced
+from barsmith.operators.bars import daily_bars, fully_priced
 from barsmith.schemas import BAR_KEY, SERVED_BARS, layout
 from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable, by_month
@@ -31,7 +31,7 @@ class ServingTable(KeyedTable):
         return self.read().select("ts_code").distinct()
 
     def daily_rows(self, months: Collection[int] | None = None) -> DataFrame:
-        return self.read(months).where(F.col("cycle") == "daily").drop("cycle")
+        return daily_bars(self.read(months))
 
     def months_from(self, rows: DataFrame, day: str) -> set[int]:
         """The stored months from that of the earliest `day` in `rows` on."""
@@ -47,8 +47,9 @@ class ServingTable(KeyedTable):
         """
         spans = changes.withColumn("read_from", F.date_sub("periods_from", _LOOKBACK_DAYS))
         recent = self.months_from(spans, "read_from")
-        lead_in = self.daily_rows(recent).join(spans, "ts_code").where("read_from <= trade_date AND trade_date < periods_from")
-        anchors = lead_in.where(fully_priced()).groupBy("ts_code").agg(F.max("trade_date").alias("anchor"))
+        priced = self.daily_rows(recent).where(fully_priced()).join(spans, "ts_code")
+        lead_in = priced.where("read_from <= trade_date AND trade_date < periods_from")
+        anchors = lead_in.groupBy("ts_code").agg(F.max("trade_date").alias("anchor"))
         with staged(changes.select("ts_code").join(anchors, "ts_code", "left")) as starts:
             older = self.read(self.partitions() - recent).join(starts.where("anchor IS NULL"), "ts_code", "left_semi")
             days = self.daily_rows(recent | self.partitions_of(older)).join(starts, "ts_code")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.errors import MissingInputError
+from barsmith.functions.dates import stamp
 from barsmith.schemas import TEXT, layout
 from barsmith.sources.folders import Folder
 
@@ -14,9 +15,9 @@ _PARTITION = "run_date="
 _COMPLETE = "_COMPLETE"
 
 
-def stamp(run_date: date | str) -> str:
-    """A run date as the eight digits that name its snapshot."""
-    return run_date if isinstance(run_date, str) else f"{run_date:%Y%m%d}"
+def _digits(run_date: date | str) -> str:
+    """Run dates that come from file names are digits already, and need not name a real day."""
+    return run_date if isinstance(run_date, str) else stamp(run_date)
 
 
 class SnapshotStore:
@@ -27,7 +28,7 @@ class SnapshotStore:
         self.spark = root.spark
 
     def folder(self, run_date: date | str) -> Folder:
-        return self.root / f"{_PARTITION}{stamp(run_date)}"
+        return self.root / f"{_PARTITION}{_digits(run_date)}"
 
     def has(self, run_date: date | str) -> bool:
         return self.folder(run_date).has(_COMPLETE)
@@ -39,7 +40,7 @@ class SnapshotStore:
 
     def publish(self, rows: DataFrame, run_date: date | str, skip_empty: bool = False) -> None:
         """Write or replace one date's snapshot. With `skip_empty`, no rows start no new snapshot."""
-        if self.publish_each(rows.withColumn("run_date", F.lit(stamp(run_date)))):
+        if self.publish_each(rows.withColumn("run_date", F.lit(_digits(run_date)))):
             return
         if self.has(run_date) or not skip_empty:
             self.spark.createDataFrame([], rows.schema).write.parquet(self.folder(run_date).path, mode="overwrite")
@@ -60,7 +61,7 @@ class SnapshotStore:
 
     def read(self, run_date: date | str) -> DataFrame:
         if not self.has(run_date):
-            raise MissingInputError(f"There is no snapshot for {stamp(run_date)} in {self.root.path}.")
+            raise MissingInputError(f"There is no snapshot for {_digits(run_date)} in {self.root.path}.")
         return self.spark.read.parquet(self.folder(run_date).path)
 
     def read_latest(self) -> DataFrame:

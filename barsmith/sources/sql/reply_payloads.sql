@@ -1,5 +1,7 @@
 -- Every call, with the `fields` and `items` of its body if that is sound.
-WITH documents AS (SELECT *, if(error_text IS NULL AND json_valid(body), body, NULL)::JSON AS document FROM vendor_replies),
+WITH documents AS (
+    SELECT *, if(error_text IS NULL AND json_valid(body), body, NULL)::JSON AS document FROM vendor_replies
+),
 checked AS (
     SELECT *, json_type(document, '/fields') = 'ARRAY' AND json_type(document, '/items') = 'ARRAY' AS sound
     FROM documents

@@ -1,12 +1,14 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The input tables, one Parquet file or folder each named `<table>.parquet`, and the usual views of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators.feeds import snapshots
-from barsmith.operators.quotes import current_quotes
-from barsmith.schemas import TABLES
+from barsmith.operators.feeds import FEEDS, current_snapshots, landed
+from barsmith.operators.master import screened_universe
+from barsmith.operators.quotes import current_quotes, daily_returns
+from barsmith.schemas import SERVED_BARS, TABLES
 from barsmith.sources.folders import Folder
 from barsmith.sources.history_files import as_bar_lines, read_lines
+from barsmith.sources.serving import ServingTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +20,11 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).select(*TABLES[name].names)
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {feed: read_table(spark, data_dir, feed) for feed in FEEDS}
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +32,35 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_quotes(read_table(spark, data_dir, "daily_quotes"))
 
 
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_returns(read_quotes(spark, data_dir))
+
+
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current fundamentals of every code and snapshot day."""
-    return snapshots(read_table(spark, data_dir, "fundamentals"))
+    return current_snapshots(read_table(spark, data_dir, "fundamentals"))
+
+
+def read_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest fundamentals of the codes that pass the screens."""
+    return screened_universe(read_table(spark, data_dir, "fundamentals"))
+
+
+def read_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes whose landed fundamentals name an industry, with that industry."""
+    return landed("fundamentals", read_table(spark, data_dir, "fundamentals")).select("ts_code", "industry").dropna()
 
 
 def read_inherited_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a new serving table starts with: `bar_store`, or none if the inputs come without it."""
     if has_table(spark, data_dir, "bar_store"):
         return read_table(spark, data_dir, "bar_store")
-    return spark.createDataFrame([], TABLES["bar_store"])
+    return spark.createDataFrame([], SERVED_BARS)
+
+
+def read_served_bars(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    """The serving table in the folder `table`, or else the `bar_store` input."""
+    return ServingTable(Folder(spark, table)).read() if table else read_table(spark, data_dir, "bar_store")
 
 
 def read_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:

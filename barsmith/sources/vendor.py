@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.dates import stamp
 from barsmith.schemas import COUNT, TABLES, TEXT, WALL_CLOCK, layout
 from barsmith.sources.replies import HISTORY_ENDPOINT
 
@@ -35,7 +36,7 @@ class Vendor:
 
     def call_per_code(self, codes: DataFrame, first: date, last: date, pull_id: int) -> DataFrame:
         """Ask for each code's daily history. A failing code is logged and skipped, not tried again."""
-        span = {"start_date": f"{first:%Y%m%d}", "end_date": f"{last:%Y%m%d}"}
+        span = {"start_date": stamp(first), "end_date": stamp(last)}
 
         def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for code in itertools.chain.from_iterable(batch["ts_code"] for batch in batches):

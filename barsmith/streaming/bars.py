@@ -14,7 +14,7 @@ from barsmith.sources.dated_files import dated_files
 from barsmith.sources.serving import ServingTable
 from barsmith.sources.tables import read_inherited_bars
 from barsmith.streaming.arrivals import stream_table
-from barsmith.streaming.jobs import StreamJob, append_to, merge_with
+from barsmith.streaming.jobs import StreamJob, merge_with, quarantine
 from barsmith.workspace import Workspace, staged
 
 
@@ -38,7 +38,7 @@ def bar_refresh_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
     table = ServingTable(workspace / "live_bars", row_id=COUNT).open()
     sinks = {
         "live_bars": merge_with(typed_deliveries(deliveries).drop("pulled_at"), partial(absorb_deliveries, table)),
-        "live_bars_bad_dates": append_to(badly_dated(deliveries), workspace / "quarantine" / "live_bars_bad_dates"),
+        **quarantine(badly_dated(deliveries), workspace, "live_bars_bad_dates"),
     }
     return StreamJob(workspace, sinks, lambda: table.read().drop("row_id"))
 
@@ -58,7 +58,7 @@ def bar_load_job(lines: DataFrame, inherited: DataFrame, workspace: Workspace) -
     bars = as_bars(accepted_lines(lines)).withColumnRenamed("file_name", "source_file")
     sinks = {
         "loaded_bars": merge_with(bars, partial(table.upsert_newer, version=list(origin))),
-        "loaded_bars_bad_keys": append_to(rejected_lines(lines), workspace / "quarantine" / "loaded_bars_bad_keys"),
+        **quarantine(rejected_lines(lines), workspace, "loaded_bars_bad_keys"),
     }
     return StreamJob(workspace, sinks, lambda: table.read().drop("line_id"))
 

@@ -58,6 +58,11 @@ def append_to(stream: DataFrame, folder: Folder) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", folder.path)
 
 
+def quarantine(rejected: DataFrame, workspace: Workspace, name: str) -> dict[str, DataStreamWriter]:
+    """The sink, under its name, that keeps a stream's rejected rows."""
+    return {name: append_to(rejected, workspace / "quarantine" / name)}
+
+
 def appended(stream: DataFrame, folder: Folder) -> Callable[[], DataFrame]:
     """Reads the committed output of `append_to`."""
     return lambda: folder.spark.read.schema(stream.schema).parquet(folder.path)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.dates import minute_number
 from barsmith.operators.skew import salt
 from barsmith.operators.windows import so_far
 from barsmith.schemas import COUNT, TEXT, WALL_CLOCK, layout
@@ -28,15 +29,15 @@ def group_into_outages(failures: DataFrame) -> DataFrame:
     Failures in one clock minute always share an outage. So only minutes are put in order, never the calls of a
     pull, and a crowded minute is salted for the join that takes the outage back to its calls.
     """
-    minute = F.unix_date(F.col("called_at").cast("date")).cast("long") * 1440 + F.hour("called_at") * 60 + F.minute("called_at")
-    calls = failures.withColumns({"minute": minute, "salt": salt(failures, "call_id")})
+    calls = failures.withColumns({"minute": minute_number("called_at"), "salt": salt(failures, "call_id")})
     minutes = calls.groupBy(*PULL, "minute").agg(
         F.min("called_at").alias("first_at"), F.max("called_at").alias("last_at"), F.collect_set("salt").alias("salts")
     )
     order = Window.partitionBy(*PULL).orderBy("minute")
     minutes = minutes.withColumn("opens", F.col("first_at") > F.lag("last_at").over(order) + F.lit(OUTAGE_GAP))
-    minutes = minutes.withColumn("outage", F.count_if("opens").over(so_far(order))).withColumn("salt", F.explode("salts"))
-    outages = calls.join(minutes, [*PULL, "minute", "salt"]).groupBy(*PULL, "outage").agg(
+    minutes = minutes.withColumn("outage", F.count_if("opens").over(so_far(order)))
+    placed = calls.join(minutes.withColumn("salt", F.explode("salts")), [*PULL, "minute", "salt"])
+    outages = placed.groupBy(*PULL, "outage").agg(
         F.min("called_at").alias("started_at"),
         F.max("called_at").alias("ended_at"),
         F.count("*").alias("failure_count"),

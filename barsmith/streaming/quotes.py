@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import compact_date
 from barsmith.functions.numbers import finite, unsigned_zero
 from barsmith.operators.latest import latest_per_key
-from barsmith.operators.master import on_screened_board, screened_universe
+from barsmith.operators.master import on_screened_board
 from barsmith.operators.quotes import badly_dated, limit_direction, typed_deliveries
 from barsmith.operators.skew import thinned
 from barsmith.schemas import DAY_KEY, MEASURES
 from barsmith.sources.keyed_table import KeyedTable, by_hash, by_month
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_universe
 from barsmith.streaming.arrivals import stream_table
-from barsmith.streaming.jobs import StreamJob, append_to, appended, merge_with
+from barsmith.streaming.jobs import StreamJob, append_to, appended, merge_with, quarantine
 from barsmith.workspace import Workspace, materialize
 
 
@@ -22,7 +22,7 @@ def quote_landing_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
     versions = thinned(typed_deliveries(deliveries).select(*DAY_KEY, *measures)).dropDuplicates()
     sinks = {
         "landed_quotes": append_to(versions, workspace / "landed_quotes"),
-        "landed_quotes_bad_dates": append_to(badly_dated(deliveries), workspace / "quarantine" / "landed_quotes_bad_dates"),
+        **quarantine(badly_dated(deliveries), workspace, "landed_quotes_bad_dates"),
     }
     return StreamJob(workspace, sinks, appended(versions, workspace / "landed_quotes"))
 
@@ -49,8 +49,9 @@ def streaming_quote_board(spark: SparkSession, data_dir: str, output: str | None
 
 def move_alert_job(deliveries: DataFrame, universe: DataFrame, workspace: Workspace) -> StreamJob:
     """Repeats are dropped ahead of the join, so a code that is polled all day meets the universe once per alert."""
-    moves = typed_deliveries(deliveries.where(on_screened_board())).select(*DAY_KEY, limit_direction().alias("direction"))
-    alerts = thinned(moves.dropna()).dropDuplicates().join(universe.select("ts_code", "name", "industry"), "ts_code")
+    quotes = typed_deliveries(deliveries.where(on_screened_board()))
+    moves = quotes.select(*DAY_KEY, limit_direction().alias("direction")).dropna()
+    alerts = thinned(moves).dropDuplicates().join(universe.select("ts_code", "name", "industry"), "ts_code")
     folder = workspace / "move_alerts"
     return StreamJob(workspace, {"move_alerts": append_to(alerts, folder)}, appended(alerts, folder))
 
@@ -58,8 +59,8 @@ def move_alert_job(deliveries: DataFrame, universe: DataFrame, workspace: Worksp
 def streaming_move_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per code, day and direction when a quote of the universe shows a limit-sized move."""
     workspace = Workspace(spark, output, "streaming_move_alerts")
-    universe = screened_universe(read_table(spark, data_dir, "fundamentals")).select("ts_code", "name", "industry")
-    return move_alert_job(stream_table(data_dir, "daily_quotes", workspace), materialize(universe), workspace).drain()
+    universe = materialize(read_universe(spark, data_dir).select("ts_code", "name", "industry"))
+    return move_alert_job(stream_table(data_dir, "daily_quotes", workspace), universe, workspace).drain()
 
 
 def delivery_monitor_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:

@@ -1,5 +1,6 @@
 WITH failures AS (
-    SELECT *, epoch_us(called_at) - lag(epoch_us(called_at)) OVER (PARTITION BY pull_id, endpoint ORDER BY called_at) AS pause
+    SELECT *, epoch_us(called_at) - lag(epoch_us(called_at))
+           OVER (PARTITION BY pull_id, endpoint ORDER BY called_at) AS pause
     FROM vendor_replies
     WHERE error_text IS NOT NULL
 ),

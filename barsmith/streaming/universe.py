@@ -18,7 +18,8 @@ def universe_job(fundamentals: DataFrame, full_names: DataFrame, workspace: Work
     current = current_per_code("fundamentals", fundamentals.where(on_screened_board())).select(
         "ts_code", F.col("trade_date").alias("snapshot_date"), "name", "industry", "area"
     )
-    table = KeyedTable(workspace / "universe", layout(current.schema, fullname=TEXT), ["ts_code"], by_hash("ts_code")).open()
+    schema = layout(current.schema, fullname=TEXT)
+    table = KeyedTable(workspace / "universe", schema, ["ts_code"], by_hash("ts_code")).open()
 
     def publish(changed: DataFrame) -> None:
         table.replace(changed.select("ts_code"), changed.where(passes_screens()).join(full_names, "ts_code", "left"))

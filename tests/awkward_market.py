@@ -13,14 +13,17 @@ OTHER_BOARDS = ["688001.SH", "830001.BJ", "900001.SH", "430001.BJ", "T00001.SH",
 CODES = [f"{board}{number:04d}.SH" for board in ("60", "00", "30") for number in range(10)] + ODD_CODES + OTHER_BOARDS
 FLOODING, CONSTANT, TWINS = "600000.SH", "600001.SH", ("600002.SH", "600003.SH", "600004.SH")
 
-BAD_DATES = [None, "", "0", "20110230", "20121301", "2011-03-04", "2011034", "20110304\n", " 20110304", "２０１１０３０４", "00000101"]
+BAD_DATES = [None, "", "0", "20110230", "20121301", "00000101", "2011-03-04", "2011034"]
+BAD_DATES += ["20110304\n", " 20110304", "２０１１０３０４"]
 BAD_ISO_DATES = [None, "", "2012-02-30", "20120301", "2012-3-1", "2012-03-01 ", "2012-03-01T00"]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.5]
-TEXTS = [None, "", " ", "a,b", 'say "hi"', "back\\slash\\", "tab\t", "two\nlines", "cr\rlf\r\n", " padded ", "😀", "null", '""']
+TEXTS = [None, "", " ", "a,b", 'say "hi"', "back\\slash\\", "tab\t", "two\nlines", "cr\rlf\r\n", " padded "]
+TEXTS += ["😀", "null", '""']
 NAMES = ["Alpha"] * 6 + ["Beta", "Best", "ＳＴ Wide", "ST Gamma", "*ST Eta", "FIRST", "", None]
 INDUSTRIES = ["Steel"] * 5 + ["steel", "Food", "Food", "(none)", "", None]
 FILES = [f"merged_stocks_data_{stem}" for stem in ("20120229.csv", "20120314.csv", "20120399.csv", "20120314.csv.bak")]
-DAYS = [date(2009, 12, 28) + timedelta(days) for days in range(10)] + [date(2011, 1, 1) + timedelta(days) for days in range(0, 442, 2)]
+DAYS = [date(2009, 12, 28) + timedelta(days) for days in range(10)]
+DAYS += [date(2011, 1, 1) + timedelta(days) for days in range(0, 442, 2)]
 
 
 def awkward_market() -> dict[str, list[dict]]:
@@ -51,7 +54,17 @@ def _measures(draw: random.Random, pct_chg: float | None = None, chance: float =
     move = draw.choice([0.0, 9.9, -9.9, 10.0] + [round(draw.gauss(0, 3), 4)] * 8) if pct_chg is None else pct_chg
     pre_close = draw.choice([10.0, 10.0, 10.125, 10.25])
     close = round(pre_close * (1 + move / 100), 3)
-    values = [pre_close, close + 2, close - 2, close, pre_close, round(close - pre_close, 3), move, 5.0, draw.randint(1, 30) / 4]
+    values = [
+        pre_close,
+        close + 2,
+        close - 2,
+        close,
+        pre_close,
+        round(close - pre_close, 3),
+        move,
+        5.0,
+        draw.randint(1, 30) / 4,
+    ]
     return {name: _spoiled(draw, value, BAD_NUMBERS + [-100.0], chance) for name, value in zip(MEASURES, values)}
 
 
@@ -70,7 +83,9 @@ def _quotes(draw: random.Random) -> list[dict]:
                     {
                         "ts_code": code,
                         "trade_date": _spoiled(draw, f"{day:%Y%m%d}", BAD_DATES, 0 if steady else 0.02),
-                        "pulled_at": datetime.combine(pulled_on, draw.choice([time.min, time(2, 30), time(17), time.max])),
+                        "pulled_at": datetime.combine(
+                            pulled_on, draw.choice([time.min, time(2, 30), time(17), time.max])
+                        ),
                         **_measures(draw, move, 0 if steady else 0.03),
                     }
                 )
@@ -84,7 +99,9 @@ def _filled(draw: random.Random, table: str, code: str) -> dict:
         if field.name.endswith("_date"):
             row[field.name] = _spoiled(draw, f"{draw.choice(DAYS[::12]) - timedelta(1):%Y%m%d}", BAD_DATES, 0.2)
         elif field.dataType == NUMBER:
-            row[field.name] = _spoiled(draw, draw.choice([1.5, 2.5, round(draw.lognormvariate(1, 2), 2)]), BAD_NUMBERS, 0.1)
+            row[field.name] = _spoiled(
+                draw, draw.choice([1.5, 2.5, round(draw.lognormvariate(1, 2), 2)]), BAD_NUMBERS, 0.1
+            )
         elif field.name in ("chairman", "manager", "act_name"):
             row[field.name] = _spoiled(draw, f"Person {draw.randrange(150)}", [None, "", " ", FLOODING], 0.2)
         elif field.dataType.typeName() == "string":
@@ -99,12 +116,16 @@ def _fundamentals(draw: random.Random) -> list[dict]:
         for day in DAYS[::9] + draw.choices(DAYS[::9], k=4):
             dated = _spoiled(draw, f"{day:%Y%m%d}", BAD_DATES, 1 if code == "300009.SH" else 0.05)
             area = _spoiled(draw, draw.choice(["North", "South", "(all)"]), [None, ""], 0.1)
-            rows.append({**_filled(draw, "fundamentals", code), "trade_date": dated, "industry": industry, "area": area})
+            rows.append(
+                {**_filled(draw, "fundamentals", code), "trade_date": dated, "industry": industry, "area": area}
+            )
     return _numbered(draw, rows)
 
 
 def _directory(draw: random.Random, table: str) -> list[dict]:
-    return _numbered(draw, [_filled(draw, table, code) for code in draw.choices(CODES, k=250 if table == "name_changes" else 80)])
+    return _numbered(
+        draw, [_filled(draw, table, code) for code in draw.choices(CODES, k=250 if table == "name_changes" else 80)]
+    )
 
 
 def _bar_key(draw: random.Random) -> tuple:
@@ -141,11 +162,16 @@ def _history_lines(draw: random.Random) -> list[dict]:
         lines.append((name, header + ",cycle" if converted else "any first line is the header"))
         for _ in range(400):
             code, day, cycle = _bar_key(draw)
-            cells = [code, _spoiled(draw, day.isoformat() if converted else f"{day:%Y%m%d}", ["", "20120230", "2012-3-1"], 0.05)]
+            cells = [
+                code,
+                _spoiled(draw, day.isoformat() if converted else f"{day:%Y%m%d}", ["", "20120230", "2012-3-1"], 0.05),
+            ]
             cells += [_spoiled(draw, str(value), odd_numbers, 0.04) for value in _measures(draw, chance=0).values()]
             text = ",".join(cells + [cycle] * converted)
             lines.append((name, _spoiled(draw, text, ["", header, text + ",", "600000.SH", " "], 0.08)))
-    return [{"line_id": 3 * number, "file_name": name, "line_text": text} for number, (name, text) in enumerate(lines)][::-1]
+    return [
+        {"line_id": 3 * number, "file_name": name, "line_text": text} for number, (name, text) in enumerate(lines)
+    ][::-1]
 
 
 def _body(draw: random.Random, fields: list[str], item_count: int) -> str | None:
@@ -153,7 +179,18 @@ def _body(draw: random.Random, fields: list[str], item_count: int) -> str | None
     fields = draw.sample(fields, len(fields) - draw.choice([0, 0, 1]))
     items = [_spoiled(draw, draw.choices(values, k=len(fields)), [[], None, ["short"]], 0.1) for _ in range(item_count)]
     body = json.dumps({"fields": fields, "items": items}, ensure_ascii=False)
-    broken = [None, "", "null", "[]", f"[{body}]", body[:-1], body[:25], body + "x", '{"fields": []}', '{"fields": 1, "items": []}']
+    broken = [
+        None,
+        "",
+        "null",
+        "[]",
+        f"[{body}]",
+        body[:-1],
+        body[:25],
+        body + "x",
+        '{"fields": []}',
+        '{"fields": 1, "items": []}',
+    ]
     return _spoiled(draw, body, broken, 0.2)
 
 
@@ -161,15 +198,34 @@ def _replies(draw: random.Random) -> list[dict]:
     rows = []
     for pull_id in (1, 2):
         for code in draw.choices([*CODES, None], k=70):
-            rows.append({"pull_id": pull_id, "endpoint": "daily", "ts_code": code, "body": _body(draw, DAILY.names, draw.randrange(4))})
+            rows.append(
+                {
+                    "pull_id": pull_id,
+                    "endpoint": "daily",
+                    "ts_code": code,
+                    "body": _body(draw, DAILY.names, draw.randrange(4)),
+                }
+            )
     for pull_id in range(2, 14):
         for offset in [0, 0, 5, 5, 10, 10, 15, 15, 20, 3, -5, None]:
-            body = _body(draw, ["ts_code", "name", "ann_date", "change_reason"], 0 if offset == 15 else draw.randint(1, 5))
+            body = _body(
+                draw, ["ts_code", "name", "ann_date", "change_reason"], 0 if offset == 15 else draw.randint(1, 5)
+            )
             limit = draw.choice([5, 5, 5, 5, 5, 3, 0, None])
-            rows.append({"pull_id": pull_id, "endpoint": "name_changes", "page_offset": offset, "page_limit": limit, "body": body})
+            rows.append(
+                {
+                    "pull_id": pull_id,
+                    "endpoint": "name_changes",
+                    "page_offset": offset,
+                    "page_limit": limit,
+                    "body": body,
+                }
+            )
     # The calls span the hour that clocks with daylight saving skip.
     called_at = datetime(2012, 3, 11, 1, 45)
     for row in rows:
         called_at += timedelta(seconds=draw.choice([0, 10, 20, 30, 60, 60.000001]))
-        row.update(called_at=called_at, error_text=_spoiled(draw, None, ["timeout", ""], 0.4 if row["pull_id"] == 1 else 0.1))
+        row.update(
+            called_at=called_at, error_text=_spoiled(draw, None, ["timeout", ""], 0.4 if row["pull_id"] == 1 else 0.1)
+        )
     return _numbered(draw, rows, "call_id")

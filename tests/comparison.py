@@ -25,7 +25,7 @@ def exact_frame(data_dir: str, sql: str) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by one part in a billion."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
@@ -36,7 +36,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             close = np.isclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
             agree = close & (actual[name].is_null().to_numpy() == expected[name].is_null().to_numpy())
         else:
-            agree = np.array([left == right for left, right in zip(actual[name].to_pylist(), expected[name].to_pylist())])
+            agree = np.array(
+                [left == right for left, right in zip(actual[name].to_pylist(), expected[name].to_pylist())]
+            )
         if not agree.all():
             row = [int(agree.argmin())]
             raise AssertionError(f"{name} differs: {actual.take(row).to_pylist()} != {expected.take(row).to_pylist()}")

@@ -44,7 +44,9 @@ def returns_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """Daily returns from a matrix of codes by days, with NaN for no return. A code is its row number."""
     codes, days = np.nonzero(~np.isnan(matrix))
     names = [f"{code:06d}" for code in codes]
-    return spark.createDataFrame(pa.table({"ts_code": names, "trade_date": days.astype("M8[D]"), "pct_chg": matrix[codes, days]}))
+    return spark.createDataFrame(
+        pa.table({"ts_code": names, "trade_date": days.astype("M8[D]"), "pct_chg": matrix[codes, days]})
+    )
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:

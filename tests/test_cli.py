@@ -21,10 +21,12 @@ def test_the_run_date_is_today_unless_it_is_given():
     parser = build_parser(TODAY)
     assert parser.parse_args(["full_refresh", "tables"]).run_date == TODAY
     assert parser.parse_args(["full_refresh", "tables", "--run-date", "20120314"]).run_date == date(2012, 3, 14)
-    assert parser.parse_args(["scheduled_refresh", "tables", "--run-dates", "2012-03-01"]).run_dates == [date(2012, 3, 1)]
+    catch_up = parser.parse_args(["scheduled_refresh", "tables", "--run-dates", "2012-03-01"])
+    assert catch_up.run_dates == [date(2012, 3, 1)]
 
 
 def test_a_job_runs_with_its_options(spark, small_market, tmp_path, output):
     result = str(tmp_path / "result")
-    run(spark, build_parser(TODAY).parse_args(["security_master", small_market, "--output", output, "--result", result]))
+    command = ["security_master", small_market, "--output", output, "--result", result]
+    run(spark, build_parser(TODAY).parse_args(command))
     assert spark.read.parquet(result).count() == report(output, "master_20300102")["row_count"] > 0

@@ -23,7 +23,9 @@ def day(code: str, trade_date: str, price: object) -> str:
 def folder(tmp_path):
     files = {
         "merged_stocks_data_20120106.csv": [f"{HEADER},cycle", day("A", "2012-01-06", 3) + ",weekly"],
-        "merged_stocks_data_20120314.csv": [HEADER, day("B", "20120313", 1), day("A", "20120314", 2), "", day("A", "20120313", "--")],
+        "merged_stocks_data_20120314.csv": [
+            HEADER, day("B", "20120313", 1), day("A", "20120314", 2), "", day("A", "20120313", "--")
+        ],
         "merged_stocks_data_20120315.csv.tmp": [HEADER, day("C", "20120315", 9)],
     }
     for name, lines in files.items():
@@ -57,7 +59,9 @@ def test_a_converted_file_can_be_loaded(spark, folder, output):
 
 def test_the_second_pass_rewrites_nothing(spark, folder, monkeypatch):
     written, write = [], history_files.write_bar_file
-    monkeypatch.setattr(history_files, "write_bar_file", lambda bars, target: (written.append(target), write(bars, target)))
+    monkeypatch.setattr(
+        history_files, "write_bar_file", lambda bars, target: (written.append(target), write(bars, target))
+    )
     actions = set(rows_of(bars_idempotent(spark, folder), "pass_no", "action"))
     assert actions == {(1, "kept"), (1, "converted"), (2, "kept")}
     assert len(written) == 2

@@ -79,4 +79,6 @@ def test_table_statistics(spark, any_market, output):
         values = bars.loc[bars["cycle"] == row.cycle, row.column_name]
         assert (row.row_count, row.null_count) == (len(values), values.isna().sum())
         assert row.distinct_estimate == about(values.nunique())
-        assert (row.min_value, row.max_value) == ((values.min(), values.max()) if row.column_name in MEASURES else (None, None))
+        assert (row.min_value, row.max_value) == (
+            (values.min(), values.max()) if row.column_name in MEASURES else (None, None)
+        )

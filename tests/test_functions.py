@@ -23,7 +23,8 @@ def test_compact_dates_are_exactly_eight_digits_of_a_real_day(spark):
 
 
 def test_iso_dates_allow_no_variation(spark):
-    assert evaluate(spark, iso_date, ["2012-02-29", *BAD_ISO_DATES]) == [date(2012, 2, 29), *[None] * len(BAD_ISO_DATES)]
+    parsed = evaluate(spark, iso_date, ["2012-02-29", *BAD_ISO_DATES])
+    assert parsed == [date(2012, 2, 29), *[None] * len(BAD_ISO_DATES)]
 
 
 def test_strict_parsing_names_the_bad_date(spark):
@@ -32,7 +33,9 @@ def test_strict_parsing_names_the_bad_date(spark):
         evaluate(spark, strict_compact_date, ["20110229"])
 
 
-@pytest.mark.parametrize("cycle, frequency", [("weekly", "W-FRI"), ("monthly", "M"), ("quarterly", "Q"), ("yearly", "Y")])
+@pytest.mark.parametrize(
+    "cycle, frequency", [("weekly", "W-FRI"), ("monthly", "M"), ("quarterly", "Q"), ("yearly", "Y")]
+)
 def test_period_ends_agree_with_pandas_for_fifty_years(spark, cycle, frequency):
     days = pd.date_range("1990-01-01", "2039-12-31")
     ends = evaluate(spark, lambda day: period_end(day, cycle), days.date, "date")
@@ -53,7 +56,8 @@ def test_rounding_agrees_with_numpy(spark, places):
 
 
 def test_non_finite_numbers_become_null(spark):
-    assert evaluate(spark, finite, [1e308, math.nan, math.inf, -math.inf, None], "double") == [1e308, None, None, None, None]
+    values = [1e308, math.nan, math.inf, -math.inf, None]
+    assert evaluate(spark, finite, values, "double") == [1e308, None, None, None, None]
 
 
 def test_only_plain_decimal_text_is_a_number(spark):

@@ -34,10 +34,13 @@ FEEDS = {
         {"row_id": 3, "ts_code": "600010.SH", "name": "Iota", "area": "North"},
     ],
     "name_changes": [
-        {"row_id": number, "ts_code": "600001.SH", "ann_date": day} for number, day in enumerate(["20110101", "20100101", None])
+        {"row_id": number, "ts_code": "600001.SH", "ann_date": day}
+        for number, day in enumerate(["20110101", "20100101", None])
     ],
     "company_profiles": [{"row_id": 2, "ts_code": "600001.SH", "city": "Later"}, {"row_id": 1, "ts_code": "600001.SH"}],
-    "daily_quotes": [quote(1, "600001.SH", "20120314", 12.5), quote(2, "000002.SZ", "20120313"), quote(3, "830014.BJ", "20120315")],
+    "daily_quotes": [
+        quote(1, "600001.SH", "20120314", 12.5), quote(2, "000002.SZ", "20120313"), quote(3, "830014.BJ", "20120315")
+    ],
 }
 
 
@@ -65,7 +68,8 @@ def test_a_code_not_quoted_on_the_last_day_has_no_close(master):
 
 
 def test_no_feed_fills_the_nulls_of_another(master):
-    assert (master["600005.SH"].name, master["600005.SH"].industry, master["600005.SH"].fullname) == ("Best", None, "Best Ltd")
+    best = master["600005.SH"]
+    assert (best.name, best.industry, best.fullname) == ("Best", None, "Best Ltd")
 
 
 def test_logs_go_by_date_and_directories_by_delivery(master):
@@ -96,7 +100,9 @@ def test_history_follows_the_newest_master(spark, feeds, tables, output):
     security_master(spark, tables(), output, date(2012, 3, 1))
 
     assert rows_of(universe_history(spark, feeds, output), "ts_code") == [("000002.SZ",), ("600001.SH",)]
-    assert report(output, "history_20120314") == {"row_count": 2, "codes_with_rows": 2, "codes_without_rows": 2, "total_codes": 4}
+    assert report(output, "history_20120314") == {
+        "row_count": 2, "codes_with_rows": 2, "codes_without_rows": 2, "total_codes": 4
+    }
 
 
 def test_an_empty_history_is_not_written(spark, feeds, tables, output):

@@ -42,11 +42,14 @@ def test_as_of_join_takes_the_version_whole(spark, strict, expected):
         [("a", date(2012, 1, 2), 1), ("a", date(2012, 1, 4), None), ("b", date(2011, 1, 1), 9)],
         "ts_code STRING, since DATE, value INT",
     )
-    assert [value for _, value in rows_of(join_as_of(days, versions, "day", "since", strict), "day", "value")] == expected
+    joined = join_as_of(days, versions, "day", "since", strict)
+    assert [value for _, value in rows_of(joined, "day", "value")] == expected
 
 
 def test_alignment_renames_later_columns_and_fills_nothing(spark):
-    frames = [spark.createDataFrame(rows, "key INT, name STRING") for rows in ([(1, None)], [(1, "b"), (2, "c")], [(3, "d")])]
+    frames = [
+        spark.createDataFrame(rows, "key INT, name STRING") for rows in ([(1, None)], [(1, "b"), (2, "c")], [(3, "d")])
+    ]
     aligned = align(frames, "key")
     assert aligned.columns == ["key", "name", "name_1", "name_2"]
     assert rows_of(aligned) == [(1, None, "b", None), (2, None, "c", None), (3, None, None, "d")]
@@ -64,7 +67,9 @@ def skewed_values():
 def test_positions_and_medians_span_tasks(spark, many_tasks, skewed_values):
     placed = with_position(spark.createDataFrame(skewed_values), ["team"], ["value", "id"])
     teams = skewed_values.groupby("team")["value"]
-    assert rows_of(placed, "id", "position", "group_size") == list(zip(range(4000), teams.rank("first"), teams.transform("size")))
+    assert rows_of(placed, "id", "position", "group_size") == list(
+        zip(range(4000), teams.rank("first"), teams.transform("size"))
+    )
     assert dict(placed.where(is_middle()).groupBy("team").avg("value").collect()) == teams.median().to_dict()
 
 
@@ -77,7 +82,14 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, many_tasks):
     chain = [f"chain {number}" for number in range(2000)]
     random.Random(1).shuffle(chain)
     spokes = [f"spoke {number}" for number in range(1000)]
-    edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes * 2), ("", ""), ("x", "y"), ("y", "x"), ("x\0", "z")]
+    edges = [
+        *zip(chain, chain[1:]),
+        *(("hub", spoke) for spoke in spokes * 2),
+        ("", ""),
+        ("x", "y"),
+        ("y", "x"),
+        ("x\0", "z"),
+    ]
     found = connected_components(spark.createDataFrame(edges, "a STRING, b STRING")).toPandas()
     assert len(set(found["node"])) == len(found)
     assert set(found.groupby("component")["node"].agg(frozenset)) == set(

@@ -11,10 +11,9 @@ from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.operators.master import build_master, screened_universe
 from barsmith.operators.quotes import history_of
 from barsmith.plans.bars import bars_weekly, period_returns
-from barsmith.plans.master import read_feeds
 from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_feeds, read_table
 
 
 @pytest.fixture
@@ -28,7 +27,9 @@ def plan(capsys, setting):
     return explain
 
 
-@pytest.mark.parametrize("job", [bars_weekly, period_returns, adjusted_bars, period_to_date_bars, multi_cycle_panel, rolling_indicators])
+@pytest.mark.parametrize(
+    "job", [bars_weekly, period_returns, adjusted_bars, period_to_date_bars, multi_cycle_panel, rolling_indicators]
+)
 def test_bars_take_one_scan_two_shuffles_and_no_python(spark, small_market, plan, job):
     text = plan(job(spark, small_market))
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 2)

@@ -27,7 +27,9 @@ def test_a_restart_reuses_finished_stages_without_their_inputs(spark, small_mark
 
     no_inputs = str(tmp_path / "absent")
     resumed = rows_of(full_refresh(spark, no_inputs, output))
-    assert report(output, "refresh_20120314") == {"master": "reused", "history": "reused", "bars": "built", "load": "built"}
+    assert report(output, "refresh_20120314") == {
+        "master": "reused", "history": "reused", "bars": "built", "load": "built"
+    }
     assert rows_of(full_refresh(spark, no_inputs, output)) == resumed
     assert resumed and set(resumed) <= set(rows_of(full_refresh(spark, small_market)))
 
@@ -41,7 +43,9 @@ def test_a_failed_stage_stops_the_run(spark, tmp_path, output):
 def test_the_nightly_run_quarantines_and_can_feed_a_database(spark, tables, tmp_path, output):
     inputs = tables(
         fundamentals=[snapshot(1, "600001.SH"), snapshot(2, "600002.SHXX")],
-        daily_quotes=[quote(1, "600001.SH", "20120301"), quote(2, "600002.SHXX", "20120301"), quote(3, "600001.SH", "0")],
+        daily_quotes=[
+            quote(1, "600001.SH", "20120301"), quote(2, "600002.SHXX", "20120301"), quote(3, "600001.SH", "0")
+        ],
     )
     with embedded_database(Folder(spark, str(tmp_path / "database"))) as database:
         served = rows_of(full_refresh(spark, inputs, output, database_url=database.url))
@@ -53,15 +57,27 @@ def test_the_nightly_run_quarantines_and_can_feed_a_database(spark, tables, tmp_
 def test_a_departed_code_keeps_its_unfinished_bars(spark, tables, output):
     first, second = date(2012, 3, 1), date(2012, 3, 2)
     inputs = tables(
-        fundamentals=[snapshot(1, "600001.SH", "20120229"), snapshot(2, "600002.SH", "20120229"), snapshot(3, "600002.SH", "20120302", name="ST")],
+        fundamentals=[
+            snapshot(1, "600001.SH", "20120229"),
+            snapshot(2, "600002.SH", "20120229"),
+            snapshot(3, "600002.SH", "20120302", name="ST"),
+        ],
         daily_quotes=[
-            quote(10 * day.day + number, f"60000{number}.SH", f"{day:%Y%m%d}", day.day, pulled_at=datetime(2012, 3, day.day, 23, 59))
+            quote(
+                10 * day.day + number,
+                f"60000{number}.SH",
+                f"{day:%Y%m%d}",
+                day.day,
+                pulled_at=datetime(2012, 3, day.day, 23, 59),
+            )
             for day in (first, second)
             for number in (1, 2)
         ],
     )
     table = scheduled_refresh(spark, inputs, output, [first, second])
-    assert rows_of(table.where("cycle = 'monthly'"), "ts_code", "close", "run_date") == [("600001.SH", 2, second), ("600002.SH", 1, first)]
+    assert rows_of(table.where("cycle = 'monthly'"), "ts_code", "close", "run_date") == [
+        ("600001.SH", 2, second), ("600002.SH", 1, first)
+    ]
     before = rows_of(table)
     assert rows_of(scheduled_refresh(spark, inputs, output, [second])) == before
 
@@ -86,8 +102,10 @@ def test_incremental_runs_add_up_to_a_full_rebuild(spark, tables, inherited, out
 
 def test_a_change_reads_back_only_as_far_as_a_previous_close_can_lie(spark, output):
     days = {"steady": ["20091110", "20111229", "20111230", "20120110"], "halted": ["20100510"], "idle": ["20090105"]}
-    deliveries = [quote(0, code, day) for code in days for day in days[code]] + [quote(0, "halted", "20111230", open=None)]
-    table = ServingTable(Folder(spark, output)).open(multi_cycle_bars(current_quotes(frame(spark, "daily_quotes", deliveries))))
+    deliveries = [quote(0, code, day) for code in days for day in days[code]]
+    deliveries.append(quote(0, "halted", "20111230", open=None))
+    bars = multi_cycle_bars(current_quotes(frame(spark, "daily_quotes", deliveries)))
+    table = ServingTable(Folder(spark, output)).open(bars)
     news = frame(spark, "daily_quotes", [quote(1, code, "20120301") for code in ("steady", "halted", "new")])
     with table.days_behind(first_changed_days(current_quotes(news))) as known:
         assert [(code, f"{day:%Y%m%d}") for code, day in rows_of(known, "ts_code", "trade_date")] == [

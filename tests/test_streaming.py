@@ -29,7 +29,9 @@ class Inbox:
 
     def deliver(self, table: str, *rows: dict) -> str:
         (self.folder / f"{table}.parquet").mkdir(exist_ok=True)
-        pq.write_table(arrow_table(table, list(rows)), self.folder / f"{table}.parquet" / f"{next(self.numbers)}.parquet")
+        pq.write_table(
+            arrow_table(table, list(rows)), self.folder / f"{table}.parquet" / f"{next(self.numbers)}.parquet"
+        )
         return self.path
 
 
@@ -122,8 +124,15 @@ def test_a_code_leaves_the_universe_and_returns(spark, inbox, output):
 def test_a_late_failure_merges_two_outages(spark, inbox, output):
     def outages(*seconds):
         failure = {"pull_id": 1, "endpoint": "daily", "ts_code": "A", "error_text": "timeout"}
-        calls = [{**failure, "call_id": at, "called_at": datetime(2012, 3, 14, 23, 59) + timedelta(seconds=at)} for at in seconds]
-        return rows_of(streaming_vendor_outages(spark, inbox.deliver("vendor_replies", *calls), output), "failure_count", "code_count")
+        calls = [
+            {**failure, "call_id": at, "called_at": datetime(2012, 3, 14, 23, 59) + timedelta(seconds=at)}
+            for at in seconds
+        ]
+        return rows_of(
+            streaming_vendor_outages(spark, inbox.deliver("vendor_replies", *calls), output),
+            "failure_count",
+            "code_count",
+        )
 
     assert outages(0, 120) == [(1, 1), (1, 1)]
     assert outages(60) == [(3, 1)]
@@ -131,7 +140,9 @@ def test_a_late_failure_merges_two_outages(spark, inbox, output):
 
 def test_a_running_board_is_published_after_every_batch(spark, inbox, output):
     inbox.deliver("daily_quotes")
-    job = quote_board_job(watch(spark, f"{inbox.path}/daily_quotes.parquet", "daily_quotes"), Workspace(spark, output, "test"))
+    job = quote_board_job(
+        watch(spark, f"{inbox.path}/daily_quotes.parquet", "daily_quotes"), Workspace(spark, output, "test")
+    )
     (query,) = job.start(processingTime="100 milliseconds")
     try:
         for row, shown in [

@@ -60,7 +60,9 @@ def histories(endpoint, ts_code, start_date, end_date):
     if ts_code == "600003.SH":
         raise ConnectionError("reset")
     if ts_code == "600001.SH":
-        return pd.DataFrame({"ts_code": "wrong", "trade_date": [start_date, end_date], **dict.fromkeys(MEASURES, [1.5, None])})
+        return pd.DataFrame(
+            {"ts_code": "wrong", "trade_date": [start_date, end_date], **dict.fromkeys(MEASURES, [1.5, None])}
+        )
     return None
 
 
@@ -71,17 +73,25 @@ def test_empty_and_failing_codes_do_not_stop_a_fetch(spark, workspace, output):
 
     for _ in range(2):
         landed = land_histories(log, workspace)
-        assert rows_of(landed, "ts_code", "trade_date", "close") == [("600001.SH", FIRST, 1.5), ("600001.SH", LAST, None)]
+        assert rows_of(landed, "ts_code", "trade_date", "close") == [
+            ("600001.SH", FIRST, 1.5), ("600001.SH", LAST, None)
+        ]
     assert not Path(output, "fetched_history", "pull_id=2").exists()
     assert rows_of(account_for_pulls(log, workspace)) == [(1, 3, 1, 1, 1, 2, 2, 3), (2, 1, 0, 1, 0, 1, 0, 1)]
-    assert ("600003.SH", "ConnectionError: reset") in rows_of(spark.read.parquet(f"{output}/fetch_outcomes"), "ts_code", "error_text")
+    outcomes = spark.read.parquet(f"{output}/fetch_outcomes")
+    assert ("600003.SH", "ConnectionError: reset") in rows_of(outcomes, "ts_code", "error_text")
 
 
 def test_calls_keep_to_the_limits(spark):
-    log = Vendor(histories, concurrent=2, pause_seconds=0.1).call_per_code(codes(spark, *"ABCDEFGH"), FIRST, LAST, pull_id=1)
+    vendor = Vendor(histories, concurrent=2, pause_seconds=0.1)
+    log = vendor.call_per_code(codes(spark, *"ABCDEFGH"), FIRST, LAST, pull_id=1)
     lanes = log.select("called_at").rdd.glom().collect()
     assert len(lanes) == 2 and sum(map(len, lanes)) == 8
-    assert all(later.called_at - earlier.called_at >= timedelta(seconds=0.1) for lane in lanes for earlier, later in pairwise(lane))
+    assert all(
+        later.called_at - earlier.called_at >= timedelta(seconds=0.1)
+        for lane in lanes
+        for earlier, later in pairwise(lane)
+    )
 
 
 def whole_vendor(broken_endpoint=None):
@@ -90,7 +100,12 @@ def whole_vendor(broken_endpoint=None):
             raise PermissionError("no access")
         if span:
             return histories(endpoint, **span)
-        rows = {"ts_code": ["600001.SH", "600002.SH", "600003.SH"], "trade_date": "20120314", "name": "Alpha", "area": "North"}
+        rows = {
+            "ts_code": ["600001.SH", "600002.SH", "600003.SH"],
+            "trade_date": "20120314",
+            "name": "Alpha",
+            "area": "North",
+        }
         return pd.DataFrame({**rows, "close": 7.0, "employees": [12, None, 5]}).iloc[offset : offset + limit]
 
     return Vendor(request, concurrent=2, pause_seconds=0, page_limit=2)
@@ -100,7 +115,8 @@ def test_a_live_pull_feeds_the_nightly_run(spark, output):
     pull_inputs(spark, whole_vendor(), output, LAST, FIRST)
     assert rows_of(read_table(spark, output, "company_profiles"), "row_id", "employees") == [(0, 12), (1, None), (2, 5)]
     assert report(output, "histories")["failed_codes"] == 2
-    assert rows_of(full_refresh(spark, output, run_date=LAST).where("cycle = 'daily'"), "ts_code", "trade_date", "close") == [
+    served = full_refresh(spark, output, run_date=LAST)
+    assert rows_of(served.where("cycle = 'daily'"), "ts_code", "trade_date", "close") == [
         ("600001.SH", FIRST, 1.5),
         ("600001.SH", LAST, None),
         ("600002.SH", LAST, 7.0),
