@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.neighbours import best_partners, cosine
-from barsmith.operators.series import as_matrix, calendar_of, return_series, summed_matrix, unit_vectors
+from barsmith.operators.series import as_matrix, calendar_of, in_slices, return_series, summed_matrix, unit_vectors
 from barsmith.sources.tables import read_returns
 from barsmith.workspace import materialize
 
@@ -44,7 +44,7 @@ def _in_cells(series: DataFrame, cell_count: int) -> DataFrame:
     shared = series.sparkSession.sparkContext.broadcast(_centres(series, calendar, cell_count))
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             closeness = unit_vectors(as_matrix(batch, calendar)) @ shared.value.T
             yield batch.append_column("cells", pa.array(list(np.argsort(-closeness, axis=1)[:, :CELLS_PER_CODE])))
 

@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Codes that are spread out into a dense matrix at a time.
 _SLICE_CODES = 2048
 
 
@@ -21,6 +20,11 @@ def return_series(returns: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of series, cut small enough to be spread out into dense matrices."""
+    return (batch.slice(start, _SLICE_CODES) for batch in batches for start in range(0, len(batch), _SLICE_CODES))
+
+
 def as_matrix(series: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:
     """Rows of `return_series` as a matrix of codes by days, with NaN where a code has no return."""
     days = np.asarray(pc.list_flatten(series["days"]))
@@ -54,8 +58,7 @@ def summed_matrix(
     columns = "row_no BIGINT, cells ARRAY<DOUBLE>"
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(start, _SLICE_CODES) for batch in batches for start in range(0, len(batch), _SLICE_CODES))
-        total = sum(contribution(as_matrix(codes, calendar)) for codes in slices)
+        total = sum(contribution(as_matrix(codes, calendar)) for codes in in_slices(batches))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"row_no": np.arange(len(total)), "cells": list(total)})
 

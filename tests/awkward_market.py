@@ -26,8 +26,8 @@ DAYS = [date(2009, 12, 28) + timedelta(days) for days in range(10)]
 DAYS += [date(2011, 1, 1) + timedelta(days) for days in range(0, 442, 2)]
 
 
-def awkward_market() -> dict[str, list[dict]]:
-    draw = random.Random(7)
+def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
     return {
         "daily_quotes": _quotes(draw),
         "fundamentals": _fundamentals(draw),
