@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.errors import MissingInputError
 from barsmith.operators.feeds import FEEDS, current_snapshots, landed
 from barsmith.operators.master import screened_universe
 from barsmith.operators.quotes import current_quotes, daily_returns
@@ -67,11 +68,18 @@ def read_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `history_lines` table or, without one, the lines of the dated CSV files that lie in `data_dir`."""
     if has_table(spark, data_dir, "history_lines"):
         return read_table(spark, data_dir, "history_lines")
-    return read_lines(Folder(spark, data_dir))
+    return _lines_of_dated_files(spark, data_dir)
 
 
 def read_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `bar_files` table or, without one, the lines of the dated CSV files that lie in `data_dir`."""
     if has_table(spark, data_dir, "bar_files"):
         return read_table(spark, data_dir, "bar_files")
-    return as_bar_lines(read_lines(Folder(spark, data_dir)))
+    return as_bar_lines(_lines_of_dated_files(spark, data_dir))
+
+
+def _lines_of_dated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_lines(Folder(spark, data_dir))
+    if not lines.inputFiles():
+        raise MissingInputError(f"{data_dir} holds neither a table of lines nor dated CSV files.")
+    return lines

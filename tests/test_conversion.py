@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from barsmith.audits.store import key_violations
+from barsmith.errors import MissingInputError
 from barsmith.plans.conversion import bars_from_latest_file, bars_idempotent
 from barsmith.plans.loading import upsert_bars
 from barsmith.schemas import BARS, DAILY
@@ -72,3 +74,8 @@ def test_the_last_line_wins_in_a_file_that_is_split_over_tasks(spark, setting, t
     lines = [HEADER, *(day("A", "20120314", price) for price in range(500, 0, -1))]
     (tmp_path / "merged_stocks_data_20120314.csv").write_text("\n".join(lines))
     assert set(rows_of(bars_from_latest_file(spark, str(tmp_path)), "close")) == {(1.0,)}
+
+
+def test_a_wrong_folder_is_not_taken_for_files_without_faults(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="neither"):
+        key_violations(spark, str(tmp_path / "absent"))
