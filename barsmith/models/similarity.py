@@ -21,7 +21,7 @@ CELL_SIZE = 4096
 
 # This bounds the centres that are broadcast. Beyond it cells grow, and the search cuts them into blocks.
 MAX_CELLS = 4096
-CENTRE_PASSES = 4
+CENTRE_PASSES = 6
 
 
 def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -54,8 +54,7 @@ def _in_cells(series: DataFrame, cell_count: int) -> DataFrame:
 
 def _centres(series: DataFrame, calendar: np.ndarray, cell_count: int) -> np.ndarray:
     """Unit centres that are each nearest to more than five codes, so that every cell can fill a neighbour list."""
-    seeds = series.orderBy(F.xxhash64("ts_code"), "ts_code").limit(cell_count).toArrow()
-    moved = as_matrix(seeds, calendar)
+    moved = np.random.default_rng(0).normal(size=(cell_count, len(calendar)))
     for _ in range(CENTRE_PASSES):
         centres = unit_vectors(moved)
         sizes, sums = _cell_totals(series, calendar, centres)

@@ -1,5 +1,6 @@
 """Upserts into a plain partitioned Parquet table."""
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from barsmith.sources.folders import Folder
 
 _CREATED = "_CREATED"
 _BACKUPS = "_backups"
+_EXISTING = "_existing_partitions.json"
 _READY = "_READY"
 _RESTORED = "_RESTORED"
 
@@ -41,7 +43,7 @@ class KeyedTable:
 
     A change rewrites only the partitions that it touches, with Spark's dynamic partition overwrite. That swaps
     partitions one by one, so they are first copied aside. If the job stops during the swap, the next `open`
-    puts the copy back, and no stored row is lost.
+    puts the table back as it was, so a change either happens whole or not at all.
     """
 
     def __init__(self, root: Folder, schema: StructType, key: Sequence[str], partitioning: Partitioning):
@@ -94,17 +96,15 @@ class KeyedTable:
 
     def rewrite(self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions with `change(rows)`, which may also start new partitions."""
-        occupied = self.partitions() & set(partitions)
-        if not occupied:
-            self._overwrite(change(self.read(occupied)))
-            return
+        existing = self.partitions()
+        occupied = existing & set(partitions)
         backup = self.root / _BACKUPS / uuid.uuid4().hex
-        self.read(occupied).write.parquet(backup.path)
+        if occupied:
+            self.read(occupied).write.parquet(backup.path)
+        backup.write_text(_EXISTING, json.dumps(sorted(existing)))
         backup.write_text(_READY)
         written = self._overwrite(change(self._read_backup(backup)))
-        for emptied in occupied - written:
-            target = self.root / f"{self.partitioning.name}={emptied}"
-            self._read_backup(backup).where(F.lit(False)).write.parquet(target.path, mode="overwrite")
+        self._empty(occupied - written)
         # The marker goes first, so that a half-removed copy is never restored.
         (backup / _READY).remove()
         backup.remove()
@@ -119,6 +119,12 @@ class KeyedTable:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.root.path, mode="overwrite")
         return set(written.get["partitions"])
 
+    def _empty(self, partitions: Collection[int]) -> None:
+        """A dynamic overwrite passes over the partitions that get no rows, so these are written one by one."""
+        for partition in partitions:
+            target = self.root / f"{self.partitioning.name}={partition}"
+            self.spark.createDataFrame([], self.schema).write.parquet(target.path, mode="overwrite")
+
     def _read_backup(self, backup: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(backup.path)
 
@@ -127,4 +133,5 @@ class KeyedTable:
             backup = self.root / _BACKUPS / name
             if backup.has(_READY) and not backup.has(_RESTORED):
                 self._overwrite(self._read_backup(backup))
+                self._empty(self.partitions() - set(json.loads(backup.read_text(_EXISTING))))
                 backup.write_text(_RESTORED)

@@ -74,6 +74,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, output: str | None, job: str):
         self.spark = spark
         self.root = Folder(spark, output) if output else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+        log.info("%s writes to %s", job, self.root.path)
 
     def __truediv__(self, name: str) -> Folder:
         return self.root / name

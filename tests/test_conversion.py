@@ -79,3 +79,9 @@ def test_the_last_line_wins_in_a_file_that_is_split_over_tasks(spark, setting, t
 def test_a_wrong_folder_is_not_taken_for_files_without_faults(spark, tmp_path):
     with pytest.raises(MissingInputError, match="neither"):
         key_violations(spark, str(tmp_path / "absent"))
+
+
+def test_a_line_with_shifted_fields_is_not_loaded(spark, tmp_path):
+    lines = [f"{HEADER},cycle", day("A", "2012-03-14", 1) + ",daily", day("B", "2012-03-14", 1) + ",000,daily"]
+    (tmp_path / "merged_stocks_data_20120314.csv").write_text("\n".join(lines))
+    assert rows_of(upsert_bars(spark, str(tmp_path)), "ts_code", "cycle") == [("A", "daily")]

@@ -50,15 +50,16 @@ def test_replace_can_empty_a_partition(table, rows):
     assert rows_of(table.read()) == STORED[1:]
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_no_row(table, rows, monkeypatch):
-    def lose_february_and_stop(self, _):
+def test_a_stop_in_the_middle_of_a_swap_is_undone(table, rows, monkeypatch):
+    def add_march_lose_february_and_stop(self, _):
+        rows(("c", MARCH, 4)).write.parquet((self.root / "month=201203").path)
         rows().write.parquet((self.root / "month=201202").path, mode="overwrite")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(KeyedTable, "_overwrite", lose_february_and_stop)
-        table.upsert(rows(("a", FEBRUARY, 9)))
-    assert rows_of(table.read()) == STORED[:1]
+        patch.setattr(KeyedTable, "_overwrite", add_march_lose_february_and_stop)
+        table.upsert(rows(("a", FEBRUARY, 9), ("c", MARCH, 4)))
+    assert rows_of(table.read()) == [STORED[0], ("c", MARCH, 4)]
 
     assert rows_of(table.open().read()) == STORED
     table.upsert(rows(("a", FEBRUARY, 9)))
