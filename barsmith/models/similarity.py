@@ -31,10 +31,11 @@ def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFr
     cells. A market so small that cells would save no work is searched as one cell.
     """
     moving = (F.array_min("returns") != 0) | (F.array_max("returns") != 0)
-    series = materialize(return_series(returns, MIN_RETURNS).where(moving))
+    series = materialize(return_series(returns, MIN_RETURNS).where(moving).withColumn("cell", F.lit(0)))
     cell_count = min(series.count() * CELLS_PER_CODE // cell_size, MAX_CELLS)
-    members = _in_cells(series, cell_count) if cell_count > CELLS_PER_CODE**2 else series.withColumn("cell", F.lit(0))
-    found = best_partners(members, "cell", cosine, NEIGHBOUR_COUNT)
+    if cell_count > CELLS_PER_CODE**2:
+        series = _in_cells(series.drop("cell"), cell_count)
+    found = best_partners(series, "cell", cosine, NEIGHBOUR_COUNT)
     named = found.withColumnsRenamed({"partner": "neighbour_code", "score": "similarity"})
     return named.select("ts_code", "neighbour_code", "place", "similarity")
 

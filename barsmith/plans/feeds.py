@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators.feeds import FEEDS, is_barred, landed, last_trading_day
+from barsmith.operators.counts import row_and_code_counts
+from barsmith.operators.feeds import is_barred, landed, last_trading_day
 from barsmith.operators.joins import stack_all
 from barsmith.session import run_together
 from barsmith.sources.csv_files import read_csv, write_csv
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_feeds, read_table
 from barsmith.workspace import Workspace
 
 
@@ -61,18 +62,12 @@ def ipo_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 def land_base_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all six feeds side by side, and count each one's rows as read, excluded and written."""
     workspace = Workspace(spark, output, "land_base_feeds")
-    inputs = {feed: read_table(spark, data_dir, feed) for feed in FEEDS}
+    inputs = read_feeds(spark, data_dir)
     outputs = run_together(spark, *(partial(land_feed, feed, rows, workspace) for feed, rows in inputs.items()))
-
-    # One tagged row per row read and per row written, and a blank one per feed so that an empty feed is listed.
-    blank = spark.createDataFrame([(feed, None, None) for feed in FEEDS], "feed STRING, barred BOOLEAN, written STRING")
-    tagged = [blank.coalesce(1)]
-    for feed, written in zip(FEEDS, outputs):
-        tagged.append(inputs[feed].select(F.lit(feed), is_barred(feed), F.lit(None)).toDF(*blank.columns))
-        tagged.append(written.select(F.lit(feed), F.lit(None), "ts_code").toDF(*blank.columns))
-    return stack_all(tagged).groupBy("feed").agg(
-        F.count("barred").alias("rows_read"),
-        F.count_if("barred").alias("rows_excluded"),
-        F.count("written").alias("rows_written"),
-        F.count_distinct("written").alias("codes_written"),
-    )
+    read, written = [], []
+    for (feed, source), copy in zip(inputs.items(), outputs):
+        name = F.lit(feed).alias("feed")
+        excluded = F.count_if(is_barred(feed))
+        read.append(source.agg(name, F.count("*").alias("rows_read"), excluded.alias("rows_excluded")))
+        written.append(copy.agg(name, *row_and_code_counts()).toDF("feed", "rows_written", "codes_written"))
+    return stack_all(read).join(stack_all(written), "feed")

@@ -17,7 +17,7 @@ from barsmith.schemas import DATE, DAY_KEY, WALL_CLOCK
 from barsmith.session import run_together
 from barsmith.sources.serving import ServingTable
 from barsmith.sources.tables import read_inherited_bars, read_table
-from barsmith.workspace import Workspace, materialize
+from barsmith.workspace import Workspace, materialize, staged
 
 _PROGRESS = "_applied_deliveries.json"
 
@@ -27,16 +27,14 @@ def _start_of(day: date) -> Column:
     return F.lit(day).cast(WALL_CLOCK)
 
 
-def refresh_as_of(data_dir: str, workspace: Workspace, run_date: date, start_date: date = HISTORY_START) -> DataFrame:
-    """Refresh the serving table from what was known on the run date, marking each written bar with that date."""
-    spark = workspace.spark
-    fundamentals = read_table(spark, data_dir, "fundamentals").where(compact_date("trade_date") <= run_date)
-    deliveries = read_table(spark, data_dir, "daily_quotes")
+def refresh_as_of(table: ServingTable, data_dir: str, run_date: date, start_date: date = HISTORY_START) -> None:
+    """Refresh a table from what was known on the run date, marking each written bar with that `run_date`."""
+    fundamentals = read_table(table.spark, data_dir, "fundamentals").where(compact_date("trade_date") <= run_date)
+    deliveries = read_table(table.spark, data_dir, "daily_quotes")
     seen = deliveries.where(F.col("pulled_at") < _start_of(run_date + timedelta(days=1)))
     history = history_of(screened_universe(fundamentals).where(fits_key("ts_code")), seen, start_date, run_date)
-    table = ServingTable(workspace / "serving", run_date=DATE).open()
-    table.upsert(materialize(multi_cycle_bars(history)).withColumn("run_date", F.lit(run_date)))
-    return table.read()
+    with staged(multi_cycle_bars(history)) as bars:
+        table.upsert(bars.withColumn("run_date", F.lit(run_date)))
 
 
 def scheduled_refresh(
@@ -47,9 +45,10 @@ def scheduled_refresh(
     start_date: date = HISTORY_START,
 ) -> DataFrame:
     """Refresh on each run date in turn: open periods are revised, and departed codes keep their last bars."""
-    workspace = Workspace(spark, output, "scheduled_refresh")
-    tables = [refresh_as_of(data_dir, workspace, run_date, start_date) for run_date in sorted(run_dates)]
-    return tables[-1]
+    table = ServingTable(Workspace(spark, output, "scheduled_refresh") / "serving", run_date=DATE).open()
+    for run_date in sorted(run_dates):
+        refresh_as_of(table, data_dir, run_date, start_date)
+    return table.read()
 
 
 def incremental_refresh(
@@ -94,5 +93,5 @@ def apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
     Stored period bars may be out of date, so even the previous closes are taken from the daily rows.
     """
     changes = first_changed_days(quotes)
-    with table.days_behind(changes) as known:
-        table.upsert(materialize(revised_bars(upserted(known, quotes, DAY_KEY), changes)))
+    with table.days_behind(changes) as known, staged(revised_bars(upserted(known, quotes, DAY_KEY), changes)) as bars:
+        table.upsert(bars)

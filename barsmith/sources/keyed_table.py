@@ -15,7 +15,7 @@ from barsmith.operators.loads import upserted
 from barsmith.schemas import layout
 from barsmith.sources.folders import Folder
 
-_CREATED = "_CREATED"
+_COLUMNS = "_columns.txt"
 _BACKUPS = "_backups"
 _EXISTING = "_existing_partitions.json"
 _READY = "_READY"
@@ -54,13 +54,19 @@ class KeyedTable:
         self.partitioning = partitioning
 
     def open(self, seed: DataFrame | None = None) -> Self:
-        """Create the table if it is absent, with the rows of `seed`, or else undo an interrupted change."""
-        if self.root.has(_CREATED):
-            self._restore()
-        else:
-            if seed is not None:
-                self._overwrite(seed)
-            self.root.write_text(_CREATED)
+        """Create the table if it is absent, undo an interrupted change, and fill an empty table with `seed`.
+
+        A table with other columns is refused, since rewriting it would drop them.
+        """
+        columns = ", ".join(self.schema.names)
+        recorded = self.root.read_text(_COLUMNS) if self.root.has(_COLUMNS) else ""
+        if not recorded:
+            self.root.write_text(_COLUMNS, columns)
+        elif recorded != columns:
+            raise ValueError(f"The table in {self.root.path} has the columns {recorded}, not {columns}.")
+        self._restore()
+        if seed is not None and (not self.partitions() or self.read().isEmpty()):
+            self.rewrite([], lambda _: seed)
         return self
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -96,6 +102,7 @@ class KeyedTable:
 
     def rewrite(self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions with `change(rows)`, which may also start new partitions."""
+        self._restore()
         existing = self.partitions()
         occupied = existing & set(partitions)
         backup = self.root / _BACKUPS / uuid.uuid4().hex

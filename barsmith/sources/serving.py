@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable, by_month
 from barsmith.workspace import staged
 
+# How far before its changed periods a code's last priced day is first looked for. It spans the longest holidays.
 _LOOKBACK_DAYS = 21
 
 
@@ -60,6 +61,12 @@ class ServingTable(KeyedTable):
         """The table's name in Spark's catalog. It follows from the location, so two tables never collide."""
         return f"bars_{hashlib.sha256(self.root.uri().encode()).hexdigest()[:12]}"
 
+    def rewrite(self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """If the catalog knows the table, it is told of the new files and months."""
+        super().rewrite(partitions, change)
+        if self.spark.catalog.tableExists(self.catalog_name):
+            self.spark.catalog.recoverPartitions(self.catalog_name)
+
     def refresh_statistics(self, columns: Sequence[str] = BAR_KEY) -> None:
         """Register the table if the catalog lacks it, and renew the statistics that queries are planned with.
 

@@ -40,6 +40,19 @@ def test_opening_an_existing_table_does_not_seed_it_again(table, rows):
     assert rows_of(table.open(rows(("z", JANUARY, 0))).read()) == STORED
 
 
+def test_a_table_with_other_columns_is_refused(table):
+    narrower = KeyedTable(table.root, layout(code=TEXT, day=DATE), table.key, table.partitioning)
+    with pytest.raises(ValueError, match="has the columns code, day, value"):
+        narrower.open()
+
+
+def test_a_failed_change_does_not_come_back_to_undo_a_later_one(table, rows):
+    with pytest.raises(ZeroDivisionError):
+        table.rewrite([201202], lambda _: 1 / 0)
+    table.upsert(rows(("a", FEBRUARY, 9)))
+    assert rows_of(table.open().read(), "value") == [(1,), (3,), (9,)]
+
+
 def test_an_older_version_never_replaces_a_newer_one(table, rows):
     table.upsert_newer(rows(("a", FEBRUARY, 1), ("b", FEBRUARY, 5), ("b", FEBRUARY, 4)), version=["value"])
     assert rows_of(table.read(), "value") == [(1,), (2,), (5,)]
