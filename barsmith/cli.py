@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 from barsmith.jobs import all_jobs
 from barsmith.session import build_session
+from barsmith.sources.csv_files import LOSSLESS
 from barsmith.workspace import release_scratch
 
 _HELP = {
     "output": "where the job keeps its tables, reports and checkpoints (default: a new folder in spark.checkpoint.dir)",
-    "result": "write the result to this new Parquet folder instead of showing its first rows",
+    "result": "write the result to this new folder, as CSV if it ends in .csv and else as Parquet",
     "table": "the folder of a serving table to inspect (default: the bar_store input)",
     "database_url": "JDBC URL of the database to load",
 }
@@ -46,10 +47,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = dict(vars(arguments))
     job, target = options.pop("job"), options.pop("result")
     result = job(spark, **options)
-    if target:
-        result.write.parquet(target)
-    else:
+    if not target:
         result.show()
+    elif target.endswith(".csv"):
+        result.write.options(**LOSSLESS).csv(target)
+    else:
+        result.write.parquet(target)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

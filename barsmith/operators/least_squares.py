@@ -1,19 +1,26 @@
 """Many small regressions at once. Spark aggregates each group's moments; only the tiny systems are solved in NumPy."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barsmith.functions.numbers import varies
+
 # Regressors count as collinear if their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-12
 
 
 def covariances(columns: Sequence[str]) -> list[Column]:
-    """Aggregates: the upper triangle of the covariance matrix, row by row. Put the target column last."""
-    return [F.covar_pop(left, right) for index, left in enumerate(columns) for right in columns[index:]]
+    """Aggregates: the upper triangle of the covariance matrix, row by row. Put the target column last.
+
+    Merging tasks' means leaves a constant column with a variance of rounding noise, which is set to exactly 0.
+    """
+    pairs = combinations_with_replacement(columns, 2)
+    return [F.when(varies(left) & varies(right), F.covar_pop(left, right)).otherwise(0.0) for left, right in pairs]
 
 
 def fit(triangle: Column | str, ridge: float = 0.0) -> Column:

@@ -34,8 +34,9 @@ def badly_dated(deliveries: DataFrame) -> DataFrame:
 
 def typed_deliveries(deliveries: DataFrame) -> DataFrame:
     """The well-dated deliveries, with real dates and with non-finite measures as null."""
-    dated = with_computed(deliveries, {"trade_date": compact_date("trade_date")}).where(F.isnotnull("trade_date"))
-    return with_finite_measures(dated)
+    dated = with_computed(deliveries, {"trade_date": compact_date("trade_date")})
+    # A join would add the test on the code to its own branch only, and branches that differ cannot share a shuffle.
+    return with_finite_measures(dated.where(F.isnotnull("ts_code") & F.isnotnull("trade_date")))
 
 
 def dated_between(deliveries: DataFrame, first: date, last: date) -> DataFrame:

@@ -4,7 +4,9 @@ import pytest
 
 from barsmith.cli import build_parser, run
 from barsmith.jobs import all_jobs
-from tests.tables import report
+from barsmith.plans.master import security_master
+from barsmith.sources.csv_files import read_csv
+from tests.tables import report, rows_of
 
 TODAY = date(2030, 1, 2)
 
@@ -30,3 +32,10 @@ def test_a_job_runs_with_its_options(spark, small_market, tmp_path, output):
     command = ["security_master", small_market, "--output", output, "--result", result]
     run(spark, build_parser(TODAY).parse_args(command))
     assert spark.read.parquet(result).count() == report(output, "master_20300102")["row_count"] > 0
+
+
+def test_a_result_can_be_exported_as_csv(spark, small_market, tmp_path):
+    export = str(tmp_path / "master.csv")
+    run(spark, build_parser(TODAY).parse_args(["security_master", small_market, "--result", export]))
+    master = security_master(spark, small_market)
+    assert rows_of(read_csv(spark, export, master.schema)) == rows_of(master)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.components import connected_components
 from barsmith.operators.joins import align, join_as_of, join_lookup
 from barsmith.operators.latest import latest_per_key
+from barsmith.operators.least_squares import covariances, fit
 from barsmith.operators.neighbours import best_partners, pearson
 from barsmith.operators.ranking import is_middle, with_mean_rank, with_position
 from barsmith.operators.series import return_series
@@ -119,3 +120,9 @@ def test_a_side_that_is_constant_on_the_common_days_has_no_correlation():
     early = np.array([[1.0, 1.0, 1.0, 2.0, np.nan, np.nan]])
     assert np.isnan(pearson(flat_at_first, early, 4)).all()
     assert pearson(barely_moving, early, 4).item() == pytest.approx(1.0)
+
+
+def test_a_constant_regressor_has_no_solution_however_its_rows_are_split(spark):
+    rows = spark.range(5000, numPartitions=7).selectExpr("(1 + id % 100) / 7e0 AS constant", "sin(id) AS target")
+    fits = rows.groupBy("constant").agg(F.array(*covariances(["constant", "target"])).alias("moments"))
+    assert rows_of(fits.select(fit("moments")["r_squared"].alias("r_squared"))) == [(None,)] * 100

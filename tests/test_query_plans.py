@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from barsmith.analytics.events import name_change_event_study
 from barsmith.analytics.indicators import rolling_indicators
 from barsmith.analytics.moves import top_movers
+from barsmith.analytics.risk import market_beta
 from barsmith.analytics.timeframes import adjusted_bars, multi_cycle_panel, period_to_date_bars
 from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.operators.master import build_master, screened_universe
@@ -40,6 +42,14 @@ def test_deliveries_are_reduced_before_they_are_shuffled(spark, small_market, pl
     assert "partial_max_by" in plan(bars_weekly(spark, small_market)).rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize("job", [market_beta, name_change_event_study])
+def test_a_job_that_uses_the_quotes_twice_scans_them_once(spark, small_market, plan, job):
+    result = job(spark, small_market)
+    result.collect()
+    executed = re.split(r"^\+- == Initial Plan", plan(result), flags=re.MULTILINE)[0]
+    assert len(re.findall("FileScan.*daily_quotes", executed)) == 1
+
+
 def test_the_history_range_reaches_the_scan(spark, small_market, plan):
     feeds = read_feeds(spark, small_market)
     history = history_of(screened_universe(feeds["fundamentals"]), feeds["daily_quotes"], HISTORY_START, RUN_DATE)

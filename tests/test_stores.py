@@ -1,4 +1,5 @@
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -119,3 +120,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
         assert rows_of(copy) == STORED
         files = copy.inputFiles()
     assert not any(Folder(spark, path).exists() for path in files)
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    settings = {"spark.master": "yarn"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    settings["spark.checkpoint.dir"] = "hdfs:///scratch"
+    assert shared_folder(cluster).path == "hdfs:///scratch/barsmith"
