@@ -33,7 +33,7 @@ class NightlyRun:
     """Each stage keeps its output under the run date and reads only the stored output of the stage before.
 
     A stage whose complete output exists is reused without a look at its inputs, so a stopped run resumes where it
-    was. The load always runs, and loading the same bars again changes nothing.
+    was. The load always runs, but rewrites only the months in which some bar is new or different.
     """
 
     data_dir: str
@@ -70,10 +70,11 @@ class NightlyRun:
         spark, name = self.workspace.spark, stamp(self.run_date)
         bars = self.store("bars").read(self.run_date)
         table = ServingTable(self.workspace / "serving")
+        fits = fits_key("ts_code")
         run_together(
             spark,
-            lambda: table.open(read_inherited_bars(spark, self.data_dir)).upsert(bars.where(fits_key("ts_code"))),
-            lambda: self.workspace.quarantine(f"bad_keys_{name}", bars.where(~fits_key("ts_code"))),
+            lambda: table.open(read_inherited_bars(spark, self.data_dir)).upsert_changed(bars.where(fits)),
+            lambda: self.workspace.quarantine(f"bad_keys_{name}", bars.where(~fits)),
         )
         table.refresh_statistics()
         if self.database:

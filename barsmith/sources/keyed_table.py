@@ -88,6 +88,16 @@ class KeyedTable:
         rows = rows.select(*self.schema.names)
         self.rewrite(self.partitions_of(rows), lambda stored: upserted(stored, rows, self.key))
 
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Like `upsert`, for rows that are mostly stored already: a partition in which none differs is left alone."""
+        rows = rows.select(*self.schema.names)
+        # Inside a struct, two nulls compare as equal. Both sides are whole tables, so neither may be broadcast.
+        packed = [*self.key, F.struct(*rows.drop(*self.key).columns).alias("_values")]
+        differing = rows.select(*packed).join(self.read().select(*packed).hint("merge"), [*self.key, "_values"], "anti")
+        partitions = self.partitions_of(differing)
+        affected = rows.where(self.partitioning.value().isin(sorted(partitions)))
+        self.rewrite(partitions, lambda kept: upserted(kept, affected, self.key))
+
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Keep the greatest `version` of each key, stored or incoming, so the order of changes does not matter."""
         rows = rows.select(*self.schema.names)

@@ -34,6 +34,16 @@ def test_a_restart_reuses_finished_stages_without_their_inputs(spark, small_mark
     assert resumed and set(resumed) <= set(rows_of(full_refresh(spark, small_market)))
 
 
+def test_the_next_night_rewrites_only_the_months_that_changed(spark, tables, output):
+    days = ["20111230", "20120131", "20120313", "20120314"]
+    quotes = [quote(number, "600001.SH", day, 10.0 + number, vol=None) for number, day in enumerate(days)]
+    inputs = tables(fundamentals=[snapshot(1, "600001.SH")], daily_quotes=quotes)
+    full_refresh(spark, inputs, output, date(2012, 3, 13))
+    before = data_files(output, "serving")
+    assert_same_rows(full_refresh(spark, inputs, output, date(2012, 3, 14)), bars_all_cycles(spark, inputs))
+    assert {part.parent.name for part in data_files(output, "serving") - before} == {"month=201203", "month=201212"}
+
+
 def test_a_failed_stage_stops_the_run(spark, tmp_path, output):
     with pytest.raises(AnalysisException):
         full_refresh(spark, str(tmp_path / "absent"), output)
