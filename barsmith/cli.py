@@ -44,6 +44,7 @@ def build_parser(today: date) -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the parsed command. An existing `--result` folder is never overwritten."""
     options = dict(vars(arguments))
     job, target = options.pop("job"), options.pop("result")
     result = job(spark, **options)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.operators.joins import BROADCAST_BYTES
 from barsmith.operators.neighbours import best_partners, cosine
 from barsmith.operators.series import as_matrix, calendar_of, in_slices, return_series, summed_matrix, unit_vectors
 from barsmith.sources.tables import read_returns
@@ -18,9 +19,6 @@ MIN_RETURNS = 60
 # Each code joins this many cells, and cells are made numerous enough to hold about this many codes.
 CELLS_PER_CODE = 3
 CELL_SIZE = 4096
-
-# This bounds the centres that are broadcast. Beyond it cells grow, and the search cuts them into blocks.
-MAX_CELLS = 4096
 CENTRE_PASSES = 6
 
 
@@ -32,7 +30,7 @@ def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFr
     """
     moving = (F.array_min("returns") != 0) | (F.array_max("returns") != 0)
     series = materialize(return_series(returns, MIN_RETURNS).where(moving).withColumn("cell", F.lit(0)))
-    cell_count = min(series.count() * CELLS_PER_CODE // cell_size, MAX_CELLS)
+    cell_count = series.count() * CELLS_PER_CODE // cell_size
     if cell_count > CELLS_PER_CODE**2:
         series = _in_cells(series.drop("cell"), cell_count)
     found = best_partners(series, "cell", cosine, NEIGHBOUR_COUNT)
@@ -42,6 +40,8 @@ def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFr
 
 def _in_cells(series: DataFrame, cell_count: int) -> DataFrame:
     calendar = calendar_of(series)
+    # The centres are broadcast, which bounds their number. Beyond it cells grow, and the search cuts them into blocks.
+    cell_count = min(cell_count, BROADCAST_BYTES // (8 * len(calendar)))
     shared = series.sparkSession.sparkContext.broadcast(_centres(series, calendar, cell_count))
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

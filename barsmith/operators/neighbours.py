@@ -87,6 +87,7 @@ def _greatest_per_row(scores: np.ndarray, rows: np.ndarray, columns: np.ndarray,
 
 
 def cosine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each pair's cosine over the whole calendar, with 0 for no return."""
     return unit_vectors(left) @ unit_vectors(right).T
 
 

@@ -25,10 +25,13 @@ def dated_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Archive the bar files, replace the run date's snapshot with its loadable lines, and list the archive."""
+    workspace = Workspace(spark, output, "dated_snapshots")
     lines = read_bar_lines(spark, data_dir)
-    store = archive_files(lines, Workspace(spark, output, "dated_snapshots"))
+    store = archive_files(lines, workspace)
     loadable = last_line_per_key(lines.where(F.col("file_name") == name_for(run_date)))
     store.publish(loadable.select(*lines.columns), run_date, skip_empty=True)
+    if store.has(run_date):
+        workspace.report("archive", run_date_rows=store.read(run_date).count(), newest_rows=store.read_latest().count())
 
     archived = store.read_all(lines.schema)
     listing = archived.groupBy("run_date").agg(

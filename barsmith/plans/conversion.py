@@ -21,6 +21,7 @@ from barsmith.workspace import Workspace, materialize
 
 
 def parse_and_quarantine(lines: DataFrame, workspace: Workspace, name: str = "malformed_lines") -> DataFrame:
+    """Parse the lines once, keep the malformed ones with their text and problem, and return all of them."""
     parsed = materialize(history_files.parse_lines(lines))
     workspace.quarantine(name, history_files.malformed(parsed))
     return parsed

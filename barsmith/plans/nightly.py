@@ -23,6 +23,8 @@ from barsmith.workspace import Workspace
 
 @dataclass(frozen=True)
 class FinishedStage:
+    """A stage, whether it was 'built' or 'reused', and its stored output."""
+
     name: str
     action: str
     output: DataFrame
@@ -71,12 +73,15 @@ class NightlyRun:
         bars = self.store("bars").read(self.run_date)
         table = ServingTable(self.workspace / "serving")
         fits = fits_key("ts_code")
-        run_together(
+        _, rejected, rows_read = run_together(
             spark,
             lambda: table.open(read_inherited_bars(spark, self.data_dir)).upsert_changed(bars.where(fits)),
-            lambda: self.workspace.quarantine(f"bad_keys_{name}", bars.where(~fits)),
+            lambda: self.workspace.quarantine(f"bad_keys_{name}", bars.where(~fits)).count(),
+            bars.count,
         )
         table.refresh_statistics()
+        counts = {"rows_read": rows_read, "rejected": rejected, "table_rows": table.read().count()}
+        self.workspace.report(f"load_{name}", **counts, catalog_name=table.catalog_name)
         if self.database:
             self.database.create_if_absent()
             load_database(bars, self.database, self.workspace, name)

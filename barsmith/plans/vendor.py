@@ -35,11 +35,12 @@ def land_histories(replies: DataFrame, workspace: Workspace) -> DataFrame:
 
 def account_for_pulls(replies: DataFrame, workspace: Workspace) -> DataFrame:
     """Write each requested code's outcome, and total the outcomes per pull."""
-    answers = reply_log.history_answers(replies)
+    outcome = F.col("outcome")
+    error_text = F.coalesce("error_text", F.when(outcome == "errored", "unreadable body"))
+    answers = reply_log.history_answers(replies).withColumn("error_text", error_text)
     outcomes = workspace.save(
         "fetch_outcomes", answers.select("pull_id", "ts_code", "outcome", "error_text", "item_count", "call_count")
     )
-    outcome = F.col("outcome")
     return outcomes.groupBy("pull_id").agg(
         F.count("*").alias("total_codes"),
         *(F.count_if(outcome == name).alias(f"{name}_codes") for name in ("succeeded", "empty", "errored")),

@@ -35,6 +35,7 @@ def absorb_deliveries(table: ServingTable, deliveries: DataFrame) -> None:
 
 
 def bar_refresh_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
+    """The bars lie in `live_bars`, which starts empty and always equals a rebuild from all deliveries so far."""
     table = ServingTable(workspace / "live_bars", row_id=COUNT).open()
     sinks = {
         "live_bars": merge_with(typed_deliveries(deliveries).drop("pulled_at"), partial(absorb_deliveries, table)),

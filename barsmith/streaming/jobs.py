@@ -55,6 +55,7 @@ class StreamJob:
 
 
 def append_to(stream: DataFrame, folder: Folder) -> DataStreamWriter:
+    """A sink that adds each row to a Parquet folder exactly once."""
     return stream.writeStream.format("parquet").option("path", folder.path)
 
 

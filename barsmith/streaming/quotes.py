@@ -18,6 +18,7 @@ from barsmith.workspace import Workspace, materialize
 
 
 def quote_landing_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
+    """A version is a code, a day and nine measures. The state holds every version, however old."""
     measures = [unsigned_zero(F.col(name)).alias(name) for name in MEASURES]
     versions = thinned(typed_deliveries(deliveries).select(*DAY_KEY, *measures)).dropDuplicates()
     sinks = {
@@ -34,6 +35,7 @@ def streaming_quote_landing(spark: SparkSession, data_dir: str, output: str | No
 
 
 def quote_board_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
+    """The state holds each code's newest quote, and only the codes in a batch are published."""
     quotes = typed_deliveries(deliveries).select(*DAY_KEY, "row_id", F.struct(*MEASURES).alias("measures"))
     latest = latest_per_key(quotes, ["ts_code"], ["trade_date", "row_id"], F.min("trade_date").alias("first_date"))
     board = latest.select(*DAY_KEY, "measures.*", "first_date")

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from barsmith.session import build_session
+from barsmith.workspace import release_scratch
 from tests.awkward_market import awkward_market
 from tests.tables import write_tables
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
+        release_scratch(session)
 
 
 @pytest.fixture(scope="session")

@@ -60,6 +60,7 @@ def test_the_nightly_run_quarantines_and_can_feed_a_database(spark, tables, tmp_
     with embedded_database(Folder(spark, str(tmp_path / "database"))) as database:
         served = rows_of(full_refresh(spark, inputs, output, database_url=database.url))
         assert len(served) == 5 and rows_of(database.read()) == served
+    assert report(output, "load_20120314").items() >= {"rows_read": 10, "rejected": 5, "table_rows": 5}.items()
     assert spark.read.parquet(f"{output}/quarantine/bad_keys_20120314").count() == 5
     assert spark.read.parquet(f"{output}/quarantine/bad_dates_20120314").count() == 1
 
