@@ -30,11 +30,16 @@ def resample(daily: DataFrame, cycles: Sequence[str], *also: Column) -> DataFram
     return bars.withColumnRenamed("period_end", "trade_date")
 
 
-def daily_bars(bars: DataFrame) -> DataFrame:
+def days_of(bars: DataFrame) -> DataFrame:
     """The daily rows of a multi-cycle table, in the form that bars are built from."""
     return bars.where(F.col("cycle") == "daily").drop("cycle")
 
 
+def as_daily_bars(daily: DataFrame) -> DataFrame:
+    """Quotes as the daily rows of a multi-cycle table. Where the quotes are stored, this spares them the shuffle."""
+    return daily.withColumn("cycle", F.lit("daily"))
+
+
 def fully_priced() -> Column:
     return ~any_of(F.isnull(name) for name in PRICES)
 

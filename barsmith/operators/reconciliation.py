@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.dates import PERIOD_CYCLES
 from barsmith.functions.text import all_labels, first_label
-from barsmith.operators.bars import daily_bars, multi_cycle_bars
+from barsmith.operators.bars import days_of, multi_cycle_bars
 from barsmith.operators.quotes import HALF_CENT, with_finite_measures
 from barsmith.schemas import BAR_KEY, MEASURES
 
@@ -16,7 +16,7 @@ def discrepancies(bars: DataFrame) -> DataFrame:
     `stored` and `expected` hold the measures of the two sides, and are null where a side has no bar.
     """
     bars = with_finite_measures(bars)
-    rebuilt = multi_cycle_bars(daily_bars(bars), PERIOD_CYCLES)
+    rebuilt = multi_cycle_bars(days_of(bars), PERIOD_CYCLES)
     expected = rebuilt.select(*BAR_KEY, F.struct(*MEASURES).alias("expected"))
     stored = bars.where(F.col("cycle").isin(*PERIOD_CYCLES)).select(*BAR_KEY, F.struct(*MEASURES).alias("stored"))
 

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.defaults import HISTORY_START, RUN_DATE
-from barsmith.functions.dates import stamp
-from barsmith.operators.bars import multi_cycle_bars
+from barsmith.functions.dates import PERIOD_CYCLES, stamp
+from barsmith.operators.bars import as_daily_bars, multi_cycle_bars
 from barsmith.operators.loads import fits_key
 from barsmith.plans.history import publish_history
 from barsmith.plans.loading import load_database
@@ -65,7 +65,9 @@ class NightlyRun:
         return publish_history(master, deliveries, self.workspace, self.run_date, self.start_date, skip_empty=False)
 
     def build_bars(self) -> DataFrame:
-        self.store("bars").publish(multi_cycle_bars(self.store("history").read(self.run_date)), self.run_date)
+        history = self.store("history").read(self.run_date)
+        bars = as_daily_bars(history).unionByName(multi_cycle_bars(history, PERIOD_CYCLES))
+        self.store("bars").publish(bars, self.run_date)
         return self.store("bars").read(self.run_date)
 
     def load(self) -> DataFrame:

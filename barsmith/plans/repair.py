@@ -46,7 +46,7 @@ def store_repair(spark: SparkSession, data_dir: str, output: str | None = None)
     table = ServingTable(workspace / "serving").open(read_inherited_bars(spark, data_dir))
     findings = materialize(discrepancies(table.read()))
     replaced = findings.where(F.isnotnull("stored")).select(*BAR_KEY, "stored.*", "finding")
-    replaced.write.parquet((workspace / "replaced_bars").path, mode="append")
+    workspace.append("replaced_bars", replaced)
     table.replace(findings.select(*BAR_KEY), findings.where(F.isnotnull("expected")).select(*BAR_KEY, "expected.*"))
     workspace.report("repair", **dict(findings.groupBy("finding").count().collect()))
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from barsmith.operators.bars import daily_bars, fully_priced
+from barsmith.operators.bars import days_of, fully_priced
 from barsmith.schemas import BAR_KEY, SERVED_BARS, layout
 from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable, by_month
@@ -32,7 +32,7 @@ class ServingTable(KeyedTable):
         return self.read().select("ts_code").distinct()
 
     def daily_rows(self, months: Collection[int] | None = None) -> DataFrame:
-        return daily_bars(self.read(months))
+        return days_of(self.read(months))
 
     def months_from(self, rows: DataFrame, day: str) -> set[int]:
         """The stored months from that of the earliest `day` in `rows` on."""

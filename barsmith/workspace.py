@@ -54,8 +54,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path, mode="overwrite")
+def _written(rows: DataFrame, folder: Folder, mode: str = "errorifexists") -> DataFrame:
+    rows.write.parquet(folder.path, mode=mode)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -81,7 +81,11 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` as the Parquet output `name`, replacing an earlier one, and read it back."""
-        return _written(rows, self / name)
+        return _written(rows, self / name, "overwrite")
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the Parquet output `name`, and read all of it back."""
+        return _written(rows, self / name, "append")
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rejected rows, as they came, where an operator can inspect them."""

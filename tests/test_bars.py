@@ -101,6 +101,11 @@ def test_the_last_delivery_wins_whole_and_bad_dates_are_quarantined(spark, table
     assert report(output, "all_cycles") == {"row_count": 5, "code_count": 1}
 
 
+def test_a_rerun_replaces_all_cycles(spark, small_market, output):
+    first = rows_of(bars_all_cycles(spark, small_market, output))
+    assert rows_of(bars_all_cycles(spark, small_market, output)) == first
+
+
 def test_normalized_history_is_stored_in_order(spark, small_market, output):
     daily_normalized(spark, small_market, output)
     parts = [spark.read.parquet(str(part)) for part in sorted(data_files(output, "daily"))]
