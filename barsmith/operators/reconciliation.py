@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import PERIOD_CYCLES
-from barsmith.functions.text import all_labels, first_label
+from barsmith.functions.text import first_label, non_empty
 from barsmith.operators.bars import days_of, multi_cycle_bars
+from barsmith.operators.evaluation import with_computed
 from barsmith.operators.quotes import HALF_CENT, with_finite_measures
 from barsmith.schemas import BAR_KEY, MEASURES
 
@@ -24,7 +25,8 @@ def discrepancies(bars: DataFrame) -> DataFrame:
         left, right = F.col("stored")[name], F.col("expected")[name]
         return (left.isNull() != right.isNull()) | (F.abs(left - right) > HALF_CENT)
 
-    differing = F.array_join(all_labels({name: apart(name) for name in MEASURES}), ",")
-    finding = first_label({"missing": F.isnull("stored"), "orphan": F.isnull("expected"), "differs": differing != ""})
-    found = stored.join(expected, list(BAR_KEY), "full").withColumn("finding", finding).where(F.isnotnull("finding"))
-    return found.withColumn("differing", F.when(F.col("finding") == "differs", differing))
+    names = non_empty(F.concat_ws(",", *(F.when(apart(name), name) for name in MEASURES)))
+    both = F.isnotnull("stored") & F.isnotnull("expected")
+    compared = with_computed(stored.join(expected, list(BAR_KEY), "full"), {"differing": F.when(both, names)})
+    findings = {"missing": F.isnull("stored"), "orphan": F.isnull("expected"), "differs": F.isnotnull("differing")}
+    return compared.withColumn("finding", first_label(findings)).where(F.isnotnull("finding"))

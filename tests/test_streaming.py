@@ -1,5 +1,6 @@
 """Streams over a watched folder: restarts, late rows, and batches that run twice."""
 
+import random
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -7,18 +8,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barsmith.functions.dates import stamp
 from barsmith.jobs import all_jobs
+from barsmith.operators.bars import multi_cycle_bars
+from barsmith.operators.quotes import current_quotes, typed_deliveries
+from barsmith.schemas import COUNT, PRICES
+from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable
+from barsmith.sources.serving import ServingTable
 from barsmith.statements import statement
 from barsmith.streaming.arrivals import watch
-from barsmith.streaming.bars import streaming_refresh
+from barsmith.streaming.bars import absorb_deliveries, streaming_refresh
 from barsmith.streaming.outages import streaming_vendor_outages
 from barsmith.streaming.quotes import quote_board_job, streaming_move_alerts, streaming_quote_landing
 from barsmith.streaming.universe import streaming_universe
 from barsmith.workspace import Workspace
 from tests.awkward_market import awkward_market
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import arrow_table, data_files, quote, rows_of, snapshot
+from tests.tables import arrow_table, data_files, frame, quote, rows_of, snapshot
 
 
 class Inbox:
@@ -80,6 +87,22 @@ def test_the_order_of_arrival_does_not_matter(spark, shuffled_market, name):
     assert_same_rows(all_jobs()[name](spark, shuffled_market), run_sql(shuffled_market, statement(name)))
 
 
+def test_sparse_histories_equal_a_rebuild_after_every_batch(spark, output):
+    """Few days around year ends and many missing prices put the previous close at every possible distance."""
+    draw = random.Random(3)
+    days = [date(year, 1, 1) + timedelta(offset) for year in (2009, 2010, 2012) for offset in (-40, -8, -2, 0, 3, 95)]
+    table = ServingTable(Folder(spark, output), row_id=COUNT).open()
+    row_ids, seen = draw.sample(range(4000), 4000), []
+    for start in range(4):
+        batch = [quote(row_id, str(row_id % 331), stamp(draw.choice(days)), row_id) for row_id in row_ids[start::4]]
+        for delivery in batch:
+            delivery.update({name: None for name in PRICES if draw.random() < 0.2})
+        absorb_deliveries(table, typed_deliveries(frame(spark, "daily_quotes", batch)).drop("pulled_at"))
+        seen += batch
+        rebuilt = multi_cycle_bars(current_quotes(frame(spark, "daily_quotes", seen)))
+        assert_same_rows(table.read().drop("row_id"), rebuilt)
+
+
 def test_a_correction_withdraws_a_bar_and_revises_the_next(spark, inbox, output):
     def months(*deliveries):
         bars = streaming_refresh(spark, inbox.deliver("daily_quotes", *deliveries), output)
