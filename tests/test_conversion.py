@@ -35,7 +35,7 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
-def test_the_newest_file_is_written_in_cycle_order_with_iso_dates(spark, folder, output):
+def test_the_newest_file_is_written_in_cycle_order_with_iso_dates(spark, many_tasks, folder, output):
     source = Path(folder, "merged_stocks_data_20120314.csv")
     original = source.read_bytes()
     bars_from_latest_file(spark, folder, output)
@@ -76,6 +76,16 @@ def test_the_last_line_wins_in_a_file_that_is_split_over_tasks(spark, setting, t
     assert set(rows_of(bars_from_latest_file(spark, str(tmp_path)), "close")) == {(1.0,)}
 
 
+def test_control_characters_in_a_code_survive_both_passes(spark, tables):
+    codes = ["\0", "a\0b", "a\rb", '"a"', "#a", "\ta", "a\\"]
+    texts = [HEADER, *(day(code, "20120314", "" if code == "\0" else 1) for code in codes)]
+    name = "merged_stocks_data_20120314.csv"
+    lines = [{"line_id": number, "file_name": name, "line_text": text} for number, text in enumerate(texts)]
+    inputs = tables(history_lines=lines)
+    assert {code for (code,) in rows_of(bars_from_latest_file(spark, inputs), "ts_code")} == set(codes)
+    assert rows_of(bars_idempotent(spark, inputs).where("cycle = 'daily'"), "code_count") == [(len(codes),)] * 2
+
+
 def test_a_wrong_folder_is_not_taken_for_files_without_faults(spark, tmp_path):
     with pytest.raises(MissingInputError, match="neither"):
         key_violations(spark, str(tmp_path / "absent"))

@@ -1,3 +1,5 @@
+import csv
+import io
 from datetime import date
 from pathlib import Path
 
@@ -126,3 +128,5 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("csv"))
     write_csv(rows, path)
     assert rows_of(read_csv(spark, path, rows.schema)) == rows_of(rows)
+    parts = [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in data_files(path)]
+    assert sorted(tuple(row) for part in parts for row in part[1:]) == rows_of(rows)
