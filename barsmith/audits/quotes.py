@@ -49,7 +49,8 @@ def revised_days(deliveries: DataFrame) -> DataFrame:
     One code and day may be delivered without limit, so its deliveries are never put in one window. The feed's
     order is cut into stretches of equal size; each is summarised apart, and the summaries are compared at the seams.
     """
-    stretches = with_stretch(materialize(_contested(deliveries)), "row_id", shuffle_partitions(deliveries.sparkSession))
+    tasks = shuffle_partitions(deliveries.sparkSession)
+    stretches = with_stretch(materialize(_contested(deliveries)), "row_id", tasks).repartitionById(tasks, "stretch")
     measures = F.struct(*MEASURES)
     single = stretches.select(
         *DAY_KEY,

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators.joins import BROADCAST_BYTES
 from barsmith.operators.neighbours import best_partners, cosine
 from barsmith.operators.series import as_matrix, calendar_of, in_slices, return_series, summed_matrix, unit_vectors
+from barsmith.session import broadcast_bytes
 from barsmith.sources.tables import read_returns
 from barsmith.workspace import materialize
 
@@ -41,7 +41,7 @@ def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFr
 def _in_cells(series: DataFrame, cell_count: int) -> DataFrame:
     calendar = calendar_of(series)
     # The centres are broadcast, which bounds their number. Beyond it cells grow, and the search cuts them into blocks.
-    cell_count = min(cell_count, BROADCAST_BYTES // (8 * len(calendar)))
+    cell_count = min(cell_count, broadcast_bytes(series.sparkSession) // (8 * len(calendar))) or 1
     shared = series.sparkSession.sparkContext.broadcast(_centres(series, calendar, cell_count))
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

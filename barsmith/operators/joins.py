@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.skew import salt
+from barsmith.session import broadcast_bytes
 from barsmith.workspace import materialize
 
-BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a lookup with one row per key, however many of them share a key.
 
@@ -31,7 +26,7 @@ def join_lookup(
     row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)))
     size = Observation()
     lookup = materialize(lookup.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
-    if size.get["bytes"] <= broadcast_bytes:
+    if size.get["bytes"] <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("_salt", salt(rows, spread_by))
     repeated = salted.select(*key, "_salt").distinct().join(lookup, list(key))

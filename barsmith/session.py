@@ -20,6 +20,7 @@ SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+BROADCAST_BYTES_SETTING = "spark.barsmith.broadcastBytes"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that the library broadcasts of anything that grows with the data: 64 MB unless the session says."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024 * 1024)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at once, so that one job's tail does not idle the cluster.
 

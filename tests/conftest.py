@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from barsmith.session import build_session
+from barsmith.session import BROADCAST_BYTES_SETTING, build_session
 from barsmith.workspace import release_scratch
 from tests.awkward_market import awkward_market
 from tests.tables import write_tables
@@ -71,16 +71,20 @@ def setting(spark):
     before = {}
 
     def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def many_tasks(setting):
-    """Plans small data as a cluster plans large data: over many tasks, and with nothing broadcast unasked."""
+    """Plans small data as a cluster plans large data: over many tasks, and with no lookup small enough to broadcast."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting(BROADCAST_BYTES_SETTING, "0")

@@ -31,7 +31,7 @@ def test_latest_row_is_taken_whole_and_null_ranks_lowest(spark):
 def test_a_lookup_beyond_the_broadcast_bound_is_salted(spark, many_tasks, how):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50))
     lookup = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
-    salted = join_lookup(rows, lookup, ["key"], "id", how, broadcast_bytes=0)
+    salted = join_lookup(rows, lookup, ["key"], "id", how)
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
     assert max(salted.rdd.glom().map(len).collect()) < 1000
 
