@@ -33,7 +33,7 @@ def build_parser(today: date) -> argparse.ArgumentParser:
         command.add_argument("--result", help=_HELP["result"])
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{option.name.replace('_', '-')}"
-            default = today if option.name == "run_date" else option.default
+            default = {"run_date": today, "run_dates": (today,)}.get(option.name, option.default)
             if isinstance(default, date):
                 command.add_argument(flag, type=date.fromisoformat, default=default, help="default: %(default)s")
             elif isinstance(default, tuple):

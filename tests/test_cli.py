@@ -23,6 +23,7 @@ def test_the_run_date_is_today_unless_it_is_given():
     parser = build_parser(TODAY)
     assert parser.parse_args(["full_refresh", "tables"]).run_date == TODAY
     assert parser.parse_args(["full_refresh", "tables", "--run-date", "20120314"]).run_date == date(2012, 3, 14)
+    assert parser.parse_args(["scheduled_refresh", "tables"]).run_dates == (TODAY,)
     catch_up = parser.parse_args(["scheduled_refresh", "tables", "--run-dates", "2012-03-01"])
     assert catch_up.run_dates == [date(2012, 3, 1)]
 
