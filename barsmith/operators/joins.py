@@ -4,8 +4,9 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from barsmith.operators.skew import salt
 from barsmith.session import broadcast_bytes
@@ -17,13 +18,12 @@ _ROW_OVERHEAD_BYTES = 32
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a lookup with one row per key, however many of them share a key.
+    """Join `rows` to a lookup with few rows per key, however many of them share a key.
 
     The lookup is computed and measured first. Up to `broadcast_bytes` it is broadcast. Beyond that, each key's
     rows are salted on `spread_by`, and the lookup row is repeated once for every salt that occurs.
     """
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)))
+    row_bytes = _ROW_OVERHEAD_BYTES + sum(_bytes(F.col(field.name), field.dataType) for field in lookup.schema)
     size = Observation()
     lookup = materialize(lookup.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
     if size.get["bytes"] <= broadcast_bytes(rows.sparkSession):
@@ -33,6 +33,19 @@ def join_lookup(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row, with all that is nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    else:
+        content = F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def join_per_day(rows: DataFrame, days: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with a fixed number of narrow rows per calendar day or month.
 
