@@ -1,8 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from barsmith.llm.batches import WordMemo, map_texts, split_words
 
 SEQUENCE_TOKENS = 2048
 
-_TEXTS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 128
 _IDS = pa.list_(pa.int32())
 _PIECE = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 _PROBE = "It's  one\nword, or\t2 (maybe) \r\n more "
@@ -50,26 +50,36 @@ class Encoder:
     """Encodes as the tokenizer does. If that ignores white space, each distinct word is encoded only once."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.word_by_word = self._each([_PROBE]).flatten() == self._each(_PROBE.split()).flatten()
-        self._memo = WordMemo(self._each)
+        # Spark has given the other cores to other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.word_by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each text has."""
-        if not self.word_by_word:
-            ids = self._each(texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-        vocabulary, words, owners = split_words(texts)
-        ids = self._memo.values(vocabulary).take(words)
-        counts = np.bincount(owners, ids.value_lengths().to_numpy(), len(texts))
-        return ids.flatten().to_numpy(), counts.astype(np.int64)
-
-    def _each(self, texts: list[str]) -> pa.ListArray:
-        batches = (texts[start : start + _TEXTS_AT_ONCE] for start in range(0, len(texts), _TEXTS_AT_ONCE))
-        encodings = (self.tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return pa.array([encoding.ids for encoding in chain.from_iterable(encodings)], _IDS)
+        if self.word_by_word:
+            vocabulary, words, owners = split_words(texts)
+            ids = self._memo.values(vocabulary).take(words)
+        else:
+            ids, owners = pa.array(map(self._ids, texts.to_pylist()), _IDS), np.arange(len(texts))
+        return ids.flatten().to_numpy(), np.bincount(owners, ids.value_lengths(), len(texts)).astype(np.int64)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call to the tokenizer costs as much as a word does, so many go in at once and are told apart by offset."""
+        ids, edges = [], [[0]]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            line = words[first : first + _WORDS_AT_ONCE]
+            encoding = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in line]) - 1
+            edges.append(len(ids) + np.searchsorted([start for start, _ in encoding.offsets], word_ends))
+            ids += encoding.ids
+        return pa.ListArray.from_arrays(np.concatenate(edges), pa.array(ids, pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _pieces(ids: np.ndarray, counts: np.ndarray, piece: pa.StructType, max_tokens: int, end_id: int) -> pa.ListArray:

@@ -67,14 +67,23 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
 @pytest.mark.parametrize("memo_bytes", [0, batches.MEMO_BYTES])
 def test_the_encoder_equals_the_tokenizer(name, memo_bytes, monkeypatch):
     monkeypatch.setattr(batches, "MEMO_BYTES", memo_bytes)
-    encoder = Encoder(Path(tokenizer_file(name)).read_text())
+    encoder, tokenizer = Encoder(Path(tokenizer_file(name)).read_text()), Tokenizer.from_file(tokenizer_file(name))
     assert encoder.word_by_word == (name == TOKENIZER_FILE)
     for texts in (ODD_TEXTS, [prose(50, 1), *ODD_TEXTS], [""]):
-        expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode(pa.array(texts))
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_words_are_told_apart_amid_combining_marks_and_other_scripts():
+    random = np.random.default_rng(0)
+    alphabet = [*map(chr, range(0x3100)), *map(chr, range(0x300, 0x370)), *" aeİ'\u0344\u0f73\u1100\u1161" * 900]
+    texts = ["".join(alphabet[pick] for pick in random.integers(len(alphabet), size=40)) for _ in range(5000)]
+    expected = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    ids, counts = Encoder(Path(tokenizer_file()).read_text()).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [one.ids for one in expected]
+
+
 def test_odd_documents_can_be_read_back_from_their_sequences(spark, many_tasks):
     rows = [*enumerate([None, prose(30_000, 1), "a " * 63, "a " * 64, *ODD_TEXTS]), (None, "no id"), (4, "")]
     pieces = token_pieces(with_extras(documents(spark, rows), "pieces", "length"), tokenizer_file(), 64)
