@@ -2,7 +2,7 @@
 
 import numpy as np
 
-SVM_COST = 2.0
+SVM_COST = 1.0
 LOGISTIC_PENALTY = 0.1
 
 _MAX_STEPS = 30

@@ -3,8 +3,8 @@
 The kernel of two sentences is the sum of the subsequence kernel over their words. Nyström landmarks make it an
 explicit feature map, so a sentence's margin is a sum of word scores, and a task scores each distinct word once.
 
-A labelled text may be one sentence or many. All sentences of a clean text are clean, and the most suspect sentence of
-a toxic text stands for it (Andrews et al., "Support vector machines for multiple-instance learning", 2002). A logistic
+A labelled text may be one sentence or many. All sentences of a clean text are clean, and the most suspect sentences of
+a toxic text stand for it (Andrews et al., "Support vector machines for multiple-instance learning", 2002). A logistic
 layer turns the margins of a text's sentences into its probability.
 """
 
@@ -30,8 +30,10 @@ LANDMARKS = 320
 # Text without punctuation is cut into sentences of this many words.
 MAX_SENTENCE_WORDS = 32
 
-_TRAINING_PASSES = 5
-_HARD_SENTENCES_PER_PASS = 4000
+_TRAINING_PASSES = 4
+_SENTENCES_PER_PASS = 3000
+# At first, a sentence stands for its toxic text if it has a word with this share of the text's greatest association.
+_FIRST_WITNESS_SHARE = 0.3
 _WORDS_AT_ONCE = 1 << 14
 
 
@@ -138,31 +140,60 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityMod
         return ToxicityModel(Landmarks([""]), np.zeros(1), -1.0, np.array([0, 0, 0, -np.inf]))
     vocabulary = sentences.vocabulary.to_pylist()
     association, clean_texts = _association(sentences, toxic)
-    landmarks = _choose_landmarks(vocabulary, association, clean_texts, landmark_count)
+    landmarks = _choose_landmarks(vocabulary, association, clean_texts, min(landmark_count, 2 * int(toxic.sum())))
     nystroem = landmarks.nystroem_map()
     features = landmarks.project(vocabulary, nystroem)
 
-    margins = np.maximum.reduceat(association[sentences.words], sentences.starts)
+    scores, random = association, np.random.default_rng(0)
+    margins = np.maximum.reduceat(scores[sentences.words], sentences.starts)
+    offending = margins >= _FIRST_WITNESS_SHARE * _greatest(margins, sentences.owners)
     clean, negatives = np.flatnonzero(~suspect), np.zeros(0, np.intp)
     for _ in range(_TRAINING_PASSES):
-        by_text = np.lexsort((-margins, sentences.owners))
-        worst = by_text[runs(sentences.owners[by_text])[0]]
-        hardest = clean[np.argsort(-margins[clean], kind="stable")[:_HARD_SENTENCES_PER_PASS]]
-        negatives = np.union1d(negatives, hardest)
-        chosen = np.concatenate([worst[suspect[worst]], negatives])
-        weights, bias = fit_svm(_sentence_features(sentences, chosen, features), suspect[chosen])
-        margins = sentences.totals(features @ weights.astype(np.float32)) + bias
+        negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
+        witnesses = random.permutation(np.flatnonzero(suspect & offending))[:_SENTENCES_PER_PASS]
+        plain, insults = _sentence_features(sentences, witnesses, features), _worst_words(sentences, witnesses, scores)
+        disguises = landmarks.project([_disguised(vocabulary[word], random) for word in insults], nystroem)
+        rows = np.vstack([plain, plain - features[insults] + disguises, _sentence_features(sentences, negatives, features)])
+        weights, bias = fit_svm(rows, np.arange(len(rows)) < 2 * len(plain))
+        scores = features @ weights.astype(np.float32)
+        margins = sentences.totals(scores) + bias
+        offending = margins >= np.minimum(_greatest(margins, sentences.owners), 0)
     pooling = fit_logistic(_evidence(sentences, margins, len(texts)), toxic)
     return ToxicityModel(landmarks, nystroem @ weights, bias, pooling)
 
 
+def _greatest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each value, the greatest of its run of equal `groups`."""
+    firsts, counts = runs(groups)
+    return np.repeat(np.maximum.reduceat(values, firsts), counts)
+
+
 def _association(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, a smoothed ratio of the toxic to the clean texts that hold it, and the number of the latter."""
+    """For each word, a smoothed ratio of the toxic to the clean texts that hold it, and the number of the latter.
+
+    A toxic text counts fully only for its most suspect word, so that bystanders of an insult are not blamed.
+    """
     size = len(sentences.vocabulary)
     holdings = np.sort(np.repeat(sentences.owners, sentences.lengths) * size + sentences.words)
     holders, words = np.divmod(holdings[runs(holdings)[0]], size)
-    in_toxic, in_clean = (np.bincount(words[toxic[holders] == label], minlength=size) for label in (True, False))
-    return in_toxic / (in_clean + 2), in_clean
+    in_clean = np.bincount(words[~toxic[holders]], minlength=size)
+    holders, words = holders[toxic[holders]], words[toxic[holders]]
+    suspicion = (np.bincount(words, minlength=size) / (in_clean + 2))[words]
+    return np.bincount(words, suspicion / _greatest(suspicion, holders), size) / (in_clean + 2), in_clean
+
+
+def _worst_words(sentences: Sentences, chosen: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    lengths = sentences.lengths[chosen]
+    words = sentences.words[ranges(sentences.starts[chosen], lengths)]
+    return words[np.lexsort((scores[words], np.repeat(np.arange(len(chosen)), lengths)))[np.cumsum(lengths) - 1]]
+
+
+def _disguised(word: str, random: np.random.Generator) -> str:
+    """The word with one of its letters put in once more. Training on these sets how far the kernel's leeway goes."""
+    if len(word) < 2:
+        return word
+    place = random.integers(1, len(word))
+    return word[:place] + word[random.integers(len(word))] + word[place:]
 
 
 def _choose_landmarks(vocabulary: list[str], association: np.ndarray, clean_texts: np.ndarray, count: int) -> Landmarks:
