@@ -1,7 +1,9 @@
 """Made-up documents for the tests."""
 
 import random
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,24 @@ def with_replaced(text: str, places, stamp: object = "") -> str:
     return " ".join(f"x{stamp}x{place}" if place in places else word for place, word in enumerate(text.split()))
 
 
-def documents(spark: SparkSession, rows: list[tuple], text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
+def _table(rows: list[tuple], id_column: str = "doc_id", text_column: str = "text") -> pa.Table:
     ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
-    return spark.createDataFrame(pa.table({id_column: ids, text_column: texts}))
+    return pa.table({id_column: ids, text_column: texts})
+
+
+def documents(spark: SparkSession, rows: list[tuple], **names: str) -> DataFrame:
+    return spark.createDataFrame(_table(rows, **names))
+
+
+def write_documents(folder: Path, rows: list[tuple], table: str = "documents", **names: str) -> str:
+    pq.write_table(_table(rows, **names), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    with duckdb.connect() as database:
+        database.from_arrow(pq.read_table(table_path(data_dir, "documents"))).create("documents")
+        return database.sql(sql).to_arrow_table()
 
 
 def with_extras(rows: DataFrame, *names: str) -> DataFrame:
