@@ -6,7 +6,7 @@ The content lines then choose the region of the page that is returned, so an art
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -24,6 +24,9 @@ ARTICLE_WEIGHT = 4
 REGION_SHARE = 0.8
 # A line with a greater share of link text is a menu entry, unless it stands amid prose.
 MENU_LINK_SHARE = 0.6
+# Comments and teasers come as like boxes of a few lines, each opening with a short label such as a name.
+CARD_LINES = 6
+LABEL_CHARS = 80
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _METADATA = frozenset("base link meta noscript script style template title".split())
@@ -112,6 +115,7 @@ class _Element:
     """An element, by the lines `[start, end)` that it spans and by what its content inherits."""
 
     tag: str
+    css_class: str | None = None
     block: str = ""
     start: int = 0
     end: int = 0
@@ -123,13 +127,14 @@ class _Element:
 
 
 class _LineReader(HTMLParser):
-    """Collects `lines`, and in closing order the `containers` and the `furniture` elements."""
+    """Collects `lines`, in closing order the `containers` and the `furniture`, and the `cards` by their kind."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.containers: list[_Element] = []
         self.furniture: list[_Element] = []
+        self.cards: dict[tuple, list[_Element]] = defaultdict(list)
         self._open = [_Element("")]
         self._open_counts = Counter()
         self._pieces, self._link_chars, self._tags = [], 0, 0
@@ -173,15 +178,18 @@ class _LineReader(HTMLParser):
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_furniture = tag in _FURNITURE or (tag not in ("html", "body", "main") and _named_as_furniture(attributes))
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        # Furniture within a line is left out of it, except in code listings, whose highlighting has its own "comment".
+        left_out = is_furniture and not is_block and parent.block != "pre"
         return _Element(
             tag,
+            attributes.get("class"),
             block=tag if is_block or tag in _UNSEEN else parent.block,
             start=len(self.lines),
             is_article=is_article,
             is_furniture=is_furniture and is_block,
             in_article=parent.in_article or is_article or tag == "main" or attributes.get("role") == "main",
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            unseen=parent.unseen or hidden or tag in _UNSEEN or (is_furniture and not is_block and parent.block != "pre"),
+            unseen=parent.unseen or hidden or tag in _UNSEEN or left_out,
         )
 
     def _close(self, tag: str) -> None:
@@ -196,9 +204,16 @@ class _LineReader(HTMLParser):
                 self.furniture.append(element)
             if element.tag in _CONTAINERS:
                 self.containers.append(element)
+                self._note_card(element)
             if element.tag == tag:
                 return
 
+    def _note_card(self, box: _Element) -> None:
+        if 1 < box.end - box.start <= CARD_LINES and box.tag != "td":
+            label, parent = self.lines[box.start], self._open[-1]
+            if len(label.text) < LABEL_CHARS and (label.block not in _PARAGRAPHS or not label.prose):
+                self.cards[len(self._open), parent.start, box.tag, box.css_class, label.block].append(box)
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             prose = 0 if self._link_chars > MENU_LINK_SHARE * len(text) else len(text) - self._link_chars
@@ -215,7 +230,7 @@ def _named_as_furniture(attributes: dict) -> bool:
 
 
 def _furniture(page: _LineReader) -> np.ndarray:
-    """Which lines lie in menus, notices and the like. Their text counts as markup.
+    """Which lines lie in menus, notices and the like, or in cards after the article opens. They count as markup.
 
     Whatever holds the article's headline is exempt: a form around a whole page, or the article's own header.
     """
@@ -227,6 +242,12 @@ def _furniture(page: _LineReader) -> np.ndarray:
             marked[element.start : element.end] = True
     if headline >= 0:
         marked[headline] = False
+    openings = (line.block == "h1" or line.prose >= LABEL_CHARS for line in page.lines)
+    opening = next((place for place, opens in enumerate(openings) if opens and not marked[place]), len(marked))
+    for cards in page.cards.values():
+        if len(cards) > 1 and cards[0].start > opening:
+            for card in cards:
+                marked[card.start : card.end] = True
     return marked
 
 
