@@ -11,8 +11,8 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Longer values are not remembered as constants, so that `a = a + a`, repeated, cannot exhaust the memory.
-MAX_CONSTANT_CHARS = 1 << 16
+# A value made of more literals is not remembered as a constant, which keeps long chains of `a = a + ...` linear.
+MAX_CONSTANT_LITERALS = 64
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
@@ -31,7 +31,7 @@ _OPERAND = re.compile(
       (?:\(\s*)? [bBfFrRuU@]{0,2}
       (?: \"\"\"(?P<block>[\s\S]*?)\"\"\" | '''(?P<single_block>[\s\S]*?)'''
         | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<backtick>[^`]*+)` )
-    | (?P<call>[\w.:]++[(\[])
+    | (?P<call>[\w.:]++) (?=[(\[])
     | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])++)
     """,
     re.VERBOSE,
@@ -41,63 +41,71 @@ _REFERENCE = re.compile(r"[$#%]?\{(\w+)\}|\$(\w+)|%\((\w+)\)s")
 _QUALIFIER = re.compile(r"^(?:\$|self\.|this\.)")
 
 
-class Value(NamedTuple):
-    """What an expression evaluates to, and the `(start, end)` of the literals that it is made of."""
-
-    text: str
-    spans: frozenset[tuple[int, int]]
+class Literal(NamedTuple):
+    start: int
+    end: int
     quoted: bool
 
 
+# What an expression evaluates to: the distinct literals that it joins.
+Value = tuple[Literal, ...]
+
+
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Each name that is given a constant value, in reading order. A name stands for its latest value."""
-    if not any(mark in text for mark in ("=", ":", "(", "</", "#define")):
-        return
-    constants: dict[str, Value] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
+    if any(mark in text for mark in ("=", ":", "(", "</", "#define")):
+        yield from _assignments(text, 0, len(text), {})
+
+
+def _assignments(text: str, position: int, stop: int, constants: dict[str, Value]) -> Iterator[tuple[str, Value]]:
+    while target := _TARGET.search(text, position, stop):
         name = _QUALIFIER.sub("", target[target.lastgroup])
-        value, end = _expression(text, target.end(), constants)
-        # A quoted value may hold assignments of its own, as connection strings do.
-        position = target.end() if value is None or value.quoted else end
-        constants.pop(name, None)
-        if value is not None:
-            if len(value.text) <= MAX_CONSTANT_CHARS:
-                constants[name] = value
+        value, position = _expression(text, target.end(), stop, constants)
+        constants[name] = value if len(value) <= MAX_CONSTANT_LITERALS else ()
+        if value:
             yield name, value
+        # A quoted literal may hold assignments of its own, as a connection string does.
+        for literal in value:
+            if literal.quoted and literal.start >= target.end():
+                yield from _assignments(text, literal.start, literal.end, constants)
 
 
-def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[Value | None, int]:
+def _expression(text: str, position: int, stop: int, constants: dict[str, Value]) -> tuple[Value, int]:
     """Fold a concatenation of literals and known constants, up to the first operand that is neither."""
-    parts, end = [], position
-    while (operand := _OPERAND.match(text, position)) and operand.lastgroup != "call":
+    literals, end = [], position
+    while operand := _OPERAND.match(text, position, stop):
         kind = operand.lastgroup
         known = _named_constants(operand[0], constants) if kind == "bare" else []
-        if kind == "bare" and not known and parts:
+        if kind == "bare" and not known and (literals or _opens_assignment(operand)):
             break
-        parts += known or _interpolated(text, *operand.span(kind), kind != "bare", constants)
         end = operand.end()
-        if not (joiner := _JOINER.match(text, end)):
+        if kind == "call":
+            break
+        literals += known or _interpolated(text, Literal(*operand.span(kind), kind != "bare"), constants)
+        if not (joiner := _JOINER.match(text, end, stop)):
             break
         position = joiner.end()
-    if not parts:
-        return None, end
-    spans = frozenset().union(*(part.spans for part in parts))
-    return Value("".join(part.text for part in parts), spans, any(part.quoted for part in parts)), end
+    return tuple(dict.fromkeys(literals)), end
+
+
+def _opens_assignment(word: re.Match) -> bool:
+    """Whether a bare word after a label is itself a name, as `pwd` is in `note: pwd="..."`."""
+    after_label = word.string[max(word.start() - 2, 0) : word.start()] == ": "
+    target = after_label and _TARGET.match(word.string, word.start(), word.endpos)
+    return bool(target and _OPERAND.match(word.string, target.end(), word.endpos))
 
 
-def _named_constants(word: str, constants: dict[str, Value]) -> list[Value]:
-    """The values of `a` or of `a+b`, if all are known."""
+def _named_constants(word: str, constants: dict[str, Value]) -> list[Literal]:
+    """The literals of `a` or of `a+b`, if all of the names are known."""
     values = [constants.get(_QUALIFIER.sub("", name)) for name in word.split("+")]
-    return values if all(values) else []
+    return [literal for value in values for literal in value] if all(values) else []
 
 
-def _interpolated(text: str, start: int, end: int, quoted: bool, constants: dict[str, Value]) -> list[Value]:
+def _interpolated(text: str, whole: Literal, constants: dict[str, Value]) -> list[Literal]:
     """The stretches of a literal, with the known constants that it refers to in between."""
-    parts = []
-    for reference in _REFERENCE.finditer(text, start, end):
+    literals, rest = [], whole
+    for reference in _REFERENCE.finditer(text, whole.start, whole.end):
         if known := constants.get(reference[reference.lastindex]):
-            parts += [Value(text[start : reference.start()], frozenset({(start, reference.start())}), quoted), known]
-            start = reference.end()
-    parts.append(Value(text[start:end], frozenset({(start, end)}), quoted))
-    return [part for part in parts if part.text]
+            literals += [rest._replace(end=reference.start()), *known]
+            rest = rest._replace(start=reference.end())
+    return [literal for literal in (*literals, rest) if literal.start < literal.end]

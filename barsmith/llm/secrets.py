@@ -89,12 +89,17 @@ def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, length_column:
 
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
-    literals: dict[tuple[int, int], Secret] = {}
+    targets: dict[Value, tuple[float, str]] = {}
     for name, value in assignments(text):
-        if (weight := sensitivity(name)) and (score := weight * plausibility(value)) >= min_score:
-            for span in value.spans:
-                if span not in literals or score > literals[span].score:
-                    literals[span] = Secret("literal", *span, name, score)
+        if weight := sensitivity(name):
+            targets[value] = max(targets.get(value, ()), (weight, name))
+    literals: dict[tuple[int, int], Secret] = {}
+    for value, (weight, name) in targets.items():
+        spelled = "".join(text[start:end] for start, end, _ in value)
+        score = weight * plausibility(spelled, any(literal.quoted for literal in value))
+        for start, end, _ in value:
+            if score >= min_score and ((start, end) not in literals or score > literals[start, end].score):
+                literals[start, end] = Secret("literal", start, end, name, score)
     shaped = list(_shapes(text))
     found = [Secret(kind, *span, literals[span].name if span in literals else None, 1.0) for kind, span in shaped]
     found += [literals[span] for span in literals.keys() - {span for _, span in shaped}]
@@ -106,12 +111,11 @@ def sensitivity(name: str) -> float:
     return next((weight for pattern, weight in _SENSITIVITY if pattern.search(words)), 0.0)
 
 
-def plausibility(value: Value) -> float:
+def plausibility(text: str, quoted: bool) -> float:
     """0 for placeholders, sentences and unquoted words; else from 0.5 up, with entropy and variety of characters."""
-    text = value.text
     if len(text) < _MIN_LITERAL_CHARS or _PLACEHOLDER.fullmatch(text):
         return 0.0
-    if (not value.quoted or " " in text) and all(map(_CODE_OR_WORD.fullmatch, text.split())):
+    if (not quoted or " " in text) and all(map(_CODE_OR_WORD.fullmatch, text.split())):
         return 0.0
     bits = -sum(count * math.log2(count / len(text)) for count in Counter(text).values())
     variety = sum(bool(pattern.search(text)) for pattern in _CHARACTER_CLASSES) / len(_CHARACTER_CLASSES)
