@@ -7,11 +7,13 @@ analysis", 2020).
 """
 
 import itertools
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.joins import join_lookup
@@ -19,6 +21,10 @@ from barsmith.workspace import materialize
 
 # Arrow batches that a task merges at a time, which bounds its memory whatever the size of its partition.
 BATCHES_PER_CHUNK = 100
+# Once contraction has left no more edges than this, one task merges them, which saves several steps of shuffles.
+LAST_STEP_EDGES = 200_000
+
+_ROOTS = "node STRING, root STRING"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,19 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes, but no particular one.
     """
-    levels = []
-    for step in itertools.count():
-        edges = edges.toDF("node", "other")
-        # Rebalancing keeps a node's edges together, yet splits those of a hub over several tasks.
-        dealt = edges.union(edges.select("other", "node")).hint("rebalance", "node")
-        ranked = dealt.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in edges.columns})
-        roots = ranked.mapInArrow(_contract, "node STRING, root STRING")
-        # A node has at most one root per chunk, and all of its roots belong together.
-        level = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
-        levels.append(level.select("node", "component").distinct())
-        edges = level.where(F.col("root") != F.col("component")).select("root", "component").distinct()
-        if edges.isEmpty():
-            break
+    levels, edge_count = [], math.inf
+    while edge_count > LAST_STEP_EDGES:
+        level, edge_count = _contraction_step(edges, len(levels))
+        levels.append(level.where("is_first").select("node", "component"))
+        edges = level.where("root != component").select("root", "component").distinct()
+    if edge_count:
+        last_edges = _ranked(level.where("root != component").select("root", "component"), len(levels)).coalesce(1)
+        levels.append(last_edges.mapInArrow(partial(_contract, chunk_batches=None), _ROOTS))
 
     components = levels.pop()
     for level in reversed(levels):
@@ -47,8 +48,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
+def _contraction_step(edges: DataFrame, step: int) -> tuple[DataFrame, int]:
+    """Each node's roots in the chunks that hold it, the least of them as `component`, and how many others there are."""
+    both_ways = edges.toDF("node", "other").select(F.stack(F.lit(2), "node", "other", "other", "node"))
+    # Rebalancing keeps a node's edges together, yet splits those of a hub over several tasks.
+    dealt = both_ways.toDF("node", "other").hint("rebalance", "node")
+    roots = _ranked(dealt, step).mapInArrow(partial(_contract, chunk_batches=BATCHES_PER_CHUNK), _ROOTS)
+    # A node has at most one root per chunk, and all of its roots belong together.
+    by_root, unsettled = Window.partitionBy("node").orderBy("root"), Observation()
+    level = roots.withColumns({"component": F.first("root").over(by_root), "is_first": F.row_number().over(by_root) == 1})
+    level = materialize(level.observe(unsettled, F.count_if(F.col("root") != F.col("component")).alias("edges")))
+    return level, unsettled.get["edges"]
+
+
+def _ranked(edges: DataFrame, step: int) -> DataFrame:
+    return edges.toDF("node", "other").withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("node", "other")})
+
+
+def _contract(batches: Iterator[pa.RecordBatch], chunk_batches: int | None) -> Iterator[pa.RecordBatch]:
+    while chunk := list(itertools.islice(batches, chunk_batches)):
         encoded = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in chunk]).dictionary_encode()
         ends = np.asarray(encoded.indices)
         ranks = np.empty(len(encoded.dictionary), dtype=np.int64)

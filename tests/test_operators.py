@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators import components
 from barsmith.operators.components import connected_components
 from barsmith.operators.joins import align, join_as_of, join_lookup
 from barsmith.operators.latest import latest_per_key
@@ -79,7 +80,8 @@ def test_equal_values_share_their_mean_rank(spark, many_tasks, skewed_values):
     assert rows_of(ranked, "id", "rank") == list(enumerate(skewed_values.groupby("team")["value"].rank()))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, many_tasks):
+@pytest.mark.parametrize("last_step_edges", [0, components.LAST_STEP_EDGES])
+def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, many_tasks, monkeypatch, last_step_edges):
     chain = [f"chain {number}" for number in range(2000)]
     random.Random(1).shuffle(chain)
     spokes = [f"spoke {number}" for number in range(1000)]
@@ -91,6 +93,7 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, many_tasks):
         ("y", "x"),
         ("x\0", "z"),
     ]
+    monkeypatch.setattr(components, "LAST_STEP_EDGES", last_step_edges)
     found = connected_components(spark.createDataFrame(edges, "a STRING, b STRING")).toPandas()
     assert len(set(found["node"])) == len(found)
     assert set(found.groupby("component")["node"].agg(frozenset)) == set(
