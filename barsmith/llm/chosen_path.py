@@ -105,7 +105,7 @@ def neighbourhoods(sets: DataFrame, forest: Forest, task_docs: int = TASK_DOCS)
         else:
             members = materialize(crowded.join(sketches, "doc_id").mapInArrow(_branching(forest), members.schema))
             ties.append(members.where("label != doc_id").select("doc_id", "label"))
-    return document_components(materialize(stack_all(ties).distinct()))
+    return document_components(stack_all(ties))
 
 
 def document_components(links: DataFrame) -> DataFrame:

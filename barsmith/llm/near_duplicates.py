@@ -17,6 +17,7 @@ from barsmith.llm.batches import map_small_groups, map_texts
 from barsmith.llm.chosen_path import TASK_DOCS, Forest, document_components, first_reached, neighbourhoods
 from barsmith.llm.shingles import overlaps, sketches
 from barsmith.operators.joins import join_lookup
+from barsmith.operators.latest import latest_per_key
 from barsmith.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -26,6 +27,7 @@ RECALL = 0.99999
 BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 1 << 19
 
+_MEMBER = ["doc_id", "neighbourhood", "size", "blocks", "share"]
 _SKETCH = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.string(), "sketch": pa.binary(), "trunks": pa.list_(pa.int64())}
 )
@@ -56,7 +58,7 @@ def near_duplicate_groups(
 
     sets = documents.where("n_shingles > 0 AND doc_id = set_id")
     members = neighbourhoods(sets, forest, task_docs).withColumnRenamed("component", "neighbourhood")
-    members = _with_blocks(members.join(sets.select("doc_id", "text_hash", "n_shingles"), "doc_id"), block_docs)
+    members = _with_blocks(materialize(members.join(sets.select("doc_id", "text_hash", "n_shingles"), "doc_id")), block_docs)
     members = join_lookup(texts, members, ["doc_id", "text_hash"], spread_by="doc_id").dropDuplicates(["doc_id"])
     confirm = partial(_confirm, threshold=Fraction(threshold).limit_denominator(10**6), width=shingle_words)
     components = _components(materialize(members), confirm).withColumnRenamed("doc_id", "set_id")
@@ -97,11 +99,10 @@ def _sketched(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
 
 
 def _with_blocks(members: DataFrame, block_docs: int) -> DataFrame:
-    """Add each member's `share` of a block, and the number of `blocks` that its neighbourhood fills."""
+    """Add the `size` of each member's neighbourhood, and the number of `blocks` that it fills."""
     share = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_docs)), F.lit(1.0))
-    members = materialize(members.withColumn("share", share).drop("n_shingles"))
-    sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("share")).alias("blocks"))
-    return join_lookup(members, sizes, ["neighbourhood"], spread_by="doc_id")
+    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("size"), F.ceil(F.sum(share)).alias("blocks"))
+    return join_lookup(members.withColumn("share", share), sizes, ["neighbourhood"], spread_by="doc_id")
 
 
 def _components(members: DataFrame, confirm: partial) -> DataFrame:
@@ -112,33 +113,35 @@ def _components(members: DataFrame, confirm: partial) -> DataFrame:
     """
     dealt = members.withColumn("block", _block_among("blocks"))
     with_first = F.when(F.col("block") == 0, _blocks_below(F.col("blocks"))).otherwise(F.array(F.lit(0)))
-    labels = materialize(_compare_blocks(dealt, with_first, confirm).distinct())
+    labels = materialize(_compare_blocks(dealt, with_first, confirm))
     settled = labels.where("blocks = 1").select("doc_id", F.col("label").alias("component_id"))
-    links = labels.where("blocks > 1").select("doc_id", "label")
-    if links.isEmpty():
+    labels = labels.where("blocks > 1")
+    if labels.isEmpty():
         return settled
 
-    large = members.where("blocks > 1")
-    groups = links.join(large, "doc_id").groupBy("neighbourhood", "blocks", "label").agg(F.sum("share").alias("share"))
-    cores = groups.groupBy("neighbourhood").agg(
-        F.max_by("label", F.struct("share", "label")).alias("label"),
-        F.ceil(F.max("share")).alias("core_blocks"),
-        (F.max("blocks") - F.floor(F.max("share")) + 1).alias("other_blocks"),
-    )
-    cores = materialize(cores)
-    in_core = join_lookup(links, cores.select("label"), ["label"], spread_by="doc_id")
-    dealt = join_lookup(large, cores.drop("label"), ["neighbourhood"], spread_by="doc_id").join(in_core, "doc_id", "left")
-    others = materialize(dealt.where(F.isnull("label")).withColumn("block", _block_among("other_blocks")))
-    core = dealt.where(F.isnotnull("label")).withColumn("block", F.col("other_blocks") + _block_among("core_blocks"))
-    core = join_lookup(core, others.select("neighbourhood").distinct(), ["neighbourhood"], spread_by="doc_id")
-    partners = F.col("other_blocks") + F.when(F.isnull("label"), F.col("core_blocks")).otherwise(0)
-    further = _compare_blocks(others.unionByName(core), _blocks_below(partners), confirm).drop("blocks")
-
-    components = materialize(document_components(materialize(links.union(further).distinct())))
+    core, others = F.col("in_core"), F.col("other_blocks")
+    block = F.when(core, others + _block_among("core_blocks")).otherwise(_block_among("other_blocks"))
+    dealt = members.where("blocks > 1").join(_cores(labels), "doc_id").withColumn("block", block)
+    further = _compare_blocks(dealt, _blocks_below(others + F.when(core, 0).otherwise(F.col("core_blocks"))), confirm)
+    components = document_components(labels.union(further).select("doc_id", "label"))
     least = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return settled.union(join_lookup(components, least, ["component"], spread_by="doc_id").select(*settled.columns))
 
 
+def _cores(labels: DataFrame) -> DataFrame:
+    """For each member, whether it is `in_core`, and how many blocks the core and the others fill, if there are any."""
+    groups = labels.distinct().groupBy("neighbourhood", "size", "blocks", "label")
+    groups = groups.agg(F.sum("share").alias("share"), F.count("*").alias("docs"))
+    cores = latest_per_key(groups, ["neighbourhood"], ["share", "label"]).where("docs < size").select(
+        "neighbourhood",
+        F.col("label").alias("core_label"),
+        F.ceil("share").alias("core_blocks"),
+        F.greatest(F.col("blocks") - F.floor("share"), F.lit(1)).alias("other_blocks"),
+    )
+    placed = join_lookup(labels, cores, ["neighbourhood"], spread_by="doc_id")
+    return placed.groupBy("doc_id", "core_blocks", "other_blocks").agg(F.expr("any(label = core_label) AS in_core"))
+
+
 def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 
@@ -150,8 +153,8 @@ def _blocks_below(count: Column) -> Column:
 def _compare_blocks(members: DataFrame, partners: Column, confirm: partial) -> DataFrame:
     """Let each member's block meet its `partners`, and `label` the member with a document that it is connected to."""
     tile = F.xxhash64("neighbourhood", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    tiles = members.withColumn("partner", F.explode(partners)).select(tile, "block", "blocks", "doc_id", "text")
-    return map_small_groups(tiles, "tile", confirm, "doc_id LONG, label LONG, blocks LONG")
+    tiles = members.withColumn("partner", F.explode(partners)).select(tile, "block", "text", *_MEMBER)
+    return map_small_groups(tiles, "tile", confirm, f"{members.select(*_MEMBER).schema.toNullable().toDDL()}, label LONG")
 
 
 def _confirm(tile: pa.Table, *, threshold: Fraction, width: int) -> pa.Table:
@@ -165,4 +168,4 @@ def _confirm(tile: pa.Table, *, threshold: Fraction, width: int) -> pa.Table:
         return threshold.denominator * common >= threshold.numerator * (sizes[one] + sizes[others] - common)
 
     labels = tile["doc_id"].take(first_reached(np.arange(len(tile)), linked))
-    return pa.table({"doc_id": tile["doc_id"], "label": labels, "blocks": tile["blocks"]})
+    return tile.select(_MEMBER).append_column("label", labels)
