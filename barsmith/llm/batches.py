@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from barsmith.llm.arrays import portions, runs
 
@@ -87,7 +88,9 @@ def map_each_text(text: Column | str, convert: Callable[[str], Any], result: pa.
     return map_texts(text, one_by_one, result)
 
 
-def map_small_groups(rows: DataFrame, key: str, convert: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_small_groups(
+    rows: DataFrame, key: str, convert: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
     """`groupBy(key).applyInArrow` for very many groups of bounded size: they share their trips to Python.
 
     `key` is a number and never null.

@@ -18,6 +18,7 @@ from barsmith.llm.chosen_path import TASK_DOCS, Forest, document_components, fir
 from barsmith.llm.shingles import overlaps, sketches
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.latest import latest_per_key
+from barsmith.schemas import COUNT, NUMBER, layout
 from barsmith.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -27,7 +28,7 @@ RECALL = 0.99999
 BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 1 << 19
 
-_MEMBER = ["doc_id", "neighbourhood", "size", "blocks", "share"]
+_MEMBER = layout(doc_id=COUNT, neighbourhood=COUNT, size=COUNT, blocks=COUNT, share=NUMBER)
 _SKETCH = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.string(), "sketch": pa.binary(), "trunks": pa.list_(pa.int64())}
 )
@@ -58,7 +59,8 @@ def near_duplicate_groups(
 
     sets = documents.where("n_shingles > 0 AND doc_id = set_id")
     members = neighbourhoods(sets, forest, task_docs).withColumnRenamed("component", "neighbourhood")
-    members = _with_blocks(materialize(members.join(sets.select("doc_id", "text_hash", "n_shingles"), "doc_id")), block_docs)
+    members = materialize(members.join(sets.select("doc_id", "text_hash", "n_shingles"), "doc_id"))
+    members = _with_blocks(members, block_docs)
     members = join_lookup(texts, members, ["doc_id", "text_hash"], spread_by="doc_id").dropDuplicates(["doc_id"])
     confirm = partial(_confirm, threshold=Fraction(threshold).limit_denominator(10**6), width=shingle_words)
     components = _components(materialize(members), confirm).withColumnRenamed("doc_id", "set_id")
@@ -69,7 +71,9 @@ def near_duplicate_groups(
     return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept, "n_rows", "text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The rows, with all their columns, of the first document of each group, once each, and the rows without an id."""
     groups = near_duplicate_groups(docs, threshold, shingle_words)
     exceptions = groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept", F.col("text_hash").alias("chosen"))
@@ -153,8 +157,8 @@ def _blocks_below(count: Column) -> Column:
 def _compare_blocks(members: DataFrame, partners: Column, confirm: partial) -> DataFrame:
     """Let each member's block meet its `partners`, and `label` the member with a document that it is connected to."""
     tile = F.xxhash64("neighbourhood", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    tiles = members.withColumn("partner", F.explode(partners)).select(tile, "block", "text", *_MEMBER)
-    return map_small_groups(tiles, "tile", confirm, f"{members.select(*_MEMBER).schema.toNullable().toDDL()}, label LONG")
+    tiles = members.withColumn("partner", F.explode(partners)).select(tile, "block", "text", *_MEMBER.names)
+    return map_small_groups(tiles, "tile", confirm, layout(_MEMBER, label=COUNT))
 
 
 def _confirm(tile: pa.Table, *, threshold: Fraction, width: int) -> pa.Table:
@@ -168,4 +172,4 @@ def _confirm(tile: pa.Table, *, threshold: Fraction, width: int) -> pa.Table:
         return threshold.denominator * common >= threshold.numerator * (sizes[one] + sizes[others] - common)
 
     labels = tile["doc_id"].take(first_reached(np.arange(len(tile)), linked))
-    return tile.select(_MEMBER).append_column("label", labels)
+    return tile.select(_MEMBER.names).append_column("label", labels)

@@ -50,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces that have their `ids`: its `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """From packed pieces with their `ids`, each sequence's `ids` and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return placed.groupBy("sequence_id").agg(pieces).select(
         "sequence_id",

@@ -106,7 +106,8 @@ def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     return scan_secrets(read_corpus_table(spark, data_dir)).select(
         "doc_id",

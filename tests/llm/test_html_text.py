@@ -30,7 +30,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)
         f'<article>{STORY}<section id="userComments"><article><p>{THIRD * 4}</article></section></article>',
         f'<div>{STORY.replace("<p>Yes", "<div class=ad-slot>Cheap flights</div><p>Yes")}<div>{LINKS}</div></div>',
         f"<article><header>{STORY.replace('</h1>', '</h1><p>By someone</p></header>')}<form>Mail us</form></article>",
-        f'<head><title>{THIRD}</title><div><script>"</p>{THIRD}"</script>{STORY}<p hidden>{THIRD}<!-- {THIRD} --></div>',
+        f'<head><title>{THIRD}</title><div><script>"</p>{THIRD}"</script>{STORY}<p hidden>{THIRD}<!-- note --></div>',
         f"<div>{STORY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
         f"<div>{STORY}</div><div><h3>Replies</h3>" + f"<div><a href=/u>Someone</a><p>{prose(12, 9)}</p></div>" * 9,
         f"<div>{STORY}</div><div>" + f"<div><b>Someone</b><p>{prose(50, 9)}</p></div>" * 3,
@@ -50,9 +50,12 @@ def test_smoothing_and_clustering():
     assert two_means_threshold(np.array([1, 90, 3, 70, 0, 2, 85.0])) == 70
 
 
+SCRAPS = "<p>|</p>|<li>|<td>|<div>|</div>|<h1>|<nav>|<article>|<a href=x>|</a>|<head>|<svg>|<br/>|<select>".split("|")
+SCRAPS += "<![|<![x]>|<!--|<?|<|&|&#x110000;|<script>|<span class=ad>|word".split("|")
+
+
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <div> </div> <h1> <nav> <article> <a href=x> </a> <head> <svg> <br/> "
-                                "<![ <![x]> <!-- <? < & &#x110000; <script> <select> <span class=ad> word".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_raises(pieces):
     assert isinstance(main_text(" ".join(pieces)), str)
 

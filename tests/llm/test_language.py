@@ -34,7 +34,8 @@ def test_odd_rows(spark):
     model = fit_language_model(spark.createDataFrame(examples, "lang STRING, text STRING"), steps=100)
     mostly_greek = f"{prose(20_000, 1)} {greek(60_000, 2)}"
     rows = [(None, greek(5, 99)), (1, None), (2, ""), (3, "12 + 3!"), (4, "kadefi"), (4, "kadefi"), (5, mostly_greek)]
-    found = rows_of(identify_language(with_extras(documents(spark, rows), "score"), model), "doc_id", "lang_pred", "score")
+    docs = with_extras(documents(spark, rows), "score")
+    found = rows_of(identify_language(docs, model), "doc_id", "lang_pred", "score")
     assert [language for _, language, _ in found] == ["greek", "und", "und", "und", "latin", "latin", "greek"]
     assert all(score == 0 if language == "und" else 0.5 < score <= 1 for _, language, score in found)
     assert identify_language(documents(spark, []), model).collect() == []

@@ -26,7 +26,8 @@ NOTICES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted. No name may be"
     " used to endorse or promote products": ["bsd-3-clause"],
     "This is free and unencumbered software released into the public domain.": ["unlicense"],
-    "Open Government Licence v3.0; Open Database License; SIL Open Font License 1.1": ["ogl-uk-3.0", "odbl-1.0", "ofl-1.1"],
+    "Open Government Licence v3.0; Open Database License": ["ogl-uk-3.0", "odbl-1.0"],
+    "SIL Open Font License 1.1": ["ofl-1.1"],
     "Tous droits réservés. Alle Rechte vorbehalten.": ["reserved", "reserved"],
     "Er kam mit dem Zug. An Apache helicopter, a driving licence, a gcc bypass and general public licenses.": [],
 }

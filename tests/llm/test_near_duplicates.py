@@ -62,7 +62,8 @@ def test_groups_too_large_for_one_task_match_brute_force(spark, many_tasks, monk
 
 def test_dropping_keeps_one_row_of_each_group_and_the_rows_without_an_id(spark):
     text, other = prose(80, 1), prose(80, 2)
-    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, other), (3, "second text"), (4, None), (4, None)]
+    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, other), (3, "second text")]
+    rows += [(4, None), (4, None)]
     docs = with_extras(documents(spark, rows), "kept", "row", "chosen")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -25,6 +25,8 @@ ODD_TEXTS = ["", " ", "It's 2 o'clock,\tisn't it?\n", "ΟΔΟΣ é ́a İ", "a\
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder that holds the tokenizer files.")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -95,7 +97,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, many_tasks):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, start, *ids[start : start + 64]) for start in range(0, len(ids), 64))
-    found = [(row.doc_id, row.start, *sequences[row.sequence_id][row.offset :][: row.length]) for row in placed.collect()]
+    places = placed.collect()
+    found = [(row.doc_id, row.start, *sequences[row.sequence_id][row.offset :][: row.length]) for row in places]
     assert Counter(found) == expected
 
 
@@ -114,7 +117,8 @@ def test_the_job_packs_all_tokens_without_gaps_and_close_to_the_lower_bound(spar
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         for start in range(0, len(ids), 2048):
             piece = ids[start : start + 2048]
-            expected.append((doc_id, start // 2048, start, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))))
+            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            expected.append((doc_id, start // 2048, start, len(piece), checksum))
     placed = packed_documents(spark, market)
     assert rows_of(placed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
 

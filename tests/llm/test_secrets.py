@@ -75,7 +75,9 @@ def test_harmless_assignments_are_left_alone(source):
     assert values(source) == []
 
 
-@pytest.mark.parametrize("source", ['a = "xy"\n' + "a = a + a\n" * 200, "a=" * 200_000, 'a="' * 100_000, "-" * 10**6 + ":"])
+@pytest.mark.parametrize(
+    "source", ['a = "xy"\n' + "a = a + a\n" * 200, "a=" * 200_000, 'a="' * 100_000, "-" * 10**6 + ":"]
+)
 def test_hostile_input_takes_bounded_time_and_memory(source):
     assert values(source) == []
 
