@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +15,10 @@ from barsmith.workspace import Workspace, materialize
 # Codes whose sixth character is one of these are held out for testing.
 TEST_DIGITS = ("0", "5")
 
-# The model holds one weight per industry and term, for this many of the commonest terms.
-VOCABULARY_SIZE = 1 << 16
+# Every term is hashed to one of this many slots, and the model holds one weight per industry and slot.
+TERM_SLOTS = 1 << 17
+# Each industry is credited with this many unseen terms, spread evenly over the slots.
+PRIOR_TERMS = 512
 
 
 def character_pairs(name: str) -> Column:
@@ -35,7 +37,7 @@ def labelled_profiles(profiles: DataFrame, industries: DataFrame) -> DataFrame:
     )
     pairs = F.concat(character_pairs("main_business"), character_pairs("business_scope"))
     companies = profiles.join(industries, "ts_code", "left").withColumn("pairs", pairs)
-    # Having no description is a term of its own, so the vocabulary is never empty.
+    # Having no description is a term of its own.
     terms = F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(F.lit([""]))
     return companies.select("ts_code", data_split.alias("data_split"), "industry", terms.alias("terms"))
 
@@ -47,8 +49,8 @@ def industry_from_profile(spark: SparkSession, data_dir: str, output: str | None
     companies = materialize(labelled_profiles(profiles, read_industries(spark, data_dir)))
     stages = [
         StringIndexer(inputCol="known_industry", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS),
+        NaiveBayes(smoothing=PRIOR_TERMS / TERM_SLOTS),
     ]
     training = companies.where("data_split = 'train'").withColumnRenamed("industry", "known_industry")
     model = train(Pipeline(stages=stages), training, workspace, "industries")

@@ -13,20 +13,15 @@ from barsmith.workspace import materialize
 COMPONENT_COUNT = 3
 MIN_RETURNS = 60
 
-# Up to this many days, the matrix of day-by-day products takes at most 32 MB and is formed outright.
-MAX_DIRECT_DAYS = 2048
-
-# Beyond that, this many directions are refined until the leading ones have settled to this precision.
-_DIRECTIONS, _PRECISION, _MAX_PASSES = 64, 1e-8, 200
+# The day-by-day products are summed in bands of at most this many cells (64 MB), one pass over the codes each.
+BAND_CELLS = 1 << 23
 
 # A component that explains less than this share is rounding noise in a matrix of lower rank.
 _NEGLIGIBLE_SHARE = 1e-12
 _COLUMNS = "component INT, trade_date DATE, score DOUBLE, explained_share DOUBLE"
 
 
-def principal_components(
-    returns: DataFrame, count: int = COMPONENT_COUNT, max_direct_days: int = MAX_DIRECT_DAYS
-) -> DataFrame:
+def principal_components(returns: DataFrame, count: int = COMPONENT_COUNT, band_cells: int = BAND_CELLS) -> DataFrame:
     """The leading right singular vectors of the codes-by-days matrix of returns, each code centred on its mean.
 
     They are the eigenvectors of the day-by-day products, which are sums over the codes. So the codes stay on the
@@ -37,11 +32,11 @@ def principal_components(
     calendar = calendar_of(series)
     if not len(calendar):
         return spark.createDataFrame([], _COLUMNS)
-    if len(calendar) <= max_direct_days:
-        products = summed_matrix(series, calendar, _day_products)
-        (squares, vectors), total = np.linalg.eigh(products), products.trace()
-    else:
-        squares, vectors, total = _by_subspace_iteration(series, calendar, count)
+    products, band_days = np.empty((len(calendar), len(calendar))), max(band_cells // len(calendar), 1)
+    for first in range(0, len(calendar), band_days):
+        band = slice(first, first + band_days)
+        products[band] = summed_matrix(series, calendar, partial(_day_products, band=band))
+    (squares, vectors), total = np.linalg.eigh(products), products.trace()
     leading = np.flatnonzero(squares > _NEGLIGIBLE_SHARE * total)[::-1][:count]
     scores = vectors[:, leading].T
     scores *= np.sign(np.take_along_axis(scores, np.abs(scores).argmax(axis=1, keepdims=True), axis=1))
@@ -60,23 +55,9 @@ def _centred(matrix: np.ndarray) -> np.ndarray:
     return np.nan_to_num(shifted - np.nanmean(shifted, axis=1, keepdims=True))
 
 
-def _day_products(matrix: np.ndarray, directions: np.ndarray | None = None) -> np.ndarray:
+def _day_products(matrix: np.ndarray, band: slice) -> np.ndarray:
     centred = _centred(matrix)
-    return centred.T @ (centred if directions is None else centred @ directions)
-
-
-def _by_subspace_iteration(series: DataFrame, calendar: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The greatest eigenvalues, ascending, their vectors, and the sum of all eigenvalues. Each step is one pass."""
-    total = summed_matrix(series, calendar, lambda matrix: np.sum(_centred(matrix) ** 2, keepdims=True)).item()
-    image = np.random.default_rng(0).normal(size=(len(calendar), count + _DIRECTIONS))
-    for _ in range(_MAX_PASSES):
-        directions = np.linalg.qr(image).Q
-        image = summed_matrix(series, calendar, partial(_day_products, directions=directions))
-        squares, rotation = np.linalg.eigh(directions.T @ image)
-        vectors = directions @ rotation
-        if np.linalg.norm((image @ rotation - vectors * squares)[:, -count:]) <= _PRECISION * squares[-1]:
-            return squares, vectors, total
-    raise ArithmeticError(f"The leading components did not settle in {_MAX_PASSES} passes.")
+    return centred[:, band].T @ centred
 
 
 def principal_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:

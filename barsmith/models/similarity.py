@@ -1,6 +1,12 @@
-"""Approximate nearest neighbours over the whole market, through overlapping cells of similar codes."""
+"""Approximate nearest neighbours over the whole market, through overlapping cells of similar codes.
 
+The days are dealt into two halves, each with a few centres of its own, and a cell is a pair of centres (Babenko and
+Lempitsky, "The inverted multi-index", 2012). So c centres per half, which are broadcast, span c squared cells.
+"""
+
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,74 +15,98 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.neighbours import best_partners, cosine
 from barsmith.operators.series import as_matrix, calendar_of, in_slices, return_series, summed_matrix, unit_vectors
-from barsmith.session import broadcast_bytes
 from barsmith.sources.tables import read_returns
 from barsmith.workspace import materialize
 
 NEIGHBOUR_COUNT = 5
 MIN_RETURNS = 60
+CENTRE_PASSES = 3
+
+# Each code also joins a cell of about this many codes drawn by lot, which fills the list of even the loneliest code.
+_LOT_SIZE = 64
+_HALVES = (slice(0, None, 2), slice(1, None, 2))
+
 
-# Each code joins this many cells, and cells are made numerous enough to hold about this many codes.
-CELLS_PER_CODE = 3
-CELL_SIZE = 4096
-CENTRE_PASSES = 6
+class CellPlan(NamedTuple):
+    centres_per_half: int
+    cells_per_code: int
 
 
-def nearest_neighbours(returns: DataFrame, cell_size: int = CELL_SIZE) -> DataFrame:
+def plan_cells(code_count: int) -> CellPlan:
+    """Cells hold about the cube root of the codes, and a code joins about the cube root of the cells.
+
+    Two codes with a cosine of one half are then as likely to share a cell in a large market as in a small one, and
+    the comparisons grow as the codes to the power 5/3. A billion codes need about 3,000 centres per half.
+    """
+    disjoint_cells = code_count ** (2 / 3) / 32
+    cells_per_code = math.ceil(1.8 * math.sqrt(disjoint_cells))
+    return CellPlan(math.ceil(math.sqrt(disjoint_cells * cells_per_code)), cells_per_code)
+
+
+def nearest_neighbours(returns: DataFrame, plan: CellPlan | None = None) -> DataFrame:
     """For every code, five codes with nearly the greatest cosine similarity, and their true similarity.
 
-    Spherical k-means places the cell centres, each code joins its nearest cells, and the search is exact within
-    cells. A market so small that cells would save no work is searched as one cell.
+    Spherical k-means places the centres, each code joins its nearest cells, and the search is exact within cells.
     """
     moving = (F.array_min("returns") != 0) | (F.array_max("returns") != 0)
-    series = materialize(return_series(returns, MIN_RETURNS).where(moving).withColumn("cell", F.lit(0)))
-    cell_count = series.count() * CELLS_PER_CODE // cell_size
-    if cell_count > CELLS_PER_CODE**2:
-        series = _in_cells(series.drop("cell"), cell_count)
-    found = best_partners(series, "cell", cosine, NEIGHBOUR_COUNT)
+    series = materialize(return_series(returns, MIN_RETURNS).where(moving))
+    code_count = series.count()
+    placed = materialize(_with_cells(series, plan or plan_cells(max(code_count, 1))))
+    by_lot = -1 - F.pmod(F.xxhash64("ts_code"), F.lit(max(code_count // _LOT_SIZE, 1)))
+    members = placed.select(*series.columns, F.explode(F.array_append("cells", by_lot)).alias("cell"))
+    found = best_partners(members, "cell", cosine, NEIGHBOUR_COUNT)
     named = found.withColumnsRenamed({"partner": "neighbour_code", "score": "similarity"})
     return named.select("ts_code", "neighbour_code", "place", "similarity")
 
 
-def _in_cells(series: DataFrame, cell_count: int) -> DataFrame:
+def _with_cells(series: DataFrame, plan: CellPlan) -> DataFrame:
     calendar = calendar_of(series)
-    # The centres are broadcast, which bounds their number. Beyond it cells grow, and the search cuts them into blocks.
-    cell_count = min(cell_count, broadcast_bytes(series.sparkSession) // (8 * len(calendar))) or 1
-    shared = series.sparkSession.sparkContext.broadcast(_centres(series, calendar, cell_count))
+    shared = series.sparkSession.sparkContext.broadcast(_centres(series, calendar, plan.centres_per_half))
+    # A cell among a code's best m pairs its i-th and j-th best centres with i * j <= m.
+    ranks = np.arange(1, min(plan) + 1)
+    first_rank, second_rank = np.nonzero(np.outer(ranks, ranks) <= plan.cells_per_code)
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            closeness = unit_vectors(as_matrix(batch, calendar)) @ shared.value.T
-            yield batch.append_column("cells", pa.array(list(np.argsort(-closeness, axis=1)[:, :CELLS_PER_CODE])))
+            vectors, rows = unit_vectors(as_matrix(batch, calendar)), np.arange(len(batch))[:, None]
+            to_first, to_second = (vectors[:, half] @ shared.value[:, half].T for half in _HALVES)
+            first, second = np.argsort(-to_first)[:, first_rank], np.argsort(-to_second)[:, second_rank]
+            best = np.argsort(-to_first[rows, first] - to_second[rows, second])[:, : plan.cells_per_code]
+            yield batch.append_column("cells", pa.array(list((first * plan.centres_per_half + second)[rows, best])))
 
-    chosen = materialize(series.mapInArrow(choose_cells, f"{series.schema.toDDL()}, cells ARRAY<BIGINT>"))
-    return chosen.select(*series.columns, F.explode("cells").alias("cell"))
+    return series.mapInArrow(choose_cells, f"{series.schema.toDDL()}, cells ARRAY<BIGINT>")
 
 
-def _centres(series: DataFrame, calendar: np.ndarray, cell_count: int) -> np.ndarray:
-    """Unit centres that are each nearest to more than five codes, so that every cell can fill a neighbour list."""
-    moved = np.random.default_rng(0).normal(size=(cell_count, len(calendar)))
-    for _ in range(CENTRE_PASSES):
-        centres = unit_vectors(moved)
-        sizes, sums = _cell_totals(series, calendar, centres)
-        moved = sums[sums.any(axis=1)]
-    populated = sizes > NEIGHBOUR_COUNT
-    return centres[populated] if populated.any() else centres[:1]
+def _centres(series: DataFrame, calendar: np.ndarray, count: int) -> np.ndarray:
+    """Row i holds, on the days of each half, that half's i-th centre."""
+    centres = _unit_halves(np.random.default_rng(0).normal(size=(count, len(calendar))))
+    for _ in range(CENTRE_PASSES if len(calendar) else 0):
+        centres = _unit_halves(_nearest_totals(series, calendar, centres))
+    return centres
 
 
-def _cell_totals(series: DataFrame, calendar: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each centre, the number of codes nearest to it and the sum of their unit vectors."""
+def _nearest_totals(series: DataFrame, calendar: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the unit vectors that are nearest to it in its half."""
     shared = series.sparkSession.sparkContext.broadcast(centres)
 
     def contribution(matrix: np.ndarray) -> np.ndarray:
-        vectors = unit_vectors(matrix)
-        totals = np.zeros((len(shared.value), 1 + len(calendar)))
-        np.add.at(totals, (vectors @ shared.value.T).argmax(axis=1), np.insert(vectors, 0, 1.0, axis=1))
+        vectors, totals = unit_vectors(matrix), np.zeros_like(shared.value)
+        for half in _HALVES:
+            np.add.at(totals[:, half], (vectors[:, half] @ shared.value[:, half].T).argmax(axis=1), vectors[:, half])
         return totals
 
     totals = summed_matrix(series, calendar, contribution)
     shared.unpersist()
-    return totals[:, 0], totals[:, 1:]
+    return totals
+
+
+def _unit_halves(centres: np.ndarray) -> np.ndarray:
+    """Each half scaled to length 1. A centre that no code chose stays at zero."""
+    scaled = np.zeros_like(centres)
+    for half in _HALVES:
+        lengths = np.linalg.norm(centres[:, half], axis=1, keepdims=True)
+        np.divide(centres[:, half], lengths, out=scaled[:, half], where=lengths > 0)
+    return scaled
 
 
 def approx_similar_movers(spark: SparkSession, data_dir: str) -> DataFrame:
