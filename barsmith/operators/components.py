@@ -56,13 +56,15 @@ def _contraction_step(edges: DataFrame, step: int) -> tuple[DataFrame, int]:
     roots = _ranked(dealt, step).mapInArrow(partial(_contract, chunk_batches=BATCHES_PER_CHUNK), _ROOTS)
     # A node has at most one root per chunk, and all of its roots belong together.
     by_root, unsettled = Window.partitionBy("node").orderBy("root"), Observation()
-    level = roots.withColumns({"component": F.first("root").over(by_root), "is_first": F.row_number().over(by_root) == 1})
+    component, is_first = F.first("root").over(by_root), F.row_number().over(by_root) == 1
+    level = roots.withColumns({"component": component, "is_first": is_first})
     level = materialize(level.observe(unsettled, F.count_if(F.col("root") != F.col("component")).alias("edges")))
     return level, unsettled.get["edges"]
 
 
 def _ranked(edges: DataFrame, step: int) -> DataFrame:
-    return edges.toDF("node", "other").withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("node", "other")})
+    edges = edges.toDF("node", "other")
+    return edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in edges.columns})
 
 
 def _contract(batches: Iterator[pa.RecordBatch], chunk_batches: int | None) -> Iterator[pa.RecordBatch]:

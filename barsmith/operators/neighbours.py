@@ -1,11 +1,12 @@
 """Finding each code's most similar return histories within a group, without a row per pair.
 
-A group is cut into blocks of bounded size, and each pair of blocks is one matrix product in one task. Only every
-code's best few partners leave a task. A large group so becomes more tasks and never a larger one, and the result
-is exact.
+A group is cut into panels of bounded size, and each pair of panels is one task, which multiplies them block by block.
+Only every code's best few partners leave a task. A large group so becomes more tasks and never a larger one, and the
+result is exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from barsmith.operators.ranking import top_per_group
 from barsmith.operators.series import as_matrix, unit_vectors
 
 BLOCK_SIZE = 1024
+# A history is shuffled once per panel of its group, so panels of several blocks divide the shuffle by as much.
+BLOCKS_PER_PANEL = 5
 
 # Scores are rounded to this many decimals, so that rounding noise does not decide between equal partners.
 SCORE_DECIMALS = 12
@@ -32,14 +35,14 @@ def best_partners(series: DataFrame, group: str, score: Scorer, count: int, bloc
     Gives `ts_code`, `partner`, `score`, their common days as `day_count`, the group and `place`. Ties go to the
     least partner. A code may be in several groups. `series` is read twice.
     """
-    sizes = series.groupBy(group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocked = join_lookup(series, sizes, [group], spread_by="ts_code")
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("ts_code"), "blocks"))
-    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    sizes = series.groupBy(group).agg(F.ceil(F.count("*") / (block_size * BLOCKS_PER_PANEL)).alias("panels"))
+    placed = join_lookup(series, sizes, [group], spread_by="ts_code")
+    placed = placed.withColumn("panel", F.pmod(F.xxhash64("ts_code"), "panels"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
+    tiles = paired.withColumns({"first": F.least("panel", "other"), "second": F.greatest("panel", "other")})
 
     def score_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        found = _best_in_tile(tile.sort_by("ts_code"), key[1].as_py(), key[2].as_py(), score, count)
+        found = _best_in_tile(tile, key[1].as_py(), key[2].as_py(), score, count, block_size)
         return found.append_column(group, pa.repeat(key[0], found.num_rows))
 
     columns = f"ts_code STRING, partner STRING, score DOUBLE, day_count BIGINT, {group} {dict(series.dtypes)[group]}"
@@ -50,27 +53,45 @@ def best_partners(series: DataFrame, group: str, score: Scorer, count: int, bloc
     return top_per_group(once, ["ts_code"], [F.desc("score"), "partner"], count)
 
 
-def _best_in_tile(tile: pa.Table, first: int, second: int, score: Scorer, count: int) -> pa.Table:
-    """Both directions are read from one matrix, so a pair has the same score either way."""
-    matrix, block = as_matrix(tile), np.asarray(tile["block"])
-    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+def _best_in_tile(tile: pa.Table, first: int, second: int, score: Scorer, count: int, block_size: int) -> pa.Table:
+    tile = tile.sort_by("ts_code").combine_chunks()
+
+    def blocks(panel: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(np.asarray(tile["panel"]) == panel)
+        return [rows[start : start + block_size] for start in range(0, len(rows), block_size)]
+
+    own = blocks(first)
+    pairs = combinations_with_replacement(own, 2) if first == second else product(own, blocks(second))
+    picks = [pick for left, right in pairs for pick in _best_in_blocks(tile, left, right, score, count)]
+    codes, partners, values, days = map(np.concatenate, zip(*picks, [np.zeros(0, int)] * 4))
+    order = np.lexsort((partners, -values, codes))
+    best = order[np.arange(len(order)) - np.searchsorted(codes[order], codes[order]) < count]
+    return pa.table(
+        {
+            "ts_code": tile["ts_code"].take(codes[best]),
+            "partner": tile["ts_code"].take(partners[best]),
+            "score": values[best].astype(float),
+            "day_count": days[best],
+        }
+    )
+
+
+def _best_in_blocks(
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, score: Scorer, count: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, their best partners, scores and common days. One matrix gives a pair the same score either way."""
+    rows = np.union1d(left, right)
+    matrix, left, right = as_matrix(tile.take(rows)), rows.searchsorted(left), rows.searchsorted(right)
     scores = np.nan_to_num(score(matrix[left], matrix[right]), nan=-np.inf).round(SCORE_DECIMALS)
-    if first == second:
+    if left[0] == right[0]:
         scores = np.minimum(scores, scores.T)
         np.fill_diagonal(scores, -np.inf)
         picks = [_greatest_per_row(scores, left, right, count)]
     else:
         picks = [_greatest_per_row(scores, left, right, count), _greatest_per_row(scores.T, right, left, count)]
-    codes, partners, values = map(np.concatenate, zip(*picks))
     present = ~np.isnan(matrix)
-    return pa.table(
-        {
-            "ts_code": tile["ts_code"].take(codes),
-            "partner": tile["ts_code"].take(partners),
-            "score": values,
-            "day_count": (present[codes] & present[partners]).sum(axis=1),
-        }
-    )
+    for codes, partners, values in picks:
+        yield rows[codes], rows[partners], values, (present[codes] & present[partners]).sum(axis=1)
 
 
 def _greatest_per_row(scores: np.ndarray, rows: np.ndarray, columns: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
@@ -103,9 +124,18 @@ def pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> np.ndarray:
     with np.errstate(invalid="ignore", divide="ignore"):
         scores = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
 
-    # Where a side is all but constant on the common days, the sums cancel. Those rare pairs are redone directly.
-    for row, column in np.argwhere((spread_x <= 1e-4 * squares_x) | (spread_y <= 1e-4 * squares_y)):
-        pair = np.stack([left[row], right[column]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        scores[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    # Where a side is all but constant on the common days, the sums cancel. Those pairs are redone directly.
+    doubtful = np.argwhere((spread_x <= 1e-4 * squares_x) | (spread_y <= 1e-4 * squares_y))
+    for start in range(0, len(doubtful), BLOCK_SIZE):
+        rows, columns = doubtful[start : start + BLOCK_SIZE].T
+        scores[rows, columns] = _row_by_row_correlations(left[rows], right[columns])
     return scores
+
+
+def _row_by_row_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """NaN where a side is constant on the common days: shifting first centres such a side to exactly zero."""
+    sides = np.where(np.isnan(left) | np.isnan(right), np.nan, [left, right])
+    sides -= np.nanmin(sides, axis=2, keepdims=True)
+    x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
