@@ -28,7 +28,9 @@ def stamp(day: date) -> str:
 def compact_date(text: Column | str) -> Column:
     """The day that exactly eight ASCII digits name as yyyyMMdd; null for any other text."""
     dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    return F.when(F.rlike(text, F.lit(r"\A(?!0000)[0-9]{8}\z")), dashed.try_cast("date"))
+    # This runs on every raw delivery, so it uses no regular expression: between two ones, only digits make a number.
+    digits = F.concat(F.lit("1"), text, F.lit("1")).try_cast("long").between(1_0001_0000_1, 1_9999_9999_1)
+    return F.when(digits, dashed.try_cast("date"))
 
 
 def strict_compact_date(text: Column | str) -> Column:

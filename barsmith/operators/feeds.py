@@ -73,7 +73,7 @@ def with_fundamentals(
 
 def last_trading_day(deliveries: DataFrame) -> DataFrame:
     """A single cell: the greatest valid date in the whole table, as its yyyyMMdd text, or null."""
-    return deliveries.agg(F.date_format(F.max(compact_date("trade_date")), "yyyyMMdd"))
+    return deliveries.select("trade_date").distinct().agg(F.date_format(F.max(compact_date("trade_date")), "yyyyMMdd"))
 
 
 def last_day_quotes(deliveries: DataFrame) -> DataFrame:
