@@ -12,8 +12,8 @@ import pandas as pd
 
 from barsmith.llm.arrays import portions, ranges, runs
 
-GAP_DECAY = 0.8
-MAX_GAP = 2
+GAP_DECAY = 0.9
+MAX_GAP = 3
 # The normalised kernel is raised to this power, so that words which merely share a syllable count for little.
 DEGREE = 4
 

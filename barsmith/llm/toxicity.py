@@ -9,6 +9,7 @@ layer turns the margins of a text's sentences into its probability.
 """
 
 from collections.abc import Iterator
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,10 @@ MAX_BYTES_PER_CLASS = 6 << 20
 LANDMARKS = 320
 # Text without punctuation is cut into sentences of this many words.
 MAX_SENTENCE_WORDS = 32
+# A text is judged by its worst run of this many sentences.
+PASSAGE_SENTENCES = 64
 
+_MIN_SPELLED_LETTERS = 4
 _TRAINING_PASSES = 4
 _SENTENCES_PER_PASS = 3000
 # At first, a sentence stands for its toxic text if it has a word with this share of the text's greatest association.
@@ -51,15 +55,27 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Sentences end with a line or with `.`, `!` or `?` before a space. A word is reduced to its lower-case letters."""
+    """Sentences end with a line, or with `.`, `!` or `?` before a space. Words are reduced to lower-case letters."""
     lines = pc.split_pattern(texts, "\n")
     tokens, ids, line = split_words(lines.flatten())
     closing = np.asarray(pc.is_in(pc.utf8_slice_codeunits(tokens, -1), pa.array(list(".!?"))))[ids]
     _, lengths = runs(line, np.cumsum(closing) - closing)
     starts = np.flatnonzero(ranges(0, lengths) % MAX_SENTENCE_WORDS == 0)
+    tokens, ids = _with_spelled_out_words(tokens, ids, line)
     letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"\PL+", "").dictionary_encode()
-    owners = lines.value_parent_indices().to_numpy()[line[starts]]
-    return Sentences(letters.dictionary, letters.indices.to_numpy()[ids], starts, np.diff(starts, append=len(ids)), owners)
+    words, owners = letters.indices.to_numpy()[ids], lines.value_parent_indices().to_numpy()[line[starts]]
+    return Sentences(letters.dictionary, words, starts, np.diff(starts, append=len(words)), owners)
+
+
+def _with_spelled_out_words(tokens: pa.Array, ids: np.ndarray, line: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Where single letters follow one another in a line, put the word that they spell in the place of the first."""
+    singles = np.flatnonzero((pc.utf8_length(pc.ascii_rtrim(tokens, ",.!?")).to_numpy() == 1)[ids])
+    firsts, counts = runs(singles - np.arange(len(singles)), line[singles])
+    starts, counts = singles[firsts[counts >= _MIN_SPELLED_LETTERS]], counts[counts >= _MIN_SPELLED_LETTERS]
+    spelled = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), tokens.take(ids[ranges(starts, counts)]))
+    ids = ids.copy()
+    ids[starts] = len(tokens) + np.arange(len(starts))
+    return pa.concat_arrays([tokens, pc.binary_join(spelled, pa.scalar("", tokens.type))]), ids
 
 
 class ToxicityModel(NamedTuple):
@@ -75,8 +91,8 @@ class ToxicityModel(NamedTuple):
         for texts in slices:
             sentences = split_sentences(texts)
             margins = sentences.totals(memo.values(sentences.vocabulary).to_numpy()) + self.bias
-            probabilities = sigmoid(_evidence(sentences, margins, len(texts)) @ self.pooling)
-            yield pa.array(probabilities * (np.bincount(sentences.owners, minlength=len(texts)) > 0))
+            evidence = _evidence(margins, sentences.lengths, sentences.owners, len(texts))
+            yield pa.array(sigmoid(evidence @ self.pooling) * (np.bincount(sentences.owners, minlength=len(texts)) > 0))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_EXAMPLES_PER_CLASS) -> DataFrame:
@@ -124,13 +140,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(map_texts("text", model.scores, pa.float64()) < threshold)
 
 
-def _evidence(sentences: Sentences, margins: np.ndarray, text_count: int) -> np.ndarray:
-    """For each text: how many of its sentences offend, how much the worst does, how long it is, and a constant."""
-    offences = np.bincount(sentences.owners, np.maximum(margins + 0.5, 0), text_count)
-    worst = np.full(text_count, -1.0)
-    np.maximum.at(worst, sentences.owners, margins.astype(np.float64))
-    words = np.bincount(sentences.owners, sentences.lengths, text_count)
-    return np.column_stack([np.log1p(offences), np.log(worst + 2), np.log1p(words / 100), np.ones(text_count)])
+def _evidence(margins: np.ndarray, lengths: np.ndarray, owners: np.ndarray, text_count: int) -> np.ndarray:
+    """For each text: how much its worst passage offends, how much its worst sentence, its length, and a constant.
+
+    Length too is that of a passage, so no amount of clean text around an offending one can dilute it.
+    """
+
+    def greatest(values: np.ndarray, floor: float) -> np.ndarray:
+        per_text = np.full(text_count, floor)
+        np.maximum.at(per_text, owners, values.astype(np.float64))
+        return per_text
+
+    def greatest_passage(values: np.ndarray) -> np.ndarray:
+        before, ends = np.append(0, np.cumsum(values, dtype=np.float64)), np.arange(1, len(values) + 1)
+        return greatest(before[ends] - before[np.maximum(ends - PASSAGE_SENTENCES, owners.searchsorted(owners))], 0.0)
+
+    offences, words = greatest_passage(np.maximum(margins + 0.5, 0)), greatest_passage(lengths)
+    figures = [np.log1p(offences), np.log(greatest(margins, -1.0) + 2), np.log1p(words / 20), np.ones(text_count)]
+    return np.column_stack(figures)
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
@@ -153,12 +180,20 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityMod
         witnesses = random.permutation(np.flatnonzero(suspect & offending))[:_SENTENCES_PER_PASS]
         plain, insults = _sentence_features(sentences, witnesses, features), _worst_words(sentences, witnesses, scores)
         disguises = landmarks.project([_disguised(vocabulary[word], random) for word in insults], nystroem)
-        rows = np.vstack([plain, plain - features[insults] + disguises, _sentence_features(sentences, negatives, features)])
+        disguised = plain - features[insults] + disguises
+        rows = np.vstack([plain, disguised, _sentence_features(sentences, negatives, features)])
         weights, bias = fit_svm(rows, np.arange(len(rows)) < 2 * len(plain))
         scores = features @ weights.astype(np.float32)
         margins = sentences.totals(scores) + bias
         offending = margins >= np.minimum(_greatest(margins, sentences.owners), 0)
-    pooling = fit_logistic(_evidence(sentences, margins, len(texts)), toxic)
+
+    # Some disguised sentences count as toxic texts of their own, so that the probability is as tolerant as the margin.
+    alone = np.arange(min(len(witnesses), toxic.sum() // 4))
+    evidence = [
+        _evidence(margins, sentences.lengths, sentences.owners, len(texts)),
+        _evidence(disguised[alone] @ weights + bias, sentences.lengths[witnesses[alone]], alone, len(alone)),
+    ]
+    pooling = fit_logistic(np.vstack(evidence), np.append(toxic, np.full(len(alone), True)))
     return ToxicityModel(landmarks, nystroem @ weights, bias, pooling)
 
 
@@ -189,11 +224,12 @@ def _worst_words(sentences: Sentences, chosen: np.ndarray, scores: np.ndarray) -
 
 
 def _disguised(word: str, random: np.random.Generator) -> str:
-    """The word with one of its letters put in once more. Training on these sets how far the kernel's leeway goes."""
+    """The word with a letter doubled or a stray one put in. Training on these sets how far the kernel's leeway goes."""
     if len(word) < 2:
         return word
     place = random.integers(1, len(word))
-    return word[:place] + word[random.integers(len(word))] + word[place:]
+    letter = word[place] if random.random() < 0.5 else random.choice(list(ascii_lowercase))
+    return word[:place] + letter + word[place:]
 
 
 def _choose_landmarks(vocabulary: list[str], association: np.ndarray, clean_texts: np.ndarray, count: int) -> Landmarks:
