@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.analytics.universe import point_in_time_universe
+from barsmith.analytics.universe import month_end_universe
 from barsmith.operators.feeds import with_fundamentals
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.quotes import daily_growth, is_return
@@ -58,6 +58,12 @@ def capped_weights(members: DataFrame, cap: float = WEIGHT_CAP) -> DataFrame:
     )
 
 
+def index_weights(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The `capped_weights` of the universe as it was at each month end."""
+    members = month_end_universe(quotes, snapshots).where("industry IS NOT NULL AND CMV > 0")
+    return capped_weights(materialize(members.select("month_end", "ts_code", "industry", "CMV")))
+
+
 def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain a daily index per industry, with membership and weights as they were known the day before."""
     return chained_indices(read_quotes(spark, data_dir), read_snapshots(spark, data_dir))
@@ -65,5 +71,4 @@ def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly industry index weights by floating market cap, with no member above 15 percent."""
-    members = point_in_time_universe(spark, data_dir).where("industry IS NOT NULL AND CMV > 0")
-    return capped_weights(materialize(members.select("month_end", "ts_code", "industry", "CMV")))
+    return index_weights(read_quotes(spark, data_dir), read_snapshots(spark, data_dir))

@@ -10,16 +10,17 @@ from barsmith.schemas import BAR_KEY, DAY_KEY, PRICES
 from barsmith.sources.tables import read_quotes
 
 
-def back_adjusted(quotes: DataFrame) -> DataFrame:
+def back_adjusted(quotes: DataFrame, *also: str) -> DataFrame:
     """The priced days, with prices scaled by `factor` to the share basis of each code's last day.
 
     The feed lowers `pre_close` after a split or dividend, so its ratio to the real previous close is the adjustment.
+    The columns in `also` are carried along unchanged.
     """
     latest_first = Window.partitionBy("ts_code").orderBy(F.desc("trade_date"))
     restated = F.lag("pre_close").over(latest_first)
     steps = quotes.where("close > 0").withColumn("step", F.when(restated > 0, restated / F.col("close")).otherwise(1.0))
     days = steps.withColumn("factor", F.product("step").over(so_far(latest_first)))
-    return days.select(*DAY_KEY, *((F.col(name) * F.col("factor")).alias(name) for name in PRICES), "factor")
+    return days.select(*DAY_KEY, *((F.col(name) * F.col("factor")).alias(name) for name in PRICES), "factor", *also)
 
 
 def bars_to_date(quotes: DataFrame) -> DataFrame:

@@ -29,13 +29,13 @@ DAYS += [date(2011, 1, 1) + timedelta(days) for days in range(0, 442, 2)]
 def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     return {
-        "daily_quotes": _quotes(draw),
+        "daily_quotes": _quotes(draw) + _quotes_of_a_lone_early_code(random.Random(seed)),
         "fundamentals": _fundamentals(draw),
         **{name: _directory(draw, name) for name in ("listings", "company_profiles", "name_changes", "ipos")},
         "bar_store": _stored_bars(draw),
         "bar_files": _bar_lines(draw),
         "history_lines": _history_lines(draw),
-        "vendor_replies": _replies(draw),
+        "vendor_replies": _replies(draw) + _later_history_pulls(random.Random(seed)),
     }
 
 
@@ -93,6 +93,13 @@ def _quotes(draw: random.Random) -> list[dict]:
     return rows + draw.choices(rows, k=300)
 
 
+def _quotes_of_a_lone_early_code(draw: random.Random) -> list[dict]:
+    """Market days on which nothing else trades. With them, the calendar is longer than a trading year."""
+    days = [datetime(2010, 6, 1) + timedelta(days) for days in range(50)]
+    keys = [{"row_id": -day.toordinal(), "trade_date": f"{day:%Y%m%d}", "pulled_at": day} for day in days]
+    return [{**key, "ts_code": "600099.SH", **_measures(draw)} for key in keys]
+
+
 def _filled(draw: random.Random, table: str, code: str) -> dict:
     row = {}
     for field in TABLES[table]:
@@ -229,3 +236,13 @@ def _replies(draw: random.Random) -> list[dict]:
             called_at=called_at, error_text=_spoiled(draw, None, ["timeout", ""], 0.4 if row["pull_id"] == 1 else 0.1)
         )
     return _numbered(draw, rows, "call_id")
+
+
+def _later_history_pulls(draw: random.Random) -> list[dict]:
+    """Two pulls on one day, and on the next day one with a lower number. All of them restate the same few quotes."""
+    calls = [(pull_id, day, code) for pull_id, day in ((21, 12), (22, 12), (20, 13)) for code in CODES]
+    return [
+        {"call_id": -1000 - number, "pull_id": pull_id, "endpoint": "daily", "ts_code": code}
+        | {"called_at": datetime(2012, 3, day), "body": _body(draw, DAILY.names, 8)}
+        for number, (pull_id, day, code) in enumerate(calls)
+    ]

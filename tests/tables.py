@@ -1,12 +1,14 @@
 """Building small input tables, and looking at what jobs leave on disk."""
 
 import json
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -55,6 +57,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def nearly(rows: Iterable[tuple]) -> list:
+    """Expected rows whose numbers may be off by rounding."""
+    return [pytest.approx(row, abs=1e-9) for row in rows]
+
+
 def report(output: str, name: str) -> dict:
     return json.loads(Path(output, "reports", f"{name}.json").read_text())
 
@@ -62,3 +69,9 @@ def report(output: str, name: str) -> dict:
 def data_files(*folder: str | Path) -> set[Path]:
     """The data files below a folder. Spark names each one anew, so an equal set means nothing was rewritten."""
     return set(Path(*folder).rglob("part-*"))
+
+
+def rewritten(before: set[Path], *folder: str) -> set[tuple[int, int]]:
+    """The month and bucket of each partition of a serving table that has a file which is not among `before`."""
+    new = set(Path(*folder).glob("month=*/bucket=*/part-*")) - before
+    return {tuple(int(level.partition("=")[2]) for level in part.parts[-3:-1]) for part in new}
