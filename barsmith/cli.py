@@ -1,4 +1,4 @@
-"""The command line: `python -m barsmith JOB DATA_DIR [options]`. A job's optional arguments become its options."""
+"""The command line: `python -m barsmith JOB DATA_DIR [options]`. A job's plain arguments become its options."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from barsmith.jobs import all_jobs
 from barsmith.session import build_session
 from barsmith.sources.csv_files import LOSSLESS
+from barsmith.sources.database import PASSWORD_VARIABLE
 from barsmith.workspace import release_scratch
 
 _HELP = {
@@ -18,7 +19,11 @@ _HELP = {
     "result": "write the result to this new folder, as CSV if it ends in .csv and else as Parquet",
     "table": "the folder of a serving table to inspect (default: the bar_store input)",
     "database_url": "JDBC URL of the database to load",
+    "database_user": f"who logs in to it; the password is read from {PASSWORD_VARIABLE}",
+    "database_table": "the table to load (default: %(default)s)",
+    "watched": "the folder into which files arrive (default: the job's input in data_dir)",
 }
+_NUMBERS = {int: int, int | None: int, float: float}
 
 
 def build_parser(today: date) -> argparse.ArgumentParser:
@@ -38,7 +43,9 @@ def build_parser(today: date) -> argparse.ArgumentParser:
                 command.add_argument(flag, type=date.fromisoformat, default=default, help="default: %(default)s")
             elif isinstance(default, tuple):
                 command.add_argument(flag, type=date.fromisoformat, default=default, nargs="+")
-            else:
+            elif number := _NUMBERS.get(option.annotation):
+                command.add_argument(flag, type=number, default=default, help="default: %(default)s")
+            elif option.name in _HELP:
                 command.add_argument(flag, default=default, help=_HELP[option.name])
     return parser
 

@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class LoadMismatchError(RuntimeError):
     """The rows that reached a table do not add up to the rows that were read."""
+
+
+class DeliveryOrderError(ValueError):
+    """New deliveries bear numbers that were passed already, so a refresh would skip them."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.dates import CYCLES, each_period
+from barsmith.functions.dates import CYCLES, cycle_order, each_period
 from barsmith.functions.numbers import earliest_value, latest_value, round_half_even
 from barsmith.functions.text import any_of
 from barsmith.schemas import BARS, DAILY, DAY_KEY, PRICES
@@ -40,6 +40,11 @@ def as_daily_bars(daily: DataFrame) -> DataFrame:
     return daily.withColumn("cycle", F.lit("daily"))
 
 
+def in_file_order(bars: DataFrame) -> DataFrame:
+    """By cycle from daily to yearly, then by code and date."""
+    return bars.orderBy(cycle_order(F.col("cycle")), "cycle", *DAY_KEY)
+
+
 def fully_priced() -> Column:
     return ~any_of(F.isnull(name) for name in PRICES)
 

@@ -70,7 +70,7 @@ def violations(lines: DataFrame) -> DataFrame:
 
 
 def load_effects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per file, how many bars are inserted, updated and unchanged if the files are loaded in name order.
+    """For each incoming bar, its `superseded` lines and a 1 under its effect if the files are loaded in name order.
 
     Each bar is compared with the version before it, stored or from an earlier file, so one shuffle accounts for
     a whole backlog. `incoming` has one row per file and key, which bounds a key's versions by the files.
@@ -80,7 +80,8 @@ def load_effects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     before = F.lag(measures).over(Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("file_name")))
     effect = F.when(before.isNull(), "inserted").when(before.eqNullSafe(measures), "unchanged").otherwise("updated")
     loaded = versions.withColumn("effect", effect).where(F.isnotnull("file_name"))
-    return loaded.groupBy("file_name").agg(
-        F.sum(F.col("line_count") - 1).alias("superseded"),
-        *(F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS),
+    return loaded.select(
+        "file_name",
+        (F.col("line_count") - 1).alias("superseded"),
+        *((F.col("effect") == name).cast("int").alias(name) for name in EFFECTS),
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions.dates import PERIOD_CYCLES
-from barsmith.operators.bars import RETURN_FIGURES, as_daily_bars, days_of, multi_cycle_bars
+from barsmith.operators.bars import RETURN_FIGURES, multi_cycle_bars
 from barsmith.operators.counts import size_of
 from barsmith.operators.quotes import badly_dated
-from barsmith.schemas import BAR_KEY
+from barsmith.schemas import BAR_KEY, BARS
 from barsmith.session import run_together
 from barsmith.sources.tables import read_quotes, read_table
 from barsmith.workspace import Workspace
@@ -15,15 +15,15 @@ from barsmith.workspace import Workspace
 def bars_all_cycles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every code's daily, weekly, monthly, quarterly and yearly bars as one data set.
 
-    The daily rows are written first and the periods are built from them, so the report marks the set as complete.
+    All cycles are committed in one write, and an earlier data set stays until that has succeeded.
     """
     workspace = Workspace(spark, output, "bars_all_cycles")
-    days, _ = run_together(
+    folder, _ = run_together(
         spark,
-        lambda: workspace.save("all_cycles", as_daily_bars(read_quotes(spark, data_dir))),
+        lambda: workspace.publish("all_cycles", multi_cycle_bars(read_quotes(spark, data_dir)).write.parquet),
         lambda: workspace.quarantine("bad_dates", badly_dated(read_table(spark, data_dir, "daily_quotes"))),
     )
-    bars = workspace.append("all_cycles", multi_cycle_bars(days_of(days), PERIOD_CYCLES))
+    bars = spark.read.schema(BARS).parquet(folder.path)
     workspace.report("all_cycles", **size_of(bars))
     return bars
 

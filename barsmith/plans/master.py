@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.defaults import RUN_DATE
 from barsmith.functions.dates import stamp
@@ -16,15 +17,14 @@ from barsmith.workspace import Workspace
 def publish_master(data_dir: str, workspace: Workspace, run_date: date) -> DataFrame:
     """Write the run date's master snapshot, and list the codes that a directory feed repeats."""
     feeds = read_feeds(workspace.spark, data_dir)
-    store = SnapshotStore(workspace / "master")
+    store, written = SnapshotStore(workspace / "master"), Observation()
     repeats, _ = run_together(
         workspace.spark,
-        lambda: workspace.save(f"reports/repeated_codes_{stamp(run_date)}", repeated_codes(feeds)).count(),
-        lambda: store.publish(build_master(feeds), run_date),
+        lambda: workspace.save_and_count(f"reports/repeated_codes_{stamp(run_date)}", repeated_codes(feeds)),
+        lambda: store.publish(build_master(feeds).observe(written, F.count("*").alias("row_count")), run_date),
     )
-    master = store.read(run_date)
-    workspace.report(f"master_{stamp(run_date)}", row_count=master.count(), repeated_codes=repeats)
-    return master
+    workspace.report(f"master_{stamp(run_date)}", **written.get, repeated_codes=repeats)
+    return store.read(run_date)
 
 
 def security_master(

@@ -4,20 +4,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.functions.dates import PERIOD_CYCLES, stamp
 from barsmith.operators.bars import as_daily_bars, multi_cycle_bars
 from barsmith.operators.loads import fits_key
 from barsmith.plans.history import publish_history
-from barsmith.plans.loading import load_database
+from barsmith.plans.loading import load_database, report_database_load
 from barsmith.plans.master import publish_master
+from barsmith.plans.pull import pull_inputs
 from barsmith.session import run_together
-from barsmith.sources.database import BarDatabase
+from barsmith.sources.database import TABLE, BarDatabase, login
 from barsmith.sources.serving import ServingTable
 from barsmith.sources.snapshots import SnapshotStore
 from barsmith.sources.tables import read_inherited_bars, read_table
+from barsmith.sources.vendor import Vendor
 from barsmith.workspace import Workspace
 
 
@@ -35,7 +38,7 @@ class NightlyRun:
     """Each stage keeps its output under the run date and reads only the stored output of the stage before.
 
     A stage whose complete output exists is reused without a look at its inputs, so a stopped run resumes where it
-    was. The load always runs, but rewrites only the months in which some bar is new or different.
+    was. The load always runs, but rewrites only the partitions in which some bar is new or different.
     """
 
     data_dir: str
@@ -73,20 +76,20 @@ class NightlyRun:
     def load(self) -> DataFrame:
         spark, name = self.workspace.spark, stamp(self.run_date)
         bars = self.store("bars").read(self.run_date)
-        table = ServingTable(self.workspace / "serving")
-        fits = fits_key("ts_code")
-        _, rejected, rows_read = run_together(
+        table, inherited = ServingTable(self.workspace / "serving"), read_inherited_bars(spark, self.data_dir)
+        fits, read = fits_key("ts_code"), Observation()
+        _, rejected = run_together(
             spark,
-            lambda: table.open(read_inherited_bars(spark, self.data_dir)).upsert_changed(bars.where(fits)),
-            lambda: self.workspace.quarantine(f"bad_keys_{name}", bars.where(~fits)).count(),
-            bars.count,
+            lambda: table.open(inherited).upsert_changed(bars.where(fits), table.read()),
+            lambda: self.workspace.quarantine(f"bad_keys_{name}", bars.observe(read, F.count("*")).where(~fits)),
         )
-        table.refresh_statistics()
-        counts = {"rows_read": rows_read, "rejected": rejected, "table_rows": table.read().count()}
+        (rows_read,) = read.get.values()
+        counts = {"rows_read": rows_read, "rejected": rejected, "table_rows": table.refresh_statistics()}
         self.workspace.report(f"load_{name}", **counts, catalog_name=table.catalog_name)
         if self.database:
             self.database.create_if_absent()
-            load_database(bars, self.database, self.workspace, name)
+            fates = load_database(bars, self.database, self.workspace, name)
+            report_database_load(self.workspace, name, rows_read, **fates)
             self.database.refresh_statistics()
         return table.read()
 
@@ -98,13 +101,22 @@ def full_refresh(
     run_date: date = RUN_DATE,
     start_date: date = HISTORY_START,
     database_url: str | None = None,
+    database_user: str | None = None,
+    database_table: str = TABLE,
+    database_properties: dict[str, str] | None = None,
+    vendor: Vendor | None = None,
 ) -> DataFrame:
     """Do the whole nightly run, or what is left of it, and return the serving table.
 
-    With `database_url`, the bars are loaded into that database as well.
+    With a `vendor`, the run first pulls its inputs into `data_dir`. With `database_url`, the bars are loaded into that
+    database as well.
     """
     workspace = Workspace(spark, output, "full_refresh")
-    database = BarDatabase(spark, database_url) if database_url else None
+    if vendor:
+        pull_inputs(spark, vendor, data_dir, run_date, start_date)
+    database = None
+    if database_url:
+        database = BarDatabase(spark, database_url, database_table, login(database_user, database_properties))
     stages = list(NightlyRun(data_dir, workspace, run_date, start_date, database).stages())
     workspace.report(f"refresh_{stamp(run_date)}", **{stage.name: stage.action for stage in stages})
     return stages[-1].output

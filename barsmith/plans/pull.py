@@ -1,4 +1,4 @@
-"""Pulling the input tables from a live vendor."""
+"""Pulling feeds from a vendor, such that a restart repeats no call that has landed."""
 
 from datetime import date
 
@@ -10,61 +10,91 @@ from barsmith.errors import MissingInputError
 from barsmith.functions.dates import stamp
 from barsmith.functions.numbers import decimal_number
 from barsmith.operators.feeds import FEEDS, PAGED_FEEDS
+from barsmith.operators.joins import stack_all
 from barsmith.operators.master import screened_universe
 from barsmith.plans.vendor import account_for_pulls
 from barsmith.schemas import COUNT, NUMBER, TABLES
 from barsmith.sources import replies
+from barsmith.sources.landing import Landing
+from barsmith.sources.logged_replies import LoggedReplies, logged_requests
+from barsmith.sources.requests import FEED, history_requests, page_requests, single_request
 from barsmith.sources.tables import read_table
 from barsmith.sources.vendor import Vendor
 from barsmith.workspace import Workspace, materialize
 
 _QUOTES = "daily_quotes"
+_ENDPOINTS = {feed: replies.HISTORY_ENDPOINT if feed == _QUOTES else feed for feed in FEEDS}
+
+# Each run date has its own range of delivery numbers. The market-wide slice comes first in it, so that the histories,
+# which are fetched later, supersede it.
+_IDS_PER_DAY = 1 << 47
+_IDS_OF_MARKET_SLICE = 1 << 31
 
 
 def pull_inputs(
     spark: SparkSession, vendor: Vendor, data_dir: str, run_date: date, start_date: date = HISTORY_START
 ) -> None:
-    """Fill `data_dir` with the six tables that the nightly run reads, and keep the calls in `calls/`.
+    """Fill `data_dir` with the six tables that the nightly run reads, and keep the calls in `calls/<run date>`.
 
-    Feeds are pulled one after another to stay within the vendor's limits. A feed that fails or breaks off stops
-    the job, since a partial feed would silently shrink the universe; a code whose history fails does not.
+    A feed that fails or breaks off stops the job, since a partial feed would silently shrink the universe; a code
+    whose history fails does not. Run again for the same date, it asks only for what is missing. A quote's `row_id` is
+    greater than that of any quote pulled for an earlier run date.
     """
     workspace, pull_id = Workspace(spark, data_dir, "pull_inputs"), int(stamp(run_date))
+    feeds, histories = (Landing(workspace / "calls" / stamp(run_date) / name) for name in ("feeds", "histories"))
+    feeds.pull(vendor, stack_all([_opening_requests(spark, vendor, feed, pull_id) for feed in FEEDS]))
+    if failure := feeds.last_calls().where(F.isnull("item_count")).first():
+        raise MissingInputError(f"The vendor did not deliver all of {failure.endpoint}: {failure.error_text}")
     for feed in FEEDS:
-        if feed in PAGED_FEEDS:
-            _save_table(workspace, feed, _paged_items(vendor, workspace, feed, pull_id))
-        elif feed != _QUOTES:
-            _save_table(workspace, feed, _unpaged_items(vendor, workspace, feed, feed, pull_id))
-
-    # The market-wide slice is numbered below zero, so the histories, which are fetched later, supersede it.
-    market = _unpaged_items(vendor, workspace, replies.HISTORY_ENDPOINT, _QUOTES, pull_id)
-    market = market.withColumn("row_id", F.col("item_no").cast("long") - 2**31)
+        if feed != _QUOTES:
+            _save_table(workspace, feed, _items(feeds, feed))
+
     codes = screened_universe(read_table(spark, data_dir, "fundamentals"))
-    log = workspace.save("calls/histories", vendor.call_per_code(codes, start_date, run_date, pull_id))
-    wanted = [name for name in _fields(_QUOTES) if name != "ts_code"]
-    histories = materialize(replies.item_rows(replies.history_answers(log), ["ts_code", "called_at"], wanted))
-    quotes = market.unionByName(histories.withColumn("row_id", F.monotonically_increasing_id()))
-    _save_table(workspace, _QUOTES, quotes.withColumnRenamed("called_at", "pulled_at"))
-    if totals := account_for_pulls(log, workspace).first():
+    histories.pull(vendor, history_requests(codes, start_date, run_date, pull_id))
+    quotes = _items(feeds, _QUOTES).unionByName(_history_items(histories))
+    row_id = F.col("row_id") + (run_date - date(1970, 1, 1)).days * _IDS_PER_DAY
+    _save_table(workspace, _QUOTES, quotes.withColumn("row_id", row_id).withColumnRenamed("called_at", "pulled_at"))
+    if totals := account_for_pulls(histories.last_calls(), workspace).first():
         workspace.report("histories", **totals.asDict())
 
 
-def _unpaged_items(vendor: Vendor, workspace: Workspace, endpoint: str, table: str, pull_id: int) -> DataFrame:
-    log = workspace.save(f"calls/{table}", vendor.call_once(workspace.spark, endpoint, pull_id, fields=_fields(table)))
-    payloads = replies.with_payload(log)
-    if payloads.where(F.isnotnull("item_count")).isEmpty():
-        raise MissingInputError(f"The vendor did not deliver {table}: {log.first().error_text}")
-    return replies.item_rows(payloads, ["called_at"], _fields(table)).withColumn("row_id", F.col("item_no"))
+def vendor_pull_resume(spark: SparkSession, data_dir: str, output: str | None = None, attempts: int = 3) -> DataFrame:
+    """Pull the feeds of a call log again and again, and count what each attempt still has to ask for.
 
-
-def _paged_items(vendor: Vendor, workspace: Workspace, feed: str, pull_id: int) -> DataFrame:
-    log = workspace.save(f"calls/{feed}", vendor.call_pages(workspace.spark, feed, pull_id, fields=_fields(feed)))
-    pages = materialize(replies.usable_pages(log, feed))
-    endings = replies.pull_endings(pages, log)
-    if not (ending := endings.first()).complete:
-        raise MissingInputError(f"The vendor broke off {feed} at offset {ending.end_offset}.")
-    items = replies.page_items(pages, endings, _fields(feed))
-    return items.withColumn("row_id", F.col("page_offset") + F.col("item_no"))
+    The first attempt gets each request's first logged reply, failures included. Later ones get its last.
+    """
+    workspace, log = Workspace(spark, output, "vendor_pull_resume"), read_table(spark, data_dir, "vendor_replies")
+    landing, requests = Landing(workspace / "calls"), materialize(logged_requests(log))
+    ledgers = []
+    for number in range(attempts):
+        attempt = landing.pull(LoggedReplies(log, earliest=number == 0), requests)
+        made = landing.calls().where(F.col("attempt") == attempt).groupBy(*FEED)
+        made = made.agg(F.count("*").alias("requests"), F.count_if(F.isnull("item_count")).alias("failures"))
+        feeds = log.select(*FEED).distinct().join(made, FEED, "left").join(landing.progress(), FEED, "left")
+        ledgers.append(feeds.fillna(0).fillna(False).select(F.lit(attempt).alias("attempt"), "*"))
+    return workspace.save("reports/attempts", stack_all(ledgers))
+
+
+def _opening_requests(spark: SparkSession, vendor: Vendor, feed: str, pull_id: int) -> DataFrame:
+    if feed in PAGED_FEEDS:
+        return page_requests(spark, feed, pull_id, vendor.page_limit, vendor.concurrent, fields=_fields(feed))
+    return single_request(spark, _ENDPOINTS[feed], pull_id, fields=_fields(feed))
+
+
+def _items(landing: Landing, feed: str) -> DataFrame:
+    """The items of a finished feed, numbered in the vendor's order."""
+    calls = landing.calls().where((F.col("endpoint") == _ENDPOINTS[feed]) & (F.col("item_count") > 0))
+    items = replies.item_rows(replies.with_payload(calls), ["called_at", "page_offset"], _fields(feed))
+    return items.withColumn("row_id", F.zeroifnull("page_offset") + F.col("item_no")).drop("page_offset")
+
+
+def _history_items(landing: Landing) -> DataFrame:
+    calls = landing.calls().where("item_count > 0")
+    longest = calls.agg(F.zeroifnull(F.max("item_count"))).first()[0]
+    wanted = [name for name in _fields(_QUOTES) if name != "ts_code"]
+    items = replies.item_rows(replies.with_payload(calls), ["ts_code", "called_at", "call_id"], wanted)
+    row_id = _IDS_OF_MARKET_SLICE + F.col("call_id") * longest + F.col("item_no")
+    return items.withColumn("row_id", row_id).drop("call_id")
 
 
 def _fields(table: str) -> list[str]:

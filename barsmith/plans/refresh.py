@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.defaults import CATCH_UP_DATES, FIRST_UNLOADED_DAY, HISTORY_START
+from barsmith.errors import DeliveryOrderError
 from barsmith.functions.dates import compact_date
 from barsmith.operators.bars import first_changed_days, multi_cycle_bars, revised_bars
 from barsmith.operators.loads import fits_key, upserted
@@ -61,14 +62,18 @@ def incremental_refresh(
     """Apply new and corrected quotes to the codes in the serving table, rebuilding only the bars they affect.
 
     The last applied delivery is recorded once the table is written. The next run starts behind it, and a run that
-    stops before then is simply repeated.
+    stops before then is simply repeated. Deliveries that came later but are not numbered higher stop the job.
     """
     workspace = Workspace(spark, output, "incremental_refresh")
     table = ServingTable(workspace / "serving").open(with_finite_measures(read_inherited_bars(spark, data_dir)))
     waiting = read_table(spark, data_dir, "daily_quotes").where(F.col("pulled_at") >= _start_of(pulled_from))
-    if (applied := applied_through(table)) is not None:
-        waiting = waiting.where(F.col("row_id") > applied)
-    last = waiting.agg(F.max("row_id").alias("row_id"), F.max("pulled_at").alias("pulled_at")).first()
+    pulled_through = F.max("pulled_at")
+    if progress := _progress(table):
+        applied, applied_at = F.col("row_id") <= progress["row_id"], F.lit(progress["pulled_at"]).cast(WALL_CLOCK)
+        if misnumbered := waiting.where(applied & (F.col("pulled_at") > applied_at)).count():
+            raise DeliveryOrderError(f"{misnumbered} deliveries came after {progress} but are not numbered above it.")
+        waiting, pulled_through = waiting.where(~applied), F.greatest(pulled_through, applied_at)
+    last = waiting.agg(F.max("row_id").alias("row_id"), pulled_through.alias("pulled_at")).first()
     if last.row_id is not None:
         run_together(
             spark,
@@ -80,11 +85,16 @@ def incremental_refresh(
 
 
 def applied_through(table: ServingTable) -> int | None:
-    """The `row_id` of the last delivery applied to the table. A record that was cut off counts as none."""
+    """The `row_id` of the last delivery applied to the table."""
+    return _progress(table).get("row_id")
+
+
+def _progress(table: ServingTable) -> dict:
+    """The greatest `row_id` and `pulled_at` applied so far. A record that was cut off counts as none."""
     try:
-        return json.loads(table.root.read_text(_PROGRESS))["row_id"] if table.root.has(_PROGRESS) else None
+        return json.loads(table.root.read_text(_PROGRESS)) if table.root.has(_PROGRESS) else {}
     except json.JSONDecodeError:
-        return None
+        return {}
 
 
 def apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
@@ -93,5 +103,5 @@ def apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
     Stored period bars may be out of date, so even the previous closes are taken from the daily rows.
     """
     changes = first_changed_days(quotes)
-    with table.days_behind(changes) as known, staged(revised_bars(upserted(known, quotes, DAY_KEY), changes)) as bars:
-        table.upsert(bars)
+    with table.days_behind(changes) as known:
+        table.upsert_changed(revised_bars(upserted(known, quotes, DAY_KEY), changes), table.bars_from(changes))

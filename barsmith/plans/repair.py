@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.audits.store import restatements
 from barsmith.defaults import HISTORY_START, RUN_DATE
+from barsmith.operators.bars import first_changed_days, multi_cycle_bars, revised_bars
 from barsmith.operators.loads import fits_key
 from barsmith.operators.quotes import history_of, with_finite_measures
 from barsmith.operators.reconciliation import discrepancies
-from barsmith.plans.refresh import apply_quotes
 from barsmith.schemas import BAR_KEY, DAY_KEY
 from barsmith.sources.serving import ServingTable
 from barsmith.sources.tables import read_inherited_bars, read_table, read_universe
@@ -25,15 +26,22 @@ def store_backfill(
 ) -> DataFrame:
     """Add the universe's quoted days that the serving table lacks, and rebuild the bars that they affect.
 
-    Unlike a full refresh, this leaves every stored daily row as it is.
+    A code whose stored closes the vendor has restated is reloaded whole, as in a full refresh: new days beside days
+    on the old price basis would give false returns. Those codes are listed in `reports/reloaded_codes`. The stored
+    days of all others stay as they are.
     """
     workspace = Workspace(spark, output, "store_backfill")
     table = ServingTable(workspace / "serving").open(with_finite_measures(read_inherited_bars(spark, data_dir)))
     universe = read_universe(spark, data_dir).where(fits_key("ts_code"))
-    history = history_of(universe, read_table(spark, data_dir, "daily_quotes"), start_date, run_date)
-    missing = materialize(history.join(table.daily_rows(), list(DAY_KEY), "left_anti"))
-    apply_quotes(table, missing)
-    workspace.report("backfill", days_added=missing.count())
+    history = materialize(history_of(universe, read_table(spark, data_dir, "daily_quotes"), start_date, run_date))
+    restated = workspace.save("reports/reloaded_codes", restatements(table.read(), history)).select("ts_code")
+    steady = history.join(restated, "ts_code", "left_anti")
+    missing = materialize(steady.join(table.daily_rows(), list(DAY_KEY), "left_anti"))
+    changes = first_changed_days(missing)
+    with table.days_behind(changes) as known:
+        reloaded = multi_cycle_bars(history.join(restated, "ts_code", "left_semi"))
+        table.upsert_changed(reloaded.unionByName(revised_bars(known.unionByName(missing), changes)), table.read())
+    workspace.report("backfill", days_added=missing.count(), codes_reloaded=restated.count())
     return table.read()
 
 

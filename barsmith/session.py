@@ -21,6 +21,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 BROADCAST_BYTES_SETTING = "spark.barsmith.broadcastBytes"
+BUCKETS_SETTING = "spark.barsmith.buckets"
+FILES_PER_BATCH_SETTING = "spark.barsmith.filesPerBatch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,11 +45,22 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024 * 1024)))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def new_table_buckets(spark: SparkSession, cores_per_bucket: int) -> int:
+    """How many buckets a new keyed table gets. Unless the session says, that follows the size of the cluster."""
+    by_cores = max(spark.sparkContext.defaultParallelism // cores_per_bucket, 1)
+    return int(spark.conf.get(BUCKETS_SETTING, str(by_cores)))
+
+
+def files_per_batch(spark: SparkSession) -> int:
+    """The most files that a stream takes in one batch: 256 unless the session says."""
+    return int(spark.conf.get(FILES_PER_BATCH_SETTING, "256"))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
     """Run independent actions at once, so that one job's tail does not idle the cluster.
 
     Results come back in the order given. A failure is raised once every action has ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -39,6 +39,23 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that fit a glob pattern, relative to it."""
+        system, location = (self / pattern)._locate()
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in system.globStatus(location) or ()]
+
+    def create(self) -> None:
+        system, location = self._locate()
+        system.mkdirs(location)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a place that is still free."""
+        (system, location), (_, destination) = self._locate(), target._locate()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(location, destination):
+            raise OSError(f"Cannot move {self.path} to {target.path}.")
+
     def write_text(self, name: str, text: str = "") -> None:
         system, location = (self / name)._locate()
         stream = system.create(location, True)

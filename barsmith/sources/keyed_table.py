@@ -1,9 +1,8 @@
 """Upserts into a plain partitioned Parquet table."""
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,96 +12,136 @@ from pyspark.sql.types import IntegerType, StructType
 from barsmith.operators.latest import latest_per_key
 from barsmith.operators.loads import upserted
 from barsmith.schemas import layout
+from barsmith.session import new_table_buckets
 from barsmith.sources.folders import Folder
+from barsmith.workspace import staged
 
-_COLUMNS = "_columns.txt"
-_BACKUPS = "_backups"
-_EXISTING = "_existing_partitions.json"
-_READY = "_READY"
-_RESTORED = "_RESTORED"
+# The values of a table's partition columns: a month and a bucket, or one of the two.
+Partition = tuple[int, ...]
 
+_COLUMNS, _BUCKETS = "_columns.txt", "_buckets.txt"
+_INCOMING, _SUPERSEDED, _READY = "_incoming", "_superseded", "_READY"
+# A table that months divide as well needs fewer buckets.
+_CORES_PER_MONTHLY_BUCKET = 32
 
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer partition column computed from the key, so that a key never changes partition."""
 
-    name: str
-    value: Callable[[], Column]
-
-
-def by_month(day: str) -> Partitioning:
-    return Partitioning("month", lambda: F.year(day) * 100 + F.month(day))
-
-
-def by_hash(column: str, buckets: int = 8) -> Partitioning:
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int"))
+def observed_partitions(observation: Observation) -> set[Partition]:
+    return set(map(tuple, observation.get["partitions"]))
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    A change rewrites only the partitions that it touches, with Spark's dynamic partition overwrite. That swaps
-    partitions one by one, so they are first copied aside. If the job stops during the swap, the next `open`
-    puts the table back as it was, so a change either happens whole or not at all.
+    It is partitioned by the month of the key column `month_of`, by a hash of the key column `bucket_of`, or by both.
+    A change writes each partition that it touches once, beside the table, and then swaps it in by renaming. If the
+    job stops among the renames, the next `open` finishes them, so a change happens whole or not at all.
     """
 
-    def __init__(self, root: Folder, schema: StructType, key: Sequence[str], partitioning: Partitioning):
+    def __init__(
+        self,
+        root: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        month_of: str | None = None,
+        bucket_of: str | None = None,
+    ):
         self.root = root
         self.spark = root.spark
         self.schema = layout(**{field.name: field.dataType for field in schema})
         self.key = list(key)
-        self.partitioning = partitioning
+        self.month_of, self.bucket_of = month_of, bucket_of
+        # The files that this object has put in each partition. It removes no others.
+        self._own_files: dict[str, list[str]] = {}
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets, which is recorded with the table since a key must never change its partition."""
+        cores = _CORES_PER_MONTHLY_BUCKET if self.month_of else 1
+        return int(self._recorded(_BUCKETS) or new_table_buckets(self.spark, cores))
+
+    @cached_property
+    def partition_columns(self) -> dict[str, Column]:
+        columns = {}
+        if self.month_of:
+            columns["month"] = F.year(self.month_of) * 100 + F.month(self.month_of)
+        if self.bucket_of:
+            columns["bucket"] = F.pmod(F.xxhash64(self.bucket_of), F.lit(self.buckets)).cast("int")
+        return columns
 
     def open(self, seed: DataFrame | None = None) -> Self:
-        """Create the table if it is absent, undo an interrupted change, and fill an empty table with `seed`.
+        """Create the table if it is absent, finish an interrupted change, and fill an empty table with `seed`.
 
-        A table with other columns is refused, since rewriting it would drop them.
+        A table with other columns is refused, since rewriting it would drop them. So is one partitioned otherwise.
         """
-        columns = ", ".join(self.schema.names)
-        recorded = self.root.read_text(_COLUMNS) if self.root.has(_COLUMNS) else ""
-        if not recorded:
+        columns = ", ".join([*self.schema.names, *self.partition_columns])
+        if not (recorded := self._recorded(_COLUMNS)):
+            self.root.write_text(_BUCKETS, str(self.buckets))
             self.root.write_text(_COLUMNS, columns)
         elif recorded != columns:
             raise ValueError(f"The table in {self.root.path} has the columns {recorded}, not {columns}.")
-        self._restore()
+        self._finish_interrupted_changes()
         if seed is not None and (not self.partitions() or self.read().isEmpty()):
             self.rewrite([], lambda _: seed)
         return self
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table as it stands, or just some partitions of it. Read again after a change."""
-        column = self.partitioning.name
-        rows = self.spark.read.schema(layout(self.schema, **{column: IntegerType()})).parquet(self.root.path)
-        return (rows if partitions is None else rows.where(F.col(column).isin(sorted(partitions)))).drop(column)
-
-    def partitions(self) -> set[int]:
-        prefix = f"{self.partitioning.name}="
-        return {int(name.removeprefix(prefix)) for name in self.root.names() if name.startswith(prefix)}
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that `rows` fall into: a set of months or buckets, however many rows there are."""
-        return {row[0] for row in rows.select(self.partitioning.value()).distinct().collect()}
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace existing ones whole. `rows` has one row per key and is read repeatedly."""
+        names = list(self.partition_columns)
+        schema = layout(self.schema, **dict.fromkeys(names, IntegerType()))
+        if partitions is not None and not partitions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(self.root.path)
+        if partitions is not None:
+            wanted = ", ".join(repr("/".join(map(str, partition))) for partition in sorted(partitions))
+            rows = rows.where(f"concat_ws('/', {', '.join(names)}) IN ({wanted})")
+        return rows.drop(*names)
+
+    def partitions(self) -> set[Partition]:
+        paths = self._partition_paths(self.root)
+        return {tuple(int(level.partition("=")[2]) for level in path.split("/")) for path in paths}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` fall into. Months and buckets bound their number, however many rows there are."""
+        return set(map(tuple, rows.select(*self.partition_columns.values()).distinct().collect()))
+
+    def observe_partitions(self, rows: DataFrame, observation: Observation) -> DataFrame:
+        """`rows`, whose `observed_partitions` are known once they are written, without a pass of their own."""
+        return rows.observe(observation, F.collect_set(F.array(*self.partition_columns.values())).alias("partitions"))
+
+    def upsert(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Insert new keys and replace existing ones whole. `rows` has one row per key and is read repeatedly.
+
+        A caller that knows the `partitions` of the rows saves a pass over them.
+        """
         rows = rows.select(*self.schema.names)
-        self.rewrite(self.partitions_of(rows), lambda stored: upserted(stored, rows, self.key))
+        partitions = self.partitions_of(rows) if partitions is None else partitions
+        self.rewrite(partitions, lambda stored: upserted(stored, rows, self.key))
 
-    def upsert_changed(self, rows: DataFrame) -> None:
-        """Like `upsert`, for rows that are mostly stored already: a partition in which none differs is left alone."""
-        rows = rows.select(*self.schema.names)
-        # Inside a struct, two nulls compare as equal. Both sides are whole tables, so neither may be broadcast.
-        packed = [*self.key, F.struct(*rows.drop(*self.key).columns).alias("_values")]
-        differing = rows.select(*packed).join(self.read().select(*packed).hint("merge"), [*self.key, "_values"], "anti")
-        partitions = self.partitions_of(differing)
-        affected = rows.where(self.partitioning.value().isin(sorted(partitions)))
-        self.rewrite(partitions, lambda kept: upserted(kept, affected, self.key))
+    def upsert_changed(self, rows: DataFrame, stored: DataFrame, withdraw: bool = False) -> None:
+        """Like `upsert`, for rows that are mostly stored already: a partition in which none differs is left alone.
+
+        `stored` is a part of the table that holds whichever of their keys exist. With `withdraw`, its other rows go.
+        """
+        # Inside a struct, two nulls compare as equal. Both sides may be whole tables, so neither is broadcast.
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        new, old = rows.select(*self.key, values.alias("new")), stored.select(*self.key, values.alias("old"))
+        differing = new.join(old.hint("merge"), self.key, "full" if withdraw else "left").where("NOT new <=> old")
+        touched = Observation()
+        with staged(self.observe_partitions(differing.drop("old"), touched)) as changes:
+            fresh = changes.where(F.isnotnull("new")).select(*self.key, "new.*")
+            if partitions := observed_partitions(touched):
+                self.rewrite(partitions, lambda kept: kept.join(changes, self.key, "left_anti").unionByName(fresh))
 
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Keep the greatest `version` of each key, stored or incoming, so the order of changes does not matter."""
         rows = rows.select(*self.schema.names)
         self.rewrite(self.partitions_of(rows), lambda stored: latest_per_key(stored.union(rows), self.key, version))
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the rows whose keys are not stored yet, as further files. For rows that never change."""
+        new = rows.select(*self.schema.names).join(self.read(self.partitions_of(rows)), self.key, "left_anti")
+        self._write(new, self.root, mode="append")
+
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match a row of `scope` on its columns."""
         rows = rows.select(*self.schema.names)
@@ -110,45 +149,50 @@ class KeyedTable:
             self.partitions_of(scope), lambda stored: stored.join(scope, scope.columns, "left_anti").unionByName(rows)
         )
 
-    def rewrite(self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions with `change(rows)`, which may also start new partitions."""
-        self._restore()
-        existing = self.partitions()
-        occupied = existing & set(partitions)
-        backup = self.root / _BACKUPS / uuid.uuid4().hex
-        if occupied:
-            self.read(occupied).write.parquet(backup.path)
-        backup.write_text(_EXISTING, json.dumps(sorted(existing)))
-        backup.write_text(_READY)
-        written = self._overwrite(change(self._read_backup(backup)))
-        self._empty(occupied - written)
-        # The marker goes first, so that a half-removed copy is never restored.
-        (backup / _READY).remove()
-        backup.remove()
-
-    def _overwrite(self, rows: DataFrame) -> set[int]:
-        """Replace the partitions that `rows` fall into. Rebalancing splits large ones over many tasks."""
-        column = self.partitioning.name
-        written = Observation()
-        placed = rows.select(*self.schema.names, self.partitioning.value().alias(column))
-        arranged = placed.hint("rebalance", column).sortWithinPartitions(column, *self.key)
-        writer = arranged.observe(written, F.collect_set(column).alias("partitions")).write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root.path, mode="overwrite")
-        return set(written.get["partitions"])
-
-    def _empty(self, partitions: Collection[int]) -> None:
-        """A dynamic overwrite passes over the partitions that get no rows, so these are written one by one."""
-        for partition in partitions:
-            target = self.root / f"{self.partitioning.name}={partition}"
-            self.spark.createDataFrame([], self.schema).write.parquet(target.path, mode="overwrite")
-
-    def _read_backup(self, backup: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(backup.path)
-
-    def _restore(self) -> None:
-        for name in (self.root / _BACKUPS).names():
-            backup = self.root / _BACKUPS / name
-            if backup.has(_READY) and not backup.has(_RESTORED):
-                self._overwrite(self._read_backup(backup))
-                self._empty(self.partitions() - set(json.loads(backup.read_text(_EXISTING))))
-                backup.write_text(_RESTORED)
+        self._finish_interrupted_changes()
+        name = uuid.uuid4().hex
+        incoming = self.root / _INCOMING / name
+        self._write(change(self.read(partitions)), incoming)
+        written = set(self._partition_paths(incoming))
+        emptied = {self._path(partition) for partition in partitions} - written
+        for path in filter(self.root.has, emptied):
+            (incoming / path).create()
+        incoming.write_text(_READY)
+        self._own_files |= {path: (self.root / path).names() for path in self._swap_in(name)}
+        incoming.remove()
+
+    def _write(self, rows: DataFrame, target: Folder, mode: str = "errorifexists") -> None:
+        """Rebalancing splits large partitions over many tasks."""
+        names = list(self.partition_columns)
+        placed = rows.select(*self.schema.names).withColumns(self.partition_columns)
+        arranged = placed.hint("rebalance", *names).sortWithinPartitions(*names, *self.key)
+        arranged.write.partitionBy(*names).parquet(target.path, mode=mode)
+
+    def _swap_in(self, name: str) -> list[str]:
+        """Returns the swapped partitions. Files of earlier runs stay in `_superseded` for an operator to remove."""
+        incoming = self.root / _INCOMING / name
+        paths = self._partition_paths(incoming)
+        for path in paths:
+            live = self.root / path
+            if path in self._own_files and live.names() == self._own_files[path]:
+                live.remove()
+            elif live.exists():
+                live.move_to(self.root / _SUPERSEDED / name / path)
+            (incoming / path).move_to(live)
+        return paths
+
+    def _finish_interrupted_changes(self) -> None:
+        for name in (self.root / _INCOMING).names():
+            if (self.root / _INCOMING / name).has(_READY):
+                self._swap_in(name)
+
+    def _path(self, partition: Sequence[int | str]) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_columns, partition))
+
+    def _partition_paths(self, folder: Folder) -> list[str]:
+        return folder.matching(self._path(["*"] * len(self.partition_columns)))
+
+    def _recorded(self, name: str) -> str:
+        return self.root.read_text(name) if self.root.has(name) else ""

@@ -18,19 +18,23 @@ from barsmith.schemas import MEASURES
 HISTORY_ENDPOINT = "daily"
 
 _PAGE = ("pull_id", "page_offset")
-_ENVELOPE = "reply STRUCT<fields: ARRAY<STRING>, items: ARRAY<STRING>>, intact BOOLEAN"
+_ENVELOPE = "ARRAY<STRUCT<fields: ARRAY<STRING>, items: ARRAY<STRING>, seal: STRING>>"
 
 
-def with_payload(replies: DataFrame) -> DataFrame:
+def with_payload(replies: DataFrame, keep_body: bool = False) -> DataFrame:
     """Replace `body` with `fields`, `items` and `item_count`, which are null unless the call gave a sound body."""
-    # Spark's parser stops at the end of the first value. A mark behind the body is only reached if all of it is JSON.
-    enveloped = F.concat(F.lit('{"reply":'), F.when(F.isnull("error_text"), F.col("body")), F.lit(',"intact":true}'))
+    # Spark's parser stops at the end of the first value. So the body becomes the first of two array elements, and the
+    # second, which holds the body's hash and so cannot be part of it, is reached only if the body is one JSON value.
+    body = F.when(F.isnull("error_text"), F.col("body"))
+    seal = F.hex(F.xxhash64("body"))
+    enveloped = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(enveloped, _ENVELOPE, {"allowSingleQuotes": "false"})
-    fields, items = F.col("parsed.reply.fields"), F.col("parsed.reply.items")
-    sound = F.col("parsed.intact") & fields.isNotNull() & items.isNotNull()
+    fields, items = F.get("parsed", 0)["fields"], F.get("parsed", 0)["items"]
+    sound = (F.get("parsed", 1)["seal"] == seal) & fields.isNotNull() & items.isNotNull()
     payload = {"fields": fields, "items": items, "item_count": F.size(items)}
     rows = with_computed(replies, {"parsed": parsed})
-    return rows.withColumns({name: F.when(sound, value) for name, value in payload.items()}).drop("body", "parsed")
+    rows = rows.withColumns({name: F.when(sound, value) for name, value in payload.items()}).drop("parsed")
+    return rows if keep_body else rows.drop("body")
 
 
 def item_rows(payloads: DataFrame, kept: Sequence[str], wanted: Sequence[str]) -> DataFrame:

@@ -1,18 +1,19 @@
 """The serving table: bars keyed by code, date and cycle."""
 
 import hashlib
+import json
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from barsmith.operators.bars import days_of, fully_priced
 from barsmith.schemas import BAR_KEY, SERVED_BARS, layout
 from barsmith.sources.folders import Folder
-from barsmith.sources.keyed_table import KeyedTable, by_month
+from barsmith.sources.keyed_table import KeyedTable, Partition
 from barsmith.workspace import staged
 
 # How far before its changed periods a code's last priced day is first looked for. It spans the longest holidays.
@@ -20,40 +21,50 @@ _LOOKBACK_DAYS = 21
 
 
 class ServingTable(KeyedTable):
-    """Partitioned by the month of the bar's date, so a day's news rewrites a few months of a long history.
+    """Partitioned by the month of the bar's date and a bucket of its code, so a change rewrites little of it.
 
     `further` declares columns that a job keeps beside the twelve standard ones.
     """
 
     def __init__(self, root: Folder, **further: DataType):
-        super().__init__(root, layout(SERVED_BARS, **further), BAR_KEY, by_month("trade_date"))
+        super().__init__(root, layout(SERVED_BARS, **further), BAR_KEY, month_of="trade_date", bucket_of="ts_code")
 
     def codes(self) -> DataFrame:
         return self.read().select("ts_code").distinct()
 
-    def daily_rows(self, months: Collection[int] | None = None) -> DataFrame:
-        return days_of(self.read(months))
+    def daily_rows(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        return days_of(self.read(partitions))
 
-    def months_from(self, rows: DataFrame, day: str) -> set[int]:
-        """The stored months from that of the earliest `day` in `rows` on."""
-        first = min(self.partitions_of(rows.select(F.col(day).alias("trade_date"))), default=math.inf)
-        return {month for month in self.partitions() if month >= first}
+    def partitions_from(self, codes: DataFrame, day: str) -> set[Partition]:
+        """The stored partitions of the codes' buckets, in each from the month of its earliest `day` on."""
+        starts = self.partitions_of(codes.select("ts_code", F.col(day).alias("trade_date")))
+        first = {bucket: month for month, bucket in sorted(starts, reverse=True)}
+        return {(month, bucket) for month, bucket in self.partitions() if month >= first.get(bucket, math.inf)}
+
+    def bars_from(self, changes: DataFrame) -> DataFrame:
+        """The stored bars that `changes` can affect: those from each code's first changed day on."""
+        bars = self.read(self.partitions_from(changes, "changed_from")).join(changes, "ts_code")
+        return bars.where("trade_date >= changed_from").select(*self.schema.names)
 
     @contextmanager
     def days_behind(self, changes: DataFrame) -> Iterator[DataFrame]:
         """The stored daily rows that `revised_bars` needs for `changes`: about a year of them, not the whole history.
 
         Nearly every code has a fully priced day just before its changed periods. The others, new or long halted, are
-        read in full. Older months are searched for them by key alone.
+        read in full. The older months of their buckets are searched for them by key alone.
         """
         spans = changes.withColumn("read_from", F.date_sub("periods_from", _LOOKBACK_DAYS))
-        recent = self.months_from(spans, "read_from")
+        recent = self.partitions_from(spans, "read_from")
         priced = self.daily_rows(recent).where(fully_priced()).join(spans, "ts_code")
         lead_in = priced.where("read_from <= trade_date AND trade_date < periods_from")
         anchors = lead_in.groupBy("ts_code").agg(F.max("trade_date").alias("anchor"))
-        with staged(changes.select("ts_code").join(anchors, "ts_code", "left")) as starts:
-            older = self.read(self.partitions() - recent).join(starts.where("anchor IS NULL"), "ts_code", "left_semi")
-            days = self.daily_rows(recent | self.partitions_of(older)).join(starts, "ts_code")
+        starts, unanchored = changes.select("ts_code").join(anchors, "ts_code", "left"), Observation()
+        buckets = F.collect_set(F.when(F.isnull("anchor"), self.partition_columns["bucket"])).alias("buckets")
+        with staged(starts.observe(unanchored, buckets)) as starts:
+            buckets = set(unanchored.get["buckets"])
+            if older := {(month, bucket) for month, bucket in self.partitions() - recent if bucket in buckets}:
+                recent |= self.partitions_of(self.read(older).join(starts.where("anchor IS NULL"), "ts_code", "semi"))
+            days = self.daily_rows(recent).join(starts, "ts_code")
             yield days.where("anchor IS NULL OR trade_date >= anchor").drop("anchor")
 
     @property
@@ -61,22 +72,25 @@ class ServingTable(KeyedTable):
         """The table's name in Spark's catalog. It follows from the location, so two tables never collide."""
         return f"bars_{hashlib.sha256(self.root.uri().encode()).hexdigest()[:12]}"
 
-    def rewrite(self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """If the catalog knows the table, it is told of the new files and months."""
+    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
+        """If the catalog knows the table, it is told of the new files and partitions."""
         super().rewrite(partitions, change)
         if self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
-    def refresh_statistics(self, columns: Sequence[str] = BAR_KEY) -> None:
+    def refresh_statistics(self, columns: Sequence[str] = BAR_KEY) -> int:
         """Register the table if the catalog lacks it, and renew the statistics that queries are planned with.
 
-        Joins and filters use the key, so by default the measures, which are most of the bytes, are not read.
+        Joins and filters use the key, so by default the measures, which are most of the bytes, are not read. Returns
+        the number of rows found.
         """
-        name, month = self.catalog_name, self.partitioning.name
+        name = self.catalog_name
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {month} INT) "
-            f"USING parquet PARTITIONED BY ({month}) LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, month INT, bucket INT) "
+            "USING parquet PARTITIONED BY (month, bucket) LOCATION :location",
             args={"location": self.root.uri()},
         )
         self.spark.catalog.recoverPartitions(name)
         self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}")
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()
+        return json.loads(described)["statistics"]["num_rows"]

@@ -28,6 +28,11 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: read_table(spark, data_dir, feed) for feed in FEEDS}
 
 
+def without_rows(spark: SparkSession) -> dict[str, DataFrame]:
+    """Empty feeds, from which the layout of a result can be had without reading anything."""
+    return {feed: spark.createDataFrame([], TABLES[feed]) for feed in FEEDS}
+
+
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current quote of every code and trading day."""
     return current_quotes(read_table(spark, data_dir, "daily_quotes"))

@@ -1,6 +1,6 @@
 """Calling a live data vendor from the executors.
 
-Each function gives a call log in the layout of `vendor_replies`, which `barsmith.sources.replies` turns into rows.
+Each method gives a call log with the columns of `vendor_replies`, which `barsmith.sources.replies` turns into rows.
 Every action on a log makes the calls again, so write it once and work from the stored copy.
 """
 
@@ -12,14 +12,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from barsmith.functions.dates import stamp
-from barsmith.schemas import COUNT, TABLES, TEXT, WALL_CLOCK, layout
-from barsmith.sources.replies import HISTORY_ENDPOINT
-
-_CALL = layout(ts_code=TEXT, page_offset=COUNT, called_at=WALL_CLOCK, elapsed_ms=COUNT, error_text=TEXT, body=TEXT)
+from barsmith.sources.requests import CALLS, PAGE_LIMIT, history_requests, page_requests
 
 
 @dataclass(frozen=True)
@@ -32,41 +30,39 @@ class Vendor:
     request: Callable[..., pd.DataFrame | None]
     concurrent: int = 5
     pause_seconds: float = 0.4
-    page_limit: int = 5000
-
-    def call_per_code(self, codes: DataFrame, first: date, last: date, pull_id: int) -> DataFrame:
-        """Ask for each code's daily history. A failing code is logged and skipped, not tried again."""
-        span = {"start_date": stamp(first), "end_date": stamp(last)}
+    page_limit: int = PAGE_LIMIT
 
-        def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for code in itertools.chain.from_iterable(batch["ts_code"] for batch in batches):
-                yield _attempt(self._ask, HISTORY_ENDPOINT, ts_code=code, **span).logged(ts_code=code)
-
-        lanes = codes.select("ts_code").distinct().repartition(self.concurrent, "ts_code")
-        return _as_log(lanes.mapInPandas(calls, _CALL), HISTORY_ENDPOINT, pull_id)
-
-    def call_pages(self, spark: SparkSession, endpoint: str, pull_id: int, **parameters) -> DataFrame:
-        """Page through an endpoint. Of n tasks, task i asks for pages i, i + n, ... until one is empty or fails."""
+    def call(self, requests: DataFrame) -> DataFrame:
+        """Make the calls that `requests` lead to. A call that fails is logged, and not tried again."""
 
-        def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for lane in itertools.chain.from_iterable(batch["id"] for batch in batches):
-                for offset in itertools.count(lane * self.page_limit, self.concurrent * self.page_limit):
-                    call = _attempt(self._ask_for_page, endpoint, offset, **parameters)
-                    yield call.logged(page_offset=offset)
-                    if call.rows is None or call.rows.empty:
-                        break
+        def calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for request in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+                yield from (pa.RecordBatch.from_pylist([call], to_arrow_schema(CALLS)) for call in self._calls(request))
 
-        lanes = spark.range(self.concurrent, numPartitions=self.concurrent)
-        return _as_log(lanes.mapInPandas(calls, _CALL), endpoint, pull_id, self.page_limit)
+        log = requests.repartition(self.concurrent, "endpoint", "ts_code", "page_offset").mapInArrow(calls, CALLS)
+        number_in_task = F.monotonically_increasing_id() % (1 << 33)
+        return log.withColumn("call_id", number_in_task * self.concurrent + F.spark_partition_id())
 
-    def call_once(self, spark: SparkSession, endpoint: str, pull_id: int, **parameters) -> DataFrame:
-        """Make the single call of an unpaged endpoint."""
-
-        def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for _ in batches:
-                yield _attempt(self._ask, endpoint, **parameters).logged()
+    def call_per_code(self, codes: DataFrame, first: date, last: date, pull_id: int) -> DataFrame:
+        """Ask for each code's daily history."""
+        return self.call(history_requests(codes, first, last, pull_id))
 
-        return _as_log(spark.range(1, numPartitions=1).mapInPandas(calls, _CALL), endpoint, pull_id)
+    def call_pages(self, spark: SparkSession, endpoint: str, pull_id: int, **parameters) -> DataFrame:
+        """Page through an endpoint, in as many walks as may call at once."""
+        return self.call(page_requests(spark, endpoint, pull_id, self.page_limit, self.concurrent, **parameters))
+
+    def _calls(self, request: dict) -> Iterator[dict]:
+        endpoint, parameters = request["endpoint"], json.loads(request["parameters"] or "{}")
+        if request["ts_code"] is not None:
+            parameters["ts_code"] = request["ts_code"]
+        if request["page_offset"] is None:
+            yield request | _attempt(self._ask, endpoint, **parameters).logged()
+            return
+        for offset in itertools.count(request["page_offset"], request["page_step"]):
+            call = _attempt(self._ask_for_page, endpoint, offset, **parameters)
+            yield request | call.logged() | {"page_offset": offset}
+            if call.rows is None or call.rows.empty:
+                return
 
     def _ask(self, endpoint: str, **parameters) -> pd.DataFrame:
         try:
@@ -91,13 +87,12 @@ class _Call:
     rows: pd.DataFrame | None
     error_text: str | None
 
-    def logged(self, ts_code: str | None = None, page_offset: int | None = None) -> pd.DataFrame:
+    def logged(self) -> dict:
         body = None
         if self.rows is not None:
             items = self.rows.astype(object).where(self.rows.notna(), None).to_numpy().tolist()
             body = json.dumps({"fields": list(self.rows.columns), "items": items}, ensure_ascii=False, default=str)
-        entry = (ts_code, page_offset, self.called_at, self.elapsed_ms, self.error_text, body)
-        return pd.DataFrame([entry], columns=_CALL.names)
+        return {"called_at": self.called_at, "elapsed_ms": self.elapsed_ms, "error_text": self.error_text, "body": body}
 
 
 def _attempt(ask: Callable[..., pd.DataFrame], *arguments, **parameters) -> _Call:
@@ -107,8 +102,3 @@ def _attempt(ask: Callable[..., pd.DataFrame], *arguments, **parameters) -> _Cal
     except Exception as error:
         rows, error_text = None, f"{type(error).__name__}: {error}"
     return _Call(called_at, int(1000 * (time.monotonic() - started)), rows, error_text)
-
-
-def _as_log(calls: DataFrame, endpoint: str, pull_id: int, page_limit: int | None = None) -> DataFrame:
-    constants = {"endpoint": F.lit(endpoint), "pull_id": F.lit(pull_id), "page_limit": F.lit(page_limit).cast("long")}
-    return calls.withColumns({"call_id": F.monotonically_increasing_id(), **constants}).to(TABLES["vendor_replies"])

@@ -1,40 +1,37 @@
-"""Reading an input table as a stream of arriving files."""
-
-import math
+"""Reading inputs as streams of arriving files, in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from barsmith.operators.skew import with_stretch
+from barsmith import session
 from barsmith.schemas import TABLES
+from barsmith.sources.dated_files import NAME_GLOB, name_in_path
 from barsmith.sources.folders import Folder
-from barsmith.sources.tables import read_table, table_path
-from barsmith.workspace import Workspace
-
-# A backlog is worked off in this many batches, so that a stop loses only part of the progress.
-BACKLOG_BATCHES = 3
+from barsmith.sources.tables import table_path
 
-_SPLIT = "_SPLIT"
+_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, in the declared layout of `table`."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-
-
-def stream_table(data_dir: str, table: str, workspace: Workspace) -> DataFrame:
-    """An input table as a stream. A table that is a folder is watched, so later runs pick up its new files.
-
-    Spark cannot watch a single file. Such a table is split once, rows unchanged, into a folder in the workspace.
-    """
-    spark = workspace.spark
-    folder = Folder(spark, table_path(data_dir, table))
-    if folder.is_file():
-        folder = workspace / "arrivals" / table
-        if not folder.has(_SPLIT):
-            rows = read_table(spark, data_dir, table)
-            in_delivery_order = with_stretch(rows, rows.columns[0], BACKLOG_BATCHES)
-            in_delivery_order.write.partitionBy("stretch").parquet(folder.path, mode="overwrite")
-            folder.write_text(_SPLIT)
-    waiting = len(spark.read.schema(TABLES[table]).parquet(folder.path).inputFiles())
-    return watch(spark, folder.path, table, math.ceil(waiting / BACKLOG_BATCHES))
+    return _reader(spark, files_per_batch).schema(TABLES[table]).parquet(folder)
+
+
+def watch_dated_files(folder: Folder, files_per_batch: int | None = None) -> DataFrame:
+    """The `file_name` of each dated CSV file that arrives in a folder, once for each of its parts. Nothing is read."""
+    listing = _reader(folder.spark, files_per_batch).load((folder / NAME_GLOB).path, "binaryFile", _LISTING)
+    return listing.select(name_in_path(F.col("path")).alias("file_name"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, watched: str | None = None) -> DataFrame:
+    """The files that arrive in `watched`, or else the input table, as a stream. A single file is one batch."""
+    path = watched or table_path(data_dir, table)
+    # Spark watches folders and patterns. A pattern with one alternative names a single file.
+    is_file = not watched and Folder(spark, path).is_file()
+    return watch(spark, table_path(data_dir, f"{{{table}}}") if is_file else path, table)
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    most = files_per_batch or session.files_per_batch(spark)
+    return spark.readStream.option("recursiveFileLookup", True).option("maxFilesPerTrigger", most)

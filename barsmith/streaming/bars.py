@@ -11,9 +11,11 @@ from barsmith.operators.loads import accepted_lines, as_bars, rejected_lines
 from barsmith.operators.quotes import badly_dated, typed_deliveries
 from barsmith.schemas import COUNT, DAY_KEY, TEXT
 from barsmith.sources.dated_files import dated_files
+from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
-from barsmith.sources.tables import read_inherited_bars
+from barsmith.sources.tables import has_table, read_inherited_bars
 from barsmith.streaming.arrivals import stream_table
+from barsmith.streaming.files import csv_load_job
 from barsmith.streaming.jobs import StreamJob, merge_with, quarantine
 from barsmith.workspace import Workspace, staged
 
@@ -21,17 +23,12 @@ from barsmith.workspace import Workspace, staged
 def absorb_deliveries(table: ServingTable, deliveries: DataFrame) -> None:
     """Merge typed deliveries into a bar table whose daily rows keep their `row_id`.
 
-    The table is the stream's only state. Each touched code's bars are replaced from its first touched day on, which
-    also withdraws a bar that a correction leaves without a price. Earlier months are not rewritten.
+    The table is the stream's only state. Each touched code's bars are rebuilt from its first touched day on, and only
+    those that differ are written. A bar that a correction leaves without a price is withdrawn.
     """
     with staged(first_changed_days(deliveries)) as changes, table.days_behind(changes) as known:
         revised = revised_bars(latest_per_key(known.unionByName(deliveries), DAY_KEY, ["row_id"]), changes)
-
-        def replace_revised(stored: DataFrame) -> DataFrame:
-            kept = stored.join(changes, "ts_code", "left").where("changed_from IS NULL OR trade_date < changed_from")
-            return kept.select(*stored.columns).unionByName(revised)
-
-        table.rewrite(table.months_from(changes, "changed_from"), replace_revised)
+        table.upsert_changed(revised, table.bars_from(changes), withdraw=True)
 
 
 def bar_refresh_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
@@ -44,10 +41,12 @@ def bar_refresh_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(workspace, sinks, lambda: table.read().drop("row_id"))
 
 
-def streaming_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Keep all five cycles of bars current as quotes stream in, absorbing late days and corrections."""
     workspace = Workspace(spark, output, "streaming_refresh")
-    return bar_refresh_job(stream_table(data_dir, "daily_quotes", workspace), workspace).drain()
+    return bar_refresh_job(stream_table(spark, data_dir, "daily_quotes", watched), workspace).drain()
 
 
 def bar_load_job(lines: DataFrame, inherited: DataFrame, workspace: Workspace) -> StreamJob:
@@ -64,8 +63,14 @@ def bar_load_job(lines: DataFrame, inherited: DataFrame, workspace: Workspace) -
     return StreamJob(workspace, sinks, lambda: table.read().drop("line_id"))
 
 
-def streaming_bar_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert arriving bar files into the serving table, never letting an older file undo a newer one."""
-    workspace = Workspace(spark, output, "streaming_bar_load")
-    lines = stream_table(data_dir, "bar_files", workspace)
-    return bar_load_job(lines, read_inherited_bars(spark, data_dir), workspace).drain()
+def streaming_bar_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
+    """Upsert arriving bar files into the serving table, never letting an older file undo a newer one.
+
+    Without a `bar_files` table, the dated CSV files in `data_dir` are watched, as the batch loads would read them.
+    """
+    workspace, inherited = Workspace(spark, output, "streaming_bar_load"), read_inherited_bars(spark, data_dir)
+    if not watched and not has_table(spark, data_dir, "bar_files"):
+        return csv_load_job(Folder(spark, data_dir), inherited, workspace).drain()
+    return bar_load_job(stream_table(spark, data_dir, "bar_files", watched), inherited, workspace).drain()

@@ -9,7 +9,7 @@ from barsmith.functions.dates import minute_number
 from barsmith.operators.skew import salt
 from barsmith.operators.windows import so_far
 from barsmith.schemas import COUNT, TEXT, WALL_CLOCK, layout
-from barsmith.sources.keyed_table import KeyedTable, by_hash
+from barsmith.sources.keyed_table import KeyedTable
 from barsmith.streaming.arrivals import stream_table
 from barsmith.streaming.jobs import StreamJob, merge_with
 from barsmith.workspace import Workspace, cached
@@ -52,19 +52,21 @@ def vendor_outage_job(replies: DataFrame, workspace: Workspace) -> StreamJob:
     Spark's session windows would need a watermark for that, or else publish every outage after every batch.
     """
     failed = replies.where(F.isnotnull("error_text")).select(*PULL, "call_id", "ts_code", "called_at")
-    failures = KeyedTable(workspace / "failed_calls", failed.schema, [*PULL, "call_id"], by_hash("pull_id")).open()
-    outages = KeyedTable(workspace / "outages", OUTAGES, [*PULL, "started_at"], by_hash("pull_id")).open()
+    failures = KeyedTable(workspace / "failed_calls", failed.schema, [*PULL, "call_id"], bucket_of="pull_id").open()
+    outages = KeyedTable(workspace / "outages", OUTAGES, [*PULL, "started_at"], bucket_of="pull_id").open()
 
     def publish(arrived: DataFrame) -> None:
-        failures.upsert(arrived)
+        failures.append_new(arrived)
         with cached(arrived.select(*PULL).distinct()) as pulls:
-            rebuilt = group_into_outages(failures.read(failures.partitions_of(pulls)))
-            outages.replace(pulls, rebuilt.join(pulls, PULL, "left_semi"))
+            touched = failures.read(failures.partitions_of(pulls)).join(pulls, PULL, "left_semi")
+            outages.replace(pulls, group_into_outages(touched))
 
     return StreamJob(workspace, {"outages": merge_with(failed, publish)}, outages.read)
 
 
-def streaming_vendor_outages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_vendor_outages(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Group failing vendor calls into outages as the log streams in, to show which stretches need refetching."""
     workspace = Workspace(spark, output, "streaming_vendor_outages")
-    return vendor_outage_job(stream_table(data_dir, "vendor_replies", workspace), workspace).drain()
+    return vendor_outage_job(stream_table(spark, data_dir, "vendor_replies", watched), workspace).drain()

@@ -10,7 +10,7 @@ from barsmith.operators.master import on_screened_board
 from barsmith.operators.quotes import badly_dated, limit_direction, typed_deliveries
 from barsmith.operators.skew import thinned
 from barsmith.schemas import DAY_KEY, MEASURES
-from barsmith.sources.keyed_table import KeyedTable, by_hash, by_month
+from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.tables import read_universe
 from barsmith.streaming.arrivals import stream_table
 from barsmith.streaming.jobs import StreamJob, append_to, appended, merge_with, quarantine
@@ -28,10 +28,12 @@ def quote_landing_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(workspace, sinks, appended(versions, workspace / "landed_quotes"))
 
 
-def streaming_quote_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_quote_landing(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Append each version of a quote once, so that refetched history is not stored again and corrections are."""
     workspace = Workspace(spark, output, "streaming_quote_landing")
-    return quote_landing_job(stream_table(data_dir, "daily_quotes", workspace), workspace).drain()
+    return quote_landing_job(stream_table(spark, data_dir, "daily_quotes", watched), workspace).drain()
 
 
 def quote_board_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
@@ -39,14 +41,16 @@ def quote_board_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
     quotes = typed_deliveries(deliveries).select(*DAY_KEY, "row_id", F.struct(*MEASURES).alias("measures"))
     latest = latest_per_key(quotes, ["ts_code"], ["trade_date", "row_id"], F.min("trade_date").alias("first_date"))
     board = latest.select(*DAY_KEY, "measures.*", "first_date")
-    table = KeyedTable(workspace / "quote_board", board.schema, ["ts_code"], by_hash("ts_code")).open()
+    table = KeyedTable(workspace / "quote_board", board.schema, ["ts_code"], bucket_of="ts_code").open()
     return StreamJob(workspace, {"quote_board": merge_with(board, table.upsert)}, table.read)
 
 
-def streaming_quote_board(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_quote_board(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Keep a board of each code's most recent quote. A late row for an older day does not displace it."""
     workspace = Workspace(spark, output, "streaming_quote_board")
-    return quote_board_job(stream_table(data_dir, "daily_quotes", workspace), workspace).drain()
+    return quote_board_job(stream_table(spark, data_dir, "daily_quotes", watched), workspace).drain()
 
 
 def move_alert_job(deliveries: DataFrame, universe: DataFrame, workspace: Workspace) -> StreamJob:
@@ -58,11 +62,13 @@ def move_alert_job(deliveries: DataFrame, universe: DataFrame, workspace: Worksp
     return StreamJob(workspace, {"move_alerts": append_to(alerts, folder)}, appended(alerts, folder))
 
 
-def streaming_move_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_move_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Raise one alert per code, day and direction when a quote of the universe shows a limit-sized move."""
     workspace = Workspace(spark, output, "streaming_move_alerts")
     universe = materialize(read_universe(spark, data_dir).select("ts_code", "name", "industry"))
-    return move_alert_job(stream_table(data_dir, "daily_quotes", workspace), universe, workspace).drain()
+    return move_alert_job(stream_table(spark, data_dir, "daily_quotes", watched), universe, workspace).drain()
 
 
 def delivery_monitor_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:
@@ -83,11 +89,13 @@ def delivery_monitor_job(deliveries: DataFrame, workspace: Workspace) -> StreamJ
         F.count_if(F.col("lag_days") > 0).alias("late_count"),
         F.max("lag_days").alias("max_lag_days"),
     )
-    table = KeyedTable(workspace / "delivery_hours", hours.schema, hour, by_month("pull_date")).open()
+    table = KeyedTable(workspace / "delivery_hours", hours.schema, hour, month_of="pull_date").open()
     return StreamJob(workspace, {"delivery_hours": merge_with(hours, table.upsert)}, table.read)
 
 
-def streaming_delivery_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_delivery_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Watch the quote feed hour by hour for its volume, its lateness and its bad rows."""
     workspace = Workspace(spark, output, "streaming_delivery_monitor")
-    return delivery_monitor_job(stream_table(data_dir, "daily_quotes", workspace), workspace).drain()
+    return delivery_monitor_job(stream_table(spark, data_dir, "daily_quotes", watched), workspace).drain()

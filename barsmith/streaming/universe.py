@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.feeds import current_per_code
 from barsmith.operators.master import on_screened_board, passes_screens
 from barsmith.schemas import TEXT, layout
-from barsmith.sources.keyed_table import KeyedTable, by_hash
+from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.tables import read_table
 from barsmith.streaming.arrivals import stream_table
 from barsmith.streaming.jobs import StreamJob, merge_with
@@ -19,7 +19,7 @@ def universe_job(fundamentals: DataFrame, full_names: DataFrame, workspace: Work
         "ts_code", F.col("trade_date").alias("snapshot_date"), "name", "industry", "area"
     )
     schema = layout(current.schema, fullname=TEXT)
-    table = KeyedTable(workspace / "universe", schema, ["ts_code"], by_hash("ts_code")).open()
+    table = KeyedTable(workspace / "universe", schema, ["ts_code"], bucket_of="ts_code").open()
 
     def publish(changed: DataFrame) -> None:
         table.replace(changed.select("ts_code"), changed.where(passes_screens()).join(full_names, "ts_code", "left"))
@@ -27,9 +27,11 @@ def universe_job(fundamentals: DataFrame, full_names: DataFrame, workspace: Work
     return StreamJob(workspace, {"universe": merge_with(current, publish)}, table.read)
 
 
-def streaming_universe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_universe(
+    spark: SparkSession, data_dir: str, output: str | None = None, watched: str | None = None
+) -> DataFrame:
     """Keep the code list current as fundamentals arrive: drop codes that turn flagged, readmit those that recover."""
     workspace = Workspace(spark, output, "streaming_universe")
     listings = current_per_code("listings", read_table(spark, data_dir, "listings"))
     full_names = materialize(listings.select("ts_code", "fullname"))
-    return universe_job(stream_table(data_dir, "fundamentals", workspace), full_names, workspace).drain()
+    return universe_job(stream_table(spark, data_dir, "fundamentals", watched), full_names, workspace).drain()

@@ -4,11 +4,12 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.session import runs_in_one_process
 from barsmith.sources.folders import Folder
@@ -45,15 +46,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but only for the length of a block, so that a long-running stream leaves nothing behind."""
-    folder = scratch_folder(rows.sparkSession)
+def scratch(spark: SparkSession) -> Iterator[Folder]:
+    """A `scratch_folder` for the length of a block, so that a long-running stream leaves nothing behind."""
+    folder = scratch_folder(spark)
     try:
-        yield _written(rows, folder)
+        yield folder
     finally:
         folder.remove()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block."""
+    with scratch(rows.sparkSession) as folder:
+        yield _written(rows, folder)
+
+
 def _written(rows: DataFrame, folder: Folder, mode: str = "errorifexists") -> DataFrame:
     rows.write.parquet(folder.path, mode=mode)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
@@ -83,13 +91,28 @@ class Workspace:
         """Write `rows` as the Parquet output `name`, replacing an earlier one, and read it back."""
         return _written(rows, self / name, "overwrite")
 
+    def save_and_count(self, name: str, rows: DataFrame) -> int:
+        """Like `save`, but return the number of rows, which are counted as they are written."""
+        written = Observation()
+        self.save(name, rows.observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
+
+    def publish(self, name: str, write: Callable[[str], None]) -> Folder:
+        """Have `write` fill a new folder, which then becomes the output `name`. An earlier one goes to `superseded`."""
+        version = uuid.uuid4().hex
+        write((self / "incoming" / version).path)
+        if self.root.has(name):
+            (self / name).move_to(self / "superseded" / version / name)
+        (self / "incoming" / version).move_to(self / name)
+        return self / name
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the Parquet output `name`, and read all of it back."""
         return _written(rows, self / name, "append")
 
-    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep rejected rows, as they came, where an operator can inspect them."""
-        return self.save(f"quarantine/{name}", rows)
+    def quarantine(self, name: str, rows: DataFrame) -> int:
+        """Keep rejected rows, as they came, where an operator can inspect them, and return their number."""
+        return self.save_and_count(f"quarantine/{name}", rows)
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's figures and keep them as `reports/<name>.json`."""

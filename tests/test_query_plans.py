@@ -68,4 +68,5 @@ def test_movers_are_cut_to_ten_before_the_shuffle(spark, small_market, plan):
 
 def test_reading_some_months_of_the_serving_table_prunes_the_others(spark, small_market, output, plan):
     table = ServingTable(Folder(spark, output)).open(read_table(spark, small_market, "bar_store"))
-    assert re.search(r"PartitionFilters: \[month#\d+ IN \(201201,201202\)", plan(table.read({201201, 201202})))
+    months = table.read({(201201, 0), (201202, 0)})
+    assert re.search(r"PartitionFilters: \[[^]]*month[^]]*bucket[^]]* IN \(201201/0,201202/0\)", plan(months))

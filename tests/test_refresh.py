@@ -5,19 +5,23 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from barsmith.defaults import RUN_DATE
+from barsmith.errors import DeliveryOrderError
 from barsmith.operators.bars import first_changed_days, multi_cycle_bars
-from barsmith.operators.quotes import current_quotes
+from barsmith.operators.quotes import current_quotes, typed_deliveries
 from barsmith.operators.reconciliation import discrepancies
 from barsmith.plans.bars import bars_all_cycles
 from barsmith.plans.nightly import NightlyRun, full_refresh
-from barsmith.plans.refresh import applied_through, incremental_refresh, scheduled_refresh
+from barsmith.plans.refresh import applied_through, apply_quotes, incremental_refresh, scheduled_refresh
 from barsmith.plans.repair import store_backfill, store_repair
+from barsmith.schemas import COUNT
+from barsmith.session import BUCKETS_SETTING
 from barsmith.sources.database import embedded_database
 from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
+from barsmith.streaming.bars import absorb_deliveries
 from barsmith.workspace import Workspace
 from tests.comparison import assert_same_rows
-from tests.tables import data_files, frame, quote, report, rows_of, snapshot
+from tests.tables import data_files, frame, quote, report, rewritten, rows_of, snapshot
 
 
 def test_a_restart_reuses_finished_stages_without_their_inputs(spark, small_market, tmp_path, output):
@@ -41,7 +45,7 @@ def test_the_next_night_rewrites_only_the_months_that_changed(spark, tables, out
     full_refresh(spark, inputs, output, date(2012, 3, 13))
     before = data_files(output, "serving")
     assert_same_rows(full_refresh(spark, inputs, output, date(2012, 3, 14)), bars_all_cycles(spark, inputs))
-    assert {part.parent.name for part in data_files(output, "serving") - before} == {"month=201203", "month=201212"}
+    assert {month for month, _ in rewritten(before, output, "serving")} == {201203, 201212}
 
 
 def test_a_failed_stage_stops_the_run(spark, tmp_path, output):
@@ -134,14 +138,53 @@ def test_an_incremental_run_that_stops_before_its_record_is_repeated(spark, tabl
     assert rows_of(incremental_refresh(spark, inputs, output)) == finished
 
 
-def test_a_backfill_closes_holes_and_leaves_stored_days_alone(spark, tables, inherited, output):
-    stored = [{**bar, "ts_code": "600001.SH"} for bar in inherited]
-    old, new = ([{**row, "ts_code": "600001.SH"} for row in rows] for rows in (OLD, NEW))
-    inputs = tables(bar_store=stored, daily_quotes=old + new, fundamentals=[snapshot(1, "600001.SH")])
-    expected = bars_all_cycles(spark, tables(daily_quotes=old + new[1:]))
-    for days_added in (1, 0):
-        assert_same_rows(store_backfill(spark, inputs, output), expected)
-        assert report(output, "backfill") == {"days_added": days_added}
+def test_new_deliveries_with_old_numbers_stop_an_incremental_run(spark, tables, inherited, output):
+    incremental_refresh(spark, tables(bar_store=inherited, daily_quotes=NEW), output)
+    renumbered = [quote(row_id, "A", "20120315", pulled_at=datetime(2012, 3, 15, 17)) for row_id in (5, 6)]
+    with pytest.raises(DeliveryOrderError, match="1 deliveries"):
+        incremental_refresh(spark, tables(daily_quotes=renumbered), output)
+
+
+@pytest.mark.parametrize("apply", [apply_quotes, absorb_deliveries])
+def test_an_old_correction_rewrites_only_the_partitions_of_its_changed_bars(spark, output, setting, monkeypatch, apply):
+    def typed(deliveries):
+        return typed_deliveries(frame(spark, "daily_quotes", deliveries)).drop("pulled_at")
+
+    setting(BUCKETS_SETTING, "3")
+    days = [f"{year}{month:02d}12" for year in (2010, 2011) for month in range(1, 13)]
+    history = [quote(0, code, day) for code in "ABCDEFGH" for day in days]
+    table = ServingTable(Folder(spark, output), row_id=COUNT).open(multi_cycle_bars(typed(history)))
+    before, correction = data_files(output), quote(1, "A", "20100112", high=11.0)
+
+    writes, write = [], table._write
+    monkeypatch.setattr(table, "_write", lambda *arguments: writes.append(write(*arguments)))
+    apply(table, typed([correction]))
+    ((_, bucket),) = table.partitions_of(typed([correction]))
+    assert len(writes) == 1 and rewritten(before, output) == {(201001, bucket), (201003, bucket), (201012, bucket)}
+    assert_same_rows(table.read(), multi_cycle_bars(typed([correction, *history[1:]])))
+
+
+def test_a_backfill_closes_holes_and_never_mixes_price_bases(spark, tables, output):
+    """The vendor has halved all prices of the second code. Of the first, it has only corrected a volume."""
+    steady, split = "600001.SH", "600002.SH"
+    earlier = [quote(1, steady, "20120131", 10.0), quote(2, split, "20120131", 20.0)]
+    now = [quote(3, steady, "20120131", 10.0, vol=99.0), quote(4, split, "20120131", 10.0)]
+    now += [quote(5, steady, "20120229", 11.0), quote(6, split, "20120229", 11.0)]
+    stored = [row.asDict() for row in bars_all_cycles(spark, tables(daily_quotes=earlier)).collect()]
+    inputs = tables(bar_store=stored, daily_quotes=now, fundamentals=[snapshot(1, steady), snapshot(2, split)])
+    for changed in (1, 0):
+        table = store_backfill(spark, inputs, output)
+        assert rows_of(table.where("cycle = 'monthly'"), "ts_code", "close", "pct_chg", "vol") == [
+            (steady, 10, 0, 10), (steady, 11, 10, 11), (split, 10, 0, 10), (split, 11, 10, 11)
+        ]
+        assert report(output, "backfill") == {"days_added": changed, "codes_reloaded": changed}
+
+
+def test_a_backfill_gives_restated_codes_the_bars_of_a_full_refresh(spark, market, output):
+    tables = [store_backfill(spark, market, output), full_refresh(spark, market)]
+    reloaded = spark.read.parquet(f"{output}/reports/reloaded_codes")
+    assert reloaded.count() > 40
+    assert_same_rows(*(table.join(reloaded, "ts_code", "left_semi") for table in tables))
 
 
 def test_a_repair_leaves_nothing_to_reconcile_and_keeps_what_it_replaced(spark, market, output):

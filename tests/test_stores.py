@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from barsmith.errors import MissingInputError
 from barsmith.schemas import COUNT, DATE, TEXT, layout
+from barsmith.session import BUCKETS_SETTING
 from barsmith.sources.folders import Folder
-from barsmith.sources.keyed_table import KeyedTable, by_month
+from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.snapshots import SnapshotStore
-from barsmith.workspace import materialize, shared_folder, staged
+from barsmith.workspace import Workspace, materialize, shared_folder, staged
 from tests.tables import data_files, rows_of
 
 SCHEMA = layout(code=TEXT, day=DATE, value=COUNT)
@@ -25,7 +27,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, output, rows):
-    return KeyedTable(Folder(spark, output), SCHEMA, ["code", "day"], by_month("day")).open(rows(*STORED))
+    return KeyedTable(Folder(spark, output), SCHEMA, ["code", "day"], month_of="day").open(rows(*STORED))
 
 
 def test_upsert_inserts_replaces_and_rewrites_only_touched_months(table, rows, output):
@@ -34,7 +36,7 @@ def test_upsert_inserts_replaces_and_rewrites_only_touched_months(table, rows, o
         table.upsert(rows(("a", FEBRUARY, None), ("c", MARCH, 4)))
         assert rows_of(table.read()) == [("a", JANUARY, 1), ("a", FEBRUARY, None), ("b", FEBRUARY, 3), ("c", MARCH, 4)]
     assert data_files(output, "month=201201") == untouched
-    assert not data_files(output, "_backups")
+    assert not data_files(output, "_incoming") and not data_files(output, "_superseded")
 
 
 def test_opening_an_existing_table_does_not_seed_it_again(table, rows):
@@ -42,14 +44,14 @@ def test_opening_an_existing_table_does_not_seed_it_again(table, rows):
 
 
 def test_a_table_with_other_columns_is_refused(table):
-    narrower = KeyedTable(table.root, layout(code=TEXT, day=DATE), table.key, table.partitioning)
+    narrower = KeyedTable(table.root, layout(code=TEXT, day=DATE), table.key, table.month_of)
     with pytest.raises(ValueError, match="has the columns code, day, value"):
         narrower.open()
 
 
 def test_a_failed_change_does_not_come_back_to_undo_a_later_one(table, rows):
     with pytest.raises(ZeroDivisionError):
-        table.rewrite([201202], lambda _: 1 / 0)
+        table.rewrite([(201202,)], lambda _: 1 / 0)
     table.upsert(rows(("a", FEBRUARY, 9)))
     assert rows_of(table.open().read(), "value") == [(1,), (3,), (9,)]
 
@@ -64,20 +66,56 @@ def test_replace_can_empty_a_partition(table, rows):
     assert rows_of(table.read()) == STORED[1:]
 
 
-def test_a_stop_in_the_middle_of_a_swap_is_undone(table, rows, monkeypatch):
-    def add_march_lose_february_and_stop(self, _):
-        rows(("c", MARCH, 4)).write.parquet((self.root / "month=201203").path)
-        rows().write.parquet((self.root / "month=201202").path, mode="overwrite")
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+def test_a_stop_in_the_middle_of_a_swap_is_finished_by_the_next_run(table, rows, monkeypatch, renames):
+    def next_run():
+        return KeyedTable(table.root, SCHEMA, table.key, table.month_of).open()
 
+    def move_or_stop(folder, target):
+        if next(calls) == renames:
+            raise KeyboardInterrupt
+        move(folder, target)
+
+    move, calls = Folder.move_to, count()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(KeyedTable, "_overwrite", add_march_lose_february_and_stop)
-        table.upsert(rows(("a", FEBRUARY, 9), ("c", MARCH, 4)))
-    assert rows_of(table.read()) == [STORED[0], ("c", MARCH, 4)]
+        patch.setattr(Folder, "move_to", move_or_stop)
+        next_run().upsert(rows(("a", JANUARY, 8), ("a", FEBRUARY, 9), ("c", MARCH, 4)))
 
-    assert rows_of(table.open().read()) == STORED
-    table.upsert(rows(("a", FEBRUARY, 9)))
-    assert rows_of(table.open().read(), "value") == [(1,), (3,), (9,)]
+    assert rows_of(next_run().read(), "value") == [(3,), (4,), (8,), (9,)]
+    next_run().upsert(rows(("a", FEBRUARY, 5)))
+    assert rows_of(next_run().read(), "value") == [(3,), (4,), (5,), (8,)]
+
+
+def test_the_files_of_an_earlier_run_are_kept_by_renaming(table, rows, output):
+    earlier = {part.name for part in data_files(output, "month=201202")}
+    KeyedTable(table.root, SCHEMA, table.key, table.month_of).open().upsert(rows(("a", FEBRUARY, 9)))
+    assert {part.name for part in data_files(output, "_superseded")} == earlier
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_made_with(spark, rows, output, setting):
+    codes = rows(*((str(number), JANUARY, number) for number in range(100)))
+    for buckets in ("5", "2"):
+        setting(BUCKETS_SETTING, buckets)
+        table = KeyedTable(Folder(spark, output), SCHEMA, ["code"], bucket_of="code").open()
+        table.upsert(codes)
+        assert len(table.partitions()) == 5 and table.read().count() == 100
+
+
+def test_appending_adds_only_new_keys_and_rewrites_nothing(table, rows, output):
+    before = data_files(output)
+    for _ in range(2):
+        table.append_new(rows(STORED[1], ("c", FEBRUARY, 4)))
+    assert rows_of(table.read()) == [*STORED, ("c", FEBRUARY, 4)] and before < data_files(output)
+
+
+def test_a_published_output_is_replaced_only_by_a_whole_one(spark, rows, output):
+    workspace = Workspace(spark, output, "test")
+    folder = workspace.publish("bars", rows(*STORED).write.parquet)
+    with pytest.raises(SparkRuntimeException):
+        workspace.publish("bars", rows(*STORED).where(F.assert_true(F.col("value") < 3).isNull()).write.parquet)
+    assert rows_of(spark.read.parquet(folder.path)) == STORED
+    workspace.publish("bars", rows(STORED[0]).write.parquet)
+    assert rows_of(spark.read.parquet(folder.path)) == STORED[:1]
 
 
 @pytest.fixture

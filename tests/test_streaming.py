@@ -13,12 +13,14 @@ from barsmith.jobs import all_jobs
 from barsmith.operators.bars import multi_cycle_bars
 from barsmith.operators.quotes import current_quotes, typed_deliveries
 from barsmith.schemas import COUNT, PRICES
+from barsmith.session import FILES_PER_BATCH_SETTING
 from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable
 from barsmith.sources.serving import ServingTable
 from barsmith.statements import statement
 from barsmith.streaming.arrivals import watch
 from barsmith.streaming.bars import absorb_deliveries, streaming_refresh
+from barsmith.streaming.files import streaming_csv_to_store
 from barsmith.streaming.outages import streaming_vendor_outages
 from barsmith.streaming.quotes import quote_board_job, streaming_move_alerts, streaming_quote_landing
 from barsmith.streaming.universe import streaming_universe
@@ -42,6 +44,11 @@ class Inbox:
         return self.path
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(setting):
+    setting(FILES_PER_BATCH_SETTING, "1")
+
+
 @pytest.fixture
 def inbox(tmp_path):
     return Inbox(tmp_path)
@@ -58,7 +65,7 @@ def inbox(tmp_path):
         "streaming_vendor_outages",
     ],
 )
-def test_a_batch_that_was_stored_but_not_committed_can_run_again(spark, market, output, monkeypatch, name):
+def test_a_batch_that_was_stored_but_not_committed_can_run_again(spark, shuffled_market, output, monkeypatch, name):
     job, rewrite, calls = all_jobs()[name], KeyedTable.rewrite, count(1)
 
     def stop_after_the_second_write(*arguments):
@@ -68,8 +75,8 @@ def test_a_batch_that_was_stored_but_not_committed_can_run_again(spark, market,
 
     monkeypatch.setattr(KeyedTable, "rewrite", stop_after_the_second_write)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        job(spark, market, output)
-    assert_same_rows(job(spark, market, output), run_sql(market, statement(name)))
+        job(spark, shuffled_market, output)
+    assert_same_rows(job(spark, shuffled_market, output), run_sql(shuffled_market, statement(name)))
 
 
 @pytest.fixture(scope="module")
@@ -82,11 +89,33 @@ def shuffled_market(tmp_path_factory):
     return inbox.path
 
 
-@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("streaming_")])
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("streaming_") and "csv" not in name])
 def test_the_order_of_arrival_does_not_matter(spark, shuffled_market, name):
     assert_same_rows(all_jobs()[name](spark, shuffled_market), run_sql(shuffled_market, statement(name)))
 
 
+@pytest.mark.parametrize("size", ["market", "odd_market"])
+def test_csv_files_may_arrive_newest_first_and_across_a_stop(spark, request, tmp_path, output, monkeypatch, size):
+    data_dir, watched, rewrite = request.getfixturevalue(size), tmp_path / "watched", KeyedTable.rewrite
+    watched.mkdir()
+    assert streaming_csv_to_store(spark, data_dir, output, str(watched)).where("source_file IS NOT NULL").isEmpty()
+    lines = pq.read_table(f"{data_dir}/history_lines.parquet").sort_by("line_id").to_pandas()
+    for name, own in reversed(list(lines.groupby("file_name"))):
+        (watched / name).write_text("".join(own["line_text"] + "\n"))
+
+    def stop_after_writing(*arguments):
+        rewrite(*arguments)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "rewrite", stop_after_writing)
+        streaming_csv_to_store(spark, data_dir, output, str(watched))
+    table = streaming_csv_to_store(spark, data_dir, output, str(watched), files_per_batch=3)
+    assert_same_rows(table, run_sql(data_dir, statement("streaming_csv_to_store")))
+    malformed = run_sql(data_dir, f"FROM ({statement('history_csv_scan')}) WHERE problem IS NOT NULL")
+    assert spark.read.parquet(f"{output}/quarantine/malformed_lines").count() == malformed.num_rows
+
+
 def test_sparse_histories_equal_a_rebuild_after_every_batch(spark, output):
     """Few days around year ends and many missing prices put the previous close at every possible distance."""
     draw = random.Random(3)

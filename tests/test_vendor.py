@@ -1,7 +1,8 @@
 """The live source against a stand-in vendor. Its data and its failures are made up for the tests."""
 
+import json
 import sys
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -11,13 +12,16 @@ from pyspark import cloudpickle
 
 from barsmith.errors import MissingInputError
 from barsmith.plans.nightly import full_refresh
-from barsmith.plans.pull import pull_inputs
+from barsmith.plans.pull import pull_inputs, vendor_pull_resume
+from barsmith.plans.pull_loading import vendor_to_store
+from barsmith.plans.refresh import incremental_refresh
 from barsmith.plans.vendor import account_for_pulls, assemble_pages, land_histories
 from barsmith.schemas import MEASURES
+from barsmith.sources.replies import with_payload
 from barsmith.sources.tables import read_table
 from barsmith.sources.vendor import Vendor
 from barsmith.workspace import Workspace, materialize
-from tests.tables import report, rows_of
+from tests.tables import data_files, report, rows_of, snapshot
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -128,3 +132,90 @@ def test_a_live_pull_feeds_the_nightly_run(spark, output):
 def test_a_feed_that_fails_stops_the_pull(spark, output, endpoint):
     with pytest.raises(MissingInputError, match=endpoint):
         pull_inputs(spark, whole_vendor(endpoint), output, LAST)
+
+
+def test_a_restarted_run_repeats_no_call_that_has_landed(spark, tmp_path, output):
+    def vendor(attempt: int) -> Vendor:
+        def request(endpoint, **parameters):
+            with open(tmp_path / f"calls_{attempt}", "a") as calls:
+                print(endpoint, parameters.get("ts_code", parameters.get("offset")), file=calls)
+            if attempt == 1 and (endpoint, parameters.get("offset")) in (("listings", None), ("ipos", 4)):
+                raise TimeoutError("too slow")
+            return whole_vendor().request(endpoint, **parameters)
+
+        return Vendor(request, concurrent=2, pause_seconds=0, page_limit=2)
+
+    with pytest.raises(MissingInputError):
+        full_refresh(spark, output, output, LAST, vendor=vendor(1))
+    spark.range(1).write.parquet(f"{output}/calls/20120314/feeds/attempt_2")
+    assert full_refresh(spark, output, output, LAST, vendor=vendor(2)).count() > 0
+    assert sorted((tmp_path / "calls_2").read_text().splitlines()) == [
+        "daily 600001.SH", "daily 600002.SH", "daily 600003.SH", "ipos 4", "listings None"
+    ]
+    pull_inputs(spark, vendor(3), output, LAST)
+    assert not (tmp_path / "calls_3").exists() and read_table(spark, output, "ipos").count() == 3
+
+
+def test_an_incremental_refresh_after_a_second_pull_loses_no_quote(spark, output):
+    def vendor(closes: dict[str, float]) -> Vendor:
+        def request(endpoint, ts_code=None, offset=0, **_):
+            if ts_code:
+                return pd.DataFrame({"trade_date": list(closes), **dict.fromkeys(MEASURES, list(closes.values()))})
+            return pd.DataFrame({"ts_code": twenty, "trade_date": max(closes), "name": "A", "area": "North"})[offset:]
+
+        return Vendor(request, concurrent=2, pause_seconds=0)
+
+    twenty = [f"6000{number:02d}.SH" for number in range(20)]
+    full_refresh(spark, output, output, date(2012, 3, 13), vendor=vendor({"20120301": 1.0, "20120313": 2.0}))
+    incremental_refresh(spark, output, output)
+    pull_inputs(spark, vendor({"20120301": 1.5, "20120313": 2.0, "20120314": 3.0}), output, LAST)
+    days = incremental_refresh(spark, output, output).where("cycle = 'daily'")
+    assert rows_of(days, "ts_code", "close") == [(code, close) for code in twenty for close in (1.5, 2.0, 3.0)]
+
+
+def test_a_body_must_be_exactly_one_json_object(spark):
+    sound = '{"fields":["a"],"items":[["x"]]}'
+    bodies = [sound, f' {sound[:-1]},"seal":[1]}} ', sound + ',"x":1', sound + "]", f"[{sound}]", f"{sound},{sound}"]
+    bodies += [sound + ',{"seal":"0"}]', sound[:-1], "", None]
+    rows = [(n, None, body) for n, body in enumerate(bodies)]
+    calls = spark.createDataFrame(rows, "n INT, error_text STRING, body STRING")
+    assert [count for _, count in rows_of(with_payload(calls), "n", "item_count")] == [1, 1] + [None] * 8
+
+
+def reply(call_id: int, pull_id: int, items: list | None, day: int = 1, **request) -> dict:
+    """A logged call, which failed if it has no `items`. An item is a date and a price."""
+    body = json.dumps({"fields": ["trade_date", *MEASURES], "items": [[at, *[price] * 9] for at, price in items or []]})
+    call = {"call_id": call_id, "pull_id": pull_id, "endpoint": "daily", "called_at": datetime(2012, 3, day)}
+    return {**call, "body": body, "error_text": "timeout" if items is None else None, **request}
+
+
+def test_a_replayed_pull_resumes_at_its_failed_page(spark, tables):
+    item, page = ("20120301", 1), {"endpoint": "ipos", "page_limit": 2}
+    log = [reply(1, 1, [item] * 2, page_offset=0, **page), reply(2, 1, None, page_offset=2, **page)]
+    log += [reply(3, 1, [item], page_offset=2, **page), reply(4, 1, [], page_offset=4, **page)]
+    log += [reply(5, 2, None, ts_code="A"), reply(6, 2, [], ts_code="B"), reply(7, 2, [item], ts_code="A")]
+    log += [reply(8, 3, [item], page_offset=0, **page)]
+    attempts = rows_of(vendor_pull_resume(spark, tables(vendor_replies=log)).drop("endpoint"))
+    assert attempts == [
+        (1, 1, 2, 1, 2, False), (1, 2, 2, 1, 0, False), (1, 3, 2, 1, 1, False),
+        (2, 1, 2, 0, 3, True), (2, 2, 2, 0, 1, True), (2, 3, 1, 1, 1, False),
+        (3, 1, 0, 0, 3, True), (3, 2, 0, 0, 1, True), (3, 3, 1, 1, 1, False),
+    ]
+
+
+def test_successive_pulls_correct_old_quotes_and_keep_those_of_a_failed_code(spark, tables, output):
+    first, second = "600001.SH", "600002.SH"
+    log = [reply(1, 1, [("20120301", 1)], ts_code=first), reply(2, 1, [("20120301", 5)], ts_code=second)]
+    log += [reply(3, 2, [("20120301", 2), ("20120302", 3), ("20120303", 9), ("0", 9)], 2, ts_code=first)]
+    log += [reply(4, 2, None, 2, ts_code=second)]
+    universe = [snapshot(1, first), snapshot(2, second)]
+    vendor_to_store(spark, tables(vendor_replies=log[:2], fundamentals=universe), output)
+    landed = data_files(output, "fetched")
+    table = vendor_to_store(spark, tables(vendor_replies=log, fundamentals=universe), output)
+    assert rows_of(table.where("cycle IN ('daily', 'weekly')"), "ts_code", "cycle", "open", "close", "pull_id") == [
+        (first, "daily", 2, 2, 2), (first, "daily", 3, 3, 2), (first, "weekly", 2, 3, None),
+        (second, "daily", 5, 5, 1), (second, "weekly", 5, 5, None),
+    ]
+    assert landed < data_files(output, "fetched")
+    assert report(output, "fetch_20120302") == {"succeeded_codes": 1, "failed_codes": 1}
+    assert rows_of(spark.read.parquet(f"{output}/quarantine/unfit_20120302"), "reason") == [("bad_date",)]
