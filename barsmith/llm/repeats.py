@@ -20,7 +20,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barsmith.llm.arrays import number_rows, portions, ranges, runs
 from barsmith.llm.batches import text_or_empty
 from barsmith.llm.excerpts import Excerpts, TextBlock, excerpt_bytes
+from barsmith.llm.parcels import PARCELS, post, unpack
 from barsmith.llm.suffix_array import TERMINATOR, suffix_arrays
 from barsmith.session import shuffle_partitions
 
@@ -47,7 +47,6 @@ _MANY_SPELLING_BITS = 11
 _BLOCK_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 _ANCHOR = np.dtype([("tag", "<u4"), ("marks", "<u2")])
 _SPAN = np.dtype([("start", "<u4"), ("windows", "u1")])
-_PARCELS = pa.schema({"target": pa.int64(), "source": pa.int64(), "records": pa.binary()})
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -71,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text"))
     total_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
     fan_out = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
-    parcels, result = from_arrow_schema(_PARCELS), from_arrow_schema(_RESULT)
+    parcels, result = from_arrow_schema(PARCELS), from_arrow_schema(_RESULT)
     send_excerpts = partial(_send_excerpts, length=min_bytes, fan_out=fan_out)
 
     def report_anchors(block: pa.Table) -> pa.Table:
@@ -94,22 +93,23 @@ def _report_anchors(docs: pa.Table, length: int, fan_out: int) -> pa.Table:
     excerpts = block.excerpts()
     spellings = block.hashes(excerpts.starts, excerpts.windows + length - 1)
     marks = (1 << spellings % _SPELLING_BITS).astype(np.uint16)
-    addresses, marks, _ = _merge_marks(_addresses(excerpts.keys, fan_out), marks, doc_ids[block.owners(excerpts.starts)])
-    return _post(addresses >> 32, docs["block"][0].as_py(), np.rec.fromarrays([addresses, marks], _ANCHOR))
+    owners = doc_ids[block.owners(excerpts.starts)]
+    addresses, marks, _ = _merge_marks(_addresses(excerpts.keys, fan_out), marks, owners)
+    return post(addresses >> 32, docs["block"][0].as_py(), np.rec.fromarrays([addresses, marks], _ANCHOR))
 
 
 def _find_shared_anchors(parcels: pa.Table) -> pa.Table:
-    anchors, blocks = _unpack(parcels, _ANCHOR)
+    anchors, blocks = unpack(parcels, _ANCHOR)
     _, marks, places = _merge_marks(anchors["tag"], anchors["marks"], blocks)
     anchors["marks"] = marks[places]
     shared = anchors["marks"] >= _SHARED
-    return _post(blocks[shared], parcels["target"][0].as_py(), anchors[shared])
+    return post(blocks[shared], parcels["target"][0].as_py(), anchors[shared])
 
 
 def _send_excerpts(docs: pa.Table, parcels: pa.Table, *, length: int, fan_out: int) -> pa.Table:
     """Copies within the block are repeats already. Their spans travel on without a source, addressed to the block."""
     if not len(parcels):
-        return _PARCELS.empty_table()
+        return PARCELS.empty_table()
     block, doc_ids = _read_block(docs, length)
     number, sent = docs["block"][0].as_py(), []
     for excerpts in _shared_excerpts(block, parcels, fan_out):
@@ -117,17 +117,19 @@ def _send_excerpts(docs: pa.Table, parcels: pa.Table, *, length: int, fan_out: i
         records = np.empty(len(owners), _excerpt_type(length))
         records["doc_id"], records["start"] = owners, excerpts.starts
         spelling = records["spelling"]
-        spelling["tag"], spelling["windows"], spelling["bytes"] = excerpts.keys, excerpts.windows, block.spellings(excerpts)
+        spelling["tag"], spelling["windows"] = excerpts.keys, excerpts.windows
+        spelling["bytes"] = block.spellings(excerpts)
         _, first_docs, places = _distinct_spellings(records)
         copied = owners > first_docs[places]
         spans = np.rec.fromarrays([excerpts.starts[copied], excerpts.windows[copied]], _SPAN)
-        sent.append(_post(np.full(len(spans), number), None, spans))
-        sent.append(_post(_addresses(excerpts.keys[~copied], fan_out) >> 32, number, records[~copied]))
+        sent.append(post(np.full(len(spans), number), None, spans))
+        buckets = _addresses(excerpts.keys[~copied], fan_out) >> 32
+        sent.append(post(buckets, number, records[~copied], excerpt_bytes(length)))
     return pa.concat_tables(sent)
 
 
 def _shared_excerpts(block: TextBlock, parcels: pa.Table, fan_out: int) -> Iterator[Excerpts]:
-    anchors, buckets = _unpack(parcels, _ANCHOR)
+    anchors, buckets = unpack(parcels, _ANCHOR)
     excerpts = block.excerpts()
     places = pd.Index(buckets << 32 | anchors["tag"]).get_indexer(_addresses(excerpts.keys, fan_out))
     excerpts, marks = excerpts.take(places >= 0), anchors["marks"][places[places >= 0]]
@@ -139,7 +141,7 @@ def _shared_excerpts(block: TextBlock, parcels: pa.Table, fan_out: int) -> Itera
 
 def _find_repeats(parcels: pa.Table, length: int) -> pa.Table:
     known = parcels.filter(parcels["source"].is_null())
-    records, blocks = _unpack(parcels.drop_null(), _excerpt_type(length))
+    records, blocks = unpack(parcels.drop_null(), _excerpt_type(length), excerpt_bytes(length))
     spellings, first_docs, places = _distinct_spellings(records)
     earliest = _earliest_documents(spellings, first_docs, length)
 
@@ -150,7 +152,7 @@ def _find_repeats(parcels: pa.Table, length: int) -> pa.Table:
     firsts, counts = runs(record, repeated)
     firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
     spans = np.rec.fromarrays([records["start"][record[firsts]] + offset[firsts], counts], _SPAN)
-    return pa.concat_tables([known.cast(_PARCELS), _post(blocks[record[firsts]], None, spans)])
+    return pa.concat_tables([known.cast(PARCELS), post(blocks[record[firsts]], None, spans)])
 
 
 def _earliest_documents(spellings: np.ndarray, first_docs: np.ndarray, length: int) -> np.ndarray:
@@ -193,7 +195,7 @@ def _cut_repeats(docs: pa.Table, parcels: pa.Table, *, length: int) -> pa.Table:
     docs = docs.sort_by(_BLOCK_ORDER)
     texts = docs["text"].to_pylist()
     bounds = np.cumsum([0, *map(len, texts)])
-    spans, _ = _unpack(parcels, _SPAN)
+    spans, _ = unpack(parcels, _SPAN)
     spans = spans[np.argsort(spans["start"])]
     starts = spans["start"].astype(np.intp)
     ends, owners = starts + spans["windows"] + length - 1, bounds.searchsorted(starts, "right") - 1
@@ -241,19 +243,3 @@ def _distinct_spellings(records: np.ndarray) -> tuple[np.ndarray, ...]:
     np.minimum.at(first_docs, places, records["doc_id"].copy())
     example[places] = np.arange(len(records))
     return records["spelling"].take(example), first_docs, places
-
-
-def _post(targets: np.ndarray, source: int | None, records: np.ndarray) -> pa.Table:
-    """One compressed row per target. As rows of their own, such small records would be several times as large."""
-    order = np.argsort(targets, kind="stable")
-    firsts, counts = runs(targets[order])
-    records, compressor = np.asarray(records).take(order), zstandard.ZstdCompressor(level=1)
-    packed = [compressor.compress(records[first : first + count].tobytes()) for first, count in zip(firsts, counts)]
-    return pa.table([targets[order[firsts]], [source] * len(packed), packed], schema=_PARCELS)
-
-
-def _unpack(parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """All records, and the source of each."""
-    parts = list(map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist()))
-    counts = np.array([len(part) // record_type.itemsize for part in parts], np.intp)
-    return np.frombuffer(bytearray().join(parts), record_type), np.repeat(parcels["source"].to_numpy(), counts)
