@@ -133,9 +133,12 @@ class KeyedTable:
                 self.rewrite(partitions, lambda kept: kept.join(changes, self.key, "left_anti").unionByName(fresh))
 
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Keep the greatest `version` of each key, stored or incoming, so the order of changes does not matter."""
-        rows = rows.select(*self.schema.names)
-        self.rewrite(self.partitions_of(rows), lambda stored: latest_per_key(stored.union(rows), self.key, version))
+        """Keep the greatest `version` of each key, stored or incoming, so the order of changes does not matter.
+
+        A null version ranks below every other.
+        """
+        rows, order = rows.select(*self.schema.names), [*version, *self.key]
+        self.rewrite(self.partitions_of(rows), lambda stored: latest_per_key(stored.union(rows), self.key, order))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet, as further files. For rows that never change."""
