@@ -26,7 +26,7 @@ _ITEMS_PER_STEP = 512
 _QUERIES_AT_ONCE = 256
 # Bounds are widened by this share of the product of the lengths, which exceeds the rounding error of the rotation.
 _SLACK = 1e-9
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _MAX_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def quantized(embedding: Column | str, scale: int) -> Column:
@@ -46,8 +46,8 @@ def top_inner_products(
 
     Both sides have `vec_id` and an integer array `vector`; other columns are ignored. With `skip_own`, the item with
     the query's id is no candidate. Ties go to the smaller id. Rows whose id, vector or any component is null take no
-    part, nor do vectors whose squared length exceeds 64 bits, as their scores would. A shorter vector, an empty one
-    too, is filled up with zeros. Of rows with one id, the greatest vector counts. An empty side gives no rows.
+    part. A shorter vector, an empty one too, is filled up with zeros. A score beyond 64 bits is held at their limit.
+    Of rows with one id, the greatest vector counts. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -63,9 +63,8 @@ def top_inner_products(
 
 
 def _in_blocks(rows: DataFrame, block_components: int) -> tuple[DataFrame, int]:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = usable.where(F.isnotnull("vec_id") & (squared_length < 2.0**63))
+    usable = usable.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     distinct = materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     components = distinct.agg(F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(1))).first()[0]
     blocks = max(math.ceil(components / block_components), 1)
@@ -124,12 +123,15 @@ class NormSortedItems:
         while start < len(self.ids) and len(active):
             # Steps start small, because nothing can be pruned until a query has k scores.
             stop = start + min(start + k + 1, _ITEMS_PER_STEP)
-            active = active[lengths[active] * self.lengths[start] * (1 + _SLACK) >= scores[active, -1]]
-            rows, items = np.nonzero(summaries[active] @ self.summaries[start:stop].T >= scores[active, -1:])
+            to_beat = np.where(scores[:, -1] > -_MAX_SCORE, scores[:, -1], -np.inf)
+            active = active[lengths[active] * self.lengths[start] * (1 + _SLACK) >= to_beat[active]]
+            rows, items = np.nonzero(summaries[active] @ self.summaries[start:stop].T >= to_beat[active, None])
             rows, items, start = active[rows], items + start, stop
 
             self.multiplied += len(rows)
             exact, ids = np.einsum("ij,ij->i", queries[rows], self.vectors[items]), self.ids[items]
+            if lengths.max() * self.lengths[0] > _MAX_SCORE / 2:
+                exact = _saturated(exact, np.einsum("ij,ij->i", queries[rows].astype(float), self.vectors[items]))
             better = (exact > scores[rows, -1]) | ((exact == scores[rows, -1]) & (ids < best[rows, -1]))
             if skipped is not None:
                 better &= ids != skipped[rows]
@@ -137,6 +139,12 @@ class NormSortedItems:
         return best, scores
 
 
+def _saturated(wrapped: np.ndarray, rough: np.ndarray) -> np.ndarray:
+    """Integer products wrap around, so one that is far from its floating-point twin did not fit."""
+    limit = np.where(rough > 0, _MAX_SCORE, -_MAX_SCORE)
+    return np.where((np.abs(rough - wrapped) > _MAX_SCORE) | (wrapped == _NO_SCORE), limit, wrapped)
+
+
 def _admit(best: np.ndarray, scores: np.ndarray, rows: np.ndarray, ids: np.ndarray, exact: np.ndarray) -> None:
     """Merge new candidates into the ranked lists of their rows."""
     changed, k = np.unique(rows), best.shape[1]

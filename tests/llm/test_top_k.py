@@ -37,10 +37,11 @@ def test_bounds_prune_most_pairs_and_lose_none():
 
 def test_odd_rows(spark):
     rows = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, []), (3, [0, 0]), (4, [-1, -1, 9]), (5, [0, 1]), (5, [0, 2])]
-    rows += [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**40, 0])]
+    rows += [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**40, 0]), (9, [-(2**62), -(2**62)])]
     items = with_extras(vectors(spark, rows), "block", "score", "query_id", "item_block")
     found = top_inner_products(items.where("vec_id IN (0, 6, 7)"), items, 20)
-    assert rows_of(found) == [(0, 1, 5, 4), (0, 2, 1, 3), (0, 3, 2, 0), (0, 4, 3, 0), (0, 5, 4, -3)]
+    scores = [(8, 2**40), (5, 4), (1, 3), (2, 0), (3, 0), (4, -3), (9, 1 - 2**63)]
+    assert rows_of(found) == [(0, rank, *scored) for rank, scored in enumerate(scores, 1)]
 
 
 def test_a_query_may_find_itself_and_empty_sides_find_nothing(spark):
