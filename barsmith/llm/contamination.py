@@ -74,31 +74,18 @@ def _overlaps(
     test_seeds = _seeds(windows, ["window"], masks).withColumnRenamed("position", "offset")
     training_seeds = _seeds(texts.withColumn("words", _words("text")), _ROW, masks)
     hits = join_lookup(training_seeds, test_seeds, ["seed"], spread_by="row_hash")
-    alignments = hits.select(*_ROW, "window", (F.col("position") - F.col("offset")).alias("start")).distinct()
-
-    # A document's alignments travel together, so that its words are split and copied once.
-    alignments = join_lookup(alignments, windows, ["window"], spread_by="row_hash")
-    suspects = alignments.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "words", "item_id")).alias("alignments"))
-    suspects = join_lookup(texts, suspects, _ROW, spread_by="row_hash").dropDuplicates(_ROW)
-    # Exploding keeps the optimizer from moving an expression into the loop that uses it.
-    suspects = suspects.select(*_ROW, "alignments", F.explode(F.array(_words("text"))).alias("words"))
-
-    def holds(alignment: Column) -> Column:
-        def differs(word: Column, place: Column) -> Column:
-            return ~word.eqNullSafe(F.get("words", alignment["start"] + place))
-
-        substitutions = F.size(F.filter(alignment["words"], differs))
-        return substitutions * window_words <= max_substitutions * F.size(alignment["words"])
-
-    def stretch(alignment: Column) -> Column:
-        end = alignment["start"] + F.size(alignment["words"])
-        return _span(F.greatest(alignment["start"], F.lit(0)), F.least(end, F.size("words")))
-
-    verified = suspects.withColumn("verified", F.explode(F.array(F.filter("alignments", holds))))
-    return verified.where(F.size("verified") > 0).select(
-        *_ROW,
-        F.sort_array(F.array_compact(F.array_distinct("verified.item_id"))).alias("item_ids"),
-        _merged(F.transform("verified", stretch)).alias("spans"),
+    start = (F.col("position") - F.col("offset")).alias("start")
+    alignments = materialize(hits.select(*_ROW, "window", start).distinct())
+
+    suspects = join_lookup(texts, alignments.select(*_ROW).distinct(), _ROW, spread_by="row_hash").dropDuplicates(_ROW)
+    aligned = join_lookup(alignments, windows, ["window"], spread_by="row_hash")
+    aligned = aligned.join(suspects.select(*_ROW, _words("text").alias("own_words")).hint("merge"), _ROW)
+    agreements = (F.get("words", place) == F.get("own_words", F.col("start") + place) for place in range(window_words))
+    substitutions = F.size("words") - sum(F.when(agrees, 1).otherwise(0) for agrees in agreements)
+    verified = aligned.where(substitutions * window_words <= max_substitutions * F.size("words"))
+    span = _span(F.greatest("start", F.lit(0)), F.least(F.col("start") + F.size("words"), F.size("own_words")))
+    return verified.groupBy(*_ROW).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), _merged(F.collect_set(span)).alias("spans")
     )
 
 
