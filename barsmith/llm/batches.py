@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from itertools import islice
+from types import SimpleNamespace
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from barsmith.llm.arrays import portions, runs
 
 SLICE_BYTES = 4 << 20
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 64 << 20
 _GROUPS_PER_BATCH = 1024
 
 
@@ -58,6 +59,18 @@ class WordMemo:
         self._words, self._values = pa.array([], pa.string()), self._compute([])
 
 
+def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any) -> Callable[[], Any]:
+    """Gives tasks `build(*arguments)`, made once per Python worker: a worker keeps its copy of a broadcast."""
+    shared = spark.sparkContext.broadcast(SimpleNamespace(arguments=arguments, built=None))
+
+    def built() -> Any:
+        if shared.value.built is None:
+            shared.value.built = build(*shared.value.arguments)
+        return shared.value.built
+
+    return built
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsmith.llm.arrays import ranges
-from barsmith.llm.batches import WordMemo, map_texts, split_words
+from barsmith.llm.batches import WordMemo, map_texts, per_worker, split_words
 
 SEQUENCE_TOKENS = 2048
 
@@ -34,13 +34,12 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("A piece must hold at least one token.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = per_worker(docs.sparkSession, Encoder, Path(tokenizer_file).read_text("utf-8"))
     piece = pa.struct(_PIECE | {"ids": _IDS} if with_ids else _PIECE)
 
     def cut(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition.value)
         for texts in slices:
-            yield _pieces(*encoder.encode(texts), piece, max_tokens, end_id)
+            yield _pieces(*encoder().encode(texts), piece, max_tokens, end_id)
 
     pieces = docs.select("doc_id", map_texts("text", cut, pa.list_(piece)).alias("pieces"))
     return pieces.select("doc_id", F.inline_outer("pieces"))
