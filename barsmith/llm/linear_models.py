@@ -6,6 +6,8 @@ SVM_COST = 1.0
 LOGISTIC_PENALTY = 0.1
 
 _MAX_STEPS = 30
+# The rows inside the margin are copied a part at a time, as at first they are all rows.
+_SUPPORT_PARTS = 8
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -18,13 +20,15 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float = SVM_COST)
     Each step solves a ridge regression on the rows inside the margin, and goes as far towards it as lowers the loss
     (Keerthi and DeCoste, "A modified finite Newton method for fast solution of large scale linear SVMs", 2005).
     """
-    signed = np.column_stack([features, np.ones(len(features))]) * np.where(positive, 1, -1)[:, None]
+    signed = np.ones((len(features), features.shape[1] + 1))
+    signed[:, :-1] = features
+    signed *= np.where(positive, 1, -1)[:, None]
     weights, ridge = np.zeros(signed.shape[1]), np.eye(signed.shape[1]) / (2 * cost)
     shares = 0.5 ** np.arange(12)
     for _ in range(_MAX_STEPS):
         margins = signed @ weights
-        support = signed[margins < 1]
-        step = np.linalg.solve(support.T @ support + ridge, support.sum(axis=0)) - weights
+        support = (signed[rows] for rows in np.array_split(np.flatnonzero(margins < 1), _SUPPORT_PARTS))
+        step = np.linalg.solve(sum(part.T @ part for part in support) + ridge, (margins < 1) @ signed) - weights
         if np.abs(step).max() < 1e-4:
             break
         slack = np.maximum(1 - margins - np.outer(shares, signed @ step), 0)

@@ -18,6 +18,7 @@ MAX_GAP = 3
 DEGREE = 4
 
 _LETTERS_AT_ONCE = 1 << 12
+_ROWS_AT_ONCE = 1 << 10
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _WORD_SHIFT, _GAP_BITS = 48, 4
 
@@ -36,12 +37,12 @@ class Landmarks:
     def project(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
         """`kernel(words, landmarks) @ weights`, without holding the whole kernel matrix."""
         projected = np.empty((len(words), *weights.shape[1:]), np.float32)
-        for part, kernel in self.kernel_rows(words):
-            projected[part] = kernel @ weights.astype(np.float32, copy=False)
+        for part, cosines in self.cosines(words):
+            projected[part] = cosines**DEGREE @ weights
         return projected
 
-    def kernel_rows(self, words: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:
-        """The kernel between `words` and the landmarks, a few hundred rows at a time."""
+    def cosines(self, words: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:
+        """The normalised kernel of first degree between `words` and the landmarks, a few hundred rows at a time."""
         for part in portions(np.fromiter(map(len, words), np.intp, len(words)) + 2, _LETTERS_AT_ONCE):
             owners, subsequences, weights = _profiles(words[part])
             places = self._subsequences.get_indexer(subsequences)
@@ -50,7 +51,7 @@ class Landmarks:
             entries = ranges(self._firsts[places], counts)
             cells = np.repeat(owners * shape[1], counts) + self._holders[entries]
             cosines = np.bincount(cells, np.repeat(weights, counts) * self._weights[entries], shape[0] * shape[1])
-            yield part, cosines.astype(np.float32).reshape(shape) ** DEGREE
+            yield part, cosines.astype(np.float32).reshape(shape)
 
     def nystroem_map(self) -> np.ndarray:
         """The weights under which `project` gives features whose inner products approximate the kernel."""
@@ -59,6 +60,23 @@ class Landmarks:
         return vectors[:, strong] / np.sqrt(values[strong])
 
 
+class KernelTable:
+    """The kernel between a training vocabulary and the landmarks, kept for repeated use at one byte per entry."""
+
+    def __init__(self, landmarks: Landmarks, words: Sequence[str]):
+        self._values = np.linspace(0, 1, 256, dtype=np.float32) ** DEGREE
+        self._levels = np.empty((len(words), len(landmarks.words)), np.uint8)
+        for part, cosines in landmarks.cosines(words):
+            self._levels[part] = np.rint(255 * cosines)
+
+    def rows(self, words: np.ndarray | slice) -> np.ndarray:
+        return self._values[self._levels[words]]
+
+    def project(self, weights: np.ndarray) -> np.ndarray:
+        parts = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(self._levels), _ROWS_AT_ONCE))
+        return np.concatenate([self.rows(part) @ weights.astype(np.float32) for part in parts])
+
+
 def _profiles(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse unit vectors, as the word, the hashed subsequence and the weight of each entry."""
     letters = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32)

@@ -1,27 +1,26 @@
 """Toxicity scores from a string-kernel support vector machine over sentences.
 
 The kernel of two sentences is the sum of the subsequence kernel over their words. Nyström landmarks make it an
-explicit feature map, so a sentence's margin is a sum of word scores, and a task scores each distinct word once.
+explicit feature map, so a sentence's margin is a sum of word scores, and a worker scores each distinct word once.
 
 A labelled text may be one sentence or many. All sentences of a clean text are clean, and the most suspect sentences of
 a toxic text stand for it (Andrews et al., "Support vector machines for multiple-instance learning", 2002). A logistic
 layer turns the margins of a text's sentences into its probability.
 """
 
-from collections.abc import Iterator
 from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.arrays import portions, ranges, runs
-from barsmith.llm.batches import WordMemo, map_texts, split_words, text_or_empty
+from barsmith.llm.batches import WordMemo, map_texts, per_worker, split_words, text_or_empty
 from barsmith.llm.linear_models import fit_logistic, fit_svm, sigmoid
-from barsmith.llm.string_kernel import Landmarks
+from barsmith.llm.string_kernel import KernelTable, Landmarks
 from barsmith.operators.ranking import top_per_group
 
 THRESHOLD = 0.7
@@ -34,11 +33,12 @@ MAX_SENTENCE_WORDS = 32
 PASSAGE_SENTENCES = 64
 
 _MIN_SPELLED_LETTERS = 4
+_MARGIN_STEPS = 1024
 _TRAINING_PASSES = 4
 _SENTENCES_PER_PASS = 3000
 # At first, a sentence stands for its toxic text if it has a word with this share of the text's greatest association.
 _FIRST_WITNESS_SHARE = 0.3
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE = 1 << 10
 
 
 class Sentences(NamedTuple):
@@ -86,13 +86,14 @@ class ToxicityModel(NamedTuple):
     bias: float
     pooling: np.ndarray
 
-    def scores(self, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(lambda words: pa.array(self.landmarks.project(words, self.weights)))
-        for texts in slices:
-            sentences = split_sentences(texts)
-            margins = sentences.totals(memo.values(sentences.vocabulary).to_numpy()) + self.bias
-            evidence = _evidence(margins, sentences.lengths, sentences.owners, len(texts))
-            yield pa.array(sigmoid(evidence @ self.pooling) * (np.bincount(sentences.owners, minlength=len(texts)) > 0))
+    def word_memo(self) -> WordMemo:
+        return WordMemo(lambda words: pa.array(self.landmarks.project(words, self.weights)))
+
+    def scores(self, texts: pa.Array, memo: WordMemo) -> pa.Array:
+        sentences = split_sentences(texts)
+        margins = sentences.totals(memo.values(sentences.vocabulary).to_numpy()) + self.bias
+        evidence = _evidence(margins, sentences.lengths, sentences.owners, len(texts))
+        return pa.array(sigmoid(evidence @ self.pooling) * (np.bincount(sentences.owners, minlength=len(texts)) > 0))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_EXAMPLES_PER_CLASS) -> DataFrame:
@@ -132,12 +133,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row is kept and judged alone, whatever its length. A null or blank text scores 0. An input column `score`
     is replaced.
     """
-    return docs.withColumn("score", map_texts("text", model.scores, pa.float64()))
+    return docs.withColumn("score", _score(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below `threshold`."""
-    return docs.where(map_texts("text", model.scores, pa.float64()) < threshold)
+    return docs.where(_score(docs, model) < threshold)
+
+
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    memo = per_worker(docs.sparkSession, model.word_memo)
+    return map_texts("text", lambda slices: (model.scores(texts, memo()) for texts in slices), pa.float64())
 
 
 def _evidence(margins: np.ndarray, lengths: np.ndarray, owners: np.ndarray, text_count: int) -> np.ndarray:
@@ -155,6 +161,8 @@ def _evidence(margins: np.ndarray, lengths: np.ndarray, owners: np.ndarray, text
         before, ends = np.append(0, np.cumsum(values, dtype=np.float64)), np.arange(1, len(values) + 1)
         return greatest(before[ends] - before[np.maximum(ends - PASSAGE_SENTENCES, owners.searchsorted(owners))], 0.0)
 
+    # Margins on a binary grid add up exactly, so a text's score does not depend on the texts beside it.
+    margins = np.round(margins * _MARGIN_STEPS) / _MARGIN_STEPS
     offences, words = greatest_passage(np.maximum(margins + 0.5, 0)), greatest_passage(lengths)
     figures = [np.log1p(offences), np.log(greatest(margins, -1.0) + 2), np.log1p(words / 20), np.ones(text_count)]
     return np.column_stack(figures)
@@ -168,8 +176,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityMod
     vocabulary = sentences.vocabulary.to_pylist()
     association, clean_texts = _association(sentences, toxic)
     landmarks = _choose_landmarks(vocabulary, association, clean_texts, min(landmark_count, 2 * int(toxic.sum())))
-    nystroem = landmarks.nystroem_map()
-    features = landmarks.project(vocabulary, nystroem)
+    kernel, nystroem = KernelTable(landmarks, vocabulary), landmarks.nystroem_map().astype(np.float32)
 
     scores, random = association, np.random.default_rng(0)
     margins = np.maximum.reduceat(scores[sentences.words], sentences.starts)
@@ -178,12 +185,12 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityMod
     for _ in range(_TRAINING_PASSES):
         negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
         witnesses = random.permutation(np.flatnonzero(suspect & offending))[:_SENTENCES_PER_PASS]
-        plain, insults = _sentence_features(sentences, witnesses, features), _worst_words(sentences, witnesses, scores)
-        disguises = landmarks.project([_disguised(vocabulary[word], random) for word in insults], nystroem)
-        disguised = plain - features[insults] + disguises
-        rows = np.vstack([plain, disguised, _sentence_features(sentences, negatives, features)])
-        weights, bias = fit_svm(rows, np.arange(len(rows)) < 2 * len(plain))
-        scores = features @ weights.astype(np.float32)
+        rows = _sentence_features(sentences, np.concatenate([witnesses, witnesses, negatives]), kernel, nystroem)
+        disguised, insults = rows[: len(witnesses)], _worst_words(sentences, witnesses, scores)
+        disguised += landmarks.project([_disguised(vocabulary[word], random) for word in insults], nystroem)
+        disguised -= kernel.rows(insults) @ nystroem
+        weights, bias = fit_svm(rows, np.arange(len(rows)) < 2 * len(witnesses))
+        scores = kernel.project(nystroem @ weights)
         margins = sentences.totals(scores) + bias
         offending = margins >= np.minimum(_greatest(margins, sentences.owners), 0)
 
@@ -241,10 +248,12 @@ def _choose_landmarks(vocabulary: list[str], association: np.ndarray, clean_text
     return Landmarks([vocabulary[word] for word in (*marks, *confusable)])
 
 
-def _sentence_features(sentences: Sentences, chosen: np.ndarray, word_features: np.ndarray) -> np.ndarray:
-    sums = []
+def _sentence_features(
+    sentences: Sentences, chosen: np.ndarray, kernel: KernelTable, nystroem: np.ndarray
+) -> np.ndarray:
+    features = np.empty((len(chosen), nystroem.shape[1]), np.float32)
     for part in portions(sentences.lengths[chosen], _WORDS_AT_ONCE):
         lengths = sentences.lengths[chosen[part]]
         words = sentences.words[ranges(sentences.starts[chosen[part]], lengths)]
-        sums.append(np.add.reduceat(word_features[words], np.cumsum(lengths) - lengths))
-    return np.concatenate(sums)
+        features[part] = np.add.reduceat(kernel.rows(words), np.cumsum(lengths) - lengths) @ nystroem
+    return features
