@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.arrays import ranges
 from barsmith.llm.batches import map_texts
 from barsmith.llm.byte_network import ByteNetwork, train_network
-from barsmith.operators.ranking import top_per_group
+from barsmith.llm.sampling import sample_per_class
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -57,8 +57,8 @@ def fit_language_model(
     labelled = examples.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     lot = F.xxhash64("text")
     start = F.pmod(lot, F.greatest(F.length("text") - EXAMPLE_CHARS + 1, F.lit(1))) + 1
-    excerpts = labelled.select("lang", lot.alias("lot"), F.substring("text", start, EXAMPLE_CHARS).alias("text"))
-    ranked = top_per_group(excerpts, ["lang"], ["lot"], max_per_language)
+    excerpts = labelled.select("lang", lot.alias("text_hash"), F.substring("text", start, EXAMPLE_CHARS).alias("text"))
+    ranked = sample_per_class(excerpts, "lang", F.col("text_hash"), max_per_language)
     sample = ranked.orderBy("place", "lang").limit(max_examples).select("lang", "text").toArrow()
     if not len(sample):
         return LanguageModel((), None)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from barsmith.llm.arrays import portions, ranges, runs
 from barsmith.llm.batches import WordMemo, map_texts, per_worker, split_words, text_or_empty
 from barsmith.llm.linear_models import fit_logistic, fit_svm, sigmoid
+from barsmith.llm.sampling import sample_per_class
 from barsmith.llm.string_kernel import KernelTable, Landmarks
-from barsmith.operators.ranking import top_per_group
 
 THRESHOLD = 0.7
 MAX_EXAMPLES_PER_CLASS = 2000
@@ -103,7 +103,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX
     """
     usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = top_per_group(verdicts, ["toxic"], [F.xxhash64("doc_id")], max_per_class)
+    chosen = sample_per_class(verdicts, "toxic", F.xxhash64("doc_id"), max_per_class)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
@@ -120,7 +120,7 @@ def fit_toxicity_model(
     """
     rows = examples.select(F.col("toxic").cast("int"), text_or_empty("text").alias("text"))
     rows = rows.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= max_bytes_per_class))
-    ranked = top_per_group(rows, ["toxic"], [F.xxhash64("text")], max_per_class)
+    ranked = sample_per_class(rows, "toxic", F.xxhash64("text"), max_per_class)
     spent = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("place"))
     sample = ranked.withColumn("spent", spent).where(F.col("spent") <= max_bytes_per_class).toArrow()
     sample = sample.sort_by([("toxic", "ascending"), ("place", "ascending")])
