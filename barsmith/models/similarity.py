@@ -24,6 +24,7 @@ CENTRE_PASSES = 3
 
 # Each code also joins a cell of about this many codes drawn by lot, which fills the list of even the loneliest code.
 _LOT_SIZE = 64
+_CIRCLES_PER_CELL = 48
 _HALVES = (slice(0, None, 2), slice(1, None, 2))
 
 
@@ -35,8 +36,8 @@ class CellPlan(NamedTuple):
 def plan_cells(code_count: int) -> CellPlan:
     """Cells hold about the cube root of the codes, and a code joins about the cube root of the cells.
 
-    Two codes with a cosine of one half are then as likely to share a cell in a large market as in a small one, and
-    the comparisons grow as the codes to the power 5/3. A billion codes need about 3,000 centres per half.
+    Most pairs with a cosine of one half then share a cell even in a large market, and the comparisons grow as the
+    codes to the power 5/3. A billion codes need about 3,000 centres per half.
     """
     disjoint_cells = code_count ** (2 / 3) / 32
     cells_per_code = math.ceil(1.8 * math.sqrt(disjoint_cells))
@@ -47,6 +48,7 @@ def nearest_neighbours(returns: DataFrame, plan: CellPlan | None = None) -> Data
     """For every code, five codes with nearly the greatest cosine similarity, and their true similarity.
 
     Spherical k-means places the centres, each code joins its nearest cells, and the search is exact within cells.
+    A second search then compares the codes that have a neighbour in common.
     """
     moving = (F.array_min("returns") != 0) | (F.array_max("returns") != 0)
     series = materialize(return_series(returns, MIN_RETURNS).where(moving))
@@ -54,11 +56,21 @@ def nearest_neighbours(returns: DataFrame, plan: CellPlan | None = None) -> Data
     placed = materialize(_with_cells(series, plan or plan_cells(max(code_count, 1))))
     by_lot = -1 - F.pmod(F.xxhash64("ts_code"), F.lit(max(code_count // _LOT_SIZE, 1)))
     members = placed.select(*series.columns, F.explode(F.array_append("cells", by_lot)).alias("cell"))
-    found = best_partners(members, "cell", cosine, NEIGHBOUR_COUNT)
+    candidates = best_partners(members, "cell", cosine, NEIGHBOUR_COUNT)
+    found = best_partners(_in_circles(series, candidates, code_count), "cell", cosine, NEIGHBOUR_COUNT)
     named = found.withColumnsRenamed({"partner": "neighbour_code", "score": "similarity"})
     return named.select("ts_code", "neighbour_code", "place", "similarity")
 
 
+def _in_circles(series: DataFrame, candidates: DataFrame, code_count: int) -> DataFrame:
+    """Each code joins its own circle and those of its neighbours. Circles are tiny, so many share a `cell`."""
+    cell_count = max(code_count // _CIRCLES_PER_CELL, 1)
+    hosts = F.array_append(F.collect_list("partner"), F.col("ts_code"))
+    cells = F.array_distinct(F.transform(hosts, lambda host: F.pmod(F.hash(host), F.lit(cell_count))))
+    placed = materialize(series.join(candidates.groupBy("ts_code").agg(cells.alias("cells")), "ts_code"))
+    return placed.select(*series.columns, F.explode("cells").alias("cell"))
+
+
 def _with_cells(series: DataFrame, plan: CellPlan) -> DataFrame:
     calendar = calendar_of(series)
     shared = series.sparkSession.sparkContext.broadcast(_centres(series, calendar, plan.centres_per_half))
