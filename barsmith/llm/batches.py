@@ -86,11 +86,19 @@ def map_texts(
     """A column with one value per text. `convert` gets all slices of a task in turn, with null texts as empty ones."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from convert(batch[part] for batch in batches for part in text_slices(batch))
+        for values in convert(batch[part] for batch in batches for part in text_slices(batch)):
+            _release_freed_memory()
+            yield values
 
     return F.arrow_udf(over_texts, from_arrow_type(result))(text_or_empty(text))
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their jobs, and Arrow's allocator and NumPy's would each hold on to its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_each_text(text: Column | str, convert: Callable[[str], Any], result: pa.DataType) -> Column:
     """Like `map_texts`, for work that is done text by text."""
 
@@ -125,6 +133,7 @@ def map_small_groups(
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = map(convert, groups(batches))
         while some := list(islice(results, _GROUPS_PER_BATCH)):
+            _release_freed_memory()
             yield from pa.concat_tables(some).combine_chunks().to_batches()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, schema)

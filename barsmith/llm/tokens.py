@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -55,7 +56,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.word_by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(partial(_encode_words, self._tokenizer))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each text has."""
@@ -66,21 +67,22 @@ class Encoder:
             ids, owners = pa.array(map(self._ids, texts.to_pylist()), _IDS), np.arange(len(texts))
         return ids.flatten().to_numpy(), np.bincount(owners, ids.value_lengths(), len(texts)).astype(np.int64)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """A call to the tokenizer costs as much as a word does, so many go in at once and are told apart by offset."""
-        ids, edges = [], [[0]]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            line = words[first : first + _WORDS_AT_ONCE]
-            encoding = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in line]) - 1
-            edges.append(len(ids) + np.searchsorted([start for start, _ in encoding.offsets], word_ends))
-            ids += encoding.ids
-        return pa.ListArray.from_arrays(np.concatenate(edges), pa.array(ids, pa.int32()))
-
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """A call to the tokenizer costs as much as a word does, so many go in at once and are told apart by offset."""
+    ids, edges = [], [[0]]
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        line = words[first : first + _WORDS_AT_ONCE]
+        encoding = tokenizer.encode(" ".join(line), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in line]) - 1
+        edges.append(len(ids) + np.searchsorted([start for start, _ in encoding.offsets], word_ends))
+        ids += encoding.ids
+    return pa.ListArray.from_arrays(np.concatenate(edges), pa.array(ids, pa.int32()))
+
+
 def _pieces(ids: np.ndarray, counts: np.ndarray, piece: pa.StructType, max_tokens: int, end_id: int) -> pa.ListArray:
     ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<i4", copy=False), counts + 1
     per_text = -(-counts // max_tokens)
