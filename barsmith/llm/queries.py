@@ -12,7 +12,7 @@ from barsmith.llm.licenses import scan_licenses
 from barsmith.llm.near_duplicates import near_duplicate_groups
 from barsmith.llm.packing import pack_pieces
 from barsmith.llm.repeats import remove_repeats
-from barsmith.llm.secrets import SHAPES, scan_secrets
+from barsmith.llm.secrets import KINDS, SHAPES, scan_secrets
 from barsmith.llm.tokens import token_pieces
 from barsmith.llm.top_k import quantized, top_inner_products
 from barsmith.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model, labelled_sample, score_toxicity
@@ -100,14 +100,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where each document holds credentials, with counts and a digest of those that have a fixed shape."""
+    """List where each document holds credentials, with counts and a digest of those that have a fixed shape.
+
+    A fixed shape is listed as its whole match, so an assignment starts at its keyword.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column) -> Column:
+        span = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"])
+        return F.struct(secret["match_start"], rank, secret["end"], span.alias("span"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["span"], ",")
 
     return scan_secrets(read_corpus_table(spark, data_dir)).select(
         "doc_id",

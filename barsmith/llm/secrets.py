@@ -29,7 +29,16 @@ SHAPES = {
 KINDS = (*SHAPES, "literal")
 
 SECRETS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()})
+    pa.struct(
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "name": pa.string(),
+            "score": pa.float64(),
+            "match_start": pa.int64(),
+        }
+    )
 )
 
 # How surely a name holds a credential, by its words in lower case. The first pattern that matches decides.
@@ -58,6 +67,7 @@ class Secret(NamedTuple):
     end: int
     name: str | None
     score: float
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -65,6 +75,7 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
     `name` is the most sensitive name that a span's literal reaches. Spans of different kinds may overlap. Every row
     is kept and judged alone, whatever its length. A null or empty text has none. An input column `secrets` is replaced.
+    `match_start` is where the whole match begins: at the keyword for `assign`, and at `start` for the other kinds.
     """
     return docs.withColumn("secrets", map_each_text("text", lambda text: find_secrets(text, min_score), SECRETS))
 
@@ -99,10 +110,13 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
         score = weight * plausibility(spelled, any(literal.quoted for literal in value))
         for start, end, _ in value:
             if score >= min_score and ((start, end) not in literals or score > literals[start, end].score):
-                literals[start, end] = Secret("literal", start, end, name, score)
+                literals[start, end] = Secret("literal", start, end, name, score, start)
     shaped = list(_shapes(text))
-    found = [Secret(kind, *span, literals[span].name if span in literals else None, 1.0) for kind, span in shaped]
-    found += [literals[span] for span in literals.keys() - {span for _, span in shaped}]
+    found = [
+        Secret(kind, *span, literals[span].name if span in literals else None, 1.0, match_start)
+        for kind, span, match_start in shaped
+    ]
+    found += [literals[span] for span in literals.keys() - {span for _, span, _ in shaped}]
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
@@ -122,8 +136,8 @@ def plausibility(text: str, quoted: bool) -> float:
     return 0.5 + 0.5 * variety * min(bits / _STRONG_BITS, 1.0)
 
 
-def _shapes(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _shapes(text: str) -> Iterator[tuple[str, tuple[int, int], int]]:
     for kind, (pattern, least) in SHAPES.items():
         if kind != "assign" or "=" in text or ":" in text:
-            spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-            yield from ((kind, (start, end)) for start, end in spans if end - start >= least)
+            matches = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= least)
+            yield from ((kind, match.span(pattern.groups), match.start()) for match in matches)

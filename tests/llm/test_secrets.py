@@ -15,9 +15,9 @@ from tests.tables import rows_of
 FAKE = "n0t!a-Real#1"
 
 
-def fixed_shapes(text: str) -> list[tuple[str, int, int]]:
+def fixed_shapes(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    found = [("assign", *match.span(group)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(found, key=lambda secret: secret[1])
@@ -102,8 +102,17 @@ def test_odd_rows_are_scanned_and_masked(spark):
 def test_the_job_matches_plain_regular_expressions(spark, market):
     expected = []
     for doc_id, text in sorted(stored_rows(market, "documents", "doc_id", "text")):
-        found = fixed_shapes(text)
+        found = fixed_shapes(text, group=0)
         spans = ",".join(":".join(map(str, secret)) for secret in found)
         counts = [sum(secret[0] == kind for secret in found) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert rows_of(secret_summary(spark, market)) == expected
+
+
+def test_the_job_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f'😀 Token = "{"0a" * 16}"', f"AKIA{'X1' * 6}TOKEN=abcdefgh", "secret=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:2:43,hex:11:43", "access:0:21,assign:16:30", "", ""]
+    assert rows_of(secret_summary(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == [
+        (doc_id, hashlib.sha256(listed.encode()).hexdigest(), listed) for doc_id, listed in enumerate(spans)
+    ]
