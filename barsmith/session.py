@@ -1,5 +1,6 @@
 """Session set-up, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -23,10 +24,16 @@ MAX_CONCURRENT_ACTIONS = 8
 BROADCAST_BYTES_SETTING = "spark.barsmith.broadcastBytes"
 BUCKETS_SETTING = "spark.barsmith.buckets"
 FILES_PER_BATCH_SETTING = "spark.barsmith.filesPerBatch"
+TASK_BYTES_SETTING = "spark.barsmith.taskBytes"
+
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows take up to about this many times as much room in a shuffle as in Parquet.
+_SHUFFLE_GROWTH = 3
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. Sizing (executors, shuffle partitions) is left to the cluster or to `settings`."""
+    """A session for the jobs. Executors are left to the cluster or to `settings`, and task sizes to `fit_tasks`."""
     builder = SparkSession.builder.appName("barsmith").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -40,6 +47,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much of a file or a shuffle one task should read: 16 MB unless the session says."""
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(16 * 1024 * 1024)))
+
+
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Set the session up so that a larger input means more tasks and not larger ones.
+
+    A compressed quote grows some thirtyfold in the aggregates and sorts that make its bars. Splits and shuffle
+    partitions are therefore held to `task_bytes`, and shuffles start with enough partitions to allow that; adaptive
+    execution merges the small ones. The settings stay, since Spark reads them only when a result is computed. Finer
+    ones are kept, and an input that fits in one task changes nothing.
+    """
+    most = task_bytes(spark)
+    if input_bytes <= most:
+        return
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in _TASK_SIZES:
+        if as_bytes(spark.conf.get(name)) > most:
+            spark.conf.set(name, most)
+    needed = math.ceil(_SHUFFLE_GROWTH * input_bytes / most)
+    if needed > int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+        spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most that the library broadcasts of anything that grows with the data: 64 MB unless the session says."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024 * 1024)))

@@ -32,6 +32,11 @@ class Folder:
         system, location = self._locate()
         return system.makeQualified(location).toString()
 
+    def size(self) -> int:
+        """The bytes of all files below the folder; 0 if it is absent."""
+        system, location = self._locate()
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def names(self) -> list[str]:
         """The folder's entries in name order; none if it is absent."""
         system, location = self._locate()

@@ -7,6 +7,7 @@ from barsmith.operators.feeds import FEEDS, current_snapshots, landed
 from barsmith.operators.master import screened_universe
 from barsmith.operators.quotes import current_quotes, daily_returns
 from barsmith.schemas import SERVED_BARS, TABLES
+from barsmith.session import fit_tasks
 from barsmith.sources.folders import Folder
 from barsmith.sources.history_files import as_bar_lines, read_lines
 from barsmith.sources.serving import ServingTable
@@ -21,6 +22,8 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table in its declared layout. The session's tasks are fitted to its size."""
+    fit_tasks(spark, Folder(spark, table_path(data_dir, name)).size())
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).select(*TABLES[name].names)
 
 
