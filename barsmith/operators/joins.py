@@ -1,7 +1,8 @@
 """Joins that Spark lacks, or that need care when one key holds much of the data."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from barsmith.operators.skew import salt
 from barsmith.session import broadcast_bytes
-from barsmith.workspace import materialize
+from barsmith.workspace import materialize, staged
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -23,9 +24,8 @@ def join_lookup(
     The lookup is computed and measured first. Up to `broadcast_bytes` it is broadcast. Beyond that, each key's
     rows are salted on `spread_by`, and the lookup row is repeated once for every salt that occurs.
     """
-    row_bytes = _ROW_OVERHEAD_BYTES + sum(_bytes(F.col(field.name), field.dataType) for field in lookup.schema)
     size = Observation()
-    lookup = materialize(lookup.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
+    lookup = materialize(_measured(lookup, size))
     if size.get["bytes"] <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("_salt", salt(rows, spread_by))
@@ -33,6 +33,19 @@ def join_lookup(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def staged_lookup(lookup: DataFrame) -> Iterator[DataFrame]:
+    """Like `staged`, and up to `broadcast_bytes` the lookup is broadcast in the joins that use it."""
+    size = Observation()
+    with staged(_measured(lookup, size)) as lookup:
+        yield F.broadcast(lookup) if size.get["bytes"] <= broadcast_bytes(lookup.sparkSession) else lookup
+
+
+def _measured(rows: DataFrame, size: Observation) -> DataFrame:
+    row_bytes = _ROW_OVERHEAD_BYTES + sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return rows.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """About the room that a value takes in a row, with all that is nested in it."""
     if isinstance(kind, StringType | BinaryType):

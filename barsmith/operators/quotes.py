@@ -22,6 +22,9 @@ LIMIT_PCT = 9.9
 # Figures this close together are the same figure, rounded.
 HALF_CENT = 0.005
 
+# A code with more deliveries than this floods the feed. A billion deliveries have room for 10,000 such codes.
+FLOOD_DELIVERIES = 100_000
+
 
 def with_finite_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name in MEASURES})
@@ -54,6 +57,18 @@ def current_quotes(deliveries: DataFrame) -> DataFrame:
     return current_deliveries(deliveries).select(*DAILY.names)
 
 
+def without_floods(typed: DataFrame, most: int = FLOOD_DELIVERIES) -> DataFrame:
+    """Typed deliveries, of which a code with more than `most` keeps only each day's last. No other row is shuffled."""
+    flooding = F.broadcast(typed.groupBy("ts_code").count().where(F.col("count") > most).select("ts_code"))
+    reduced = latest_per_key(typed.join(flooding, "ts_code", "left_semi"), DAY_KEY, ["row_id"])
+    return typed.join(flooding, "ts_code", "left_anti").unionByName(reduced)
+
+
+def latest_by_code(typed: DataFrame, *also: Column) -> DataFrame:
+    """Each day's last delivery, from deliveries `without_floods`. Its one shuffle, by code, serves the bars as well."""
+    return latest_per_key(typed.repartition("ts_code"), DAY_KEY, ["row_id"], *also)
+
+
 def history_of(codes: DataFrame, deliveries: DataFrame, first: date, last: date) -> DataFrame:
     """The current quotes of the given codes from `first` through `last`."""
     quotes = current_quotes(dated_between(deliveries, first, last))

@@ -1,6 +1,8 @@
 """Upserts into a plain partitioned Parquet table."""
 
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import Self
@@ -12,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 from barsmith.operators.latest import latest_per_key
 from barsmith.operators.loads import upserted
 from barsmith.schemas import layout
-from barsmith.session import new_table_buckets
+from barsmith.session import new_table_buckets, run_together, task_bytes
 from barsmith.sources.folders import Folder
 from barsmith.workspace import staged
 
@@ -23,6 +25,10 @@ _COLUMNS, _BUCKETS = "_columns.txt", "_buckets.txt"
 _INCOMING, _SUPERSEDED, _READY = "_incoming", "_superseded", "_READY"
 # A table that months divide as well needs fewer buckets.
 _CORES_PER_MONTHLY_BUCKET = 32
+# About the least room that a row takes in Parquet.
+_ROW_BYTES = 16
+# A task's worth of rows, dealt over more files than this, makes files too small to keep.
+_MAX_FILES_PER_TASK = 64
 
 
 def observed_partitions(observation: Observation) -> set[Partition]:
@@ -92,8 +98,7 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(schema).parquet(self.root.path)
         if partitions is not None:
-            wanted = ", ".join(repr("/".join(map(str, partition))) for partition in sorted(partitions))
-            rows = rows.where(f"concat_ws('/', {', '.join(names)}) IN ({wanted})")
+            rows = rows.where(self._is_among(partitions))
         return rows.drop(*names)
 
     def partitions(self) -> set[Partition]:
@@ -132,6 +137,45 @@ class KeyedTable:
             if partitions := observed_partitions(touched):
                 self.rewrite(partitions, lambda kept: kept.join(changes, self.key, "left_anti").unionByName(fresh))
 
+    def merge_changed(
+        self, rows: DataFrame, stored: DataFrame, keep: Callable[[DataFrame], DataFrame], withdraw: bool = False
+    ) -> None:
+        """Rewrite the partitions in which `rows` differ from `stored`, with `rows` and what `keep` leaves of their own.
+
+        `rows` has one row per key and is read repeatedly. With `withdraw`, a row that only `stored` has is a difference
+        too. Rows are compared only in partitions whose counts prove no difference. A change that is large enough to
+        fill files as it lies is written without a shuffle.
+        """
+        new, old = run_together(self.spark, lambda: self._sizes(rows), lambda: self._sizes(stored))
+        partitions = set(new - old) | set(old - new if withdraw else ())
+        if doubtful := set(new) - partitions:
+            partitions |= self._differing(self._within(rows, doubtful), self._within(stored, doubtful))
+        if not partitions:
+            return
+        fresh, count = self._within(rows, partitions), sum(new[partition] for partition in partitions)
+        task_rows = task_bytes(self.spark) / _ROW_BYTES
+        scattered = min(count, task_rows) / len(partitions) < task_rows / _MAX_FILES_PER_TASK
+        if not scattered:
+            fresh = fresh.coalesce(math.ceil(count / task_rows))
+        self.rewrite(partitions & self.partitions(), lambda own: keep(own).unionByName(fresh), scattered)
+
+    def _sizes(self, rows: DataFrame) -> Counter[Partition]:
+        counts = rows.groupBy(*self.partition_columns.values()).count().collect()
+        return Counter({tuple(partition): count for *partition, count in counts})
+
+    def _within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        return rows.withColumns(self.partition_columns).where(self._is_among(partitions)).select(*self.schema.names)
+
+    def _is_among(self, partitions: Collection[Partition]) -> str:
+        wanted = ", ".join(repr("/".join(map(str, partition))) for partition in sorted(partitions))
+        return f"concat_ws('/', {', '.join(self.partition_columns)}) IN ({wanted})"
+
+    def _differing(self, rows: DataFrame, stored: DataFrame) -> set[Partition]:
+        # Inside a struct, two nulls compare as equal. Both sides may be whole tables, so neither is broadcast.
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        new, old = rows.select(*self.key, values.alias("new")), stored.select(*self.key, values.alias("old"))
+        return self.partitions_of(new.join(old.hint("merge"), self.key, "left").where("NOT new <=> old"))
+
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Keep the greatest `version` of each key, stored or incoming, so the order of changes does not matter.
 
@@ -152,12 +196,14 @@ class KeyedTable:
             self.partitions_of(scope), lambda stored: stored.join(scope, scope.columns, "left_anti").unionByName(rows)
         )
 
-    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> None:
         """Replace the rows of some partitions with `change(rows)`, which may also start new partitions."""
         self._finish_interrupted_changes()
         name = uuid.uuid4().hex
         incoming = self.root / _INCOMING / name
-        self._write(change(self.read(partitions)), incoming)
+        self._write(change(self.read(partitions)), incoming, rebalance)
         written = set(self._partition_paths(incoming))
         emptied = {self._path(partition) for partition in partitions} - written
         for path in filter(self.root.has, emptied):
@@ -166,12 +212,12 @@ class KeyedTable:
         self._own_files |= {path: (self.root / path).names() for path in self._swap_in(name)}
         incoming.remove()
 
-    def _write(self, rows: DataFrame, target: Folder, mode: str = "errorifexists") -> None:
-        """Rebalancing splits large partitions over many tasks."""
+    def _write(self, rows: DataFrame, target: Folder, rebalance: bool = True, mode: str = "errorifexists") -> None:
+        """Rebalancing gathers small partitions into one file each, and splits large ones over many tasks."""
         names = list(self.partition_columns)
         placed = rows.select(*self.schema.names).withColumns(self.partition_columns)
-        arranged = placed.hint("rebalance", *names).sortWithinPartitions(*names, *self.key)
-        arranged.write.partitionBy(*names).parquet(target.path, mode=mode)
+        arranged = (placed.hint("rebalance", *names) if rebalance else placed).sortWithinPartitions(*names, *self.key)
+        arranged.write.partitionBy(*names).parquet(target.path, mode=mode, compression="zstd")
 
     def _swap_in(self, name: str) -> list[str]:
         """Returns the swapped partitions. Files of earlier runs stay in `_superseded` for an operator to remove."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from barsmith.operators.bars import days_of, fully_priced
+from barsmith.operators.joins import staged_lookup
 from barsmith.schemas import BAR_KEY, SERVED_BARS, layout
 from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable, Partition
-from barsmith.workspace import staged
 
 # How far before its changed periods a code's last priced day is first looked for. It spans the longest holidays.
 _LOOKBACK_DAYS = 21
@@ -46,6 +46,19 @@ class ServingTable(KeyedTable):
         bars = self.read(self.partitions_from(changes, "changed_from")).join(changes, "ts_code")
         return bars.where("trade_date >= changed_from").select(*self.schema.names)
 
+    def revise(self, changes: DataFrame, bars: DataFrame, corrected: DataFrame) -> None:
+        """Put `bars` in the place of the period bars that `changes` can affect and of the `corrected` days.
+
+        `corrected` lists those as `days` per code. A partition in which nothing differs is left alone.
+        """
+
+        def unaffected(stored: DataFrame) -> DataFrame:
+            marked = stored.join(corrected, "ts_code", "left").join(changes, "ts_code", "left")
+            affected = F.expr("if(cycle = 'daily', array_contains(days, trade_date), trade_date >= changed_from)")
+            return marked.where(~affected.eqNullSafe(True)).select(*self.schema.names)
+
+        self.merge_changed(bars, self.bars_from(changes).where("cycle <> 'daily'"), unaffected, withdraw=True)
+
     @contextmanager
     def days_behind(self, changes: DataFrame) -> Iterator[DataFrame]:
         """The stored daily rows that `revised_bars` needs for `changes`: about a year of them, not the whole history.
@@ -60,7 +73,7 @@ class ServingTable(KeyedTable):
         anchors = lead_in.groupBy("ts_code").agg(F.max("trade_date").alias("anchor"))
         starts, unanchored = changes.select("ts_code").join(anchors, "ts_code", "left"), Observation()
         buckets = F.collect_set(F.when(F.isnull("anchor"), self.partition_columns["bucket"])).alias("buckets")
-        with staged(starts.observe(unanchored, buckets)) as starts:
+        with staged_lookup(starts.observe(unanchored, buckets)) as starts:
             buckets = set(unanchored.get["buckets"])
             if older := {(month, bucket) for month, bucket in self.partitions() - recent if bucket in buckets}:
                 recent |= self.partitions_of(self.read(older).join(starts.where("anchor IS NULL"), "ts_code", "semi"))
@@ -72,9 +85,11 @@ class ServingTable(KeyedTable):
         """The table's name in Spark's catalog. It follows from the location, so two tables never collide."""
         return f"bars_{hashlib.sha256(self.root.uri().encode()).hexdigest()[:12]}"
 
-    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> None:
         """If the catalog knows the table, it is told of the new files and partitions."""
-        super().rewrite(partitions, change)
+        super().rewrite(partitions, change, rebalance)
         if self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.recoverPartitions(self.catalog_name)
 

@@ -27,6 +27,7 @@ def watch_dated_files(folder: Folder, files_per_batch: int | None = None) -> Dat
 def stream_table(spark: SparkSession, data_dir: str, table: str, watched: str | None = None) -> DataFrame:
     """The files that arrive in `watched`, or else the input table, as a stream. A single file is one batch."""
     path = watched or table_path(data_dir, table)
+    session.fit_tasks(spark, Folder(spark, path).size())
     # Spark watches folders and patterns. A pattern with one alternative names a single file.
     is_file = not watched and Folder(spark, path).is_file()
     return watch(spark, table_path(data_dir, f"{{{table}}}") if is_file else path, table)

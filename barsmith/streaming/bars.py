@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators.bars import first_changed_days, revised_bars
-from barsmith.operators.latest import latest_per_key
+from barsmith.operators.bars import RETURN_FIGURES, first_changed_days, revised_bars
+from barsmith.operators.joins import staged_lookup
 from barsmith.operators.loads import accepted_lines, as_bars, rejected_lines
-from barsmith.operators.quotes import badly_dated, typed_deliveries
-from barsmith.schemas import COUNT, DAY_KEY, TEXT
+from barsmith.operators.quotes import badly_dated, latest_by_code, typed_deliveries, without_floods
+from barsmith.schemas import COUNT, TEXT
 from barsmith.sources.dated_files import dated_files
 from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
@@ -24,11 +24,26 @@ def absorb_deliveries(table: ServingTable, deliveries: DataFrame) -> None:
     """Merge typed deliveries into a bar table whose daily rows keep their `row_id`.
 
     The table is the stream's only state. Each touched code's bars are rebuilt from its first touched day on, and only
-    those that differ are written. A bar that a correction leaves without a price is withdrawn.
+    partitions that differ are written. A bar that a correction leaves without a price is withdrawn.
     """
-    with staged(first_changed_days(deliveries)) as changes, table.days_behind(changes) as known:
-        revised = revised_bars(latest_per_key(known.unionByName(deliveries), DAY_KEY, ["row_id"]), changes)
-        table.upsert_changed(revised, table.bars_from(changes), withdraw=True)
+    with staged_lookup(first_changed_days(deliveries)) as changes, table.days_behind(changes) as known:
+        with staged(_new_days_and_periods(known, deliveries, changes)) as bars:
+            corrected = bars.where("was_stored").groupBy("ts_code").agg(F.collect_list("trade_date").alias("days"))
+            with staged_lookup(corrected) as corrected:
+                table.revise(changes, bars, corrected)
+
+
+def _new_days_and_periods(known: DataFrame, deliveries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The revised period bars, and the daily bars that are new or, where `was_stored`, corrected."""
+    # A stored day only feeds its periods, which do not use its returns.
+    stored = known.drop(*RETURN_FIGURES).withColumn("stored", F.lit(True))
+    days = latest_by_code(
+        stored.unionByName(without_floods(deliveries), allowMissingColumns=True),
+        F.bool_or("stored").alias("was_stored"),
+        F.max(F.when(F.col("stored"), F.col("row_id"))).alias("stored_id"),
+    )
+    bars = revised_bars(days.drop("stored"), changes)
+    return bars.where("was_stored IS NULL OR NOT row_id <=> stored_id").drop("stored_id")
 
 
 def bar_refresh_job(deliveries: DataFrame, workspace: Workspace) -> StreamJob:

@@ -59,11 +59,11 @@ def scratch(spark: SparkSession) -> Iterator[Folder]:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block."""
     with scratch(rows.sparkSession) as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, compression="zstd")
 
 
-def _written(rows: DataFrame, folder: Folder, mode: str = "errorifexists") -> DataFrame:
-    rows.write.parquet(folder.path, mode=mode)
+def _written(rows: DataFrame, folder: Folder, mode: str = "errorifexists", compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder.path, mode=mode, compression=compression)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -9,9 +9,10 @@ import pytest
 
 from barsmith.functions.dates import stamp
 from barsmith.jobs import all_jobs
+from barsmith.operators.quotes import latest_by_code, typed_deliveries, without_floods
 from barsmith.schemas import MEASURES
 from barsmith.session import TASK_BYTES_SETTING, fit_tasks
-from tests.tables import quote, snapshot, write_tables
+from tests.tables import frame, quote, rows_of, snapshot, write_tables
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -93,3 +94,15 @@ def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
 )
 def test_a_large_market_is_dealt_over_many_tasks(cost, job):
     assert cost(job).task_rows < QUOTES * 0.75
+
+
+def test_a_stream_shuffles_each_quote_once(cost):
+    assert cost("streaming_refresh").shuffled_rows < QUOTES * 1.5
+
+
+def test_only_a_flooding_code_is_reduced_ahead_of_the_shuffle_by_code(spark):
+    flood = [quote(row_id, "A", f"2012010{row_id % 2 + 1}") for row_id in range(6)]
+    deliveries = frame(spark, "daily_quotes", [*flood, quote(6, "B", "20120101"), quote(7, "B", "20120101", None)])
+    calm = without_floods(typed_deliveries(deliveries), most=3)
+    assert rows_of(calm, "row_id") == [(4,), (5,), (6,), (7,)]
+    assert rows_of(latest_by_code(calm), "row_id", "close") == [(4, 10), (5, 10), (7, None)]

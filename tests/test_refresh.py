@@ -14,7 +14,7 @@ from barsmith.plans.nightly import NightlyRun, full_refresh
 from barsmith.plans.refresh import applied_through, apply_quotes, incremental_refresh, scheduled_refresh
 from barsmith.plans.repair import store_backfill, store_repair
 from barsmith.schemas import COUNT
-from barsmith.session import BUCKETS_SETTING
+from barsmith.session import BUCKETS_SETTING, TASK_BYTES_SETTING
 from barsmith.sources.database import embedded_database
 from barsmith.sources.folders import Folder
 from barsmith.sources.serving import ServingTable
@@ -164,6 +164,18 @@ def test_an_old_correction_rewrites_only_the_partitions_of_its_changed_bars(spar
     assert_same_rows(table.read(), multi_cycle_bars(typed([correction, *history[1:]])))
 
 
+def test_batches_that_are_written_without_a_shuffle_equal_a_rebuild(spark, output, setting):
+    """The second batch adds a day, corrects another and takes the only prices of February away."""
+    setting(TASK_BYTES_SETTING, "64")
+    table, seen = ServingTable(Folder(spark, output), row_id=COUNT).open(), []
+    first = [quote(1, code, day) for code in "ABC" for day in ("20120110", "20120210", "20120312")]
+    second = [quote(2, "A", "20120210", None), quote(3, "B", "20120110", 11.0), quote(4, "B", "20120410")]
+    for batch in (first, second):
+        absorb_deliveries(table, typed_deliveries(frame(spark, "daily_quotes", batch)).drop("pulled_at"))
+        seen += batch
+    assert_same_rows(table.read().drop("row_id"), multi_cycle_bars(current_quotes(frame(spark, "daily_quotes", seen))))
+
+
 def test_a_backfill_closes_holes_and_never_mixes_price_bases(spark, tables, output):
     """The vendor has halved all prices of the second code. Of the first, it has only corrected a volume."""
     steady, split = "600001.SH", "600002.SH"
