@@ -90,6 +90,7 @@ def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
     "job",
     [
         "scheduled_refresh",
+        "multi_cycle_panel",
     ],
 )
 def test_a_large_market_is_dealt_over_many_tasks(cost, job):
