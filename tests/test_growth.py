@@ -93,6 +93,7 @@ def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
         "multi_cycle_panel",
         "rolling_indicators",
         "top_movers",
+        "store_backfill",
     ],
 )
 def test_a_large_market_is_dealt_over_many_tasks(cost, job):
