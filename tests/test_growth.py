@@ -95,6 +95,7 @@ def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
         "top_movers",
         "store_backfill",
         "adjusted_bars",
+        "quote_quality_audit",
     ],
 )
 def test_a_large_market_is_dealt_over_many_tasks(cost, job):
