@@ -96,6 +96,7 @@ def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
         "store_backfill",
         "adjusted_bars",
         "quote_quality_audit",
+        "period_to_date_bars",
     ],
 )
 def test_a_large_market_is_dealt_over_many_tasks(cost, job):
