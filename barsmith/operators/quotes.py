@@ -71,8 +71,8 @@ def latest_by_code(typed: DataFrame, *also: Column) -> DataFrame:
 
 def history_of(codes: DataFrame, deliveries: DataFrame, first: date, last: date) -> DataFrame:
     """The current quotes of the given codes from `first` through `last`."""
-    quotes = current_quotes(dated_between(deliveries, first, last))
-    return quotes.join(codes.select("ts_code"), "ts_code", "left_semi")
+    quotes = latest_by_code(without_floods(typed_deliveries(dated_between(deliveries, first, last))))
+    return quotes.select(*DAILY.names).join(codes.select("ts_code"), "ts_code", "left_semi")
 
 
 def is_return() -> Column:

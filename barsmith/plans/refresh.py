@@ -104,4 +104,5 @@ def apply_quotes(table: ServingTable, quotes: DataFrame) -> None:
     """
     changes = first_changed_days(quotes)
     with table.days_behind(changes) as known:
-        table.upsert_changed(revised_bars(upserted(known, quotes, DAY_KEY), changes), table.bars_from(changes))
+        with staged(revised_bars(upserted(known, quotes, DAY_KEY), changes)) as bars:
+            table.upsert_changed(bars, table.bars_from(changes))

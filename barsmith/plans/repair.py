@@ -14,7 +14,7 @@ from barsmith.operators.reconciliation import discrepancies
 from barsmith.schemas import BAR_KEY, DAY_KEY
 from barsmith.sources.serving import ServingTable
 from barsmith.sources.tables import read_inherited_bars, read_table, read_universe
-from barsmith.workspace import Workspace, materialize
+from barsmith.workspace import Workspace, materialize, staged
 
 
 def store_backfill(
@@ -40,7 +40,8 @@ def store_backfill(
     changes = first_changed_days(missing)
     with table.days_behind(changes) as known:
         reloaded = multi_cycle_bars(history.join(restated, "ts_code", "left_semi"))
-        table.upsert_changed(reloaded.unionByName(revised_bars(known.unionByName(missing), changes)), table.read())
+        with staged(reloaded.unionByName(revised_bars(known.unionByName(missing), changes))) as bars:
+            table.upsert_changed(bars, table.read())
     workspace.report("backfill", days_added=missing.count(), codes_reloaded=restated.count())
     return table.read()
 

@@ -127,15 +127,8 @@ class KeyedTable:
 
         `stored` is a part of the table that holds whichever of their keys exist. With `withdraw`, its other rows go.
         """
-        # Inside a struct, two nulls compare as equal. Both sides may be whole tables, so neither is broadcast.
-        values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        new, old = rows.select(*self.key, values.alias("new")), stored.select(*self.key, values.alias("old"))
-        differing = new.join(old.hint("merge"), self.key, "full" if withdraw else "left").where("NOT new <=> old")
-        touched = Observation()
-        with staged(self.observe_partitions(differing.drop("old"), touched)) as changes:
-            fresh = changes.where(F.isnotnull("new")).select(*self.key, "new.*")
-            if partitions := observed_partitions(touched):
-                self.rewrite(partitions, lambda kept: kept.join(changes, self.key, "left_anti").unionByName(fresh))
+        outdated = (stored if withdraw else rows).select(*self.key)
+        self.merge_changed(rows, stored, lambda own: own.join(outdated.hint("merge"), self.key, "left_anti"), withdraw)
 
     def merge_changed(
         self, rows: DataFrame, stored: DataFrame, keep: Callable[[DataFrame], DataFrame], withdraw: bool = False

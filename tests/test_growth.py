@@ -113,3 +113,7 @@ def test_only_a_flooding_code_is_reduced_ahead_of_the_shuffle_by_code(spark):
     calm = without_floods(typed_deliveries(deliveries), most=3)
     assert rows_of(calm, "row_id") == [(4,), (5,), (6,), (7,)]
     assert rows_of(latest_by_code(calm), "row_id", "close") == [(4, 10), (5, 10), (7, None)]
+
+
+def test_a_nightly_run_shuffles_each_quote_only_for_its_history_and_its_bars(cost):
+    assert cost("full_refresh").shuffled_rows < QUOTES * 2.75
