@@ -26,7 +26,11 @@ BUCKETS_SETTING = "spark.barsmith.buckets"
 FILES_PER_BATCH_SETTING = "spark.barsmith.filesPerBatch"
 TASK_BYTES_SETTING = "spark.barsmith.taskBytes"
 
-_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Rows take up to about this many times as much room in a shuffle as in Parquet.
 _SHUFFLE_GROWTH = 3
