@@ -97,6 +97,7 @@ def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
         "adjusted_bars",
         "quote_quality_audit",
         "period_to_date_bars",
+        "quote_anomaly_scores",
     ],
 )
 def test_a_large_market_is_dealt_over_many_tasks(cost, job):
