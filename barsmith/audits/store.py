@@ -9,6 +9,7 @@ from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.functions.numbers import distinct_sketch
 from barsmith.functions.text import first_label
 from barsmith.operators.bars import days_of
+from barsmith.operators.joins import never_broadcast
 from barsmith.operators.loads import violations
 from barsmith.operators.quotes import HALF_CENT, history_of, with_finite_measures
 from barsmith.operators.reconciliation import discrepancies
@@ -46,7 +47,7 @@ def coverage(bars: DataFrame, universe: DataFrame, history: DataFrame) -> DataFr
 
 def restatements(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     """The codes with stored daily closes that differ from the current quotes, and the range of their ratios."""
-    priced = with_finite_measures(days_of(bars)).where("close > 0")
+    priced = never_broadcast(with_finite_measures(days_of(bars)).where("close > 0"))
     days = quotes.where("close > 0").join(priced.select(*DAY_KEY, F.col("close").alias("stored")), list(DAY_KEY))
     restated = F.abs(F.col("close") - F.col("stored")) > HALF_CENT
     day, ratio = F.when(restated, F.col("trade_date")), F.when(restated, F.col("close") / F.col("stored"))

@@ -41,6 +41,15 @@ def staged_lookup(lookup: DataFrame) -> Iterator[DataFrame]:
         yield F.broadcast(lookup) if size.get["bytes"] <= broadcast_bytes(lookup.sparkSession) else lookup
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """`rows` as the side of a join that stays distributed. A broadcast hint on the other side still holds.
+
+    Spark judges a table by its files, and sorted keys take next to no room there: it would put millions of them in
+    one hash table, which every task holds.
+    """
+    return rows.hint("merge")
+
+
 def _measured(rows: DataFrame, size: Observation) -> DataFrame:
     row_bytes = _ROW_OVERHEAD_BYTES + sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     return rows.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes"))

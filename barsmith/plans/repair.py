@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.audits.store import restatements
 from barsmith.defaults import HISTORY_START, RUN_DATE
 from barsmith.operators.bars import first_changed_days, multi_cycle_bars, revised_bars
+from barsmith.operators.joins import never_broadcast, staged_lookup
 from barsmith.operators.loads import fits_key
 from barsmith.operators.quotes import history_of, with_finite_measures
 from barsmith.operators.reconciliation import discrepancies
@@ -36,9 +37,8 @@ def store_backfill(
     history = materialize(history_of(universe, read_table(spark, data_dir, "daily_quotes"), start_date, run_date))
     restated = workspace.save("reports/reloaded_codes", restatements(table.read(), history)).select("ts_code")
     steady = history.join(restated, "ts_code", "left_anti")
-    missing = materialize(steady.join(table.daily_rows(), list(DAY_KEY), "left_anti"))
-    changes = first_changed_days(missing)
-    with table.days_behind(changes) as known:
+    missing = materialize(steady.join(never_broadcast(table.daily_rows()), list(DAY_KEY), "left_anti"))
+    with staged_lookup(first_changed_days(missing)) as changes, table.days_behind(changes) as known:
         reloaded = multi_cycle_bars(history.join(restated, "ts_code", "left_semi"))
         with staged(reloaded.unionByName(revised_bars(known.unionByName(missing), changes))) as bars:
             table.upsert_changed(bars, table.read())

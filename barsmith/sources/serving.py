@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from barsmith.operators.bars import days_of, fully_priced
-from barsmith.operators.joins import staged_lookup
+from barsmith.operators.joins import never_broadcast, staged_lookup
 from barsmith.schemas import BAR_KEY, SERVED_BARS, layout
 from barsmith.sources.folders import Folder
 from barsmith.sources.keyed_table import KeyedTable, Partition
@@ -68,7 +68,7 @@ class ServingTable(KeyedTable):
         """
         spans = changes.withColumn("read_from", F.date_sub("periods_from", _LOOKBACK_DAYS))
         recent = self.partitions_from(spans, "read_from")
-        priced = self.daily_rows(recent).where(fully_priced()).join(spans, "ts_code")
+        priced = never_broadcast(self.daily_rows(recent)).where(fully_priced()).join(spans, "ts_code")
         lead_in = priced.where("read_from <= trade_date AND trade_date < periods_from")
         anchors = lead_in.groupBy("ts_code").agg(F.max("trade_date").alias("anchor"))
         starts, unanchored = changes.select("ts_code").join(anchors, "ts_code", "left"), Observation()
@@ -77,7 +77,7 @@ class ServingTable(KeyedTable):
             buckets = set(unanchored.get["buckets"])
             if older := {(month, bucket) for month, bucket in self.partitions() - recent if bucket in buckets}:
                 recent |= self.partitions_of(self.read(older).join(starts.where("anchor IS NULL"), "ts_code", "semi"))
-            days = self.daily_rows(recent).join(starts, "ts_code")
+            days = never_broadcast(self.daily_rows(recent)).join(starts, "ts_code")
             yield days.where("anchor IS NULL OR trade_date >= anchor").drop("anchor")
 
     @property

@@ -1,12 +1,13 @@
-"""What jobs cost as the market grows: the rows of their largest task, and the rows that they shuffle."""
+"""What jobs cost as the market grows: the rows of their largest task, and those they shuffle or broadcast."""
 
 import random
 import uuid
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
 import pytest
 
+from barsmith.defaults import FIRST_UNLOADED_DAY
 from barsmith.functions.dates import stamp
 from barsmith.jobs import all_jobs
 from barsmith.operators.quotes import latest_by_code, typed_deliveries, without_floods
@@ -75,6 +76,20 @@ def _next_stage(context, group: str) -> int:
     return context.statusTracker().getJobInfo(job).stageIds[0]
 
 
+def _broadcast_rows(spark, description: str) -> list[int]:
+    """The number of rows in each broadcast of the statements that ran under a job description."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+    for run in (run.executionId() for run in as_java(store.executionsList()) if run.description() == description):
+        nodes = [node for node in as_java(store.planGraph(run).allNodes()) if node.name() == "BroadcastExchange"]
+        metrics = [metric for node in nodes for metric in as_java(node.metrics())]
+        if wanted := {metric.accumulatorId() for metric in metrics if metric.name() == "number of output rows"}:
+            values = as_java(store.executionMetrics(run).toList())
+            counts += [int(value._2().replace(",", "")) for value in values if value._1() in wanted]
+    return counts
+
+
 def test_tasks_follow_the_largest_input_and_finer_settings_are_kept(spark):
     session = spark.newSession()
     session.conf.set(SPLIT_BYTES, "1m")
@@ -104,6 +119,27 @@ def test_a_large_market_is_dealt_over_many_tasks(cost, job):
     assert cost(job).task_rows < QUOTES * 0.75
 
 
+@pytest.mark.parametrize("job", ["store_backfill", "incremental_refresh", "restated_prices"])
+def test_codes_may_be_broadcast_but_their_stored_days_are_not(spark, tables, job):
+    codes, days = CODES[:5], [FIRST_UNLOADED_DAY - timedelta(back) for back in reversed(range(100))]
+    keys = [(code, day) for day in days for code in codes]
+    bar = {"cycle": "daily", **dict.fromkeys(MEASURES, 10.0)}
+    folder = tables(
+        daily_quotes=[
+            quote(row_id, code, stamp(day), pulled_at=datetime.combine(day, time(17)))
+            for row_id, (code, day) in enumerate(keys)
+        ],
+        fundamentals=[snapshot(*row) for row in enumerate(codes)],
+        bar_store=[{"ts_code": code, "trade_date": day, **bar} for code, day in keys if day < days[-1]],
+    )
+    spark.sparkContext.setJobDescription(folder)
+    try:
+        all_jobs()[job](spark, folder).collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    assert max(_broadcast_rows(spark, folder), default=0) <= len(codes)
+
+
 def test_a_stream_shuffles_each_quote_once(cost):
     assert cost("streaming_refresh").shuffled_rows < QUOTES * 1.5
 
